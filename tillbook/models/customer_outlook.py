@@ -1,0 +1,172 @@
+"""Whether existing customers will order again in the next period, and what they will pay.
+
+Both models learn from snapshots: the history of each customer as it stood one or more periods
+before the cutoff, beside what the customer did in the period that followed.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillbook.functions.money import sum_usd
+from tillbook.models.fitting import feature_vector, fit_classifier, with_prior, with_probability
+from tillbook.sources import files
+from tillbook.sources.scratch import materialize, save_table
+
+QUARTER_DAYS = 92
+
+_RECENT_COUNTS = ("orders_last_period", "orders_period_before", "orders_two_periods_earlier")
+_REPURCHASE_FEATURES = ("recency_days", "tenure_days", "orders", *_RECENT_COUNTS)
+# Orders of average size credited to every customer, so that one odd order is not the norm.
+_ASSUMED_ORDERS = 3
+
+
+def customer_snapshots(
+    orders: DataFrame, cutoff: date, past_periods: int = 0, period_days: int = QUARTER_DAYS
+) -> DataFrame:
+    """Each customer's history at the cutoff, and at each of `past_periods` periods before it.
+
+    `periods_back` tells the snapshots apart. `next_orders` and `next_usd` describe the period
+    after a snapshot, and all other columns the time before it. The USD columns appear only if
+    the orders have `total_paid_usd`.
+    """
+    days_ago = F.col("days_ago")
+    past = days_ago > 0
+
+    def periods_ago(first: int, last: int) -> Column:
+        return days_ago.between((first - 1) * period_days + 1, last * period_days)
+
+    following, last_period = periods_ago(0, 0), periods_ago(1, 1)
+    recent = (last_period, periods_ago(2, 2), periods_ago(3, 4))
+    figures = {
+        "recency_days": F.min(F.when(past, days_ago)),
+        "tenure_days": F.max(days_ago),
+        "orders": F.count_if(past),
+        **{name: F.count_if(span) for name, span in zip(_RECENT_COUNTS, recent)},
+        "next_orders": F.count_if(following),
+    }
+    if "total_paid_usd" in orders.columns:
+        for name, span in ("past_usd", past), ("previous_usd", last_period), ("next_usd", following):
+            figures[name] = sum_usd(F.when(span, F.col("total_paid_usd")))
+    snapshot_day = F.date_sub(F.lit(cutoff), F.col("periods_back") * period_days)
+    return (
+        orders.withColumn("periods_back", F.explode(F.lit(list(range(past_periods + 1)))))
+        .withColumn("days_ago", F.datediff(snapshot_day, "order_date"))
+        .filter(past | following)
+        .groupBy("customer_id", "periods_back")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .filter(F.col("orders") > 0)
+    )
+
+
+@dataclass(frozen=True)
+class RepurchaseModel:
+    """A logistic regression of ordering again on recency, tenure and recent order counts."""
+
+    classifier: LogisticRegressionModel
+
+    @classmethod
+    def fit(cls, snapshots: DataFrame) -> RepurchaseModel:
+        """Learn from snapshots whose following period is over."""
+        examples = cls._with_features(snapshots).withColumn("label", F.col("next_orders") > 0)
+        return cls(fit_classifier(examples, len(_REPURCHASE_FEATURES)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> RepurchaseModel:
+        return cls(LogisticRegressionModel.read().session(spark).load(files.join(folder, "classifier")))
+
+    def save(self, folder: str) -> None:
+        self.classifier.write().overwrite().save(files.join(folder, "classifier"))
+
+    def score(self, snapshots: DataFrame) -> DataFrame:
+        """Add `p_reorder`, the chance of an order in the period after the snapshot."""
+        return with_probability(self.classifier, self._with_features(snapshots), "p_reorder")
+
+    @staticmethod
+    def _with_features(snapshots: DataFrame) -> DataFrame:
+        return snapshots.withColumn("features", feature_vector([*map(F.log1p, _REPURCHASE_FEATURES)]))
+
+
+@dataclass(frozen=True)
+class CustomerValueModel:
+    """Expected revenue as expected orders times the customer's revenue per order.
+
+    Order counts are far steadier than revenue, in which one mistyped amount can outweigh a year.
+    They are modelled as linear in recent counts, so the largest customers scale like the smallest.
+
+    Attributes:
+        usual_ticket: Revenue per order over all customers.
+    """
+
+    order_counts: LinearRegressionModel
+    usual_ticket: float
+
+    @classmethod
+    def fit(cls, snapshots: DataFrame) -> CustomerValueModel:
+        """Learn from snapshots, with USD columns, whose following period is over."""
+        # The variance of a count grows with its mean, so busy customers weigh less per order.
+        recent_orders = sum(map(F.col, _RECENT_COUNTS))
+        examples = cls._with_features(snapshots).withColumns(
+            {"label": F.col("next_orders"), "weight": 1 / (1 + recent_orders)}
+        )
+        repeat_last_period = [([1.0, 0.0, 0.0], 1.0), ([0.0, 1.0, 0.0], 0.0), ([0.0, 0.0, 1.0], 0.0)]
+        regression = LinearRegression(fitIntercept=False, weightCol="weight", solver="normal")
+        ticket = F.try_divide(F.sum("past_usd").cast("double"), F.sum("orders"))
+        return cls(
+            regression.fit(with_prior(examples, repeat_last_period)),
+            snapshots.agg(F.greatest(ticket, F.lit(0.0))).first()[0],
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> CustomerValueModel:
+        order_counts = LinearRegressionModel.load(files.join(folder, "order_counts"))
+        return cls(order_counts, spark.read.parquet(files.join(folder, "ticket")).first().usd)
+
+    def save(self, folder: str) -> None:
+        writer = self.order_counts.write()
+        writer.overwrite().save(files.join(folder, "order_counts"))
+        ticket = writer.sparkSession.range(0, 1, 1, 1).select(F.lit(self.usual_ticket).alias("usd"))
+        save_table(ticket, files.join(folder, "ticket"))
+
+    def score(self, snapshots: DataFrame) -> DataFrame:
+        """Add `predicted_usd`, the revenue expected in the period after the snapshot."""
+        revenue = F.greatest(F.col("past_usd").cast("double"), F.lit(0.0))
+        ticket = (revenue + _ASSUMED_ORDERS * self.usual_ticket) / (F.col("orders") + _ASSUMED_ORDERS)
+        predicted = F.greatest("prediction", F.lit(0.0)) * ticket
+        scored = self.order_counts.transform(self._with_features(snapshots))
+        return scored.select(*snapshots.columns, predicted.alias("predicted_usd"))
+
+    @staticmethod
+    def _with_features(snapshots: DataFrame) -> DataFrame:
+        return snapshots.withColumn("features", feature_vector([*map(F.col, _RECENT_COUNTS)]))
+
+
+def backtest_repurchase(orders: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
+    """Each existing customer's chance of ordering in the quarter from `cutoff`, and if they did."""
+    training, current = _past_and_current(orders.select("customer_id", "order_date"), cutoff)
+    model = RepurchaseModel.fit(training)
+    model.save(model_dir)
+    reordered = (F.col("next_orders") > 0).alias("reordered")
+    return model.score(current).select("customer_id", "recency_days", reordered, "p_reorder")
+
+
+def backtest_customer_value(enriched: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
+    """Each existing customer's previous, actual and predicted revenue for a quarter."""
+    training, current = _past_and_current(enriched, cutoff)
+    model = CustomerValueModel.fit(training)
+    model.save(model_dir)
+    actual = F.col("next_usd").alias("actual_usd")
+    return model.score(current).select("customer_id", "previous_usd", actual, "predicted_usd")
+
+
+def _past_and_current(orders: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    # Four past quarters, so that no one season shapes the model.
+    snapshots = materialize(customer_snapshots(orders, cutoff, 4), "customer-snapshots")
+    is_past = F.col("periods_back") > 0
+    return snapshots.filter(is_past), snapshots.filter(~is_past)

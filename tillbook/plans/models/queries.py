@@ -1 +1,83 @@
-"""Models."""
+"""Fitting models on the past and scoring what follows. Each saves its model in `output_dir`."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.books import Books
+from tillbook.models.behavior_clusters import cluster_customers
+from tillbook.models.customer_outlook import backtest_customer_value, backtest_repurchase
+from tillbook.models.missing_country import suggest_countries
+from tillbook.models.payment_anomalies import rank_payment_anomalies
+from tillbook.models.revenue_forecast import backtest_daily_revenue
+from tillbook.models.unpaid_orders import backtest_unpaid_orders
+from tillbook.plans.query import query
+from tillbook.reports.revenue import daily_revenue_by_country
+from tillbook.sources.scratch import scratch_folder
+
+# The first day of the held-out quarter.
+CUTOFF = date(2025, 10, 1)
+
+
+@query
+def unpaid_order_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
+    """The chance that each order from the cutoff on stays unpaid, learned from earlier orders."""
+    enriched = Books.open(spark, data_dir).enriched
+    return backtest_unpaid_orders(enriched, cutoff, _model_dir(spark, output_dir))
+
+
+@query
+def repurchase_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
+    """The chance that each existing customer orders again in the quarter from the cutoff."""
+    orders = Books.open(spark, data_dir).orders
+    return backtest_repurchase(orders, cutoff, _model_dir(spark, output_dir))
+
+
+@query
+def customer_value_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
+    """The revenue expected from each existing customer in the quarter from the cutoff."""
+    enriched = Books.open(spark, data_dir).enriched
+    return backtest_customer_value(enriched, cutoff, _model_dir(spark, output_dir))
+
+
+@query
+def daily_revenue_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Each country's daily revenue forecast for the four weeks from the cutoff."""
+    daily = daily_revenue_by_country(Books.open(spark, data_dir).enriched)
+    return backtest_daily_revenue(daily, cutoff)
+
+
+@query
+def customer_behavior_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Four customer segments learned from order count, spend and payment reliability."""
+    return cluster_customers(Books.open(spark, data_dir).enriched, _model_dir(spark, output_dir))
+
+
+@query
+def missing_country_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A suggested country for customers who have none, from how their orders are written."""
+    books = Books.open(spark, data_dir)
+    return suggest_countries(books.raw_customers, books.raw_orders, _model_dir(spark, output_dir))
+
+
+@query
+def payment_anomaly_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Orders ranked by how unusual their payment attempts, amounts and currencies are."""
+    books = Books.open(spark, data_dir)
+    return rank_payment_anomalies(books.latest_orders, books.payments, _model_dir(spark, output_dir))
+
+
+def _model_dir(spark: SparkSession, output_dir: str | None) -> str:
+    return output_dir or scratch_folder(spark, "model")
