@@ -1,4 +1,7 @@
-"""Ways to refer to columns."""
+"""Ways to refer to columns and to reuse expressions."""
+
+from collections.abc import Callable
+from functools import lru_cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +14,20 @@ def as_column(column: ColumnOrName) -> Column:
     if isinstance(column, str):
         return F.col("`" + column.replace("`", "``") + "`")
     return column
+
+
+def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Build an expression once for given column names and settings, and hand it out again.
+
+    Columns are immutable and belong to no table or session, while each operator in one costs
+    several calls into the JVM. For the long cleaning expressions that adds up to a second for
+    every query or streaming batch.
+    """
+    remembered = lru_cache(maxsize=256)(build)
+
+    @wraps(build)
+    def expression(*args, **kwargs) -> Column:
+        by_name = all(isinstance(value, str | tuple) for value in (*args, *kwargs.values()))
+        return (remembered if by_name else build)(*args, **kwargs)
+
+    return expression

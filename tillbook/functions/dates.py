@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import ColumnOrName, as_column
+from tillbook.functions.columns import ColumnOrName, as_column, reusable
 
 # The accepted ways to write an order date. The first that fits wins.
 DATE_FORMS = ("d-M-yyyy", "d/M/yyyy", "yyyy-M-d", "yyyy/M/d", "M/d/yyyy")
@@ -21,6 +21,7 @@ _FIELD_PATTERNS = {
 }
 
 
+@reusable
 def date_in_form(text: ColumnOrName, form: str) -> Column:
     """The date that trimmed `text` names in `form`, or null if it names none.
 
@@ -61,6 +62,7 @@ def month_start(day: ColumnOrName) -> Column:
     return F.trunc(as_column(day).cast("date"), "month")
 
 
+@reusable
 def month_number(day: ColumnOrName) -> Column:
     """Months since year 0, so that consecutive calendar months differ by one."""
     return F.year(day) * 12 + F.month(day) - 1

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillbook.functions.columns import ColumnOrName, as_column
+from tillbook.functions.columns import ColumnOrName, as_column, reusable
 
 Rates = Mapping[str, Decimal | float | str]
 
@@ -30,6 +30,7 @@ ROUNDED = "decimal(28,2)"
 _MANTISSA = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 
 
+@reusable
 def parse_amount(text: ColumnOrName) -> Column:
     """The number in trimmed `text`, to four places; null if there is none or it reaches 10^14.
 
@@ -52,10 +53,7 @@ def has_rate(currency: ColumnOrName, rates: Rates = FIXED_RATES) -> Column:
 
 def rate_of(currency: ColumnOrName, rates: Rates = FIXED_RATES) -> Column:
     """USD for one unit of the currency, to six places; null if it has no rate."""
-    entries = []
-    for code, rate in rates.items():
-        entries += [F.lit(code), F.lit(str(rate)).cast(RATE)]
-    return F.try_element_at(F.create_map(*entries), as_column(currency))
+    return F.try_element_at(_rate_map(tuple(rates.items())), as_column(currency))
 
 
 def to_usd(amount: ColumnOrName, currency: ColumnOrName, rates: Rates = FIXED_RATES) -> Column:
@@ -80,6 +78,7 @@ def sum_amount(amount: ColumnOrName) -> Column:
     return F.sum(as_column(amount).cast(AMOUNT)).cast(AMOUNT_SUM)
 
 
+@reusable
 def sum_usd(value: ColumnOrName) -> Column:
     """Aggregate: the exact sum of USD values, 0 if there are none."""
     return zero_if_null(F.sum(as_column(value)).cast(USD))
@@ -90,6 +89,7 @@ def round_cents(value: ColumnOrName) -> Column:
     return F.bround(as_column(value), 2).cast(ROUNDED)
 
 
+@reusable
 def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """The exact quotient rounded half-even to two places; null if the divisor is 0.
 
@@ -104,16 +104,19 @@ def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     return (rounded + F.when(false_tie, one_cent).otherwise(0)).cast(ROUNDED)
 
 
+@reusable
 def rounded_sum(value: ColumnOrName) -> Column:
     """Aggregate: the exact sum of USD values, rounded once."""
     return round_cents(sum_usd(value))
 
 
+@reusable
 def rounded_mean(value: ColumnOrName) -> Column:
     """Aggregate: the exact mean, rounded half-even to two places."""
     return rounded_ratio(F.sum(as_column(value)), F.count(as_column(value)))
 
 
+@reusable
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """100 times `part` over `whole`, rounded half-even to two places; null if `whole` is 0."""
     return rounded_ratio(as_column(part).cast(ROUNDED) * 100, whole)
@@ -123,3 +126,9 @@ def decimals_as_doubles(table: DataFrame) -> DataFrame:
     """The table with its decimal columns as doubles, for consumers that do no further sums."""
     decimals = [field.name for field in table.schema if isinstance(field.dataType, DecimalType)]
     return table.withColumns({name: as_column(name).cast("double") for name in decimals})
+
+
+@reusable
+def _rate_map(rates: tuple) -> Column:
+    entries = (F.lit(str(entry)) for code_and_rate in rates for entry in code_and_rate)
+    return F.create_map(*entries).cast(f"map<string,{RATE}>")

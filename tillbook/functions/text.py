@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import ColumnOrName, as_column
+from tillbook.functions.columns import ColumnOrName, as_column, reusable
 
 # Unicode white space and the separator controls U+001C to U+001F, in code point order.
 WHITE_SPACE = (
@@ -18,6 +18,7 @@ def strip(text: ColumnOrName) -> Column:
     return F.btrim(as_column(text), F.lit(WHITE_SPACE))
 
 
+@reusable
 def clean_text(text: ColumnOrName) -> Column:
     """The text without leading and trailing white space; blank text becomes null."""
     text = as_column(text)
@@ -28,6 +29,7 @@ def clean_text(text: ColumnOrName) -> Column:
     return F.when(unpadded, text).otherwise(F.nullif(strip(text), F.lit("")))
 
 
+@reusable
 def clean_code(text: ColumnOrName) -> Column:
     """A country, currency or status code: trimmed, uppercase, and null if blank."""
     return F.upper(clean_text(text))

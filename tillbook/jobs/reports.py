@@ -78,6 +78,7 @@ def write_revenue_reports(books: Books, output_dir: str) -> ReportRun:
     tickets = customers.avg_ticket_over_time(facts)
     currencies = revenue.revenue_by_currency(facts)
     segments = customers.customer_spend_segments(facts)
+    changes, averages = trends.daily_revenue_dod(facts), trends.revenue_moving_avg(facts)
     reports = {
         **_core_reports(facts),
         "order_payment_gap": Report(gaps, "gap_usd"),
@@ -85,8 +86,8 @@ def write_revenue_reports(books: Books, output_dir: str) -> ReportRun:
         "avg_ticket_over_time": Report(tickets, "avg_ticket_usd", ("customer_id", "order_date")),
         "customer_spend_segments": Report(segments, "customer_count"),
         "revenue_by_weekday": Report(revenue.revenue_by_weekday(facts), "total_revenue_usd"),
-        "daily_revenue_dod": Report(trends.daily_revenue_dod(facts), "total_revenue_usd"),
-        "revenue_moving_avg_7d": Report(trends.revenue_moving_avg(facts), "ma_7d_usd"),
+        "daily_revenue_dod": Report(changes, "total_revenue_usd", ("order_date",)),
+        "revenue_moving_avg_7d": Report(averages, "ma_7d_usd", ("order_date",)),
         "revenue_by_currency": Report(currencies, "total_revenue_usd", ("currency",)),
     }
     figures = {

@@ -78,7 +78,7 @@ def parse_orders(raw_orders: DataFrame, rules: Rules = STANDARD_RULES) -> DataFr
     if dict(raw_orders.dtypes)["order_date"] in ("date", "timestamp", "timestamp_ntz"):
         order_date = F.col("order_date").cast("date")
     else:
-        order_date = parse_date(F.col("order_date").cast("string"), rules.date_forms)
+        order_date = parse_date("order_date", rules.date_forms)
     return (
         normalize_text(raw_orders)
         .withColumn("order_date", evaluated_once(order_date))

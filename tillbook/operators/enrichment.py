@@ -35,7 +35,9 @@ def with_payments(
     payments add up to 0.
     """
     orders = orders.drop("total_paid_usd", "is_paid")
-    totals = paid_totals.select("order_id", F.col("total_paid_usd").cast(USD))
+    # The totals grow with the orders, so they are merged rather than broadcast. That reuses the
+    # shuffle that summed them and lets orders and payments be parsed side by side.
+    totals = paid_totals.select("order_id", F.col("total_paid_usd").cast(USD)).hint("merge")
     return lookup_join(orders, totals, "order_id", "left", keys_from=keys_from).select(
         *map(as_column, orders.columns),
         zero_if_null("total_paid_usd").alias("total_paid_usd"),

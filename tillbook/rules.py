@@ -1,6 +1,7 @@
 """The business settings that decide which rows are valid and what they are worth."""
 
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from tillbook.functions.dates import DATE_FORMS
 from tillbook.functions.money import FIXED_RATES, Rates
@@ -18,5 +19,15 @@ class Rules:
     rates: Rates = field(default_factory=lambda: FIXED_RATES)
     date_forms: tuple[str, ...] = DATE_FORMS
 
+    def __post_init__(self) -> None:
+        if not self.rates or not self.date_forms:
+            raise ValueError("at least one currency and one date form must be accepted")
+        for code, rate in self.rates.items():
+            if code != code.strip().upper():
+                raise ValueError(f"currency {code!r} can never match: codes are trimmed and uppercase")
+            usd = Decimal(str(rate))
+            if not (usd.is_finite() and 0 < usd < 10**6 and usd == round(usd, 6)):
+                raise ValueError(f"the rate of {code} must be positive, with at most six places")
+
 
 STANDARD_RULES = Rules()
