@@ -1,10 +1,13 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +18,8 @@ from pyspark.sql.types import StructType
 from tillbook.functions.columns import as_column
 from tillbook.functions.money import decimals_as_doubles
 from tillbook.operators.joins import HOT_KEY_ROWS, SMALL_INPUT_BYTES
-from tillbook.plans.catalog import Query, sql_of
+from tillbook.plans.catalog import Query, read_statement, sql_of
+from tillbook.sources import files
 
 # Makes small inputs take the paths of large ones: salted shuffle joins and many ranges.
 AS_IF_LARGE = {
@@ -81,6 +85,15 @@ def write_data_dir(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def csv_records(folder: Path) -> list[dict[str, str]]:
+    """The records of a folder's CSV files in name order, as a reader other than Spark sees them."""
+    records = []
+    for path in sorted(folder.glob("*.csv")):
+        with open(path, newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of a few rows, which are cast to the types in `schema`."""
     fields = StructType.fromDDL(schema)
@@ -134,6 +147,11 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]
         return columns, result.fetchall()
 
 
+def cleaned(data_dir: str, select: str) -> list[tuple]:
+    """The rows of a statement over the tables that `cleaned_tables.sql` defines."""
+    return run_sql(data_dir, f"WITH {read_statement('cleaned_tables')} {select}")[1]
+
+
 def expected_rows(query: Query, data_dir: str) -> list[tuple]:
     """The rows of a query according to its SQL statement."""
     return run_sql(data_dir, sql_of(query))[1]
@@ -160,3 +178,23 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_marker(nth: int, after_creating: bool = False) -> Iterator[None]:
+    """Stop the job just before, or just after, it marks its `nth` batch as stored."""
+    create_marker, calls = files.create_marker, count(1)
+
+    def create_or_stop(spark: SparkSession, location: str) -> None:
+        stops = next(calls) == nth
+        if after_creating or not stops:
+            create_marker(spark, location)
+        if stops:
+            raise Stopped
+
+    with patch.object(files, "create_marker", create_or_stop):
+        yield

@@ -51,7 +51,10 @@ class BehaviorClusters:
         scaling = StandardScaler(inputCol="measures", outputCol="features", withMean=True).fit(measured)
         points = scaling.transform(measured)
         cost_to_beat = _spend_segment_cost(points) + _NEGLIGIBLE_COST
-        k_means = KMeans(k=clusters, predictionCol="cluster", initSteps=4, tol=2e-3, maxIter=200)
+        # The block solver fails when there are fewer distinct points than clusters.
+        k_means = KMeans(
+            k=clusters, predictionCol="cluster", initSteps=4, tol=2e-3, maxIter=200, solver="row"
+        )
 
         attempts = []
         for start in range(_MAX_STARTS):

@@ -16,8 +16,6 @@ _HALF_TRUST_ORDERS = 5000
 # The part of the observed trend that is expected to last, and the most it can be per week.
 _TREND_DAMPING = 0.7
 _MAX_WEEKLY_GROWTH = 0.05
-# Days above this quantile of a country's history count as that quantile.
-_CAP_QUANTILE = 0.97
 
 
 def forecast_daily_revenue(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -82,7 +80,10 @@ def _fit_countries(history: DataFrame, start: date) -> DataFrame:
     weeks_ago = ((F.datediff(F.lit(start), "date") - 1) / 7).cast("int")
     is_recent = weeks_ago < _HISTORY_WEEKS
     revenue = F.when(is_recent, F.greatest(F.col("total_revenue_usd").cast("double"), F.lit(0.0)))
-    cap = F.percentile(revenue, _CAP_QUANTILE).over(Window.partitionBy("country"))
+    # The best of a weekday's days counts only as the second best, as it may hold a mistyped amount.
+    best_first = Window.partitionBy("country", F.weekday("date")).orderBy(revenue.desc())
+    whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cap = F.nth_value(revenue, 2).over(whole)
     usd = F.col("usd")
 
     def total(value: Column) -> Column:

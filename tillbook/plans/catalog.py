@@ -44,13 +44,13 @@ def sql_of(query: Query) -> str | None:
 
     It documents the query and checks it independently of Spark. Estimates and models have none.
     """
-    return _statement(query.__name__) if query.__name__ in _sql_files() else None
+    return read_statement(query.__name__) if query.__name__ in _sql_files() else None
 
 
-def _statement(name: str) -> str:
+def read_statement(name: str) -> str:
     """The text of `<name>.sql`, with each `{{other}}` replaced by the text of `<other>.sql`."""
     text = _sql_files()[name].read_text("utf-8").strip()
-    return re.sub(r"\{\{(\w+)\}\}", lambda included: _statement(included[1]), text)
+    return re.sub(r"\{\{(\w+)\}\}", lambda included: read_statement(included[1]), text)
 
 
 @cache

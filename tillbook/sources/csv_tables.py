@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from tillbook.functions.columns import as_column
+from tillbook.sources.feeds import STANDARD_CSV
 from tillbook.sources.scratch import materialize
 
-# Standard CSV instead of Spark's defaults, which escape with backslashes and trim on writing.
+# By default Spark would trim values on writing and change their line breaks on reading.
 _DIALECT = {
-    "header": True,
-    "escape": '"',
+    **STANDARD_CSV,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -10,6 +10,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from tillbook.functions.columns import as_column
 from tillbook.sources import files
 
+# Standard CSV, in which a quote is escaped by doubling it and no other character is special.
+STANDARD_CSV = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that the job needs."""
@@ -92,9 +95,7 @@ def read_csv_feed(
     """
     if multi_line is None:
         multi_line = _has_open_quote(spark, location)
-    records = spark.read.csv(
-        location, header=True, enforceSchema=False, escape='"', multiLine=multi_line
-    )
+    records = spark.read.csv(location, enforceSchema=False, multiLine=multi_line, **STANDARD_CSV)
     require_columns(records, feed.columns, location)
     columns = {}
     if null_tokens:
