@@ -45,7 +45,7 @@ def inbox(tmp_path):
     [
         (LatestCustomers, [], queries.stream_latest_customers),
         (OrderIntake, ["customers"], queries.stream_order_intake),
-        (OrderBalances, ["customers"], queries.stream_order_balances),
+        (OrderBalances, ["customers", "order_keys"], queries.stream_order_balances),
         (UnpaidOrderAlerts, [], queries.stream_unpaid_order_alerts),
         (DailyRevenue, ["orders_with_country"], queries.stream_daily_revenue),
         (PaymentDedup, [], queries.stream_payment_dedup),

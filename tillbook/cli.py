@@ -24,7 +24,7 @@ from tillbook.streaming.sources import stream_feed
 _STREAM_JOBS = {
     "latest-customers": (LatestCustomers, []),
     "order-intake": (OrderIntake, ["customers"]),
-    "order-balances": (OrderBalances, ["customers"]),
+    "order-balances": (OrderBalances, ["customers", "order_keys"]),
     "unpaid-order-alerts": (UnpaidOrderAlerts, []),
     "daily-revenue": (DailyRevenue, ["orders_with_country"]),
     "payment-dedup": (PaymentDedup, []),

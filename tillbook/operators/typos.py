@@ -25,11 +25,9 @@ def one_edit_pairs(texts: DataFrame, group: str, text: str) -> DataFrame:
     # Texts that share a pattern differ in the open place only, so the alphabet bounds their
     # number, however many rows have the same group, length or beginning.
     matches = (
-        patterns.groupBy("pattern")
-        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        .filter(F.size("ids") > 1)
-        .select("ids", F.posexplode("ids").alias("index", "id"))
-        .select("id", F.explode(F.slice("ids", 1, F.col("index"))).alias("other_id"))
+        patterns.join(patterns.toDF("other_id", "pattern").hint("merge"), "pattern")
+        .filter(F.col("id") < F.col("other_id"))
+        .select("id", "other_id")
         .distinct()
     )
     one, other = F.col("row"), F.col("other")

@@ -21,9 +21,7 @@ def payment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment attempts by status for each order date."""
     books = Books.open(spark, data_dir)
-    return payments.payment_status_breakdown(
-        books.raw_payments, books.orders, keys_from=books.order_keys
-    )
+    return payments.payment_status_breakdown(books.raw_payments, books.orders)
 
 
 @query

@@ -40,8 +40,9 @@ def stream_order_balances(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each order's open balance current from the order and payment streams."""
-    customers = Books.open(spark, data_dir).customers
-    return _replay(OrderBalances(spark, _folder(spark, output_dir), customers), data_dir)
+    books = Books.open(spark, data_dir)
+    job = OrderBalances(spark, _folder(spark, output_dir), books.customers, books.order_keys)
+    return _replay(job, data_dir)
 
 
 @query

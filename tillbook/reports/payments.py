@@ -31,26 +31,27 @@ def payment_rate(enriched: DataFrame) -> DataFrame:
     ).withColumn("payment_rate_pct", zero_if_null(percent("paid_orders", "total_orders")))
 
 
-def payment_status_breakdown(
-    raw_payments: DataFrame, orders: DataFrame, *, keys_from: DataFrame | None = None
-) -> DataFrame:
+def payment_status_breakdown(raw_payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Payment attempts per order date and status, whatever their amount or currency.
 
-    A blank status is a group of its own, with empty text; a null status is left out.
+    A blank status is a group of its own, with empty text; a null status is left out. An attempt
+    counts once for every row of its order; the two counts are multiplied, not the rows paired.
     """
+    order_id = F.col("order_id").cast("string")
     attempts = (
         raw_payments.filter(F.col("status").isNotNull())
         .groupBy(
-            clean_text(F.col("order_id").cast("string")).alias("order_id"),
+            clean_text(order_id).alias("order_id"),
             F.coalesce(clean_code("status"), F.lit("")).alias("status"),
         )
         .agg(F.count("*").alias("attempts"))
     )
-    dates = orders.select(F.col("order_id").cast("string"), "order_date")
     return (
-        lookup_join(dates, attempts, "order_id", keys_from=keys_from)
+        orders.groupBy(order_id.alias("order_id"), "order_date")
+        .agg(F.count("*").alias("copies"))
+        .join(attempts.hint("merge"), "order_id")
         .groupBy("order_date", "status")
-        .agg(F.sum("attempts").alias("count"))
+        .agg(F.sum(F.col("copies") * F.col("attempts")).alias("count"))
     )
 
 
@@ -143,10 +144,10 @@ def payments_at_dated_rates(
         .groupBy(currency, F.col("received_at").cast("date").alias("day"))
         .agg(F.count("*").alias("payments"), sum_amount("paid_amount").alias("paid"))
     )
-    usable_quotes = quotes.filter(F.col("usd_per_unit") > 0).select(
-        clean_code(currency).alias("currency"),
-        F.col("quote_date").alias("day"),
-        F.struct("quote_date", "quote_id", "usd_per_unit").alias("quote"),
+    usable_quotes = (
+        quotes.filter(F.col("usd_per_unit") > 0)
+        .groupBy(clean_code("currency").alias("currency"), F.col("quote_date").alias("day"))
+        .agg(F.max(F.struct("quote_date", "quote_id", "usd_per_unit")).alias("quote"))
     )
     market_rate = F.when(currency == "USD", 1).otherwise(F.col("quote.usd_per_unit")).cast(RATE)
     unquoted = F.when(market_rate.isNull(), F.col("payments")).otherwise(0)

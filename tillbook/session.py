@@ -11,6 +11,11 @@ RECOMMENDED_SETTINGS = {
     # Above 2,000 shuffle partitions Spark reports only average block sizes, which would hide
     # skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Streaming state never expires, so it is kept on disk and checkpointed change by change.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -54,56 +54,62 @@ class OrderIntake(StreamJob):
 class OrderBalances(StreamJob):
     """Keeps what is due by each order's latest valid version, what is paid, and the balance.
 
-    Amendments may come late and payments may come before their order.
+    Amendments may come late and payments may come before their order. Both streams feed one
+    aggregation, so the state is one row per order and no payment waits for a join partner.
     """
 
     feeds = (ORDERS, PAYMENTS)
 
     def __init__(
-        self, spark: SparkSession, folder: str, customers: DataFrame, rules: Rules = STANDARD_RULES
+        self,
+        spark: SparkSession,
+        folder: str,
+        customers: DataFrame,
+        past_orders: DataFrame,
+        rules: Rules = STANDARD_RULES,
     ):
-        """`customers` is the clean customer master, fixed for as long as the job runs."""
+        """
+        Args:
+            customers: The clean customer master, fixed for as long as the job runs.
+            past_orders: Orders with trimmed ids in which to find the hot customers, since a
+                stream cannot be sampled. They affect speed only, never the result.
+        """
         super().__init__(spark, folder, rules)
         self.customers = materialize(customers.select("customer_id"), "known-customers")
+        self.past_orders = past_orders
         self.balances = self._keyed_table(
             "balances",
-            f"order_id string, due_usd {USD}, paid_usd {USD}, balance_usd {ROUNDED}, "
-            f"version struct<received_at timestamp_ntz, order_date date, amount {AMOUNT}, "
-            "currency string, customer_id string>",
+            f"order_id string, due_usd {USD}, paid_usd {USD}, balance_usd {ROUNDED}",
             "order_id",
         )
 
     def transform(self, raw_orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
-        return _orders_and_payments(raw_orders, raw_payments, self.rules)
+        versions = cleaning.with_known_customer(
+            _identified_orders(raw_orders, self.rules), self.customers, keys_from=self.past_orders
+        ).select("order_id", F.struct(*ORDER_VERSION).alias("version"))
+        payments = cleaning.counted_payments(raw_payments, self.rules)
+        due = to_usd(F.col("latest.amount"), F.col("latest.currency"), self.rules.rates)
+        return (
+            payments.select("order_id", "paid_amount_usd")
+            .unionByName(versions, allowMissingColumns=True)
+            .groupBy("order_id")
+            .agg(F.max("version").alias("latest"), sum_usd("paid_amount_usd").alias("paid_usd"))
+            .withColumns({"due_usd": due, "balance_usd": round_cents(due - F.col("paid_usd"))})
+        )
 
     def store(self, batch: str, rows: DataFrame) -> bool:
-        with cached(rows) as events:
-            orders = cleaning.with_known_customer(events.filter("is_order"), self.customers)
-            news = orders.union(events.filter(~F.col("is_order"))).select(
-                "order_id",
-                F.when(F.col("is_order"), F.struct(*ORDER_VERSION)).alias("version"),
-                F.col("paid_amount_usd").alias("paid_usd"),
-            )
-            return self.balances.merge(batch, self._settle(news), self._settle)
+        return self.balances.upsert(batch, rows)
 
     def read(self) -> DataFrame:
         """One row per order id; due and balance are null until a valid order has arrived."""
-        return self.balances.read().drop("version")
-
-    def _settle(self, rows: DataFrame) -> DataFrame:
-        version = F.col("version")
-        return (
-            rows.groupBy("order_id")
-            .agg(F.max(version).alias("version"), sum_usd("paid_usd").alias("paid_usd"))
-            .withColumn("due_usd", to_usd(version.amount, version.currency, self.rules.rates))
-            .withColumn("balance_usd", round_cents(F.col("due_usd") - F.col("paid_usd")))
-        )
+        return self.balances.read()
 
 
 class UnpaidOrderAlerts(StreamJob):
     """Keeps the well-formed orders for which no payment has arrived within a grace period.
 
-    A timely payment withdraws the alert, however late the payment is read.
+    A timely payment withdraws the alert, however late the payment is read. Only an order's
+    earliest payment matters, so that is all the state holds.
     """
 
     feeds = (ORDERS, PAYMENTS)
@@ -117,9 +123,6 @@ class UnpaidOrderAlerts(StreamJob):
     ):
         super().__init__(spark, folder, rules)
         self.grace = grace
-        self.first_payments = self._keyed_table(
-            "first_payments", "order_id string, paid_at timestamp_ntz", "order_id"
-        )
         self.alerts = self._keyed_table(
             "alerts",
             "alert_id string, order_id string, customer_id string, received_at timestamp_ntz, "
@@ -128,26 +131,32 @@ class UnpaidOrderAlerts(StreamJob):
         )
 
     def transform(self, raw_orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
-        return _orders_and_payments(raw_orders, raw_payments, self.rules)
+        """The new orders, and the earliest `paid_at` ever seen of each order id in the batch."""
+        due = to_usd("amount", "currency", self.rules.rates)
+        orders = _identified_orders(raw_orders, self.rules).select(
+            "order_id", "customer_id", "received_at", due.alias("amount_usd")
+        )
+        first_payments = (
+            cleaning.counted_payments(raw_payments, self.rules)
+            .select("order_id", F.col("received_at").alias("paid_at"))
+            .unionByName(orders.select("order_id"), allowMissingColumns=True)
+            .groupBy("order_id")
+            .agg(F.min("paid_at").alias("paid_at"))
+            .filter(F.col("paid_at").isNotNull())
+        )
+        return orders.unionByName(first_payments, allowMissingColumns=True)
 
     def store(self, batch: str, rows: DataFrame) -> bool:
-        covered = (F.col("paid_at") <= self._deadline()).eqNullSafe(True)
+        paid_at = F.col("paid_at")
+        covered = (paid_at <= self._deadline()).eqNullSafe(True)
         # Repeated orders each get an alert, so the key is the row's place in the batch's files.
         place = F.concat_ws("-", F.lit(batch), F.monotonically_increasing_id())
-        with cached(rows.withColumn("alert_id", place)) as events:
-            payments = events.filter(~F.col("is_order")).withColumnRenamed("received_at", "paid_at")
-            newly_paid = _earliest(payments)
-            self.first_payments.merge(batch, newly_paid, _earliest)
-
-            orders = (
-                events.filter("is_order")
-                .withColumn("amount_usd", to_usd("amount", "currency", self.rules.rates))
-                .select(*self.alerts.columns)
-            )
-            paid = self.first_payments.read(matching=orders.select("order_id").distinct())
+        with cached(rows.withColumn("alert_id", place)) as news:
+            orders = news.filter(paid_at.isNull()).select(*self.alerts.columns)
+            paid = news.filter(paid_at.isNotNull()).select("order_id", paid_at)
             raised = lookup_join(orders, paid, "order_id", "left").filter(~covered)
-            waiting = self.alerts.read(matching=newly_paid.select("order_id"))
-            withdrawn = lookup_join(waiting, newly_paid, "order_id").filter(covered)
+            waiting = self.alerts.read(matching=paid.select("order_id"))
+            withdrawn = lookup_join(waiting, paid, "order_id").filter(covered)
             return self.alerts.upsert(batch, raised.unionByName(withdrawn), deleted=covered)
 
     def read(self, now: datetime | None = None) -> DataFrame:
@@ -159,18 +168,5 @@ class UnpaidOrderAlerts(StreamJob):
         return F.col("received_at") + F.lit(self.grace)
 
 
-def _orders_and_payments(raw_orders: DataFrame, raw_payments: DataFrame, rules: Rules) -> DataFrame:
-    """One stream of well-formed orders and counted payments, told apart by `is_order`."""
-    orders = (
-        cleaning.well_formed_orders(raw_orders, rules)
-        .filter(F.col("order_id").isNotNull())
-        .select(*ORDERS.columns, "received_at", F.lit(True).alias("is_order"))
-    )
-    payments = cleaning.counted_payments(raw_payments, rules).select(
-        "order_id", "paid_amount_usd", "received_at", F.lit(False).alias("is_order")
-    )
-    return orders.unionByName(payments, allowMissingColumns=True)
-
-
-def _earliest(payments: DataFrame) -> DataFrame:
-    return payments.groupBy("order_id").agg(F.min("paid_at").alias("paid_at"))
+def _identified_orders(raw_orders: DataFrame, rules: Rules) -> DataFrame:
+    return cleaning.well_formed_orders(raw_orders, rules).filter(F.col("order_id").isNotNull())
