@@ -8,7 +8,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-_PADDING = ["", "", "", "", " ", "\t", "\r\n", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x1f"]
+_PADDING = [""] * 4 + [" ", "\t", "\r\n", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x1f"]
 _CUSTOMER_IDS = ["7", "007", "7a", "7A", "0", "abc", "é1", *map(str, range(8, 60))]
 _NAMES = [
     *("Guest", "GUEST", "guests", "Ana Roka", "ana  roka", "Ana Roko", "Ana Rok", "Ana Orka"),
@@ -23,7 +23,7 @@ _AMOUNTS = [
 ]
 _CURRENCIES = ["USD", "USD", "usd", "EUR", "EUR", "eur", "GBP", "GBP", "JPY", "$"]
 _STATUSES = ["PAID", "PAID", "paid", "Paid", "FAILED", "failed", "REFUNDED", "PENDING", "payed"]
-_DATE_FORMATS = ["{y}-{m:02}-{d:02}", "{y}/{m}/{d}", "{d:02}-{m:02}-{y}", "{d}/{m}/{y}", "{m}/{d}/{y}"]
+_FORMATS = ["{y}-{m:02}-{d:02}", "{y}/{m}/{d}", "{d:02}-{m:02}-{y}", "{d}/{m}/{y}", "{m}/{d}/{y}"]
 _ODD_DATES = ["31-04-2025", "2025-02-29", "1/2/25", "2025-01-05 10:00", "1970-01-01", "2052-6-1"]
 # Summer time starts and ends on two of these days in the test session's zone.
 _BUSY_DAYS = [
@@ -57,14 +57,14 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
 
     def order() -> tuple:
         at = arrival()
-        written = [form.format(y=at.year, m=at.month, d=at.day) for form in _DATE_FORMATS]
+        written = [form.format(y=at.year, m=at.month, d=at.day) for form in _FORMATS]
         day = dirty(written if chance.random() < 0.93 else _ODD_DATES)
         order_id = dirty(["100"] if chance.random() < 0.1 else order_ids)
         return order_id, hot_or("7", _CUSTOMER_IDS), day, dirty(_AMOUNTS), dirty(_CURRENCIES), at
 
     def payment() -> tuple:
-        payment_id, order_id = dirty([f"P{chance.randrange(500)}"]), hot_or("100", order_ids)
-        return payment_id, order_id, dirty(_AMOUNTS), dirty(_CURRENCIES), dirty(_STATUSES), arrival()
+        ids = dirty([f"P{chance.randrange(500)}"]), hot_or("100", order_ids)
+        return *ids, dirty(_AMOUNTS), dirty(_CURRENCIES), dirty(_STATUSES), arrival()
 
     customers = [customer() for _ in range(170)] + [("99", "No Country", None, arrival())]
     orders = [order() for _ in range(500)] + [("900", "99", "2025-1-1", "5", "EUR", arrival())]
@@ -72,9 +72,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     payments = [payment() for _ in range(800)]
     payments += [("P-again", "101", "1.05", "GBP", "PAID", datetime(2025, 3, 4))] * 200
     line_numbers = chance.sample(range(-50, 10**6), len(customers))
+    rates = [Decimal("1.050505"), Decimal("0.007"), Decimal(0), None] * 15
     quotes = [
         (quote_id, arrival().date(), dirty(["EUR", "gbp", "JPY"]), rate)
-        for quote_id, rate in enumerate([Decimal("1.050505"), Decimal("0.007"), Decimal(0), None] * 15)
+        for quote_id, rate in enumerate(rates)
     ]
     return {
         "raw_customers": [(line_no, *row) for line_no, row in zip(line_numbers, customers)],

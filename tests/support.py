@@ -75,7 +75,8 @@ def write_table(path: Path, table: str, rows: Iterable[tuple]) -> None:
     """Write rows as one Parquet file in the layout of a raw table."""
     schema = pa.schema(TABLES[table])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_data_dir(folder: Path, **tables: Iterable[tuple]) -> str:

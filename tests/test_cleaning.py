@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import frame, rows_of
 from tillbook import Books, Rules
-from tillbook.operators import cleaning, dedup
+from tillbook.operators import dedup
 from tillbook.quality import rejects
 
 CUSTOMERS = "line_no long, customer_id string, name string, country string"
@@ -46,7 +46,9 @@ def books(spark):
         ("6", " ", "1", "USD", "PAID"),
     ]
     return Books.of(
-        frame(spark, CUSTOMERS, customers), frame(spark, ORDERS, orders), frame(spark, PAYMENTS, payments)
+        frame(spark, CUSTOMERS, customers),
+        frame(spark, ORDERS, orders),
+        frame(spark, PAYMENTS, payments),
     )
 
 
@@ -116,7 +118,8 @@ def test_typed_input_and_further_columns_are_accepted(spark):
     )
     orders = frame(
         spark,
-        "order_id long, customer_id long, order_date date, amount double, currency string, `qty.` int",
+        "order_id long, customer_id long, order_date date, amount double, currency string, "
+        "`qty.` int",
         [(1, 12, MAY_6, 1.5e7, "usd", 3), (2, 12, MAY_6, float("nan"), "usd", 4)],
     )
     payments = frame(

@@ -11,7 +11,9 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 EXPORTS = {
     "customers": "customer_id,name,country\n1,Only,ch\n",
-    "orders": "order_id,customer_id,order_date,amount,currency\nA,1,3.2.2025,8,CHF\nB,1,2025-2-3,5,EUR\n",
+    "orders": (
+        "order_id,customer_id,order_date,amount,currency\nA,1,3.2.2025,8,CHF\nB,1,2025-2-3,5,EUR\n"
+    ),
     "payments": "payment_id,order_id,paid_amount,currency,status\nP,A,6,chf,paid\n",
 }
 
@@ -27,7 +29,8 @@ def exports(tmp_path):
 
 @pytest.mark.parametrize(("command", "count"), [("reports", 11), ("csv-reports", 3)])
 def test_report_jobs_take_other_rates_and_date_forms(exports, tmp_path, capsys, command, count):
-    main([command, exports, str(tmp_path / "out"), "--rates", "chf=1.25", "--date-forms", "d.M.yyyy"])
+    rules = ["--rates", "chf=1.25", "--date-forms", "d.M.yyyy"]
+    main([command, exports, str(tmp_path / "out"), *rules])
     assert csv_records(tmp_path / "out/daily_revenue_by_country") == [
         {"date": "2025-02-03", "country": "CH", "total_orders": "1", "total_revenue_usd": "7.50"}
     ]

@@ -14,7 +14,8 @@ from tillbook.reports.estimates import daily_buyer_sketches, rolling_buyers
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request, awkward_dir, empty_dir):
-    return {"sample": sample_data("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
+    folders = {"sample": sample_data("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+    return folders[request.param]
 
 
 def close_to(count):
@@ -32,13 +33,14 @@ def test_active_customers(spark, data_dir):
 
 
 def test_rolling_buyers(spark, data_dir):
-    buyers = dict(cleaned(data_dir, "SELECT order_date, list(customer_id) FROM enriched GROUP BY ALL"))
+    sql = "SELECT order_date, list(customer_id) FROM enriched GROUP BY ALL ORDER BY order_date"
+    buyers = dict(cleaned(data_dir, sql))
 
     def distinct(last, days):
         spans = (buyers.get(last - timedelta(days=back), ()) for back in range(days))
         return close_to(len(set().union(*spans)))
 
-    expected = [(day, len(buyers[day]), distinct(day, 7), distinct(day, 30)) for day in sorted(buyers)]
+    expected = [(day, len(buyers[day]), distinct(day, 7), distinct(day, 30)) for day in buyers]
     assert rows_of(queries.approx_rolling_buyers(spark, data_dir)) == expected
 
 
@@ -57,7 +59,7 @@ def test_ticket_percentiles(spark, data_dir):
     sql = "SELECT country, list(total_paid_usd::DOUBLE) FROM enriched WHERE is_paid GROUP BY ALL"
     tickets = dict(cleaned(data_dir, sql))
     rows = rows_of(queries.approx_ticket_percentiles(spark, data_dir))
-    assert [row[:2] for row in rows] == sorted((key, len(values)) for key, values in tickets.items())
+    assert [row[:2] for row in rows] == sorted((key, len(tickets[key])) for key in tickets)
     for country, count, *estimates in rows:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert estimate in tickets[country]

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from tests.support import frame, settings
 from tillbook.functions.csv_fields import split_fields, unquote
 from tillbook.functions.dates import DATE_FORMS, fitting_form, parse_date
-from tillbook.functions.money import USD, parse_amount, round_cents, rounded_ratio, times, to_usd
+from tillbook.functions.money import (
+    USD,
+    parse_amount,
+    round_cents,
+    rounded_mean,
+    rounded_ratio,
+    times,
+    to_usd,
+)
 from tillbook.functions.segments import spend_segment
 from tillbook.functions.text import WHITE_SPACE, clean_code, clean_text, fold_name
 from tillbook.rules import Rules
@@ -64,7 +72,8 @@ def read_date(text):
 def test_dates_follow_the_first_form_that_names_a_real_day(spark):
     parts = ["", "0", "1", "02", "4", "10", "13", "29", "31", "001", "0000", "0001", "1582", "1900"]
     parts += ["2024", "9999", "12345", "٣", "+1"]
-    texts = [f"{a}{one}{b}{two}{c}" for a, b, c in product(parts, repeat=3) for one, two in ("--", "//", "-/")]
+    shapes = ("{}-{}-{}", "{}/{}/{}", "{}-{}/{}")
+    texts = [shape.format(*fields) for fields in product(parts, repeat=3) for shape in shapes]
     texts += ["2025-01-05 10:00", "2025-01-05T00", "2025-01-05\n", "2025-01", "2025", "5.1.2025"]
     reading = F.struct(parse_date("x").cast("string"), fitting_form("x"))
     assert [tuple(row) for row in evaluate(spark, reading, texts)] == list(map(read_date, texts))
@@ -129,6 +138,14 @@ def test_ratios_round_as_exact_fractions_do_even_beside_a_tie(spark):
     assert_maps(spark, rounded_ratio(F.lit(1), "x"), {0: None}, "long")
 
 
+@pytest.mark.parametrize(
+    ("values", "mean"),
+    [(["0.125"], "0.12"), (["0.135", None], "0.14"), (["0.01", "0.04"], "0.02"), ([None], None)],
+)
+def test_means_round_half_even_whatever_the_number_of_values(spark, values, mean):
+    assert evaluate(spark, rounded_mean("x").cast("string"), values, USD) == [mean]
+
+
 def test_multiplying_by_a_count_keeps_every_place(spark):
     values = [Decimal("1234.0000000001"), Decimal("-0.9999999999"), Decimal(0)]
     count = 3_000_000_007

@@ -1,6 +1,7 @@
 """The batch jobs: their files, and what happens when they stop or run again."""
 
 import csv
+import os
 from collections import defaultdict
 from datetime import date
 from pathlib import Path
@@ -56,6 +57,23 @@ def test_the_report_job_replaces_stale_output_with_ordered_reports(
     assert leading("customer_spend_segments") == [(label,) for label, _ in SPEND_SEGMENTS]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "rejected_customers",
+        "csv_file_validation",
+        "customer_csv_export",
+        "customer_country_history",
+        "approx_rolling_buyers",
+        "enriched_orders_refresh",
+    ],
+)
+def test_other_files_in_the_output_folder_are_left_alone(spark, awkward_dir, tmp_path, name):
+    (tmp_path / "notes.txt").write_text("not written by the job")
+    QUERIES[name](spark, awkward_dir, str(tmp_path))
+    assert (tmp_path / "notes.txt").exists() and len(os.listdir(tmp_path)) == 2
+
+
 def test_the_report_job_gives_the_same_from_csv_exports(spark, tmp_path):
     tables = awkward_tables()
     # An export cannot tell an empty status from a missing one, so the tables have only the latter.
@@ -88,7 +106,10 @@ def test_the_folder_job_gives_the_same_from_files_as_from_their_lines(spark, awk
 
 @pytest.mark.parametrize(
     ("table_class", "feed", "query"),
-    [(CustomerMaster, CUSTOMERS, "customer_master_upsert"), (PaidTotals, PAYMENTS, "paid_totals_merge")],
+    [
+        (CustomerMaster, CUSTOMERS, "customer_master_upsert"),
+        (PaidTotals, PAYMENTS, "paid_totals_merge"),
+    ],
 )
 def test_catching_up_survives_stops_growth_and_other_cuts(
     spark, awkward_dir, tmp_path, table_class, feed, query
@@ -107,10 +128,10 @@ def test_catching_up_survives_stops_growth_and_other_cuts(
     assert_matches_sql(resumed.read(), QUERIES[query], awkward_dir)
 
 
-def files_by_month(folder: Path) -> dict[date, set[str]]:
+def files_by_month(facts: MonthlyFacts) -> dict[date, set[str]]:
     return {
-        date.fromisoformat(month.name.removeprefix("month=")): {path.name for path in month.iterdir()}
-        for month in folder.glob("month=*")
+        date.fromisoformat(month.name.removeprefix("month=")): set(os.listdir(month))
+        for month in Path(facts.folder).glob("month=*")
     }
 
 
@@ -118,17 +139,18 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, tmp_path):
     data_dir, cutoff = sample_data("sf0.001"), date(2025, 12, 20)
     books, facts = Books.open(spark, data_dir), MonthlyFacts(spark, str(tmp_path))
     facts.build(books.received_before(cutoff))
-    before = files_by_month(tmp_path)
+    before = files_by_month(facts)
 
     rewritten = facts.refresh(books, cutoff)
 
-    after = files_by_month(tmp_path)
+    after = files_by_month(facts)
     assert rewritten == sorted(month for month in after if after[month] != before.get(month))
     assert 0 < len(rewritten) < len(after)
-    assert facts.refresh(books, cutoff) == [] and files_by_month(tmp_path) == after
+    assert facts.refresh(books, cutoff) == [] and files_by_month(facts) == after
 
     # A stop while months are being swapped can leave one of them empty.
-    facts.read().drop("month").limit(0).write.parquet(f"{tmp_path}/month={rewritten[-1]}", "overwrite")
+    emptied = f"{facts.folder}/month={rewritten[-1]}"
+    facts.read().drop("month").limit(0).write.parquet(emptied, "overwrite")
     assert facts.refresh(books, cutoff) == rewritten[-1:]
     assert_matches_sql(facts.read().drop("month"), QUERIES["enriched_orders"], data_dir)
 
@@ -141,5 +163,5 @@ def test_a_restatement_applies_its_changes_once(spark, awkward_dir, tmp_path):
     assert {row[2] for row in changes} == {"insert", "update", "delete"}
 
     assert_matches_sql(restate(spark, awkward_dir, str(tmp_path)), restate, awkward_dir)
-    stored = PublishedRevenue(spark, str(tmp_path)).read()
+    stored = PublishedRevenue(spark, str(tmp_path / "published_revenue")).read()
     assert_matches_sql(stored, QUERIES["daily_revenue_by_country"], awkward_dir)

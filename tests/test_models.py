@@ -1,5 +1,6 @@
 """The models: held-out accuracy, no leakage, reloading, and shops with hardly any history."""
 
+from collections import defaultdict
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -31,7 +32,8 @@ def data_dir():
 
 def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    pairs_in_order = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * negatives)
 
 
 def facts(result: pd.DataFrame) -> list[tuple]:
@@ -45,11 +47,14 @@ def assert_same_scores(rescored, result: pd.DataFrame, score: str) -> None:
 
 def test_unpaid_orders_are_ranked_better_than_by_the_customers_share(spark, data_dir, tmp_path):
     result = queries.unpaid_order_model(spark, data_dir, str(tmp_path)).toPandas()
-    sql = "SELECT order_id, customer_id, order_date, NOT is_paid FROM enriched WHERE order_id NOTNULL"
+    sql = """
+        SELECT order_id, customer_id, order_date, NOT is_paid
+        FROM enriched WHERE order_id NOTNULL"""
     orders = cleaned(data_dir, sql)
     assert_same_rows(facts(result), [order for order in orders if order[2] >= CUTOFF])
 
-    past = pd.DataFrame([order for order in orders if order[2] < CUTOFF], columns=result.columns[:4])
+    past = pd.DataFrame(orders, columns=result.columns[:4])
+    past = past[past.order_date < CUTOFF]
     shares = result.customer_id.map(past.groupby("customer_id").unpaid.mean())
     baseline = area_under_roc(result.unpaid, shares.fillna(past.unpaid.mean()))
     assert area_under_roc(result.unpaid, result.p_unpaid) > baseline
@@ -57,14 +62,16 @@ def test_unpaid_orders_are_ranked_better_than_by_the_customers_share(spark, data
 
     is_new = (F.col("order_date") >= CUTOFF) & F.col("order_id").isNotNull()
     new_orders = Books.open(spark, data_dir).orders_with_country.filter(is_new)
-    rescored = UnpaidOrderModel.load(spark, str(tmp_path)).score(new_orders)
+    model = UnpaidOrderModel.load(spark, str(tmp_path / "unpaid_order_model"))
+    rescored = model.score(new_orders)
     assert_same_scores(rescored, result, "p_unpaid")
 
 
 def test_repurchase_is_predicted_as_well_as_by_recency_and_calibrated(spark, data_dir, tmp_path):
     result = queries.repurchase_model(spark, data_dir, str(tmp_path)).toPandas()
     sql = f"""
-        SELECT customer_id, DATE '{CUTOFF}' - max(order_date) FILTER (order_date < '{CUTOFF}') AS days,
+        SELECT customer_id,
+               DATE '{CUTOFF}' - max(order_date) FILTER (order_date < '{CUTOFF}') AS days,
                bool_or(order_date BETWEEN '{CUTOFF}' AND '2025-12-31')
         FROM enriched GROUP BY customer_id HAVING days NOTNULL"""
     assert_same_rows(facts(result), cleaned(data_dir, sql))
@@ -74,7 +81,9 @@ def test_repurchase_is_predicted_as_well_as_by_recency_and_calibrated(spark, dat
     assert result.p_reorder.mean() == pytest.approx(result.reordered.mean(), abs=0.05)
 
     snapshots = customer_snapshots(Books.open(spark, data_dir).orders, CUTOFF)
-    assert_same_scores(RepurchaseModel.load(spark, str(tmp_path)).score(snapshots), result, "p_reorder")
+    model = RepurchaseModel.load(spark, str(tmp_path / "repurchase_model"))
+    rescored = model.score(snapshots)
+    assert_same_scores(rescored, result, "p_reorder")
 
 
 def test_customer_value_beats_repeating_the_last_quarter(spark, data_dir, tmp_path):
@@ -91,16 +100,19 @@ def test_customer_value_beats_repeating_the_last_quarter(spark, data_dir, tmp_pa
     assert 0.6 < result.predicted_usd.sum() / result.previous_usd.sum() < 1.5
 
     snapshots = customer_snapshots(Books.open(spark, data_dir).enriched, CUTOFF)
-    rescored = CustomerValueModel.load(spark, str(tmp_path)).score(snapshots)
+    model = CustomerValueModel.load(spark, str(tmp_path / "customer_value_forecast"))
+    rescored = model.score(snapshots)
     assert_same_scores(rescored, result, "predicted_usd")
 
 
 def test_the_revenue_forecast_beats_repeating_the_last_week(spark, data_dir):
     result = queries.daily_revenue_forecast(spark, data_dir).toPandas()
-    sql = "SELECT country, order_date, round_even(sum(total_paid_usd), 2) FROM enriched GROUP BY ALL"
-    daily = {(country, (day - CUTOFF).days): float(usd) for country, day, usd in cleaned(data_dir, sql)}
+    sql = f"""
+        SELECT country, order_date - DATE '{CUTOFF}', round_even(sum(total_paid_usd), 2)::DOUBLE
+        FROM enriched GROUP BY ALL"""
+    daily = defaultdict(float, {(country, n): usd for country, n, usd in cleaned(data_dir, sql)})
     expected = [
-        (country, CUTOFF + timedelta(n), daily.get((country, n), 0), daily.get((country, n % 7 - 7), 0))
+        (country, CUTOFF + timedelta(n), daily[country, n], daily[country, n % 7 - 7])
         for country in {country for country, n in daily if n < 0}
         for n in range(28)
     ]
@@ -116,8 +128,12 @@ def test_the_revenue_forecast_follows_weekdays_and_trend_but_not_a_freak_day(spa
         weekend = (CUTOFF + timedelta(n)).weekday() >= 5
         return (1000.0 + 2 * n) * (0.5 if weekend else 1)
 
-    rows = [(CUTOFF + timedelta(n), "SE", 10, 10**6 if n == -3 else revenue(n)) for n in range(-200, 0)]
-    daily = frame(spark, "date date, country string, total_orders int, total_revenue_usd double", rows)
+    history = {n: revenue(n) for n in range(-200, 0)} | {-3: 10**6}
+    daily = frame(
+        spark,
+        "date date, country string, total_orders int, total_revenue_usd double",
+        [(CUTOFF + timedelta(n), "SE", 10, usd) for n, usd in history.items()],
+    )
     forecast = [row[2] for row in rows_of(forecast_daily_revenue(daily, CUTOFF))]
     assert forecast == pytest.approx([revenue(n) for n in range(28)], rel=0.05)
     assert forecast[21] > forecast[0]
@@ -133,8 +149,10 @@ def squared_distances(points: np.ndarray, groups: pd.Series) -> tuple[np.ndarray
 
 def test_learned_segments_are_tighter_than_the_fixed_ones(spark, data_dir, tmp_path):
     result = queries.customer_behavior_clusters(spark, data_dir, str(tmp_path)).toPandas()
-    sql = "SELECT customer_id, count(*), sum(total_paid_usd)::DOUBLE, avg(is_paid::INT) FROM enriched"
-    assert_same_rows(facts(result), cleaned(data_dir, sql + " GROUP BY ALL"))
+    sql = """
+        SELECT customer_id, count(*), sum(total_paid_usd)::DOUBLE, avg(is_paid::INT)
+        FROM enriched GROUP BY ALL"""
+    assert_same_rows(facts(result), cleaned(data_dir, sql))
 
     spend = result.revenue_usd.clip(lower=0)
     points = np.c_[np.log1p(result.order_count), np.log1p(spend), result.paid_share]
@@ -145,7 +163,9 @@ def test_learned_segments_are_tighter_than_the_fixed_ones(spark, data_dir, tmp_p
     assert (own == nearest).mean() > 0.99 and own.sum() < fixed.sum()
 
     behavior = customer_behavior(Books.open(spark, data_dir).enriched)
-    assert_same_scores(BehaviorClusters.load(spark, str(tmp_path)).score(behavior), result, "cluster")
+    model = BehaviorClusters.load(spark, str(tmp_path / "customer_behavior_clusters"))
+    rescored = model.score(behavior)
+    assert_same_scores(rescored, result, "cluster")
 
 
 def test_four_distinct_customers_fill_four_clusters_however_unequal(spark):
@@ -175,7 +195,7 @@ def test_countries_are_guessed_better_than_by_currency_alone(spark, data_dir, tm
     assert (tested.predicted_country == tested.known_country).mean() > baseline
 
     habits = frame(spark, "currency string, date_form string", [("JPY", "unseen"), (None, None)])
-    suggested = CountryModel.load(spark, str(tmp_path)).score(habits)
+    suggested = CountryModel.load(spark, str(tmp_path / "missing_country_model")).score(habits)
     assert rows_of(suggested) == [(None, None, "US"), ("JPY", "unseen", "JP")]
 
 
@@ -188,7 +208,7 @@ def test_planted_payment_anomalies_rank_near_the_top(spark, data_dir, tmp_path):
     planted = {
         "testing": [("1", "USD", "FAILED")] * 300 + [("30", "USD", "PAID")],
         "overpaid": [("900000", "USD", "PAID")],
-        "hopping": [("9", code, "PAID") for code in ("EUR", "GBP", "JPY", "CHF", "SEK", "BRL", "CAD")],
+        "hopping": [("9", code, "PAID") for code in "EUR GBP JPY CHF SEK BRL CAD".split()],
     }
     at = datetime(2025, 5, 5)
     tables["raw_customers"].append((-1, "planted", "Planted", "US", at))
@@ -197,7 +217,7 @@ def test_planted_payment_anomalies_rank_near_the_top(spark, data_dir, tmp_path):
         tables["raw_payments"] += [(None, order_id, *attempt, at) for attempt in attempts]
     data_dir, model_dir = write_data_dir(tmp_path / "data", **tables), str(tmp_path / "model")
 
-    result = queries.payment_anomaly_scores(spark, data_dir, model_dir).toPandas().sort_values("place")
+    result = queries.payment_anomaly_scores(spark, data_dir, model_dir).sort("place").toPandas()
 
     assert list(result.place) == list(range(1, len(result) + 1)) and result.order_id.is_unique
     assert result.anomaly_score.is_monotonic_decreasing
@@ -207,7 +227,8 @@ def test_planted_payment_anomalies_rank_near_the_top(spark, data_dir, tmp_path):
 
     books = Books.open(spark, data_dir)
     behavior = payment_behavior(books.latest_orders, books.payments)
-    assert_same_scores(AnomalyModel.load(spark, model_dir).score(behavior), result, "anomaly_score")
+    model = AnomalyModel.load(spark, f"{model_dir}/payment_anomaly_scores")
+    assert_same_scores(model.score(behavior), result, "anomaly_score")
 
 
 @pytest.mark.parametrize(
@@ -243,12 +264,13 @@ def test_models_cope_with_no_history_and_with_a_single_customer(spark, empty_dir
     assert query(spark, empty_dir).isEmpty()
 
     days = (date(1970, 1, 1), CUTOFF)
+    orders = [(f"{who} {day}", who, str(day), "5", "USD", at) for who in "12" for day in days]
     data_dir = write_data_dir(
         tmp_path,
         raw_customers=[(1, "1", "Only", "SE", at), (2, "2", "Stateless", None, at)],
-        raw_orders=[(f"{who} {day}", who, str(day), "5", "USD", at) for who in "12" for day in days],
+        raw_orders=orders,
         raw_payments=[(None, f"1 {CUTOFF}", "-5", "USD", "PAID", at)],
     )
-    result = query(spark, data_dir).toPandas().drop(columns=["known_country", "main_reason"], errors="ignore")
+    result = query(spark, data_dir).drop("known_country", "main_reason").toPandas()
     assert len(result) > 0 and result.notna().all(axis=None)
     assert np.isfinite(result.select_dtypes("number")).all(axis=None)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, in_sorted_order, rows_of, settings
 from tillbook.operators.components import connected_components
 from tillbook.operators.frequent import most_frequent
-from tillbook.operators.joins import HOT_KEY_ROWS, as_of_join, is_small, lookup_join
+from tillbook.operators.joins import HOT_KEY_ROWS, HotKeys, as_of_join, is_small, lookup_join
 from tillbook.operators.ordering import exact_cut_points, first_rows_of_runs, with_running_totals
 from tillbook.operators.typos import one_edit_pairs
 from tillbook.quality.outliers import order_amount_outliers
@@ -26,7 +26,8 @@ def largest_share_of_one_task(table):
 def test_a_salted_join_equals_a_plain_join(spark_as_if_large, how):
     keys = ["hot"] * 40 + [None] * 20 + ["unknown"] * 10 + list("abcdef")
     rows = frame(spark_as_if_large, "key string, n int", [(key, len(key or "")) for key in keys])
-    lookup = frame(spark_as_if_large, "key string, v int", [("hot", 1), ("hot", 2), ("a", 3), (None, 4)])
+    entries = [("hot", 1), ("hot", 2), ("a", 3), (None, 4)]
+    lookup = frame(spark_as_if_large, "key string, v int", entries)
     rows = rows.repartition(5)
     assert rows_of(lookup_join(rows, lookup, "key", how)) == rows_of(rows.join(lookup, "key", how))
 
@@ -43,6 +44,17 @@ def test_a_key_with_half_of_all_rows_is_spread_over_tasks(spark_as_if_large, hot
         assert largest_share_of_one_task(salted.filter(uses_lookup)) < 0.1
 
 
+def test_hot_keys_are_sampled_once_and_wrong_ones_do_no_harm(spark_as_if_large):
+    yesterday = frame(spark_as_if_large, "key string", [("gone",)] * 9 + [("a",)])
+    hot_keys = HotKeys(yesterday)
+    assert len(hot_keys.hashes("key")) == 1 and hot_keys.hashes("key") is hot_keys.hashes("key")
+
+    today = frame(spark_as_if_large, "key string", [("a",)] * 9 + [("gone",)]).repartition(3)
+    lookup = frame(spark_as_if_large, "key string, v int", [("a", 1), ("gone", 2)])
+    joined = lookup_join(today, lookup, "key", hot_keys=hot_keys)
+    assert rows_of(joined) == [("a", 1)] * 9 + [("gone", 2)]
+
+
 def test_a_lookup_join_refuses_what_salting_would_get_wrong(spark):
     numbers, texts = frame(spark, "key int", [(7,)]), frame(spark, "key string", [("007",)])
     with pytest.raises(ValueError, match="same types"):
@@ -59,7 +71,8 @@ def test_only_tables_of_a_known_size_count_as_small(spark, spark_as_if_large):
 
 def test_an_as_of_join_sees_versions_of_the_same_day(spark):
     rows = frame(spark, "key string, day int", [("a", 1), ("a", 2), ("a", 5), ("b", 9)])
-    versions = frame(spark, "key string, day int, v int", [("a", 2, 20), ("a", 4, 10), ("a", 6, 30)])
+    history = [("a", 2, 20), ("a", 4, 10), ("a", 6, 30)]
+    versions = frame(spark, "key string, day int, v int", history)
     joined = as_of_join(rows, versions, "key", "day", "v")
     assert rows_of(joined) == [("a", 1, None), ("a", 2, 20), ("a", 5, 20), ("b", 9, None)]
 
@@ -133,7 +146,9 @@ def test_every_pair_one_edit_apart_is_found_at_any_length_and_place(spark):
         for place in {0, 1, 62, 63, 437, 438, 439, length - 1, length}:
             texts |= {base[:place] + "x" + base[place + skip :] for skip in (0, 1, 2)}
     rows = [(chance.choice("XXY"), text) for text in sorted(texts)]
-    expected = [(*a, b[1]) for a, b in combinations(rows, 2) if a[0] == b[0] and one_edit_apart(a[1], b[1])]
+    expected = [
+        (*a, b[1]) for a, b in combinations(rows, 2) if a[0] == b[0] and one_edit_apart(a[1], b[1])
+    ]
     pairs = one_edit_pairs(frame(spark, "part string, text string", rows), "part", "text")
     assert rows_of(pairs.select("a.part", "a.text", "b.text")) == in_sorted_order(expected)
 
@@ -162,8 +177,10 @@ def test_outliers_go_pass_by_pass_and_a_value_on_the_limit_stays(spark):
         "equal": [7.77] * 50,
         "exactly three deviations": [10] * 9 + [1000],
     }
-    rows = [("o", "c", country, str(a), "USD") for country, values in amounts.items() for a in values]
-    schema = "order_id string, customer_id string, country string, amount decimal(18,4), currency string"
+    rows = [("o", "c", country, str(a), "USD") for country in amounts for a in amounts[country]]
+    schema = (
+        "order_id string, customer_id string, country string, amount decimal(18,4), currency string"
+    )
     outliers = order_amount_outliers(frame(spark, schema, rows)).drop("order_id", "customer_id")
     passes = {10**13: 1, 10**6: 2, 10**3: 3, 60: 4, 20: 5, 14: 6}
     assert rows_of(outliers) == sorted(("steps", usd, number) for usd, number in passes.items())

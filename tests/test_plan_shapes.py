@@ -41,10 +41,16 @@ def test_each_date_and_amount_is_parsed_once(spark, awkward_dir):
     assert plan.count("RLIKE") == five_date_forms + 2 * two_number_forms
 
 
+def test_unsuccessful_payments_are_dropped_before_their_amount_is_parsed(spark, awkward_dir):
+    plan = plan_of(QUERIES["paid_totals"](spark, awkward_dir))
+    assert plan.index("<=> PAID") > plan.rindex("RLIKE")
+
+
 def test_large_feeds_are_salted_and_never_forced_into_a_broadcast(spark_as_if_large, awkward_dir):
     plan = plan_of(QUERIES["enriched_orders"](spark_as_if_large, awkward_dir))
     joins = re.findall(r"\w+Join .*", plan)
-    assert len(joins) == 2 and all(join.startswith("SortMerge") and "_salt" in join for join in joins)
+    assert len(joins) == 2
+    assert all(join.startswith("SortMerge") and "_salt" in join for join in joins)
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir):

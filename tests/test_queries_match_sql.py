@@ -18,7 +18,8 @@ def comparisons(request, spark, spark_as_if_large, awkward_dir, empty_dir):
         "awkward": (spark_as_if_large, awkward_dir),
         "empty": (spark, empty_dir),
     }[request.param]
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = (item.callspec.params for item in selected)
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
     def compare(name: str) -> None:

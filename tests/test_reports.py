@@ -94,7 +94,8 @@ def test_an_order_in_a_currency_without_a_rate_is_worth_nothing(enriched):
 
 
 def test_statuses_are_counted_for_every_row_of_their_order(spark, enriched):
-    attempts = [(" c", "failed "), ("c", "FAILED"), ("a", " "), ("a", None), (None, "PAID"), ("z", "PAID")]
+    attempts = [(" c", "failed "), ("c", "FAILED"), ("a", " "), ("a", None)]
+    attempts += [(None, "PAID"), ("z", "PAID")]
     breakdown = payments.payment_status_breakdown(
         frame(spark, "order_id string, status string", attempts), enriched
     )
@@ -139,7 +140,8 @@ def test_daily_change_compares_rounded_totals_of_days_with_orders(spark):
 
 def test_change_after_a_day_without_revenue_is_null_or_infinite(spark):
     days = days_with(spark, [0, 0, 5, 0, -5])
-    assert column(trends.daily_revenue_dod(days), "dod_change_pct") == [None, None, None, -100, None]
+    plain = trends.daily_revenue_dod(days)
+    assert column(plain, "dod_change_pct") == [None, None, None, -100, None]
     signed = trends.daily_revenue_dod(days, zero_base="inf")
     assert column(signed, "dod_change_pct") == [None, None, inf, -100, -inf]
 
@@ -147,7 +149,8 @@ def test_change_after_a_day_without_revenue_is_null_or_infinite(spark):
 def test_the_moving_average_skips_days_without_orders(spark):
     days = days_with(spark, [7, 0, 14, 7, 7, 7, 7, 70], step=3)
     assert column(trends.revenue_moving_avg(days), "ma_7d_usd") == [7, 3.5, 7, 7, 7, 7, 7, 16]
-    assert column(trends.revenue_moving_avg(days, 2), "ma_2d_usd") == [7, 3.5, 7, 10.5, 7, 7, 7, 38.5]
+    over_two_days = trends.revenue_moving_avg(days, 2)
+    assert column(over_two_days, "ma_2d_usd") == [7, 3.5, 7, 10.5, 7, 7, 7, 38.5]
 
 
 def test_reports_take_float_money_and_iso_text_dates(spark):

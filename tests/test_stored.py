@@ -39,6 +39,17 @@ def test_unfinished_batches_stay_invisible(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 
+def test_an_open_table_sees_batches_that_were_stored_since(spark, tmp_path):
+    writer, reader = (AppendTable(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    rows = frame(spark, SCHEMA, [("a", 1)])
+    writer.append("first", rows)
+    assert reader.batches() == ["first"]
+    with pytest.raises(Stopped), stop_at_marker(1, after_creating=True):
+        writer.append("second", rows)
+    assert not writer.append("second", rows) and writer.append("third", rows)
+    assert rows_of(reader.read()) == [("a", 1)] * 3
+
+
 def test_upserts_and_deletes_act_like_a_dictionary_across_rewrites(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], rewrite_after=3)
     chance, expected = random.Random(7), {}

@@ -10,6 +10,7 @@ from tests.awkward_shop import awkward_tables
 from tests.support import assert_matches_sql, rows_of, stop_at_marker, write_table
 from tillbook import Books
 from tillbook.plans.streams import queries
+from tillbook.session import STATE_ON_DISK
 from tillbook.sources.feeds import ORDERS, PAYMENTS, table_location
 from tillbook.streaming.customers import LatestCustomers
 from tillbook.streaming.orders import OrderBalances, OrderIntake, UnpaidOrderAlerts
@@ -45,7 +46,7 @@ def inbox(tmp_path):
     [
         (LatestCustomers, [], queries.stream_latest_customers),
         (OrderIntake, ["customers"], queries.stream_order_intake),
-        (OrderBalances, ["customers", "order_keys"], queries.stream_order_balances),
+        (OrderBalances, ["customers", "hot_keys"], queries.stream_order_balances),
         (UnpaidOrderAlerts, [], queries.stream_unpaid_order_alerts),
         (DailyRevenue, ["orders_with_country"], queries.stream_daily_revenue),
         (PaymentDedup, [], queries.stream_payment_dedup),
@@ -73,7 +74,10 @@ def test_shuffled_input_and_crashes_do_not_change_the_result(
     deliver_third(1)
     # Stop once with a batch written but not marked, and once marked but not checkpointed.
     for after_creating in (False, True):
-        with pytest.raises(StreamingQueryException, match="Stopped"), stop_at_marker(1, after_creating):
+        with (
+            pytest.raises(StreamingQueryException, match="Stopped"),
+            stop_at_marker(1, after_creating),
+        ):
             restart()
     deliver_third(2)
     assert_matches_sql(restart(), query, awkward_dir)
@@ -99,12 +103,22 @@ def test_an_alert_is_due_after_the_grace_and_withdrawn_by_a_timely_payment(spark
     assert job.read(now=deadline).isEmpty()
     assert [row[0] for row in rows_of(job.read(now=deadline + second))] == ["A", "A", "B"]
 
-    late = [("q", "A", "1", "USD", "PAID", deadline), ("r", "B", "1", "USD", "PAID", deadline + second)]
-    inbox.deliver(PAYMENTS, late)
+    late = {"A": deadline, "B": deadline + second}
+    inbox.deliver(PAYMENTS, [("q", order, "1", "USD", "PAID", at) for order, at in late.items()])
     assert rows_of(inbox.run(job)) == [("B", "1", NOON, 11)]
 
 
-@pytest.mark.parametrize("file_count", [1, 6])
+def test_state_goes_to_disk_in_a_session_that_names_no_store(spark, tmp_path, inbox):
+    plain = spark.newSession()
+    for name in STATE_ON_DISK:
+        plain.conf.unset(name)
+    inbox.deliver(PAYMENTS, [("p", "A", "1", "USD", "PAID", NOON)])
+    inbox.run(PaymentDedup(plain, str(tmp_path / "job")))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    assert not any(plain.conf.get(name, None) for name in STATE_ON_DISK)
+
+
+@pytest.mark.parametrize("file_count", [1, 6, 8])
 def test_a_replay_takes_several_batches_and_copies_only_if_it_must(
     spark, awkward_dir, tmp_path, file_count
 ):

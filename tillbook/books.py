@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import wall_clock
 from tillbook.operators import cleaning, dedup, enrichment
+from tillbook.operators.joins import HotKeys
 from tillbook.rules import STANDARD_RULES, Rules
 from tillbook.sources.feeds import CUSTOMERS, ORDERS, PAYMENTS, Feed, read_feed
 
@@ -76,9 +77,9 @@ class Books:
         return cleaning.clean_customers(self.raw_customers)
 
     @cached_property
-    def order_keys(self) -> DataFrame:
-        """The trimmed ids of all order rows: the cheapest place to look for hot keys."""
-        return cleaning.normalize_text(self.raw_orders.select("order_id", "customer_id"))
+    def hot_keys(self) -> HotKeys:
+        """The customer and order ids that flood the order feed, for the joins that need them."""
+        return HotKeys(cleaning.normalize_text(self.raw_orders.select("order_id", "customer_id")))
 
     @cached_property
     def well_formed_orders(self) -> DataFrame:
@@ -94,7 +95,7 @@ class Books:
     def orders_with_country(self) -> DataFrame:
         """Valid orders with their customer's country."""
         return enrichment.with_country(
-            self.well_formed_orders, self.customers, keys_from=self.order_keys
+            self.well_formed_orders, self.customers, hot_keys=self.hot_keys
         )
 
     @cached_property
@@ -121,11 +122,11 @@ class Books:
     def enriched(self) -> DataFrame:
         """The order fact table: valid orders with `country`, `total_paid_usd` and `is_paid`."""
         return enrichment.enrich_orders(
-            self.well_formed_orders, self.customers, self.paid_totals, keys_from=self.order_keys
+            self.well_formed_orders, self.customers, self.paid_totals, hot_keys=self.hot_keys
         )
 
     @cached_property
     def enriched_without_repeats(self) -> DataFrame:
         """The fact table of each order's last version and each payment's first delivery."""
         paid = cleaning.total_per_order(dedup.drop_repeated_payments(self.counted_payments))
-        return enrichment.with_payments(self.latest_orders, paid, keys_from=self.order_keys)
+        return enrichment.with_payments(self.latest_orders, paid, hot_keys=self.hot_keys)

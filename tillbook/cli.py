@@ -24,7 +24,7 @@ from tillbook.streaming.sources import stream_feed
 _STREAM_JOBS = {
     "latest-customers": (LatestCustomers, []),
     "order-intake": (OrderIntake, ["customers"]),
-    "order-balances": (OrderBalances, ["customers", "order_keys"]),
+    "order-balances": (OrderBalances, ["customers", "hot_keys"]),
     "unpaid-order-alerts": (UnpaidOrderAlerts, []),
     "daily-revenue": (DailyRevenue, ["orders_with_country"]),
     "payment-dedup": (PaymentDedup, []),
@@ -44,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("tillbook", description="Order and payment analytics on Spark.")
+    parser = argparse.ArgumentParser("tillbook", description="Order and payment analytics.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
 
     shown = argparse.ArgumentParser(add_help=False)
@@ -86,14 +86,15 @@ def _parser() -> argparse.ArgumentParser:
         one.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet table")
         for option in _options(query):
             convert = {date: date.fromisoformat, int: int}.get(type(option.default), str)
-            one.add_argument(f"--{option.name.replace('_', '-')}", type=convert, default=option.default)
+            flag = "--" + option.name.replace("_", "-")
+            one.add_argument(flag, type=convert, default=option.default)
         one.set_defaults(run=_run_query, query=query)
     return parser
 
 
 def _run_reports(args: argparse.Namespace) -> None:
-    spark = build_session()
-    run = run_revenue_reports(spark, args.input_dir, args.output_dir, _rules(args), args.null_tokens)
+    spark, rules = build_session(), _rules(args)
+    run = run_revenue_reports(spark, args.input_dir, args.output_dir, rules, args.null_tokens)
     _show_run(run, args)
 
 
@@ -148,7 +149,8 @@ def _rules(args: argparse.Namespace) -> Rules:
 
 def _show_run(run: ReportRun, args: argparse.Namespace) -> None:
     for name, report in {**run.saved, **run.figures}.items():
-        _show(name, report.rows.orderBy(*report.sort_by) if report.sort_by else report.rows, args.show)
+        rows = report.rows.orderBy(*report.sort_by) if report.sort_by else report.rows
+        _show(name, rows, args.show)
     print(f"Wrote {len(run.saved)} reports to {args.output_dir}")
 
 

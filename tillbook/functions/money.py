@@ -113,7 +113,9 @@ def rounded_sum(value: ColumnOrName) -> Column:
 @reusable
 def rounded_mean(value: ColumnOrName) -> Column:
     """Aggregate: the exact mean, rounded half-even to two places."""
-    return rounded_ratio(F.sum(as_column(value)), F.count(as_column(value)))
+    total, count = F.sum(as_column(value)), F.count(as_column(value))
+    # Decimal division is slow, and the many groups of a single row need none.
+    return F.coalesce(rounded_ratio(total, F.when(count > 1, count)), round_cents(total.cast(USD)))
 
 
 @reusable

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from tillbook.sources import files
 from tillbook.sources.csv_tables import write_csv
 from tillbook.sources.feeds import CUSTOMERS
 
 
 def export_customers(customers: DataFrame, output_dir: str) -> DataFrame:
-    """Replace the export in `output_dir` by the customer master as CSV, sorted by id as text.
+    """Write the customer master as CSV, sorted by id as text, and return it as read back.
 
-    Returns the records as read back from the files.
+    The files go to `customer_master/` under `output_dir`, in place of an earlier export.
     """
-    return write_csv(customers.select(*CUSTOMERS.columns), output_dir, ["customer_id"])
+    folder = files.join(output_dir, "customer_master")
+    return write_csv(customers.select(*CUSTOMERS.columns), folder, ["customer_id"])

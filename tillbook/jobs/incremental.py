@@ -51,7 +51,8 @@ class IncrementalTable(ABC):
         first, last = pending.agg(F.min(received), F.max(received)).first()
         if first is None:
             return
-        for end in sorted({first + (last - first) * step / batches for step in range(1, batches + 1)}):
+        ends = {first + (last - first) * step / batches for step in range(1, batches + 1)}
+        for end in sorted(ends):
             name = _ARRIVAL_BATCH + end.strftime(_TIME_IN_NAME)
             self.merge(name, pending.filter(received <= wall_clock(end)))
             pending = raw.filter(received > wall_clock(end))
@@ -84,7 +85,9 @@ class PaidTotals(IncrementalTable):
     """Each order's total paid in USD, its number of payments, and when the last one arrived."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = STANDARD_RULES):
-        schema = f"order_id string, total_paid_usd {USD}, payment_count long, last_paid_at timestamp_ntz"
+        schema = (
+            f"order_id string, total_paid_usd {USD}, payment_count long, last_paid_at timestamp_ntz"
+        )
         super().__init__(KeyedTable(spark, folder, schema, ["order_id"]))
         self.rules = rules
 

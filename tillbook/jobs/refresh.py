@@ -10,6 +10,7 @@ from tillbook.functions.dates import month_start, wall_clock
 from tillbook.functions.money import AMOUNT, USD, sum_usd, zero_if_null
 from tillbook.operators.enrichment import FACT_COLUMNS, enrich_orders
 from tillbook.operators.joins import lookup_join
+from tillbook.sources import files
 from tillbook.sources.scratch import materialize
 
 _SCHEMA = (
@@ -19,11 +20,11 @@ _SCHEMA = (
 
 
 class MonthlyFacts:
-    """A Parquet table of enriched orders with one partition per order month."""
+    """Enriched orders as the Parquet table `order_facts/`, with one partition per order month."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = files.join(output_dir, "order_facts")
 
     def read(self) -> DataFrame:
         """The stored orders, with their `month`."""
@@ -47,7 +48,7 @@ class MonthlyFacts:
         touched = month_start("order_date").isin(_touched_months(books, since))
         orders = books.well_formed_orders.filter(touched)
         enriched = enrich_orders(
-            orders, books.customers, books.paid_totals, keys_from=books.order_keys
+            orders, books.customers, books.paid_totals, hot_keys=books.hot_keys
         )
         fresh = materialize(_with_month(enriched), "touched-months")
         wanted = _summarize(fresh).collect()
@@ -67,7 +68,9 @@ class MonthlyFacts:
 def compare_summaries(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each month's rows and revenue in two summaries of the table, and whether it changed."""
     old, new = before.alias("old"), after.alias("new")
-    same = F.struct("old.rows", "old.fingerprint").eqNullSafe(F.struct("new.rows", "new.fingerprint"))
+    same = F.equal_null(
+        F.struct("old.rows", "old.fingerprint"), F.struct("new.rows", "new.fingerprint")
+    )
     return new.join(old, "month", "left").select(
         "month",
         zero_if_null(F.col("old.rows")).alias("rows_before"),
@@ -85,7 +88,7 @@ def _touched_months(books: Books, since: date | datetime) -> list[date]:
     for key, feed in ("order_id", books.counted_payments), ("customer_id", books.customer_records):
         late_keys = feed.filter(late).select(key).distinct().withColumn("has_news", F.lit(True))
         orders = (
-            lookup_join(orders, late_keys, key, "left", keys_from=books.order_keys)
+            lookup_join(orders, late_keys, key, "left", hot_keys=books.hot_keys)
             .withColumn("touched", F.coalesce("has_news", "touched"))
             .drop("has_news")
         )

@@ -48,7 +48,8 @@ class BehaviorClusters:
         empty or groups customers less tightly than the fixed spend segments that it replaces.
         """
         measured = _with_measures(behavior)
-        scaling = StandardScaler(inputCol="measures", outputCol="features", withMean=True).fit(measured)
+        scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
+        scaling = scaler.fit(measured)
         points = scaling.transform(measured)
         cost_to_beat = _spend_segment_cost(points) + _NEGLIGIBLE_COST
         # The block solver fails when there are fewer distinct points than clusters.

@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import sum_usd
-from tillbook.models.fitting import feature_vector, fit_classifier, with_prior, with_probability
+from tillbook.models.fitting import (
+    feature_vector,
+    fit_classifier,
+    stepped_log,
+    weighted,
+    with_prior,
+    with_probability,
+)
 from tillbook.sources import files
 from tillbook.sources.scratch import materialize, save_table
 
@@ -25,6 +32,8 @@ _RECENT_COUNTS = ("orders_last_period", "orders_period_before", "orders_two_peri
 _REPURCHASE_FEATURES = ("recency_days", "tenure_days", "orders", *_RECENT_COUNTS)
 # Orders of average size credited to every customer, so that one odd order is not the norm.
 _ASSUMED_ORDERS = 3
+# The prior on order counts: the last period repeats, and earlier ones add nothing.
+_REPEAT_LAST_PERIOD = (([1.0, 0.0, 0.0], 1.0), ([0.0, 1.0, 0.0], 0.0), ([0.0, 0.0, 1.0], 0.0))
 
 
 def customer_snapshots(
@@ -52,7 +61,8 @@ def customer_snapshots(
         "next_orders": F.count_if(following),
     }
     if "total_paid_usd" in orders.columns:
-        for name, span in ("past_usd", past), ("previous_usd", last_period), ("next_usd", following):
+        spans = {"past_usd": past, "previous_usd": last_period, "next_usd": following}
+        for name, span in spans.items():
             figures[name] = sum_usd(F.when(span, F.col("total_paid_usd")))
     snapshot_day = F.date_sub(F.lit(cutoff), F.col("periods_back") * period_days)
     return (
@@ -74,23 +84,22 @@ class RepurchaseModel:
     @classmethod
     def fit(cls, snapshots: DataFrame) -> RepurchaseModel:
         """Learn from snapshots whose following period is over."""
-        examples = cls._with_features(snapshots).withColumn("label", F.col("next_orders") > 0)
+        logs = (stepped_log(name).alias(name) for name in _REPURCHASE_FEATURES)
+        examples = weighted(snapshots.select(*logs, (F.col("next_orders") > 0).alias("label")))
+        examples = examples.withColumn("features", feature_vector(_REPURCHASE_FEATURES))
         return cls(fit_classifier(examples, len(_REPURCHASE_FEATURES)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RepurchaseModel:
-        return cls(LogisticRegressionModel.read().session(spark).load(files.join(folder, "classifier")))
+        return cls(LogisticRegressionModel.load(files.join(folder, "classifier")))
 
     def save(self, folder: str) -> None:
         self.classifier.write().overwrite().save(files.join(folder, "classifier"))
 
     def score(self, snapshots: DataFrame) -> DataFrame:
         """Add `p_reorder`, the chance of an order in the period after the snapshot."""
-        return with_probability(self.classifier, self._with_features(snapshots), "p_reorder")
-
-    @staticmethod
-    def _with_features(snapshots: DataFrame) -> DataFrame:
-        return snapshots.withColumn("features", feature_vector([*map(F.log1p, _REPURCHASE_FEATURES)]))
+        features = feature_vector(map(stepped_log, _REPURCHASE_FEATURES)).alias("features")
+        return with_probability(self.classifier, snapshots.select("*", features), "p_reorder")
 
 
 @dataclass(frozen=True)
@@ -115,11 +124,10 @@ class CustomerValueModel:
         examples = cls._with_features(snapshots).withColumns(
             {"label": F.col("next_orders"), "weight": 1 / (1 + recent_orders)}
         )
-        repeat_last_period = [([1.0, 0.0, 0.0], 1.0), ([0.0, 1.0, 0.0], 0.0), ([0.0, 0.0, 1.0], 0.0)]
         regression = LinearRegression(fitIntercept=False, weightCol="weight", solver="normal")
         ticket = F.try_divide(F.sum("past_usd").cast("double"), F.sum("orders"))
         return cls(
-            regression.fit(with_prior(examples, repeat_last_period)),
+            regression.fit(with_prior(examples, _REPEAT_LAST_PERIOD)),
             snapshots.agg(F.greatest(ticket, F.lit(0.0))).first()[0],
         )
 
@@ -137,14 +145,15 @@ class CustomerValueModel:
     def score(self, snapshots: DataFrame) -> DataFrame:
         """Add `predicted_usd`, the revenue expected in the period after the snapshot."""
         revenue = F.greatest(F.col("past_usd").cast("double"), F.lit(0.0))
-        ticket = (revenue + _ASSUMED_ORDERS * self.usual_ticket) / (F.col("orders") + _ASSUMED_ORDERS)
+        assumed_revenue = _ASSUMED_ORDERS * self.usual_ticket
+        ticket = (revenue + assumed_revenue) / (F.col("orders") + _ASSUMED_ORDERS)
         predicted = F.greatest("prediction", F.lit(0.0)) * ticket
         scored = self.order_counts.transform(self._with_features(snapshots))
         return scored.select(*snapshots.columns, predicted.alias("predicted_usd"))
 
     @staticmethod
     def _with_features(snapshots: DataFrame) -> DataFrame:
-        return snapshots.withColumn("features", feature_vector([*map(F.col, _RECENT_COUNTS)]))
+        return snapshots.withColumn("features", feature_vector(_RECENT_COUNTS))
 
 
 def backtest_repurchase(orders: DataFrame, cutoff: date, model_dir: str) -> DataFrame:

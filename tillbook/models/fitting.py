@@ -1,16 +1,31 @@
 """Steps that several models share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import ColumnOrName, as_column
 
-def feature_vector(features: Sequence[Column]) -> Column:
+
+def feature_vector(features: Iterable[ColumnOrName]) -> Column:
     """Numeric or boolean columns as one MLlib vector."""
-    return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+    return array_to_vector(F.array(*(as_column(feature).cast("double") for feature in features)))
+
+
+def stepped_log(value: ColumnOrName, step: float = 0.125) -> Column:
+    """The logarithm of 1 + `value` in whole steps, so that similar rows get equal features."""
+    return F.rint(F.log1p(value) / step) * step
+
+
+def weighted(examples: DataFrame) -> DataFrame:
+    """The distinct examples, each with the number of its rows as `weight`.
+
+    A fit on these equals one on all rows, but its iterations hardly grow with the data.
+    """
+    return examples.groupBy(*examples.columns).agg(F.count("*").cast("double").alias("weight"))
 
 
 def with_prior(examples: DataFrame, prior: Sequence[tuple[list[float], float]]) -> DataFrame:
@@ -19,7 +34,10 @@ def with_prior(examples: DataFrame, prior: Sequence[tuple[list[float], float]])
     Each pair weighs as much as one example. That is nothing beside real data, but it gives a
     new shop, with no history or only one outcome, a sensible model instead of an error.
     """
-    pairs = (F.struct(F.lit(values).alias("values"), F.lit(label).alias("label")) for values, label in prior)
+    pairs = (
+        F.struct(F.lit(values).alias("values"), F.lit(label).alias("label"))
+        for values, label in prior
+    )
     assumed = (
         examples.sparkSession.range(0, 1, 1, 1)
         .select(F.inline(F.array(*pairs)))
@@ -29,9 +47,9 @@ def with_prior(examples: DataFrame, prior: Sequence[tuple[list[float], float]])
 
 
 def fit_classifier(examples: DataFrame, feature_count: int) -> LogisticRegressionModel:
-    """A lightly regularized logistic regression of the boolean `label` on `features`."""
+    """A lightly regularized logistic regression of the boolean `label` on weighted `features`."""
     neutral = [0.0] * feature_count
-    training = with_prior(examples.withColumn("weight", F.lit(1.0)), [(neutral, 0.0), (neutral, 1.0)])
+    training = with_prior(examples, [(neutral, 0.0), (neutral, 1.0)])
     return LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4, maxIter=50).fit(training)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import fitting_form
 from tillbook.operators.cleaning import normalize_text
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import HotKeys, lookup_join
 from tillbook.sources import files
 from tillbook.sources.scratch import materialize, save_table
 
@@ -88,12 +88,12 @@ class CountryModel:
 
     def score(self, habits: DataFrame) -> DataFrame:
         """Add `predicted_country`; it is null only if the model was fitted on nobody."""
-        scored, answers = habits, []
+        scored, answers, hot_keys = habits, [], HotKeys(habits)
         for level, keys in enumerate(_LEVELS):
             rules = self.rules.filter(F.col("level") == level)
             if keys:
                 answer = rules.select(*keys, F.col("country").alias(f"_answer_{level}"))
-                scored = lookup_join(scored, answer, keys, "left", keys_from=habits)
+                scored = lookup_join(scored, answer, keys, "left", hot_keys=hot_keys)
                 answers.append(F.col(f"_answer_{level}"))
             elif overall := rules.first():
                 answers.append(F.lit(overall.country))

@@ -21,7 +21,9 @@ from tillbook.sources import files
 from tillbook.sources.scratch import materialize, save_table
 
 
-def payment_behavior(orders: DataFrame, payments: DataFrame, rates: Rates = FIXED_RATES) -> DataFrame:
+def payment_behavior(
+    orders: DataFrame, payments: DataFrame, rates: Rates = FIXED_RATES
+) -> DataFrame:
     """The traits of each order that has payment attempts; `orders` must have unique ids."""
     status, usd = F.col("status"), F.col("paid_amount_usd")
     attempts = payments.groupBy("order_id", F.col("currency").alias("paid_in")).agg(
@@ -79,26 +81,29 @@ class AnomalyModel:
     def score(self, behavior: DataFrame) -> DataFrame:
         """Add `anomaly_score`, 0 for a wholly typical order, and the `main_reason` for the rest."""
         histograms = self.histograms.collect()
-        surprises = []
+        surprises = {}
         for trait, value in _bins().items():
             counts = {row.bin: row["count"] for row in histograms if row.trait == trait} or {0: 0}
             commonest = max(counts.values()) + 1
             by_bin = F.map_from_arrays(
                 F.lit(list(counts)), F.lit([log(commonest / (n + 1)) for n in counts.values()])
             )
-            surprise = F.coalesce(F.try_element_at(by_bin, value), F.lit(log(commonest)))
-            surprises.append(F.struct(surprise.alias("surprise"), F.lit(trait).alias("trait")))
-        score = sum(F.col("surprises")[index].surprise for index in range(len(surprises)))
-        return (
-            behavior.withColumn("surprises", F.array(*surprises))
-            .withColumn("anomaly_score", score)
-            .withColumn("main_reason", F.when(score > 0, F.array_max("surprises").trait))
-            .drop("surprises")
+            surprises[trait] = F.coalesce(F.try_element_at(by_bin, value), F.lit(log(commonest)))
+        measured = behavior.withColumns({f"_{trait}": value for trait, value in surprises.items()})
+        score = sum(F.col(f"_{trait}") for trait in surprises)
+        reasons = (
+            F.struct(F.col(f"_{trait}").alias("surprise"), F.lit(trait).alias("trait"))
+            for trait in surprises
+        )
+        return measured.select(
+            *behavior.columns,
+            score.alias("anomaly_score"),
+            F.when(score > 0, F.greatest(*reasons).trait).alias("main_reason"),
         )
 
 
 def rank_payment_anomalies(orders: DataFrame, payments: DataFrame, model_dir: str) -> DataFrame:
-    """Fit and save the model, and give every order with attempts its `place`, most unusual first."""
+    """Fit and save the model, and give every order with attempts its `place`, oddest first."""
     behavior = materialize(payment_behavior(orders, payments), "payment-behavior")
     model = AnomalyModel.fit(behavior)
     model.save(model_dir)
@@ -120,6 +125,6 @@ def _bins() -> dict[str, Column]:
         "unreadable_amounts": doubling("unreadable_amounts"),
         "other_currencies": doubling("other_currencies"),
         "largest_attempt": doubling("largest_attempt_usd"),
-        "paid_against_due": F.round(2 * imbalance).cast("int"),
+        "paid_against_due": F.rint(2 * imbalance).cast("int"),
         "time_span": doubling("span_days"),
     }

@@ -39,12 +39,13 @@ def forecast_daily_revenue(daily: DataFrame, start: date, days: int = 28) -> Dat
     growth = F.greatest(F.least(growth, F.lit(_MAX_WEEKLY_GROWTH)), F.lit(-_MAX_WEEKLY_GROWTH))
     weeks_from_centre = _centre_weeks_ago() + (F.col("days_ahead") + 0.5) / 7
     weekly = F.greatest(F.col("level") * (1 + growth * weeks_from_centre), F.lit(0.0))
+    weekday_share = blended_ratio("weekday_total", "total")
     return (
         fits.join(pooled, "weekday")
         .withColumn("days_ahead", F.explode(F.lit(list(range(days)))))
         .withColumn("date", F.date_add(F.lit(start), "days_ahead"))
         .filter(F.weekday("date") == F.col("weekday"))
-        .select("country", "date", (weekly * blended_ratio("weekday_total", "total")).alias("forecast_usd"))
+        .select("country", "date", (weekly * weekday_share).alias("forecast_usd"))
     )
 
 

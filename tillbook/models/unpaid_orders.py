@@ -7,11 +7,11 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import zero_if_null
-from tillbook.models.fitting import fit_classifier, with_probability
+from tillbook.models.fitting import fit_classifier, stepped_log, weighted, with_probability
 from tillbook.operators.joins import lookup_join
 from tillbook.sources import files
 from tillbook.sources.scratch import materialize, save_table
@@ -19,9 +19,10 @@ from tillbook.sources.scratch import materialize, save_table
 _FOLDS = 5
 # Countries are free text, so they are hashed rather than given a vocabulary.
 _CODE_SLOTS = 128
+_CODE_FEATURES = ("country", "currency")
 _NUMERIC_FEATURES = ("log_unpaid", "log_paid", "log_amount", "nothing_due")
-# Orders credited to every customer's record, so that a short one does not look certain.
-_ASSUMED_UNPAID, _ASSUMED_PAID = 1, 4
+# Paid orders credited to every customer's record, so that a short one does not look certain.
+_ASSUMED_PAID = 3
 
 
 @dataclass(frozen=True)
@@ -51,14 +52,13 @@ class UnpaidOrderModel:
             )
             for left_out in range(_FOLDS)
         ]
-        records = materialize(
-            orders.groupBy("customer_id").agg(*counts, F.array(*without_fold).alias("without_fold")),
-            "payment-records",
-        )
-        examples = (
+        counts.append(F.array(*without_fold).alias("without_fold"))
+        records = materialize(orders.groupBy("customer_id").agg(*counts), "payment-records")
+        examples = weighted(
             lookup_join(orders, records.select("customer_id", "without_fold"), "customer_id")
             .withColumn("record", F.col("without_fold")[fold])
-            .select("record.*", "amount", "currency", "country", F.col("unpaid").alias("label"))
+            .select("*", "record.*")
+            .select(*_measures(), *_CODE_FEATURES, F.col("unpaid").alias("label"))
         )
         classifier = fit_classifier(_with_features(examples), len(_NUMERIC_FEATURES) + _CODE_SLOTS)
         return cls(classifier, records.drop("without_fold"))
@@ -74,14 +74,14 @@ class UnpaidOrderModel:
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add `p_unpaid` to clean orders with their country; new customers get one too."""
-        known = lookup_join(orders, self.records, "customer_id", "left")
+        known = lookup_join(orders, self.records, "customer_id", "left").select("*", *_measures())
         scored = with_probability(self.classifier, _with_features(known), "p_unpaid")
         return scored.select(*orders.columns, "p_unpaid")
 
 
 def backtest_unpaid_orders(enriched: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
     """Fit on the orders before `cutoff`, save the model, and score the orders from then on."""
-    outcomes = enriched.filter(F.col("order_id").isNotNull()).withColumn("unpaid", ~F.col("is_paid"))
+    outcomes = enriched.dropna(subset="order_id").withColumn("unpaid", ~F.col("is_paid"))
     shown = ("order_id", "customer_id", "order_date", "unpaid")
     orders = materialize(outcomes.select(*shown, "amount", "currency", "country"), "order-outcomes")
     model = UnpaidOrderModel.fit(orders.filter(F.col("order_date") < cutoff))
@@ -89,14 +89,18 @@ def backtest_unpaid_orders(enriched: DataFrame, cutoff: date, model_dir: str) ->
     return model.score(orders.filter(F.col("order_date") >= cutoff)).select(*shown, "p_unpaid")
 
 
-def _with_features(orders: DataFrame) -> DataFrame:
+def _measures() -> list[Column]:
     unpaid = zero_if_null("past_unpaid")
     values = (
-        F.log(unpaid + _ASSUMED_UNPAID),
-        F.log(zero_if_null("past_orders") - unpaid + _ASSUMED_PAID),
-        F.log1p(F.abs("amount")),
+        stepped_log(unpaid),
+        stepped_log(zero_if_null("past_orders") - unpaid + _ASSUMED_PAID),
+        stepped_log(F.abs("amount"), step=0.5),
         F.col("amount") <= 0,
     )
-    hasher = FeatureHasher(inputCols=["country", "currency"], outputCol="codes", numFeatures=_CODE_SLOTS)
+    return [value.alias(name) for name, value in zip(_NUMERIC_FEATURES, values)]
+
+
+def _with_features(measured: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=[*_CODE_FEATURES], outputCol="codes", numFeatures=_CODE_SLOTS)
     assembler = VectorAssembler(inputCols=[*_NUMERIC_FEATURES, "codes"], outputCol="features")
-    return assembler.transform(hasher.transform(orders.withColumns(dict(zip(_NUMERIC_FEATURES, values)))))
+    return assembler.transform(hasher.transform(measured))

@@ -4,15 +4,16 @@ Every step carries further input columns through, and no value can fail a job. T
 steps keep all rows and leave null where a value is unusable; the others also drop rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import as_column
+from tillbook.functions.checks import Checks, passes_all
+from tillbook.functions.columns import as_column, evaluated_once
 from tillbook.functions.dates import parse_date
 from tillbook.functions.money import has_rate, parse_amount, sum_usd, to_usd
 from tillbook.functions.text import clean_code, clean_text
 from tillbook.operators.dedup import keep_last
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import HotKeys, lookup_join
 from tillbook.rules import STANDARD_RULES, Rules
 
 PAID = "PAID"
@@ -44,25 +45,14 @@ def normalize_text(raw: DataFrame) -> DataFrame:
     return raw.withColumns(cleaned)
 
 
-def evaluated_once(value: Column) -> Column:
-    """The value, for `withColumn`, shielded from filter pushdown.
-
-    Spark pushes a filter below the column it tests by copying the column's expression, which
-    would repeat a costly parse for every filter. It does not look inside a generator.
-    """
-    return F.explode(F.array(value))
-
-
-def customer_fault() -> Column:
-    """The first rule that a normalized customer record breaks, or null."""
-    return F.when(F.col("customer_id").isNull(), "missing_id").when(
-        F.col("country").isNull(), "missing_country"
-    )
+def customer_checks() -> Checks:
+    """What makes a normalized customer record usable."""
+    return {"missing_id": F.isnotnull("customer_id"), "missing_country": F.isnotnull("country")}
 
 
 def usable_customer_records(raw_customers: DataFrame) -> DataFrame:
     """Every version of a customer that has an id and a country."""
-    return normalize_text(raw_customers).filter(customer_fault().isNull())
+    return normalize_text(raw_customers).filter(passes_all(customer_checks()))
 
 
 def clean_customers(raw_customers: DataFrame, position: str = "line_no") -> DataFrame:
@@ -86,26 +76,26 @@ def parse_orders(raw_orders: DataFrame, rules: Rules = STANDARD_RULES) -> DataFr
     )
 
 
-def order_fault(rules: Rules = STANDARD_RULES) -> Column:
-    """The first rule that a parsed order breaks by its own values, or null."""
-    return (
-        F.when(F.col("order_date").isNull(), "bad_date")
-        .when(F.col("amount").isNull(), "bad_amount")
-        .when(~has_rate("currency", rules.rates), "bad_currency")
-    )
+def order_checks(rules: Rules = STANDARD_RULES) -> Checks:
+    """What makes a parsed order well formed."""
+    return {
+        "bad_date": F.isnotnull("order_date"),
+        "bad_amount": F.isnotnull("amount"),
+        "bad_currency": has_rate("currency", rules.rates),
+    }
 
 
 def well_formed_orders(raw_orders: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The orders with a valid date, amount and currency, whoever the customer is."""
-    return parse_orders(raw_orders, rules).filter(order_fault(rules).isNull())
+    return parse_orders(raw_orders, rules).filter(passes_all(order_checks(rules)))
 
 
 def with_known_customer(
-    orders: DataFrame, customers: DataFrame, *, keys_from: DataFrame | None = None
+    orders: DataFrame, customers: DataFrame, *, hot_keys: HotKeys | None = None
 ) -> DataFrame:
     """The normalized orders whose customer is among the clean `customers`."""
     known = customers.select("customer_id")
-    kept = lookup_join(orders, known, "customer_id", "left_semi", keys_from=keys_from)
+    kept = lookup_join(orders, known, "customer_id", "left_semi", hot_keys=hot_keys)
     return kept.select(*map(as_column, orders.columns))
 
 
@@ -113,10 +103,8 @@ def clean_orders(
     raw_orders: DataFrame, customers: DataFrame, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """The orders with a valid date, amount, currency and customer. Repeated orders all stay."""
-    raw_keys = raw_orders.select("customer_id")
-    return with_known_customer(
-        well_formed_orders(raw_orders, rules), customers, keys_from=normalize_text(raw_keys)
-    )
+    hot_keys = HotKeys(normalize_text(raw_orders.select("customer_id")))
+    return with_known_customer(well_formed_orders(raw_orders, rules), customers, hot_keys=hot_keys)
 
 
 def parse_payments(raw_payments: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -128,19 +116,19 @@ def parse_payments(raw_payments: DataFrame, rules: Rules = STANDARD_RULES) -> Da
     )
 
 
-def payment_fault(rules: Rules = STANDARD_RULES) -> Column:
-    """The first reason why a parsed payment adds nothing to revenue, or null."""
-    return (
-        F.when(~F.col("status").eqNullSafe(PAID), "not_paid")
-        .when(F.col("paid_amount").isNull(), "bad_amount")
-        .when(~has_rate("currency", rules.rates), "bad_currency")
-        .when(F.col("order_id").isNull(), "missing_order_id")
-    )
+def payment_checks(rules: Rules = STANDARD_RULES) -> Checks:
+    """What makes a parsed payment count as revenue."""
+    return {
+        "not_paid": F.col("status").eqNullSafe(PAID),
+        "bad_amount": F.isnotnull("paid_amount"),
+        "bad_currency": has_rate("currency", rules.rates),
+        "missing_order_id": F.isnotnull("order_id"),
+    }
 
 
 def counted_payments(raw_payments: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The payments that make up revenue: successful, convertible and naming an order."""
-    return parse_payments(raw_payments, rules).filter(payment_fault(rules).isNull())
+    return parse_payments(raw_payments, rules).filter(passes_all(payment_checks(rules)))
 
 
 def total_per_order(payments: DataFrame) -> DataFrame:

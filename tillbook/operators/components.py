@@ -8,7 +8,7 @@ lookup join, so a node with a huge number of neighbours is spread over tasks lik
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import HotKeys, lookup_join
 from tillbook.sources.scratch import materialize
 
 
@@ -22,7 +22,8 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     )
     edges = materialize(edges.distinct(), "edges")
     while True:
-        rewired = _small_star(_large_star(edges), keys_from=edges)
+        hot_keys = HotKeys(edges)
+        rewired = _small_star(_large_star(edges, hot_keys), hot_keys)
         edges = materialize(
             rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")), "edges"
         )
@@ -30,20 +31,20 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hot_keys: HotKeys) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     smallest = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup_join(edges, smallest, "low", "left").select(
+    return lookup_join(edges, smallest, "low", "left", hot_keys=hot_keys).select(
         "high",
         F.coalesce("smallest", "low").alias("low"),
         F.col("smallest").isNotNull().alias("moved"),
     )
 
 
-def _small_star(edges: DataFrame, keys_from: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot_keys: HotKeys) -> DataFrame:
     """Hand each node's smaller neighbours over to the smallest of them."""
     moves = F.col("low") != F.col("smallest")
-    return lookup_join(edges, _smallest_neighbours(edges), "high", keys_from=keys_from).select(
+    return lookup_join(edges, _smallest_neighbours(edges), "high", hot_keys=hot_keys).select(
         F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("smallest").alias("low"),
         (F.col("moved") | moves).alias("moved"),

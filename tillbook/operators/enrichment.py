@@ -1,7 +1,7 @@
 """Attaching the customer's country and the money paid to orders.
 
 No step multiplies orders, because customers and paid totals have one row per key. For
-`keys_from`, see `lookup_join`.
+`hot_keys`, see `lookup_join`.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import as_column
 from tillbook.functions.money import FIXED_RATES, USD, Rates, round_cents, to_usd, zero_if_null
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import HotKeys, lookup_join
 from tillbook.sources.feeds import ORDERS
 
 # The published columns of the order fact table.
@@ -17,17 +17,17 @@ FACT_COLUMNS = (*ORDERS.columns, "country", "total_paid_usd")
 
 
 def with_country(
-    orders: DataFrame, customers: DataFrame, *, keys_from: DataFrame | None = None
+    orders: DataFrame, customers: DataFrame, *, hot_keys: HotKeys | None = None
 ) -> DataFrame:
     """The orders of known customers, each with its customer's `country`."""
     orders = orders.drop("country")
     countries = customers.select("customer_id", "country")
-    joined = lookup_join(orders, countries, "customer_id", keys_from=keys_from)
+    joined = lookup_join(orders, countries, "customer_id", hot_keys=hot_keys)
     return joined.select(*map(as_column, orders.columns), "country")
 
 
 def with_payments(
-    orders: DataFrame, paid_totals: DataFrame, *, keys_from: DataFrame | None = None
+    orders: DataFrame, paid_totals: DataFrame, *, hot_keys: HotKeys | None = None
 ) -> DataFrame:
     """The orders with `total_paid_usd`, 0 if unpaid, and `is_paid`.
 
@@ -38,7 +38,7 @@ def with_payments(
     # The totals grow with the orders, so they are merged rather than broadcast. That reuses the
     # shuffle that summed them and lets orders and payments be parsed side by side.
     totals = paid_totals.select("order_id", F.col("total_paid_usd").cast(USD)).hint("merge")
-    return lookup_join(orders, totals, "order_id", "left", keys_from=keys_from).select(
+    return lookup_join(orders, totals, "order_id", "left", hot_keys=hot_keys).select(
         *map(as_column, orders.columns),
         zero_if_null("total_paid_usd").alias("total_paid_usd"),
         F.col("total_paid_usd").isNotNull().alias("is_paid"),
@@ -50,14 +50,14 @@ def enrich_orders(
     customers: DataFrame,
     paid_totals: DataFrame,
     *,
-    keys_from: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """The order fact table: orders of known customers, with country and money paid."""
-    keys_from = orders if keys_from is None else keys_from
+    hot_keys = hot_keys or HotKeys(orders)
     # Customers are joined last, which leaves each customer's orders together in one task and
     # lets the many per-customer reports aggregate before their shuffle.
-    paid_orders = with_payments(orders, paid_totals, keys_from=keys_from)
-    return with_country(paid_orders, customers, keys_from=keys_from)
+    paid_orders = with_payments(orders, paid_totals, hot_keys=hot_keys)
+    return with_country(paid_orders, customers, hot_keys=hot_keys)
 
 
 def with_gap(enriched: DataFrame, rates: Rates = FIXED_RATES) -> DataFrame:

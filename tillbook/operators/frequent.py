@@ -28,7 +28,8 @@ def most_frequent(rows: DataFrame, text: Column, count: int, counters: int = 10_
             merged = merged.aggregate([("rows", "sum")]).sort_by([("rows_sum", "descending")])
             dropped = merged["rows_sum"][counters].as_py() if len(merged) > counters else 0
             kept = merged.slice(0, counters)
-            return pa.table({"value": kept["value"], "rows": pc.subtract(kept["rows_sum"], dropped)})
+            rows_left = pc.subtract(kept["rows_sum"], dropped)
+            return pa.table({"value": kept["value"], "rows": rows_left})
 
         pending, seen = [], 0
         for batch in batches:

@@ -1,6 +1,7 @@
 """Joins that stay balanced when a single key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,19 +19,57 @@ _MAX_HOT_KEYS = 1000
 _SALT = "_salt"
 
 
+class HotKeys:
+    """The keys with the most rows in a table, sampled when a join first asks and then kept.
+
+    They decide only how a join is spread over tasks, never its result. Any table with about the
+    right key frequencies will therefore do, such as the raw feed or yesterday's orders.
+    """
+
+    def __init__(self, table: DataFrame):
+        self._table = table
+        self._found: dict[tuple[str, ...], list[int]] = {}
+
+    @cached_property
+    def possible(self) -> bool:
+        """Whether the table may be large enough to have any."""
+        return not is_small(self._table)
+
+    def hashes(self, *keys: str) -> list[int]:
+        """The `xxhash64` of the hottest values of the key columns."""
+        if keys not in self._found:
+            self._found[keys] = self._sample(keys)
+        return self._found[keys]
+
+    def _sample(self, keys: Sequence[str]) -> list[int]:
+        hot_key_rows = _setting(self._table, HOT_KEY_ROWS)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
+        hottest = (
+            self._table.select(*keys)
+            .sample(fraction=fraction, seed=0)
+            .groupBy(F.xxhash64(*keys).alias("key_hash"))
+            .count()
+            .filter(F.col("count") >= hot_key_rows * fraction)
+            .orderBy(F.desc("count"))
+            .limit(_MAX_HOT_KEYS)
+        )
+        return sorted(row.key_hash for row in hottest.collect())
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    keys_from: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Give the result of `rows.join(lookup, on, how)` without sending a hot key to one task.
 
     `lookup` should hold one row or a few per key. It is broadcast if its files are small.
     Otherwise the rows of each hot key, null included, are salted and only the lookup rows of
-    those keys are copied to every salt. Finding the hot keys of a large input runs a job.
+    those keys are copied to every salt; all other keys are joined as usual. Finding the hot keys
+    of a large input runs a job.
 
     Adaptive execution alone is not enough here: it splits a skewed join only if both sides come
     straight from a shuffle, and a lookup table usually comes from an aggregation. The salted
@@ -38,8 +77,7 @@ def lookup_join(
 
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
-        keys_from: A table with about the same key frequencies as `rows` that is cheaper to
-            scan, such as the raw feed. It affects speed only, never the result.
+        hot_keys: Where to look for hot keys, if there is a cheaper place than `rows`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -47,17 +85,17 @@ def lookup_join(
     if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
         raise ValueError(f"the join keys {keys} must have the same types on both sides")
 
-    keys_from = rows if keys_from is None else keys_from
-    if is_small(keys_from):
+    hot_keys = hot_keys or HotKeys(rows)
+    if not hot_keys.possible:
         return rows.join(lookup, keys, how)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot_hashes = _hot_key_hashes(keys_from, keys)
+    hot_hashes = hot_keys.hashes(*keys)
     if not hot_hashes:
         return rows.join(lookup, keys, how)
 
     is_hot = F.xxhash64(*keys).isin(hot_hashes)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows)
     # The partition number also separates exact copies and, unlike a random number, gives a row
     # the same salt when a lost task runs again.
     salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
@@ -87,7 +125,7 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str, value:
 def is_small(table: DataFrame) -> bool:
     """Whether the table is computed from files that together are small; false if unknown."""
     budget = _setting(table, SMALL_INPUT_BYTES)
-    input_files = table.inputFiles()
+    input_files = files.input_files(table)
     for uri in input_files:
         budget -= files.file_size(table.sparkSession, uri)
         if budget < 0:
@@ -95,19 +133,9 @@ def is_small(table: DataFrame) -> bool:
     return bool(input_files)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    hot_key_rows = _setting(rows, HOT_KEY_ROWS)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
-    hottest = (
-        rows.select(*keys)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .count()
-        .filter(F.col("count") >= hot_key_rows * fraction)
-        .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS)
-    )
-    return sorted(row.key_hash for row in hottest.collect())
+def shuffle_partitions(table: DataFrame) -> int:
+    """The number of tasks among which the table's session divides a shuffle."""
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _setting(table: DataFrame, name: str) -> int:

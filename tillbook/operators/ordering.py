@@ -23,8 +23,8 @@ def top_per_group(
     Spark applies a limit on a row number inside every input partition before the shuffle, so
     only those first rows travel and a huge group is never gathered.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
-    return numbered.filter(F.col(place) <= count)
+    in_order = Window.partitionBy(*groups).orderBy(*order)
+    return rows.withColumn(place, F.row_number().over(in_order)).filter(F.col(place) <= count)
 
 
 def with_running_totals(
@@ -101,7 +101,7 @@ def first_rows_of_runs(rows: DataFrame, key: str, position: str, value: str) ->
             F.min(position).alias("_first_at"),
             F.min("_next").alias("_second_at"),
         )
-        .withColumn("_continued", F.lag("_last_value").over(pieces).eqNullSafe(F.col("_first_value")))
+        .withColumn("_continued", F.equal_null(F.lag("_last_value").over(pieces), "_first_value"))
         .select(
             key,
             _RANGE,

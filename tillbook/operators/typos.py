@@ -1,13 +1,17 @@
 """Finding all pairs of texts that differ by one character, without comparing unrelated texts.
 
-Every text is turned into its patterns: the text with one character, or one gap between
-characters, marked as open. Two different texts share a pattern exactly when one replacement,
-insertion or deletion turns one into the other, so a join on patterns yields only true pairs.
+A pattern is a text with one character, or one gap between characters, marked as open. Two
+different texts share a pattern exactly when one replacement, insertion or deletion turns one into
+the other, so a join on patterns yields only true pairs.
+
+A text has two patterns per character, and nearly all are its alone. So a whole block of places is
+opened first, and patterns are made only for blocks outside which some other text agrees.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import lookup_join, shuffle_partitions
 from tillbook.sources.scratch import materialize
 
 
@@ -16,11 +20,14 @@ def one_edit_pairs(texts: DataFrame, group: str, text: str) -> DataFrame:
 
     Texts must be non-null and distinct within a group; `a` holds the smaller one.
     """
-    texts = materialize(
-        texts.select(F.xxhash64(group, text).alias("id"), F.struct("*").alias("row")), "texts"
-    )
-    spread = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
-    patterns = _patterns(spread, F.col("row")[group], F.col("row")[text])
+    numbered = texts.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row"))
+    texts = materialize(numbered, "texts")
+    one, other = F.col("row"), F.col("other")
+
+    blocks = _blocks(texts.repartition(shuffle_partitions(texts), "id"), one[group], one[text])
+    shared = blocks.groupBy("outside").count().filter(F.col("count") > 1).select("outside")
+    candidates = lookup_join(blocks, shared, "outside", "left_semi")
+    patterns = _patterns(materialize(candidates, "open-blocks"))
 
     # Texts that share a pattern differ in the open place only, so the alphabet bounds their
     # number, however many rows have the same group, length or beginning.
@@ -30,12 +37,11 @@ def one_edit_pairs(texts: DataFrame, group: str, text: str) -> DataFrame:
         .select("id", "other_id")
         .distinct()
     )
-    one, other = F.col("row"), F.col("other")
     in_order = one[text] < other[text]
     return (
         matches.join(texts, "id")
         .join(texts.toDF("other_id", "other"), "other_id")
-        # Patterns and ids are hashes; comparing the texts removes any chance collision.
+        # Patterns are hashes; comparing the texts removes any chance collision.
         .filter((one[group] == other[group]) & (F.levenshtein(one[text], other[text], 1) == 1))
         .select(
             F.when(in_order, one).otherwise(other).alias("a"),
@@ -44,36 +50,31 @@ def one_edit_pairs(texts: DataFrame, group: str, text: str) -> DataFrame:
     )
 
 
-def _patterns(texts: DataFrame, group: Column, text: Column) -> DataFrame:
-    """One hashed `pattern` per text `id` and open place.
+def _blocks(texts: DataFrame, group: Column, text: Column) -> DataFrame:
+    """Per text `id` and block of `size` places: the text in the `block` and a hash of the rest.
 
-    `width` is the length of the pattern: that of the text if a character is open, one more if
-    a gap is. Hashing the whole text for every place would take quadratic time, so the pattern
-    is cut into blocks and everything outside the open place's block is hashed once per block.
+    `width` is the length of a pattern: that of the text if a character is open, one more if a
+    gap is. A short text has three blocks. Those of a long one grow with the square root of its
+    length, which keeps the hashing from taking quadratic time.
     """
     is_gap, width, step = F.col("is_gap"), F.col("width"), F.col("step")
-    start, size, place = F.col("start"), F.col("size"), F.col("place")
-    block = F.col("block")
+    start, size = F.col("start"), F.col("size")
+    outside = F.xxhash64(group, width, F.left(text, start), F.right(text, width - start - size))
     return (
         texts.withColumn("is_gap", F.explode(F.lit([0, 1])))
         .withColumn("width", F.length(text) + is_gap)
         .filter(width > 0)
-        .withColumn("step", (F.sqrt(width) * 8).cast("int"))
+        .withColumn("step", F.ceil(F.least(width / 3, F.sqrt(width) * 8)).cast("int"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), width - 1, step)))
         .withColumn("size", F.least(step, width - start))
-        .select(
-            "id",
-            "size",
-            text.substr(start + 1, size - is_gap).alias("block"),
-            F.xxhash64(group, width, F.left(text, start), F.right(text, width - start - size)).alias(
-                "outside"
-            ),
-        )
-        .withColumn("place", F.explode(F.sequence(F.lit(0), size - 1)))
-        .select(
-            "id",
-            F.xxhash64("outside", F.left(block, place), F.right(block, size - place - 1)).alias(
-                "pattern"
-            ),
-        )
+        .withColumns({"block": text.substr(start + 1, size - is_gap), "outside": outside})
+        .select("id", "size", "block", "outside")
     )
+
+
+def _patterns(blocks: DataFrame) -> DataFrame:
+    """One hashed `pattern` per text `id` and open place in its blocks."""
+    size, place = F.col("size"), F.col("place")
+    pattern = F.xxhash64("outside", F.left("block", place), F.right("block", size - place - 1))
+    places = blocks.withColumn("place", F.explode(F.sequence(F.lit(0), size - 1)))
+    return places.select("id", pattern.alias("pattern"))

@@ -57,4 +57,5 @@ def read_statement(name: str) -> str:
 def _sql_files() -> dict:
     root = resources.files(__package__)
     entries = (entry for folder in (root, *map(root.joinpath, AREAS)) for entry in folder.iterdir())
-    return {entry.name.removesuffix(".sql"): entry for entry in entries if entry.name.endswith(".sql")}
+    statements = (entry for entry in entries if entry.name.endswith(".sql"))
+    return {statement.name.removesuffix(".sql"): statement for statement in statements}

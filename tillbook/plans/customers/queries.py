@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.books import Books
-from tillbook.plans.query import query
+from tillbook.plans.query import output_folder, query
 from tillbook.reports import customers, loyalty
-from tillbook.sources.scratch import save_table, scratch_folder
+from tillbook.sources.scratch import save_table
 
 
 @query
@@ -65,7 +65,7 @@ def customer_country_history(
 ) -> DataFrame:
     """Write the history of the countries that each customer has had."""
     history = customers.customer_country_history(Books.open(spark, data_dir).customer_records)
-    return save_table(history, output_dir or scratch_folder(spark, "country-history"))
+    return save_table(history, output_folder(spark, output_dir, "customer_country_history"))
 
 
 @query

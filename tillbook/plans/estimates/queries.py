@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.books import Books
-from tillbook.plans.query import query
+from tillbook.plans.query import output_folder, query
 from tillbook.quality import audit
 from tillbook.reports import estimates
-from tillbook.sources.scratch import save_table, scratch_folder
+from tillbook.sources.scratch import save_table
 
 
 @query
@@ -21,7 +21,7 @@ def approx_rolling_buyers(
 ) -> DataFrame:
     """Store a sketch of each day's buyers, and estimate those of the trailing week and month."""
     sketches = estimates.daily_buyer_sketches(Books.open(spark, data_dir).orders)
-    stored = save_table(sketches, output_dir or scratch_folder(spark, "buyer-sketches"))
+    stored = save_table(sketches, output_folder(spark, output_dir, "daily_buyer_sketches"))
     return estimates.rolling_buyers(stored)
 
 

@@ -11,7 +11,7 @@ from tillbook.jobs.exports import export_customers
 from tillbook.jobs.reports import run_revenue_reports, write_core_reports
 from tillbook.operators.cleaning import clean_customers
 from tillbook.operators.enrichment import FACT_COLUMNS
-from tillbook.plans.query import query
+from tillbook.plans.query import output_folder, query
 from tillbook.sources.csv_delivery import CsvDelivery
 from tillbook.sources.csv_tables import with_record_position, write_csv
 from tillbook.sources.feeds import CUSTOMERS, ORDERS, PAYMENTS, read_table
@@ -43,7 +43,7 @@ def csv_file_validation(
 ) -> DataFrame:
     """Check each CSV file's columns and records, and quarantine what cannot be loaded."""
     delivery = _delivery(spark, data_dir)
-    save_table(delivery.set_aside(), output_dir or scratch_folder(spark, "quarantine"))
+    save_table(delivery.set_aside(), output_folder(spark, output_dir, "quarantine"))
     return delivery.validation()
 
 
@@ -70,7 +70,7 @@ def csv_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the customer master as sorted CSV, and return what the files hold, in place."""
+    """Export the customer master as sorted CSV, and return its records with their positions."""
     output_dir = output_dir or scratch_folder(spark, "customer-export")
     return with_record_position(export_customers(Books.open(spark, data_dir).customers, output_dir))
 
@@ -79,7 +79,7 @@ def customer_csv_export(
 def csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the order fact table as CSV, and return it as read back, dates and money intact."""
     facts = Books.open(spark, data_dir).enriched.select(*FACT_COLUMNS)
-    return write_csv(facts, output_dir or scratch_folder(spark, "order-export"))
+    return write_csv(facts, output_folder(spark, output_dir, "enriched_orders"))
 
 
 def _delivery(spark: SparkSession, data_dir: str) -> CsvDelivery:

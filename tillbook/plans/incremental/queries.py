@@ -8,7 +8,7 @@ from tillbook.books import Books
 from tillbook.jobs.incremental import CustomerMaster, PaidTotals
 from tillbook.jobs.refresh import MonthlyFacts, compare_summaries
 from tillbook.jobs.restatement import PublishedRevenue
-from tillbook.plans.query import query
+from tillbook.plans.query import output_folder, query
 from tillbook.reports.revenue import daily_revenue_by_country
 from tillbook.sources.scratch import scratch_folder
 
@@ -18,7 +18,7 @@ def customer_master_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Merge the customer records not yet taken in into a stored master, and return it."""
-    master = CustomerMaster(spark, output_dir or scratch_folder(spark, "customer-master"))
+    master = CustomerMaster(spark, output_folder(spark, output_dir, "stored_customers"))
     master.catch_up(Books.open(spark, data_dir).raw_customers, batches)
     return master.read()
 
@@ -28,7 +28,7 @@ def paid_totals_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Add the payments not yet taken in to stored totals per order, and return those."""
-    totals = PaidTotals(spark, output_dir or scratch_folder(spark, "paid-totals"))
+    totals = PaidTotals(spark, output_folder(spark, output_dir, "stored_paid_totals"))
     totals.catch_up(Books.open(spark, data_dir).raw_payments, batches)
     return totals.read()
 
@@ -58,6 +58,7 @@ def daily_revenue_restatement(
 ) -> DataFrame:
     """Publish daily revenue as of a cutoff, restate it with later rows, and list the changes."""
     books = Books.open(spark, data_dir)
-    report = PublishedRevenue(spark, output_dir or scratch_folder(spark, "published-revenue"))
-    report.publish(f"as-of-{cutoff}", daily_revenue_by_country(books.received_before(cutoff).enriched))
+    report = PublishedRevenue(spark, output_folder(spark, output_dir, "published_revenue"))
+    at_cutoff = books.received_before(cutoff)
+    report.publish(f"as-of-{cutoff}", daily_revenue_by_country(at_cutoff.enriched))
     return report.publish(f"restated-{cutoff}", daily_revenue_by_country(books.enriched))

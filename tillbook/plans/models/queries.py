@@ -1,4 +1,4 @@
-"""Fitting models on the past and scoring what follows. Each saves its model in `output_dir`."""
+"""Fitting models and scoring with them. A model is saved under its query's name."""
 
 from datetime import date
 
@@ -11,9 +11,8 @@ from tillbook.models.missing_country import suggest_countries
 from tillbook.models.payment_anomalies import rank_payment_anomalies
 from tillbook.models.revenue_forecast import backtest_daily_revenue
 from tillbook.models.unpaid_orders import backtest_unpaid_orders
-from tillbook.plans.query import query
+from tillbook.plans.query import output_folder, query
 from tillbook.reports.revenue import daily_revenue_by_country
-from tillbook.sources.scratch import scratch_folder
 
 # The first day of the held-out quarter.
 CUTOFF = date(2025, 10, 1)
@@ -25,7 +24,8 @@ def unpaid_order_model(
 ) -> DataFrame:
     """The chance that each order from the cutoff on stays unpaid, learned from earlier orders."""
     enriched = Books.open(spark, data_dir).enriched
-    return backtest_unpaid_orders(enriched, cutoff, _model_dir(spark, output_dir))
+    model_dir = output_folder(spark, output_dir, "unpaid_order_model")
+    return backtest_unpaid_orders(enriched, cutoff, model_dir)
 
 
 @query
@@ -34,7 +34,8 @@ def repurchase_model(
 ) -> DataFrame:
     """The chance that each existing customer orders again in the quarter from the cutoff."""
     orders = Books.open(spark, data_dir).orders
-    return backtest_repurchase(orders, cutoff, _model_dir(spark, output_dir))
+    model_dir = output_folder(spark, output_dir, "repurchase_model")
+    return backtest_repurchase(orders, cutoff, model_dir)
 
 
 @query
@@ -43,7 +44,8 @@ def customer_value_forecast(
 ) -> DataFrame:
     """The revenue expected from each existing customer in the quarter from the cutoff."""
     enriched = Books.open(spark, data_dir).enriched
-    return backtest_customer_value(enriched, cutoff, _model_dir(spark, output_dir))
+    model_dir = output_folder(spark, output_dir, "customer_value_forecast")
+    return backtest_customer_value(enriched, cutoff, model_dir)
 
 
 @query
@@ -58,7 +60,8 @@ def customer_behavior_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Four customer segments learned from order count, spend and payment reliability."""
-    return cluster_customers(Books.open(spark, data_dir).enriched, _model_dir(spark, output_dir))
+    model_dir = output_folder(spark, output_dir, "customer_behavior_clusters")
+    return cluster_customers(Books.open(spark, data_dir).enriched, model_dir)
 
 
 @query
@@ -67,7 +70,8 @@ def missing_country_model(
 ) -> DataFrame:
     """A suggested country for customers who have none, from how their orders are written."""
     books = Books.open(spark, data_dir)
-    return suggest_countries(books.raw_customers, books.raw_orders, _model_dir(spark, output_dir))
+    model_dir = output_folder(spark, output_dir, "missing_country_model")
+    return suggest_countries(books.raw_customers, books.raw_orders, model_dir)
 
 
 @query
@@ -76,8 +80,5 @@ def payment_anomaly_scores(
 ) -> DataFrame:
     """Orders ranked by how unusual their payment attempts, amounts and currencies are."""
     books = Books.open(spark, data_dir)
-    return rank_payment_anomalies(books.latest_orders, books.payments, _model_dir(spark, output_dir))
-
-
-def _model_dir(spark: SparkSession, output_dir: str | None) -> str:
-    return output_dir or scratch_folder(spark, "model")
+    model_dir = output_folder(spark, output_dir, "payment_anomaly_scores")
+    return rank_payment_anomalies(books.latest_orders, books.payments, model_dir)

@@ -35,7 +35,7 @@ def payment_currency_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currencies in which the orders of each currency are actually paid."""
     books = Books.open(spark, data_dir)
     return payments.payment_currency_mix(
-        books.counted_payments, books.orders, keys_from=books.order_keys
+        books.counted_payments, books.orders, hot_keys=books.hot_keys
     )
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.books import Books
-from tillbook.plans.query import query
+from tillbook.plans.query import output_folder, query
 from tillbook.quality import duplicates, outliers, profile, reconciliation, rejects
 from tillbook.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PAYMENTS
-from tillbook.sources.scratch import save_table, scratch_folder
+from tillbook.sources.scratch import save_table
 
 
 @query
@@ -22,13 +22,15 @@ def rejected_customers(
 ) -> DataFrame:
     """Quarantine the customer records that cleaning drops, each with its reason."""
     judged = rejects.judge_customers(Books.open(spark, data_dir).raw_customers)
-    return _quarantine(rejects.rejected(judged, "kept_line_no"), output_dir).drop("received_at")
+    quarantine = output_folder(spark, output_dir, "rejected_customers")
+    return save_table(rejects.rejected(judged, "kept_line_no"), quarantine).drop("received_at")
 
 
 @query
 def rejected_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the orders that cleaning drops, each with the first rule it breaks."""
-    return _quarantine(rejects.rejected(_judged_orders(Books.open(spark, data_dir))), output_dir)
+    rejected = rejects.rejected(_judged_orders(Books.open(spark, data_dir)))
+    return save_table(rejected, output_folder(spark, output_dir, "rejected_orders"))
 
 
 @query
@@ -36,8 +38,8 @@ def rejected_payments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the payment attempts that add nothing to paid totals, each with its reason."""
-    judged = rejects.judge_payments(Books.open(spark, data_dir).raw_payments)
-    return _quarantine(rejects.rejected(judged), output_dir)
+    rejected = rejects.rejected(rejects.judge_payments(Books.open(spark, data_dir).raw_payments))
+    return save_table(rejected, output_folder(spark, output_dir, "rejected_payments"))
 
 
 @query
@@ -112,7 +114,3 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _judged_orders(books: Books) -> DataFrame:
     return rejects.judge_orders(books.raw_orders, books.customers)
-
-
-def _quarantine(rows: DataFrame, output_dir: str | None) -> DataFrame:
-    return save_table(rows, output_dir or scratch_folder(rows.sparkSession, "quarantine"))

@@ -4,9 +4,11 @@ from collections.abc import Callable
 from functools import wraps
 from typing import ParamSpec
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.money import decimals_as_doubles
+from tillbook.sources import files
+from tillbook.sources.scratch import scratch_folder
 
 Arguments = ParamSpec("Arguments")
 
@@ -19,3 +21,8 @@ def query(build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFram
         return decimals_as_doubles(build(*args, **kwargs))
 
     return run
+
+
+def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a query keeps its output `name`: below `output_dir`, or else in a scratch folder."""
+    return files.join(output_dir or scratch_folder(spark, "output"), name)

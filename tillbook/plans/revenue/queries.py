@@ -66,7 +66,7 @@ def net_revenue_after_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per country net of refunds, which the standard reports ignore."""
     books = Books.open(spark, data_dir)
     return revenue.net_revenue_after_refunds(
-        books.orders_with_country, books.payments, keys_from=books.order_keys
+        books.orders_with_country, books.payments, hot_keys=books.hot_keys
     )
 
 

@@ -7,10 +7,9 @@ Given the `output_dir` of a run that stopped, it resumes that run.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.books import Books
-from tillbook.plans.query import query
+from tillbook.plans.query import output_folder, query
 from tillbook.sources import files
 from tillbook.sources.feeds import table_location
-from tillbook.sources.scratch import scratch_folder
 from tillbook.streaming.customers import LatestCustomers
 from tillbook.streaming.job import StreamJob
 from tillbook.streaming.orders import OrderBalances, OrderIntake, UnpaidOrderAlerts
@@ -23,7 +22,8 @@ def stream_latest_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep every customer's latest usable record up to date from a stream of records."""
-    return _replay(LatestCustomers(spark, _folder(spark, output_dir)), data_dir)
+    folder = output_folder(spark, output_dir, "stream_latest_customers")
+    return _replay(LatestCustomers(spark, folder), data_dir)
 
 
 @query
@@ -32,7 +32,8 @@ def stream_order_intake(
 ) -> DataFrame:
     """Validate orders as they arrive, into a clean table and a quarantine."""
     customers = Books.open(spark, data_dir).customers
-    return _replay(OrderIntake(spark, _folder(spark, output_dir), customers), data_dir)
+    folder = output_folder(spark, output_dir, "stream_order_intake")
+    return _replay(OrderIntake(spark, folder, customers), data_dir)
 
 
 @query
@@ -41,8 +42,8 @@ def stream_order_balances(
 ) -> DataFrame:
     """Keep each order's open balance current from the order and payment streams."""
     books = Books.open(spark, data_dir)
-    job = OrderBalances(spark, _folder(spark, output_dir), books.customers, books.order_keys)
-    return _replay(job, data_dir)
+    folder = output_folder(spark, output_dir, "stream_order_balances")
+    return _replay(OrderBalances(spark, folder, books.customers, books.hot_keys), data_dir)
 
 
 @query
@@ -50,7 +51,8 @@ def stream_unpaid_order_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert for each order that is not paid within three days."""
-    return _replay(UnpaidOrderAlerts(spark, _folder(spark, output_dir)), data_dir)
+    folder = output_folder(spark, output_dir, "stream_unpaid_order_alerts")
+    return _replay(UnpaidOrderAlerts(spark, folder), data_dir)
 
 
 @query
@@ -59,7 +61,8 @@ def stream_daily_revenue(
 ) -> DataFrame:
     """Keep daily revenue by country current while payments arrive."""
     orders = Books.open(spark, data_dir).orders_with_country
-    return _replay(DailyRevenue(spark, _folder(spark, output_dir), orders), data_dir)
+    folder = output_folder(spark, output_dir, "stream_daily_revenue")
+    return _replay(DailyRevenue(spark, folder, orders), data_dir)
 
 
 @query
@@ -67,7 +70,8 @@ def stream_payment_dedup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Pass each payment event on exactly once, although the feed delivers some again."""
-    return _replay(PaymentDedup(spark, _folder(spark, output_dir)), data_dir)
+    folder = output_folder(spark, output_dir, "stream_payment_dedup")
+    return _replay(PaymentDedup(spark, folder), data_dir)
 
 
 @query
@@ -75,7 +79,8 @@ def stream_payment_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Monitor payment outcomes over a sliding day, in steps of six hours."""
-    return _replay(PaymentHealth(spark, _folder(spark, output_dir)), data_dir)
+    folder = output_folder(spark, output_dir, "stream_payment_health")
+    return _replay(PaymentHealth(spark, folder), data_dir)
 
 
 @query
@@ -83,11 +88,8 @@ def stream_retry_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Detect bursts of failed payment attempts on one order."""
-    return _replay(RetryBursts(spark, _folder(spark, output_dir)), data_dir)
-
-
-def _folder(spark: SparkSession, output_dir: str | None) -> str:
-    return output_dir or scratch_folder(spark, "stream")
+    folder = output_folder(spark, output_dir, "stream_retry_bursts")
+    return _replay(RetryBursts(spark, folder), data_dir)
 
 
 def _replay(job: StreamJob, data_dir: str) -> DataFrame:

@@ -45,10 +45,8 @@ def identity_clusters(
     named = F.struct(
         F.col("country").alias("scope"), F.when(~name.isin(*placeholder_names), name).alias("trait")
     )
-    traits = materialize(
-        customers.select("customer_id", F.inline(F.array(stem, named))).filter(F.col("trait") != ""),
-        "identity-traits",
-    )
+    traits = customers.select("customer_id", F.inline(F.array(stem, named)))
+    traits = materialize(traits.filter(F.col("trait") != ""), "identity-traits")
     hubs = (
         traits.groupBy("scope", "trait")
         .agg(F.min("customer_id").alias("hub"), F.count("*").alias("accounts"))

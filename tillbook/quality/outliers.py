@@ -1,14 +1,14 @@
 """Implausible order amounts, found by repeatedly trimming each country's extremes."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import FIXED_RATES, Rates, to_usd
 from tillbook.operators.joins import lookup_join
 from tillbook.sources.scratch import materialize
 
-# Trimming passes chained into one job between two checks for convergence.
-_PASSES_PER_JOB = 4
 # Keeps a value exactly on the limit from being pushed over it by floating-point error.
 _SLACK = 1 + 1e-9
 
@@ -23,70 +23,67 @@ def order_amount_outliers(
     is always an interval, so the passes run over a count per distinct amount and carry only each
     country's limits. The orders are read once more at the end.
     """
+    shown = ("order_id", "customer_id", "country", "amount_usd")
     amounts = materialize(
         orders.filter(F.col("amount") > 0)
         .withColumn("amount_usd", to_usd("amount", "currency", rates))
-        .select("order_id", "customer_id", "country", "amount_usd", F.log("amount_usd").alias("x")),
+        .select(*shown, F.log("amount_usd").alias("x")),
         "order-amounts",
     )
     histogram = materialize(amounts.groupBy("country", "x").count(), "amount-histogram")
 
     limits = histogram.groupBy("country").agg(
-        F.avg("x").alias("centre"),
-        F.array(F.struct(F.min("x").alias("low"), F.max("x").alias("high"))).alias("intervals"),
+        F.avg("x").alias("centre"), F.min("x").alias("low"), F.max("x").alias("high")
     )
-    while True:
-        for _ in range(_PASSES_PER_JOB):
-            limits = _trim(histogram, limits, deviations)
-        limits = materialize(limits, "amount-limits")
-        if limits.filter("removed_any").isEmpty():
-            break
+    passes = [materialize(limits, "amount-limits")]
+    while not passes[-1].isEmpty():
+        passes.append(materialize(_narrow(histogram, passes[-1], deviations), "amount-limits"))
 
-    x = F.col("x")
-    survived = F.filter("intervals", lambda interval: x.between(interval.low, interval.high))
-    last = F.element_at("intervals", -1)
-    return (
-        lookup_join(amounts, limits, "country")
-        .filter(~x.between(last.low, last.high))
-        .select(
-            "order_id",
-            "customer_id",
-            "country",
-            "amount_usd",
-            F.size(survived).alias("removed_in_round"),
+    # A country's intervals are nested, so an amount lies in one for each pass that it entered.
+    nested = (
+        reduce(DataFrame.union, passes)
+        .groupBy("country")
+        .agg(
+            F.collect_list(F.struct("low", "high")).alias("intervals"),
+            F.max("low").alias("low"),
+            F.min("high").alias("high"),
         )
     )
+    entered = F.filter("intervals", lambda limits: F.col("x").between(limits.low, limits.high))
+    return (
+        lookup_join(amounts, materialize(nested, "amount-intervals"), "country")
+        .filter(~_within_limits())
+        .select(*shown, F.size(entered).alias("removed_in_round"))
+    )
 
 
-def _trim(histogram: DataFrame, limits: DataFrame, deviations: float) -> DataFrame:
-    """One pass: append to each country's nested `intervals` the one that this pass leaves."""
-    last = F.element_at("intervals", -1)
-    x = F.when(F.col("x").between(last.low, last.high), F.col("x"))
-    weight = F.when(x.isNotNull(), F.col("count"))
+def _narrow(histogram: DataFrame, limits: DataFrame, deviations: float) -> DataFrame:
+    """One pass: the new limits of those countries in which it removes anything."""
     # Moments are taken around the previous mean, where their difference does not cancel.
-    offset = x - F.col("centre")
-    moments = (
+    offset, count = F.col("x") - F.col("centre"), F.col("count")
+    shift = F.sum(count * offset) / F.sum(count)
+    variance = F.sum(count * offset * offset) / F.sum(count) - shift * shift
+    mean, reach = F.col("mean"), F.col("reach")
+    smallest, largest = F.col("smallest"), F.col("largest")
+    return (
         lookup_join(histogram, limits, "country")
-        .groupBy("country", "centre", "intervals")
+        .filter(_within_limits())
+        .groupBy("country")
         .agg(
-            (F.sum(weight * offset) / F.sum(weight)).alias("shift"),
-            (F.sum(weight * offset * offset) / F.sum(weight)).alias("square"),
-            F.min(x).alias("smallest"),
-            F.max(x).alias("largest"),
+            (F.min("centre") + shift).alias("mean"),
+            (F.sqrt(F.greatest(variance, F.lit(0.0))) * (deviations * _SLACK)).alias("reach"),
+            F.min("x").alias("smallest"),
+            F.max("x").alias("largest"),
+        )
+        .filter((smallest < largest) & ((smallest < mean - reach) | (largest > mean + reach)))
+        .select(
+            "country",
+            mean.alias("centre"),
+            F.greatest(smallest, mean - reach).alias("low"),
+            F.least(largest, mean + reach).alias("high"),
         )
     )
-    shift, smallest, largest = F.col("shift"), F.col("smallest"), F.col("largest")
-    mean = F.col("centre") + shift
-    reach = F.sqrt(F.greatest(F.col("square") - shift * shift, F.lit(0.0))) * (deviations * _SLACK)
-    removes = (smallest < largest) & ((smallest < mean - reach) | (largest > mean + reach))
-    narrowed = F.struct(
-        F.greatest(smallest, mean - reach).alias("low"), F.least(largest, mean + reach).alias("high")
-    )
-    return moments.select(
-        "country",
-        mean.alias("centre"),
-        F.when(removes, F.array_append("intervals", narrowed))
-        .otherwise(F.col("intervals"))
-        .alias("intervals"),
-        removes.alias("removed_any"),
-    )
+
+
+def _within_limits() -> Column:
+    return F.col("x").between(F.col("low"), F.col("high"))

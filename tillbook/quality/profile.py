@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import as_column
+from tillbook.functions.columns import as_column, evaluated_once
 from tillbook.functions.dates import DATE_FORMS, date_in_form, fitting_form, parse_date
 from tillbook.functions.money import (
     FIXED_RATES,
@@ -18,7 +18,7 @@ from tillbook.functions.money import (
     zero_if_null,
 )
 from tillbook.functions.text import clean_code, clean_text
-from tillbook.operators.cleaning import evaluated_once, normalize_text
+from tillbook.operators.cleaning import normalize_text
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

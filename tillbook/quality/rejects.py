@@ -1,8 +1,8 @@
 """The rows that cleaning drops, each with the first rule it breaks.
 
 The `judge_` functions keep every row. They give its cleaned values, the untouched record in the
-struct `raw`, and a `reason` that is null if cleaning keeps the row. They apply the very rule
-expressions that cleaning does, so the two cannot drift apart.
+struct `raw`, and a `reason` that is null if cleaning keeps the row. They apply the very checks
+that cleaning does, so the two cannot drift apart.
 """
 
 from collections.abc import Mapping
@@ -11,13 +11,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.checks import first_failure
 from tillbook.functions.money import percent
 from tillbook.operators import cleaning
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import HotKeys, lookup_join
 from tillbook.rules import STANDARD_RULES, Rules
 
-UNKNOWN_CUSTOMER = "unknown_customer"
-
 
 def judge_customers(raw_customers: DataFrame) -> DataFrame:
     """Judge customer records; `kept_line_no` is the line that the master keeps for the id."""
@@ -27,7 +26,8 @@ def judge_customers(raw_customers: DataFrame) -> DataFrame:
         .agg(F.max("line_no").alias("kept_line_no"))
     )
     records = cleaning.normalize_text(_with_raw_copy(raw_customers))
-    reason = cleaning.customer_fault().when(F.col("line_no") < F.col("kept_line_no"), "superseded")
+    is_kept = F.col("line_no").eqNullSafe(F.col("kept_line_no"))
+    reason = first_failure({**cleaning.customer_checks(), "superseded": is_kept})
     return lookup_join(records, kept_lines, "customer_id", "left").withColumn("reason", reason)
 
 
@@ -37,16 +37,16 @@ def judge_orders(
     """Judge order rows against the rules and the clean `customers`."""
     known = customers.select("customer_id", F.lit(True).alias("_known"))
     orders = cleaning.parse_orders(_with_raw_copy(raw_orders), rules)
-    keys = cleaning.normalize_text(raw_orders.select("customer_id"))
-    reason = cleaning.order_fault(rules).when(F.col("_known").isNull(), UNKNOWN_CUSTOMER)
-    joined = lookup_join(orders, known, "customer_id", "left", keys_from=keys)
-    return joined.withColumn("reason", reason).drop("_known")
+    hot_keys = HotKeys(cleaning.normalize_text(raw_orders.select("customer_id")))
+    checks = {**cleaning.order_checks(rules), "unknown_customer": F.isnotnull("_known")}
+    joined = lookup_join(orders, known, "customer_id", "left", hot_keys=hot_keys)
+    return joined.withColumn("reason", first_failure(checks)).drop("_known")
 
 
 def judge_payments(raw_payments: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Judge payment attempts by whether they add to the paid totals."""
     payments = cleaning.parse_payments(_with_raw_copy(raw_payments), rules)
-    return payments.withColumn("reason", cleaning.payment_fault(rules))
+    return payments.withColumn("reason", first_failure(cleaning.payment_checks(rules)))
 
 
 def rejected(judged: DataFrame, *details: str) -> DataFrame:

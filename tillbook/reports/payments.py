@@ -1,7 +1,7 @@
 """Payment health: how often, how soon and in what currency orders get paid.
 
 Attempts are aggregated per order before any join, so an order with millions of them is cheap.
-For `keys_from`, see `lookup_join`.
+For `hot_keys`, see `lookup_join`.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -21,7 +21,7 @@ from tillbook.functions.money import (
 )
 from tillbook.functions.text import clean_code, clean_text
 from tillbook.operators.cleaning import FAILED, PAID
-from tillbook.operators.joins import as_of_join, lookup_join
+from tillbook.operators.joins import HotKeys, as_of_join, lookup_join
 
 
 def payment_rate(enriched: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def payment_currency_mix(
     orders: DataFrame,
     rates: Rates = FIXED_RATES,
     *,
-    keys_from: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Payments and money by the currency of the order and the currency it was paid in."""
     paid = counted_payments.groupBy("order_id", F.col("currency").alias("payment_currency")).agg(
@@ -90,7 +90,7 @@ def payment_currency_mix(
     currencies = orders.select("order_id", F.col("currency").alias("order_currency"))
     total = F.sum("paid").cast(AMOUNT_SUM)
     return (
-        lookup_join(currencies, paid, "order_id", keys_from=keys_from)
+        lookup_join(currencies, paid, "order_id", hot_keys=hot_keys)
         .groupBy("order_currency", "payment_currency")
         .agg(
             F.sum("payments").alias("payment_count"),
@@ -106,19 +106,19 @@ def payment_retry_recovery(payments: DataFrame) -> DataFrame:
     `payments` are normalized attempts. Each figure is a minimum or a count that needs only the
     figure before it, so an order's attempts never have to be sorted together.
     """
-    received = F.col("received_at")
+    received, hot_keys = F.col("received_at"), HotKeys(payments)
     failures = payments.filter(F.col("status") == FAILED).select("order_id", "received_at").dropna()
     successes = payments.filter(F.col("status") == PAID).select("order_id", "received_at").dropna()
 
     first_failures = failures.groupBy("order_id").agg(F.min(received).alias("first_failed_at"))
     recoveries = (
-        lookup_join(successes, first_failures, "order_id")
+        lookup_join(successes, first_failures, "order_id", hot_keys=hot_keys)
         .filter(received >= F.col("first_failed_at"))
         .groupBy("order_id")
         .agg(F.min(received).alias("recovered_at"))
     )
     return (
-        lookup_join(failures, recoveries, "order_id", "left")
+        lookup_join(failures, recoveries, "order_id", "left", hot_keys=hot_keys)
         .groupBy("order_id")
         .agg(
             F.min(received).alias("first_failed_at"),

@@ -13,7 +13,7 @@ from tillbook.functions.money import (
     sum_usd,
 )
 from tillbook.operators.cleaning import PAID, REFUNDED
-from tillbook.operators.joins import as_of_join, lookup_join
+from tillbook.operators.joins import HotKeys, as_of_join, lookup_join
 
 ALL = "all"
 
@@ -87,7 +87,7 @@ def revenue_cube(enriched: DataFrame) -> DataFrame:
 
 
 def net_revenue_after_refunds(
-    orders: DataFrame, payments: DataFrame, *, keys_from: DataFrame | None = None
+    orders: DataFrame, payments: DataFrame, *, hot_keys: HotKeys | None = None
 ) -> DataFrame:
     """Gross, refunded and net revenue per month and country, from orders and parsed payments.
 
@@ -103,7 +103,7 @@ def net_revenue_after_refunds(
         )
     )
     return (
-        lookup_join(orders, flows, "order_id", "left", keys_from=keys_from)
+        lookup_join(orders, flows, "order_id", "left", hot_keys=hot_keys)
         .groupBy(month_start("order_date").alias("month"), "country")
         .agg(
             F.count("refund").alias("refunded_orders"),

@@ -24,7 +24,7 @@ class Rules:
             raise ValueError("at least one currency and one date form must be accepted")
         for code, rate in self.rates.items():
             if code != code.strip().upper():
-                raise ValueError(f"currency {code!r} can never match: codes are trimmed and uppercase")
+                raise ValueError(f"currency {code!r} must be trimmed and uppercase to match")
             usd = Decimal(str(rate))
             if not (usd.is_finite() and 0 < usd < 10**6 and usd == round(usd, 6)):
                 raise ValueError(f"the rate of {code} must be positive, with at most six places")

@@ -1,28 +1,52 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Streaming state never expires, so it is kept on disk and checkpointed change by change.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 RECOMMENDED_SETTINGS = {
+    **STATE_ON_DISK,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Above 2,000 shuffle partitions Spark reports only average block sizes, which would hide
     # skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Streaming state never expires, so it is kept on disk and checkpointed change by change.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Most queries start with the same cleaning stages, whose compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(name: str = "tillbook", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "tillbook", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session; `settings` override the recommended ones."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within a `with` block, apply those of the settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

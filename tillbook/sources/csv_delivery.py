@@ -13,8 +13,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import evaluated_once
 from tillbook.functions.csv_fields import split_fields, unquote
-from tillbook.operators.cleaning import evaluated_once
 from tillbook.operators.joins import lookup_join
 from tillbook.sources import files
 from tillbook.sources.feeds import FEEDS, Feed
@@ -51,8 +51,9 @@ class CsvDelivery:
         headers = (
             self.lines.groupBy("file_path")
             .agg(first_line.alias("first"))
-            .select("file_path", F.col("first.line_no").alias("header_line_no"), names.alias("header"))
+            .withColumns({"header_line_no": F.col("first.line_no"), "header": names})
             .withColumn("missing", F.array_except(required, "header"))
+            .drop("first")
         )
         # Once stored, its size is known, and the lines need no shuffle unless it is large.
         return materialize(headers, "csv-headers")
@@ -98,10 +99,14 @@ class CsvDelivery:
             self.headers.filter(_is_accepted()),
             indexes.alias("indexes"),
         )
-        fields = [F.get("fields", F.col("indexes")[index]) for index in range(len(columns))]
-        return records.filter(~F.col("malformed")).select(
-            "file_path", "line_no", *(unquote(field).alias(name) for field, name in zip(fields, columns))
+        values = (
+            unquote(F.get("fields", F.col("indexes")[index])).alias(name)
+            for index, name in enumerate(columns)
         )
+        # As in `evaluated_once`. Copied into the cleaning filters, the unquoting would make the
+        # generated method too long for the JVM to compile.
+        record = F.inline(F.array(F.struct(*values)))
+        return records.filter(~F.col("malformed")).select("file_path", "line_no", record)
 
     def read_feed(self, feed: Feed) -> DataFrame:
         """A feed in the form that `Books` takes, `line_no` ordering records across all files."""
@@ -138,9 +143,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         ),
         "csv-lines",
     )
-    earlier_blocks = (
-        Window.partitionBy("file_uri").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_file = Window.partitionBy("file_uri").orderBy("block_start")
+    earlier_blocks = in_file.rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0))
     encoded_path = F.regexp_replace("file_uri", r"\A[^:/]+:(//[^/]*)?", "")
     path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))

@@ -3,7 +3,9 @@
 They go through the session's Hadoop file system, so any location that Spark can read works.
 """
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -17,17 +19,27 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob; none if the folder does not exist."""
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    matching = _java(spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(path, matching))
+
+
+def input_files(table: DataFrame) -> Sequence[str]:
+    """The URIs of the files that a table is computed from.
+
+    Unlike `DataFrame.inputFiles`, which takes minutes for a million files, this fetches a name
+    from the JVM only when it is used.
+    """
+    return table._jdf.inputFiles()
 
 
 def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file, given as an encoded URI such as `DataFrame.inputFiles` returns."""
-    file_system, path = _resolve(spark, spark._jvm.java.net.URI(uri))
+    """The bytes in a file, given as an encoded URI such as `input_files` returns."""
+    file_system, path = _resolve(spark, _java(spark, "java.net.URI")(uri))
     return file_system.getFileStatus(path).getLen()
 
 
@@ -52,5 +64,9 @@ def create_temporary_folder(spark: SparkSession, location: str) -> None:
 
 
 def _resolve(spark: SparkSession, location):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

@@ -46,6 +46,7 @@ class _BatchedTable:
         self.spark = spark
         self.folder = folder
         self._schema = StructType.fromDDL(schema)
+        self._known: list[_Commit] = []
 
     def batches(self) -> list[str]:
         """The names of the batches applied so far, oldest first."""
@@ -60,9 +61,12 @@ class _BatchedTable:
         return [self._data_folder(name) for name in settled if name not in in_use]
 
     def _commits(self) -> list[_Commit]:
-        names = files.list_names(self.spark, files.join(self.folder, "commits"))
-        parts = (name.split(".", 2) for name in names if not name.startswith((".", "_")))
-        return [_Commit(int(number), kind, batch) for number, kind, batch in parts]
+        # Commits are numbered without gaps, so the known ones are all unless the next one exists.
+        folder = files.join(self.folder, "commits")
+        if files.list_names(self.spark, folder, f"{len(self._known):010d}.*"):
+            parts = (name.split(".", 2) for name in files.list_names(self.spark, folder, "[0-9]*"))
+            self._known = [_Commit(int(number), kind, batch) for number, kind, batch in parts]
+        return self._known
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
@@ -85,6 +89,7 @@ class _BatchedTable:
         writer = rows(commit.number).select(*typed).write
         writer.parquet(self._data_folder(commit.name), mode="overwrite")
         files.create_marker(self.spark, files.join(self.folder, "commits", commit.name))
+        self._known = [*self._known[: commit.number], commit]
 
 
 class AppendTable(_BatchedTable):
@@ -134,6 +139,10 @@ class KeyedTable(_BatchedTable):
             rows = keep_last(rows, self.key, "_commit")
         return rows.filter(~F.col("_deleted")).select(*self.columns)
 
+    def versions(self) -> DataFrame:
+        """The current rows and some that were since replaced or deleted, without a shuffle."""
+        return self._scan(self._live_commits()).filter(~F.col("_deleted")).select(*self.columns)
+
     def upsert(self, batch: str, rows: DataFrame, deleted: Column | None = None) -> bool:
         """Insert or replace rows, one per key, unless the batch was applied before.
 

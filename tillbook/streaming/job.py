@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.rules import STANDARD_RULES, Rules
+from tillbook.session import STATE_ON_DISK, default_settings
 from tillbook.sources import files
 from tillbook.sources.feeds import Feed
 from tillbook.sources.stored import AppendTable, KeyedTable
@@ -38,16 +39,20 @@ class StreamJob(ABC):
         """The result so far, from the output tables."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job. It stops at the end of input, unless told to look for more `every` so often."""
+        """Start the job. It stops at the end of input, or else looks for more `every` so often.
+
+        State goes to RocksDB unless the session names another store, as it can outgrow any heap.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.transform(*streams)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", files.join(self.folder, "checkpoint"))
-            .trigger(**trigger)
-            .foreachBatch(self._on_batch)
-            .start()
-        )
+        with default_settings(self.spark, STATE_ON_DISK):
+            return (
+                self.transform(*streams)
+                .writeStream.outputMode("update")
+                .option("checkpointLocation", files.join(self.folder, "checkpoint"))
+                .trigger(**trigger)
+                .foreachBatch(self._on_batch)
+                .start()
+            )
 
     def run(self, *streams: DataFrame) -> DataFrame:
         """Work through all input that is there now, and return the result."""

@@ -9,7 +9,7 @@ from tillbook.functions.dates import wall_clock
 from tillbook.functions.money import AMOUNT, ROUNDED, USD, round_cents, sum_usd, to_usd
 from tillbook.operators import cleaning
 from tillbook.operators.dedup import ORDER_VERSION
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import HotKeys, lookup_join
 from tillbook.quality.rejects import judge_orders, rejected
 from tillbook.rules import STANDARD_RULES, Rules
 from tillbook.sources.feeds import ORDERS, PAYMENTS
@@ -33,15 +33,19 @@ class OrderIntake(StreamJob):
             f"order_id string, customer_id string, order_date date, amount {AMOUNT}, "
             "currency string, received_at timestamp_ntz",
         )
-        self.quarantine = self._append_table("quarantine", f"{ORDERS.schema.toDDL()}, reason string")
+        self.quarantine = self._append_table(
+            "quarantine", f"{ORDERS.schema.toDDL()}, reason string"
+        )
 
     def transform(self, raw_orders: DataFrame) -> DataFrame:
         return raw_orders
 
     def store(self, batch: str, rows: DataFrame) -> bool:
         # Joined here and not in the stream, where a hot customer could not be found and split.
-        with cached(judge_orders(rows, self.customers, self.rules)) as judged:
-            self.clean.append(batch, judged.filter(F.col("reason").isNull()))
+        judged = judge_orders(rows, self.customers, self.rules)
+        is_valid = F.col("reason").isNull()
+        with cached(judged.withColumn("raw", F.when(~is_valid, F.col("raw")))) as judged:
+            self.clean.append(batch, judged.filter(is_valid))
             return self.quarantine.append(batch, rejected(judged))
 
     def read(self) -> DataFrame:
@@ -65,18 +69,18 @@ class OrderBalances(StreamJob):
         spark: SparkSession,
         folder: str,
         customers: DataFrame,
-        past_orders: DataFrame,
+        hot_keys: HotKeys,
         rules: Rules = STANDARD_RULES,
     ):
-        """
+        """Prepare the job.
+
         Args:
             customers: The clean customer master, fixed for as long as the job runs.
-            past_orders: Orders with trimmed ids in which to find the hot customers, since a
-                stream cannot be sampled. They affect speed only, never the result.
+            hot_keys: Those of past orders, since a stream cannot be sampled.
         """
         super().__init__(spark, folder, rules)
         self.customers = materialize(customers.select("customer_id"), "known-customers")
-        self.past_orders = past_orders
+        self.hot_keys = hot_keys
         self.balances = self._keyed_table(
             "balances",
             f"order_id string, due_usd {USD}, paid_usd {USD}, balance_usd {ROUNDED}",
@@ -85,7 +89,7 @@ class OrderBalances(StreamJob):
 
     def transform(self, raw_orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
         versions = cleaning.with_known_customer(
-            _identified_orders(raw_orders, self.rules), self.customers, keys_from=self.past_orders
+            _identified_orders(raw_orders, self.rules), self.customers, hot_keys=self.hot_keys
         ).select("order_id", F.struct(*ORDER_VERSION).alias("version"))
         payments = cleaning.counted_payments(raw_payments, self.rules)
         due = to_usd(F.col("latest.amount"), F.col("latest.currency"), self.rules.rates)
@@ -147,17 +151,21 @@ class UnpaidOrderAlerts(StreamJob):
         return orders.unionByName(first_payments, allowMissingColumns=True)
 
     def store(self, batch: str, rows: DataFrame) -> bool:
-        paid_at = F.col("paid_at")
+        paid_at, is_new = F.col("paid_at"), F.col("is_new")
         covered = (paid_at <= self._deadline()).eqNullSafe(True)
         # Repeated orders each get an alert, so the key is the row's place in the batch's files.
         place = F.concat_ws("-", F.lit(batch), F.monotonically_increasing_id())
         with cached(rows.withColumn("alert_id", place)) as news:
-            orders = news.filter(paid_at.isNull()).select(*self.alerts.columns)
             paid = news.filter(paid_at.isNotNull()).select("order_id", paid_at)
-            raised = lookup_join(orders, paid, "order_id", "left").filter(~covered)
-            waiting = self.alerts.read(matching=paid.select("order_id"))
-            withdrawn = lookup_join(waiting, paid, "order_id").filter(covered)
-            return self.alerts.upsert(batch, raised.unionByName(withdrawn), deleted=covered)
+            orders = (
+                news.filter(paid_at.isNull())
+                .select(*self.alerts.columns, F.lit(True).alias("is_new"))
+                .union(self.alerts.versions().withColumn("is_new", F.lit(False)))
+            )
+            # A new order matters if it is not covered, a stored one if it is. Withdrawing an
+            # alert a second time does no harm.
+            changes = lookup_join(orders, paid, "order_id", "left").filter(is_new != covered)
+            return self.alerts.upsert(batch, changes, deleted=covered)
 
     def read(self, now: datetime | None = None) -> DataFrame:
         """The orders overdue at `now`; by default all, as at the end of input."""

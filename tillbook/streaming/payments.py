@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import AMOUNT, USD, round_cents, sum_usd
 from tillbook.operators import cleaning
 from tillbook.operators.cleaning import FAILED, PAID, REFUNDED
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import HotKeys, lookup_join
 from tillbook.rules import STANDARD_RULES, Rules
 from tillbook.sources.feeds import PAYMENTS
 from tillbook.sources.scratch import cached, materialize
@@ -30,7 +30,8 @@ class PaymentDedup(StreamJob):
     def events(self) -> AppendTable:
         return self._append_table(
             "events",
-            f"payment_id string, order_id string, paid_amount {AMOUNT}, currency string, status string",
+            f"payment_id string, order_id string, paid_amount {AMOUNT}, currency string, "
+            "status string",
         )
 
     def transform(self, raw_payments: DataFrame) -> DataFrame:
@@ -108,6 +109,7 @@ class DailyRevenue(StreamJob):
         self.orders = materialize(
             orders.select("order_id", F.col("order_date").alias("date"), "country"), "order-days"
         )
+        self.hot_keys = HotKeys(self.orders)
         self.report = self._keyed_table(
             "report",
             f"date date, country string, payment_count long, total_revenue_usd {USD}",
@@ -129,7 +131,8 @@ class DailyRevenue(StreamJob):
                 sum_usd("total_revenue_usd").alias("total_revenue_usd"),
             )
 
-        dated = lookup_join(self.orders, add_up(rows, ["order_id"]), "order_id")
+        per_order = add_up(rows, ["order_id"])
+        dated = lookup_join(self.orders, per_order, "order_id", hot_keys=self.hot_keys)
         return self.report.merge(batch, add_up(dated), add_up)
 
     def read(self) -> DataFrame:
@@ -165,7 +168,8 @@ class RetryBursts(StreamJob):
 
     def transform(self, raw_payments: DataFrame) -> DataFrame:
         failed = (F.col("status") == FAILED) & F.col("order_id").isNotNull()
-        return cleaning.normalize_text(raw_payments).filter(failed).select("order_id", "received_at")
+        payments = cleaning.normalize_text(raw_payments)
+        return payments.filter(failed).select("order_id", "received_at")
 
     def store(self, batch: str, rows: DataFrame) -> bool:
         # Failures within one slot as long as the gap are always one run. Reducing them first

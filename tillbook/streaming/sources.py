@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.sources import files
 from tillbook.sources.feeds import Feed, require_columns
 
+_MIN_ROWS_PER_TASK = 20_000
+
 
 def stream_feed(
     spark: SparkSession, folder: str, feed: Feed, files_per_batch: int | None = None
@@ -29,10 +31,24 @@ def replay_table(
     copy, copied = files.join(staging_dir, feed.name), files.join(staging_dir, f"{feed.name}.done")
     if not files.exists(spark, copied):
         rows = require_columns(spark.read.parquet(table), feed.schema.names, table)
-        if (file_count := len(rows.inputFiles())) >= max(batches, 2):
-            return stream_feed(spark, table, feed, file_count // batches)
-        writer = rows.to(feed.schema).write.mode("overwrite")
-        writer.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(copy)
+        if (file_count := len(files.input_files(rows))) >= max(batches, 2):
+            return stream_feed(spark, table, feed, _files_per_batch(file_count, batches))
+        _write_in_pieces(rows.to(feed.schema), copy, batches)
         files.create_marker(spark, copied)
-    file_count = sum(name.endswith(".parquet") for name in files.list_names(spark, copy))
-    return stream_feed(spark, copy, feed, max(1, file_count // batches))
+    file_count = len(files.input_files(spark.read.schema(feed.schema).parquet(copy)))
+    return stream_feed(spark, copy, feed, _files_per_batch(file_count, batches))
+
+
+def _write_in_pieces(rows: DataFrame, folder: str, batches: int) -> None:
+    """Write enough files for every batch to keep all cores busy, if there are the rows for it."""
+    batch_rows = math.ceil(rows.count() / batches)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, batch_rows // _MIN_ROWS_PER_TASK))
+    writer = rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks))
+    writer.parquet(folder, mode="overwrite")
+
+
+def _files_per_batch(file_count: int, batches: int) -> int:
+    even_share = math.ceil(file_count / batches)
+    leaves_a_last_batch = even_share * (batches - 1) < file_count
+    return even_share if leaves_a_last_batch else max(1, even_share - 1)
