@@ -14,10 +14,12 @@ from tests.awkward_shop import awkward_tables
 from tests.support import assert_same_rows, cleaned, frame, rows_of, sample_data, write_data_dir
 from tillbook import Books
 from tillbook.models.behavior_clusters import BehaviorClusters, customer_behavior
-from tillbook.models.customer_outlook import CustomerValueModel, RepurchaseModel, customer_snapshots
+from tillbook.models.customer_value import CustomerValueModel, value_snapshots
 from tillbook.models.missing_country import CountryModel
 from tillbook.models.payment_anomalies import AnomalyModel, payment_behavior
-from tillbook.models.revenue_forecast import forecast_daily_revenue
+from tillbook.models.repurchase import RepurchaseModel
+from tillbook.models.revenue_forecast import backtest_daily_revenue, forecast_daily_revenue
+from tillbook.models.snapshots import customer_snapshots
 from tillbook.models.unpaid_orders import UnpaidOrderModel
 from tillbook.plans.catalog import queries_in
 from tillbook.plans.models import queries
@@ -45,7 +47,33 @@ def assert_same_scores(rescored, result: pd.DataFrame, score: str) -> None:
     assert sorted(rescored.toPandas()[score]) == pytest.approx(sorted(result[score]))
 
 
-def test_unpaid_orders_are_ranked_better_than_by_the_customers_share(spark, data_dir, tmp_path):
+def raw_rows(data_dir: str) -> dict[str, list[tuple]]:
+    tables = {}
+    for feed in FEEDS:
+        records = pq.read_table(Path(data_dir) / f"{feed.table}.parquet").to_pylist()
+        tables[feed.table] = [tuple(record.values()) for record in records]
+    return tables
+
+
+def flooded(data_dir: str, folder: Path, day: str, orders: int, payments: int) -> str:
+    """The data with one made-up order of the busiest customer, sent and paid many times over."""
+    tables, at = raw_rows(data_dir), datetime.fromisoformat(day)
+    [(busiest,)] = cleaned(data_dir, "SELECT mode(customer_id) FROM enriched")
+    tables["raw_orders"] += [("flood", busiest, day, "80", "USD", at)] * orders
+    tables["raw_payments"] += [(None, "flood", "80", "USD", "PAID", at)] * payments
+    return write_data_dir(folder, **tables)
+
+
+@pytest.mark.parametrize("trouble", ["none", "unpaid copies", "one id for many orders"])
+def test_unpaid_orders_are_ranked_better_than_by_the_customers_share(
+    spark, data_dir, tmp_path, trouble
+):
+    if trouble == "unpaid copies":
+        data_dir = flooded(data_dir, tmp_path / "data", "2025-05-05", orders=9000, payments=0)
+    elif trouble == "one id for many orders":
+        tables = raw_rows(flooded(data_dir, tmp_path / "paid", "2025-05-05", orders=1, payments=1))
+        tables["raw_orders"][::3] = [("flood", *row[1:]) for row in tables["raw_orders"][::3]]
+        data_dir = write_data_dir(tmp_path / "data", **tables)
     result = queries.unpaid_order_model(spark, data_dir, str(tmp_path)).toPandas()
     sql = """
         SELECT order_id, customer_id, order_date, NOT is_paid
@@ -99,12 +127,38 @@ def test_customer_value_beats_repeating_the_last_quarter(spark, data_dir, tmp_pa
     assert errors.predicted_usd < errors.previous_usd
     assert 0.6 < result.predicted_usd.sum() / result.previous_usd.sum() < 1.5
 
-    snapshots = customer_snapshots(Books.open(spark, data_dir).enriched, CUTOFF)
+    snapshots = value_snapshots(Books.open(spark, data_dir).enriched, CUTOFF)
     model = CustomerValueModel.load(spark, str(tmp_path / "customer_value_forecast"))
     rescored = model.score(snapshots)
     assert_same_scores(rescored, result, "predicted_usd")
 
 
+@pytest.mark.parametrize(
+    ("day", "orders", "payments"),
+    [("2025-05-05", 1, 9000), ("2025-05-05", 9000, 1), ("2025-09-05", 1, 9000)],
+)
+def test_one_huge_order_does_not_derail_customer_value(
+    spark, data_dir, tmp_path, day, orders, payments
+):
+    data_dir = flooded(data_dir, tmp_path, day, orders, payments)
+    result = queries.customer_value_forecast(spark, data_dir).toPandas()
+    errors = result[["predicted_usd", "previous_usd"]].sub(result.actual_usd, axis=0).abs().mean()
+    assert errors.predicted_usd < errors.previous_usd
+    assert 0.5 < result.predicted_usd.sum() / result.previous_usd.sum() < 1.5
+
+
+@pytest.mark.parametrize("last_week", [10.0, 1000.0])
+def test_the_backtest_follows_a_jump_or_collapse_part_of_the_way(spark, last_week):
+    daily = frame(
+        spark,
+        "date date, country string, total_orders int, total_revenue_usd double",
+        [(CUTOFF + timedelta(n), "SE", 10, 100.0 if n < -7 else last_week) for n in range(-99, 0)],
+    )
+    result = backtest_daily_revenue(daily, CUTOFF).toPandas()
+    assert result.forecast_usd.between(*sorted([100, last_week])).all()
+    assert 0.5 < result.forecast_usd.sum() / result.baseline_usd.sum() < 2
+
+
 def test_the_revenue_forecast_beats_repeating_the_last_week(spark, data_dir):
     result = queries.daily_revenue_forecast(spark, data_dir).toPandas()
     sql = f"""
@@ -200,10 +254,7 @@ def test_countries_are_guessed_better_than_by_currency_alone(spark, data_dir, tm
 
 
 def test_planted_payment_anomalies_rank_near_the_top(spark, data_dir, tmp_path):
-    tables = {}
-    for feed in FEEDS:
-        records = pq.read_table(Path(data_dir) / f"{feed.table}.parquet").to_pylist()
-        tables[feed.table] = [tuple(record.values()) for record in records]
+    tables = raw_rows(data_dir)
     # Made-up cases: card testing, a payment far too large, and hopping between currencies.
     planted = {
         "testing": [("1", "USD", "FAILED")] * 300 + [("30", "USD", "PAID")],

@@ -53,6 +53,21 @@ def fit_classifier(examples: DataFrame, feature_count: int) -> LogisticRegressio
     return LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4, maxIter=50).fit(training)
 
 
+def kept_in_reach(rows: DataFrame, forecast: str, last: str, factor: float = 1.9) -> DataFrame:
+    """Blend each `forecast` with the `last` actual value until their totals are within `factor`.
+
+    The models discount whatever is unlike the past. That is right for a mistyped amount, but
+    they would also smooth away a real jump or collapse of the whole business.
+    """
+    repeat = F.greatest(F.col(last).cast("double"), F.lit(0.0))
+    total, last_total = rows.agg(F.sum(forecast), F.sum(repeat)).first()
+    if not last_total or last_total / factor <= total <= last_total * factor:
+        return rows
+    wanted = min(max(total, last_total / factor), last_total * factor)
+    share = (wanted - total) / (last_total - total)
+    return rows.withColumn(forecast, (1 - share) * F.col(forecast) + share * repeat)
+
+
 def with_probability(classifier: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:
     """The rows with the predicted chance of a true label in place of their `features`."""
     kept = [column for column in rows.columns if column != "features"]

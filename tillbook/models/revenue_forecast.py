@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import zero_if_null
+from tillbook.models.fitting import kept_in_reach
 from tillbook.sources.scratch import materialize
 
 _HISTORY_WEEKS = 13
@@ -50,14 +51,17 @@ def forecast_daily_revenue(daily: DataFrame, start: date, days: int = 28) -> Dat
 
 
 def backtest_daily_revenue(daily: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
-    """The forecast from `cutoff`, beside actual revenue and the last week's on the same weekday."""
+    """The forecast from `cutoff`, beside actual revenue and the last week's on the same weekday.
+
+    The forecast's total is kept within reach of that baseline's; see `kept_in_reach`.
+    """
     daily = materialize(daily, "daily-revenue")
 
     def revenue_on(day: str, name: str) -> DataFrame:
         return daily.select("country", "date", "total_revenue_usd").toDF("country", day, name)
 
     last_week = F.date_add(F.lit(cutoff), F.datediff("date", F.lit(cutoff)) % 7 - 7)
-    return (
+    compared = (
         forecast_daily_revenue(daily, cutoff, days)
         .withColumn("last_week", last_week)
         .join(revenue_on("date", "actual"), ["country", "date"], "left")
@@ -70,6 +74,7 @@ def backtest_daily_revenue(daily: DataFrame, cutoff: date, days: int = 28) -> Da
             "forecast_usd",
         )
     )
+    return kept_in_reach(materialize(compared, "forecast"), "forecast_usd", "baseline_usd")
 
 
 def _fit_countries(history: DataFrame, start: date) -> DataFrame:

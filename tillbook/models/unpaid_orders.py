@@ -14,6 +14,7 @@ from tillbook.functions.money import zero_if_null
 from tillbook.models.fitting import fit_classifier, stepped_log, weighted, with_probability
 from tillbook.operators.joins import lookup_join
 from tillbook.sources import files
+from tillbook.sources.feeds import ORDERS
 from tillbook.sources.scratch import materialize, save_table
 
 _FOLDS = 5
@@ -38,12 +39,15 @@ class UnpaidOrderModel:
 
     @classmethod
     def fit(cls, orders: DataFrame) -> UnpaidOrderModel:
-        """Learn from orders that have an id, a country and the boolean outcome `unpaid`.
+        """Learn from clean orders that have an id, a country and the boolean outcome `unpaid`.
 
-        A training order sees its customer's record without the fold that holds the order itself.
-        Otherwise the record would give the outcome away, and the model would trust it too much.
+        Copies of an order are one observation. A training order sees its customer's record
+        without the fold that holds the order itself. Otherwise the record would give the outcome
+        away, and the model would trust it too much.
         """
-        fold = F.pmod(F.hash("order_id"), F.lit(_FOLDS))
+        orders = orders.select(*ORDERS.columns, "country", "unpaid").distinct()
+        orders = materialize(orders, "training-orders")
+        fold = F.pmod(F.hash("order_id", "order_date"), F.lit(_FOLDS))
         counts = [F.count("*").alias("past_orders"), F.count_if("unpaid").alias("past_unpaid")]
         without_fold = [
             F.struct(

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.books import Books
 from tillbook.models.behavior_clusters import cluster_customers
-from tillbook.models.customer_outlook import backtest_customer_value, backtest_repurchase
+from tillbook.models.customer_value import backtest_customer_value
 from tillbook.models.missing_country import suggest_countries
 from tillbook.models.payment_anomalies import rank_payment_anomalies
+from tillbook.models.repurchase import backtest_repurchase
 from tillbook.models.revenue_forecast import backtest_daily_revenue
 from tillbook.models.unpaid_orders import backtest_unpaid_orders
 from tillbook.plans.query import output_folder, query
