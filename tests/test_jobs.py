@@ -3,7 +3,7 @@
 import csv
 import os
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -155,6 +155,17 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, tmp_path):
     assert_matches_sql(facts.read().drop("month"), QUERIES["enriched_orders"], data_dir)
 
 
+def test_a_refresh_takes_in_orders_of_any_year(spark, tmp_path):
+    days, late = [date.min, date(1582, 10, 10), date.max], datetime(2025, 12, 31)
+    data_dir = write_data_dir(
+        tmp_path,
+        raw_customers=[(1, "1", "Made up", "SE", late)],
+        raw_orders=[(None, "1", day.isoformat(), "5", "USD", late) for day in days],
+    )
+    result = QUERIES["enriched_orders_refresh"](spark, data_dir)
+    assert rows_of(result) == [(day.replace(day=1), 0, 1, 0, 0, True) for day in days]
+
+
 def test_a_restatement_applies_its_changes_once(spark, awkward_dir, tmp_path):
     restate = QUERIES["daily_revenue_restatement"]
     with pytest.raises(Stopped), stop_at_marker(2):

@@ -320,7 +320,7 @@ def test_models_cope_with_no_history_and_with_a_single_customer(spark, empty_dir
         tmp_path,
         raw_customers=[(1, "1", "Only", "SE", at), (2, "2", "Stateless", None, at)],
         raw_orders=orders,
-        raw_payments=[(None, f"1 {CUTOFF}", "-5", "USD", "PAID", at)],
+        raw_payments=[(None, f"1 {CUTOFF}", usd, "USD", "PAID", at) for usd in ("-5", "-9e13")],
     )
     result = query(spark, data_dir).drop("known_country", "main_reason").toPandas()
     assert len(result) > 0 and result.notna().all(axis=None)

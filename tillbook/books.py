@@ -113,6 +113,11 @@ class Books:
         """The payments that make up revenue."""
         return cleaning.counted_payments(self.raw_payments, self.rules)
 
+    @cached_property
+    def original_payments(self) -> DataFrame:
+        """The first delivery of each counted payment."""
+        return dedup.drop_repeated_payments(self.counted_payments)
+
     @cached_property
     def paid_totals(self) -> DataFrame:
         """The USD paid per order id."""
@@ -128,5 +133,5 @@ class Books:
     @cached_property
     def enriched_without_repeats(self) -> DataFrame:
         """The fact table of each order's last version and each payment's first delivery."""
-        paid = cleaning.total_per_order(dedup.drop_repeated_payments(self.counted_payments))
+        paid = cleaning.total_per_order(self.original_payments)
         return enrichment.with_payments(self.latest_orders, paid, hot_keys=self.hot_keys)

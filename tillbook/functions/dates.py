@@ -1,7 +1,7 @@
 """Reading dates written in several forms, and calendar arithmetic that ignores time zones."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -73,6 +73,11 @@ def wall_clock(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def is_one_of(day: ColumnOrName, days: Iterable[date]) -> Column:
+    """Whether a date is among `days`. Unlike `isin`, this also takes years before 1000."""
+    return as_column(day).isin([F.lit(one.isoformat()).cast("date") for one in days])
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole seconds from one arrival time to another."""
     return (as_column(end) - as_column(start)).cast("long")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.books import Books
-from tillbook.functions.dates import month_start, wall_clock
+from tillbook.functions.dates import is_one_of, month_start, wall_clock
 from tillbook.functions.money import AMOUNT, USD, sum_usd, zero_if_null
+from tillbook.operators.cleaning import normalize_text, well_formed_orders
 from tillbook.operators.enrichment import FACT_COLUMNS, enrich_orders
 from tillbook.operators.joins import lookup_join
 from tillbook.sources import files
@@ -45,18 +46,18 @@ class MonthlyFacts:
         from what is stored. Repeating a refresh therefore writes nothing, and repeating one that
         stopped midway writes the rest. Feeds only grow, so no month ever has to be removed.
         """
-        touched = month_start("order_date").isin(_touched_months(books, since))
+        touched = is_one_of(month_start("order_date"), _touched_months(books, since))
         orders = books.well_formed_orders.filter(touched)
         enriched = enrich_orders(
             orders, books.customers, books.paid_totals, hot_keys=books.hot_keys
         )
         fresh = materialize(_with_month(enriched), "touched-months")
         wanted = _summarize(fresh).collect()
-        same_months = self.read().filter(F.col("month").isin([row.month for row in wanted]))
+        same_months = self.read().filter(is_one_of("month", (row.month for row in wanted)))
         stored = set(_summarize(same_months).collect())
         changed = sorted(row.month for row in wanted if row not in stored)
         if changed:
-            self._write(fresh.filter(F.col("month").isin(changed)), "dynamic")
+            self._write(fresh.filter(is_one_of("month", changed)), "dynamic")
         return changed
 
     def _write(self, facts: DataFrame, overwrite_mode: str) -> None:
@@ -84,7 +85,7 @@ def compare_summaries(before: DataFrame, after: DataFrame) -> DataFrame:
 def _touched_months(books: Books, since: date | datetime) -> list[date]:
     """The months of the orders that are late, or that have a late payment or customer record."""
     late = F.col("received_at") >= wall_clock(since)
-    orders = books.well_formed_orders.withColumn("touched", late)
+    orders = normalize_text(books.raw_orders).withColumn("touched", late)
     for key, feed in ("order_id", books.counted_payments), ("customer_id", books.customer_records):
         late_keys = feed.filter(late).select(key).distinct().withColumn("has_news", F.lit(True))
         orders = (
@@ -92,8 +93,8 @@ def _touched_months(books: Books, since: date | datetime) -> list[date]:
             .withColumn("touched", F.coalesce("has_news", "touched"))
             .drop("has_news")
         )
-    months = orders.filter("touched").select(month_start("order_date")).distinct()
-    return [month for (month,) in months.collect()]
+    touched = well_formed_orders(orders.filter("touched"), books.rules)
+    return [month for (month,) in touched.select(month_start("order_date")).distinct().collect()]
 
 
 def _with_month(enriched: DataFrame) -> DataFrame:

@@ -113,11 +113,14 @@ def rank_payment_anomalies(orders: DataFrame, payments: DataFrame, model_dir: st
 
 
 def _bins() -> dict[str, Column]:
-    def doubling(value: Column | str) -> Column:
+    def doubling(value: str) -> Column:
         return F.floor(F.log1p(value) / log(2) + 1e-9).cast("int")
 
-    # Like a logarithm for large values, but also defined for zero and negative ones.
-    imbalance = F.asinh("paid_usd") - F.asinh("due_usd")
+    def signed_log(usd: str) -> Column:
+        # Spark's `asinh` is infinite for large negative values.
+        return F.signum(usd) * F.asinh(F.abs(usd))
+
+    imbalance = signed_log("paid_usd") - signed_log("due_usd")
     return {
         "attempts": doubling("attempts"),
         "failed_attempts": doubling("failed_attempts"),

@@ -95,6 +95,12 @@ parsed_payments AS (
     LEFT JOIN rates USING (currency)
 ),
 counted_payments AS (SELECT * FROM parsed_payments WHERE reason IS NULL),
+original_payments AS (
+    SELECT * FROM counted_payments
+    QUALIFY payment_id IS NULL OR 1 = row_number() OVER (
+        PARTITION BY payment_id ORDER BY received_at, order_id, paid_amount_usd
+    )
+),
 paid AS (
     SELECT order_id, sum(paid_amount_usd) AS total_paid_usd, count(*) AS payment_count,
            max(received_at) AS last_paid_at

@@ -79,6 +79,13 @@ def receivables_aging(
     return receivables.receivables_aging(Books.open(spark, data_dir).enriched, as_of)
 
 
+@query
+def collection_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's orders by value that is paid within 0, 7, 30 and 90 days."""
+    books = Books.open(spark, data_dir)
+    return receivables.collection_curve(books.latest_orders, books.original_payments)
+
+
 @query
 def top_debtors_by_country(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """For each country, the customers who owe the most."""

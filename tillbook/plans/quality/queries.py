@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.books import Books
+from tillbook.functions.dates import parse_date
+from tillbook.functions.money import parse_amount
 from tillbook.plans.query import output_folder, query
 from tillbook.quality import duplicates, outliers, profile, reconciliation, rejects
 from tillbook.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PAYMENTS
@@ -55,6 +57,18 @@ def daily_intake_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
+def unreadable_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates and amounts that cannot be read, counted by their shape, such as `9,9`."""
+    books = Books.open(spark, data_dir)
+    orders, payments = books.raw_orders, books.raw_payments
+    return (
+        profile.unreadable_shapes(ORDERS.table, orders, "order_date", parse_date)
+        .union(profile.unreadable_shapes(ORDERS.table, orders, "amount", parse_amount))
+        .union(profile.unreadable_shapes(PAYMENTS.table, payments, "paid_amount", parse_amount))
+    )
+
+
 @query
 def ambiguous_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose date reads both day-first and month-first, flagged if probably misread."""
@@ -80,6 +94,19 @@ def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.duplicate_payments(Books.open(spark, data_dir).counted_payments)
 
 
+@query
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose full amount was charged more than once, and the USD owed back."""
+    books = Books.open(spark, data_dir)
+    return reconciliation.double_charges(books.counted_payments, books.latest_orders)
+
+
+@query
+def repeated_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids that the reports count more than once: copied, resent, amended or colliding."""
+    return reconciliation.repeated_order_ids(Books.open(spark, data_dir).orders)
+
+
 @query
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money received against revenue reported, per payment month, with the differences named."""

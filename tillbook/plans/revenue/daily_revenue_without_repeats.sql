@@ -1,13 +1,6 @@
-WITH {{cleaned_tables}},
-first_deliveries AS (
-    SELECT order_id, paid_amount_usd
-    FROM counted_payments
-    QUALIFY payment_id IS NULL OR 1 = row_number() OVER (
-        PARTITION BY payment_id ORDER BY received_at, order_id, paid_amount_usd
-    )
-)
+WITH {{cleaned_tables}}
 SELECT order_date AS date, country, count(DISTINCT order_id) AS total_orders,
        round_even(coalesce(sum(paid_amount_usd), 0), 2)::DOUBLE AS total_revenue_usd
 FROM latest_orders
-LEFT JOIN first_deliveries USING (order_id)
+LEFT JOIN original_payments USING (order_id)
 GROUP BY order_date, country

@@ -37,8 +37,9 @@ def identity_clusters(
 ) -> DataFrame:
     """Group accounts linked, over any number of steps, by an id stem or a name in one country.
 
-    A cluster is named after its smallest id. Accounts that share a trait are each linked to the
-    smallest of them rather than to one another, so links grow with accounts and not with pairs.
+    A cluster is named after its smallest id. The accounts that share a trait are represented by
+    the smallest of them, their hub, and only an account with two hubs makes a link. So a name that
+    millions share is a single node, and the iteration sees a small part of the accounts.
     """
     name = fold_name("name")
     stem = F.struct(F.lit("").alias("scope"), id_stem(F.col("customer_id")).alias("trait"))
@@ -52,12 +53,18 @@ def identity_clusters(
         .agg(F.min("customer_id").alias("hub"), F.count("*").alias("accounts"))
         .filter(F.col("accounts") > 1)
     )
-    links = lookup_join(traits, hubs, ["scope", "trait"])
-    members = connected_components(links, "customer_id", "hub").toDF("customer_id", "cluster_id")
-
-    sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    roots = sizes.withColumn("customer_id", F.col("cluster_id"))
-    clustered = lookup_join(members, sizes, "cluster_id").unionByName(roots)
+    linked = materialize(
+        lookup_join(traits, hubs, ["scope", "trait"])
+        .groupBy("customer_id")
+        .agg(F.min("hub").alias("hub"), F.max("hub").alias("other_hub")),
+        "linked-accounts",
+    )
+    roots = connected_components(linked, "hub", "other_hub").toDF("hub", "root")
+    members = lookup_join(linked, roots, "hub", "left").select(
+        "customer_id", F.coalesce("root", "hub").alias("cluster_id")
+    )
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    clustered = lookup_join(members, sizes, "cluster_id")
     return (
         customers.select("customer_id")
         .join(clustered, "customer_id", "left")

@@ -1,6 +1,6 @@
 """Profiles of the raw feeds, and side-by-side views of raw and parsed values."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -98,6 +98,24 @@ def amount_readings(raw_orders: DataFrame, raw_payments: DataFrame) -> DataFrame
     )
 
 
+def unreadable_shapes(
+    table_name: str, table: DataFrame, column: str, parse: Callable[[str], Column]
+) -> DataFrame:
+    """The shapes of the non-blank values that `parse` cannot read, each with an example.
+
+    In a shape, `9` stands for a run of digits and `a` for a run of words, so `12,50 EUR` becomes
+    `9,9 a`. A common shape points to an exporter to fix or a form to accept.
+    """
+    digits_masked = F.regexp_replace("text", "[0-9]+", "9")
+    shape = F.regexp_replace(digits_masked, r"\p{L}(?:[\p{L} ]*\p{L})?", "a")
+    return (
+        table.select(evaluated_once(clean_text(column)).alias("text"))
+        .filter(F.col("text").isNotNull() & parse("text").isNull())
+        .groupBy(F.lit(f"{table_name}.{column}").alias("field"), shape.alias("shape"))
+        .agg(F.count("*").alias("row_count"), F.min("text").alias("example"))
+    )
+
+
 def ambiguous_order_dates(raw_orders: DataFrame) -> DataFrame:
     """Orders whose date reads differently day-first and month-first.
 

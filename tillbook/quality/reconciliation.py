@@ -1,6 +1,6 @@
 """Money that the reports miss or count twice, and why."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
@@ -33,6 +33,55 @@ def duplicate_payments(counted_payments: DataFrame) -> DataFrame:
     )
 
 
+def double_charges(
+    counted_payments: DataFrame, orders: DataFrame, rates: Rates = FIXED_RATES
+) -> DataFrame:
+    """Orders, with unique ids, whose full amount was paid under two or more payment ids.
+
+    Unlike a payment that was delivered twice, this money did arrive and is owed back. Equal
+    instalments are not reported, since none of them is the full amount.
+    """
+    charges = (
+        counted_payments.filter(F.col("paid_amount") > 0)
+        .groupBy("order_id", F.col("paid_amount").alias("amount"), "currency")
+        .agg(F.count_distinct("payment_id").alias("charges"))
+        .filter(F.col("charges") > 1)
+    )
+    owed_back = times(to_usd("amount", "currency", rates), F.col("charges") - 1)
+    return charges.join(orders, ["order_id", "amount", "currency"]).select(
+        "order_id", "customer_id", "amount", "currency", "charges", owed_back.alias("owed_back_usd")
+    )
+
+
+def repeated_order_ids(orders: DataFrame) -> DataFrame:
+    """Order ids with several valid rows, each of which the standard reports count, and why.
+
+    The `kind` is `collision` if the rows name different customers, else `amended` if they differ
+    in date, amount or currency, else `resent` if they arrived at different times, else `copied`.
+    """
+
+    def varies(column: str) -> Column:
+        return F.min(column) < F.max(column)
+
+    kind = (
+        F.when(varies("customer_id"), "collision")
+        .when(varies("order_date") | varies("amount") | varies("currency"), "amended")
+        .when(varies("received_at"), "resent")
+        .otherwise("copied")
+    )
+    return (
+        orders.filter(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            kind.alias("kind"),
+            F.count("*").alias("row_count"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        .filter(F.col("row_count") > 1)
+    )
+
+
 def revenue_reconciliation(payments: DataFrame, judged_orders: DataFrame) -> DataFrame:
     """Per payment month, the bridge from money received to revenue reported.
 

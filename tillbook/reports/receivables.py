@@ -1,12 +1,13 @@
 """Money still owed: the gap between what orders cost and what was paid for them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
-from tillbook.functions.money import FIXED_RATES, Rates, rounded_sum
+from tillbook.functions.money import FIXED_RATES, Rates, percent, rounded_sum, sum_usd, to_usd
 from tillbook.operators.enrichment import with_gap
 from tillbook.operators.ordering import top_per_group
 
@@ -67,6 +68,38 @@ def receivables_aging(enriched: DataFrame, as_of: date, rates: Rates = FIXED_RAT
     )
 
 
+def collection_curve(
+    orders: DataFrame,
+    payments: DataFrame,
+    days: Sequence[int] = (0, 7, 30, 90),
+    rates: Rates = FIXED_RATES,
+) -> DataFrame:
+    """Per order month, the share of the amount due that had arrived so many `days` after ordering.
+
+    It tells how long to wait before a day's revenue can be taken as final. `orders` must have
+    unique ids. Counted `payments` are summed per day, so the calendar bounds an order's rows.
+    """
+    daily = payments.groupBy("order_id", F.col("received_at").cast("date").alias("paid_on")).agg(
+        sum_usd("paid_amount_usd").alias("usd")
+    )
+    waited, usd = F.datediff("paid_on", "order_date"), F.col("usd")
+    paid = {f"paid_{limit}d_pct": F.when(waited <= limit, usd) for limit in days}
+    paid["paid_ever_pct"] = usd
+    return (
+        orders.select("order_id", "order_date", to_usd("amount", "currency", rates).alias("due"))
+        .join(daily, "order_id", "left")
+        .groupBy("order_id", "order_date", "due")
+        .agg(*(sum_usd(value).alias(name) for name, value in paid.items()))
+        .groupBy(month_start("order_date").alias("month"))
+        .agg(
+            F.count("*").alias("order_count"),
+            rounded_sum("due").alias("due_usd"),
+            *(rounded_sum(name).alias(name) for name in paid),
+        )
+        .withColumns({name: percent(name, "due_usd") for name in paid})
+    )
+
+
 def top_debtors_by_country(gaps: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
     """Each country's customers with the highest positive balance; overpayments offset debts."""
     balances = (
