@@ -1,11 +1,14 @@
 """The command line, on a made-up shop of one customer."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from tests.support import csv_records, write_table
 from tillbook.cli import main
+from tillbook.plans.catalog import all_queries
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -55,3 +58,14 @@ def test_missing_input_ends_with_a_message(tmp_path, capsys):
     with pytest.raises(SystemExit) as stop:
         main(["reports", str(tmp_path), str(tmp_path / "out")])
     assert stop.value.code == 1 and "found neither" in capsys.readouterr().err
+
+
+def test_a_column_that_only_some_queries_need_is_named_when_missing(exports, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "duplicate_payments", exports])
+    assert "received_at" in capsys.readouterr().err.splitlines()[-1]
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8")
+    assert re.findall(r"^\| `(\w+)`", listing, re.M) == list(all_queries())

@@ -67,6 +67,8 @@ def test_only_tables_of_a_known_size_count_as_small(spark, spark_as_if_large):
     assert is_small(materialize(spark.range(10), "ten"))
     assert not is_small(materialize(spark_as_if_large.range(10), "ten"))
     assert not is_small(spark.range(10**12))
+    of_unknown_size = spark.createDataFrame(spark.sparkContext.emptyRDD(), "id long")
+    assert not is_small(materialize(spark.range(10), "ten").union(of_unknown_size))
 
 
 def test_an_as_of_join_sees_versions_of_the_same_day(spark):

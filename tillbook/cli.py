@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal, InvalidOperation
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tillbook.books import Books
@@ -20,7 +21,7 @@ from tillbook.streaming.orders import OrderBalances, OrderIntake, UnpaidOrderAle
 from tillbook.streaming.payments import DailyRevenue, PaymentDedup, PaymentHealth, RetryBursts
 from tillbook.streaming.sources import stream_feed
 
-# Each streaming job, and the attributes of `Books` that it takes as fixed tables.
+# Each streaming job, and the attributes of `Books` that it takes besides its streams.
 _STREAM_JOBS = {
     "latest-customers": (LatestCustomers, []),
     "order-intake": (OrderIntake, ["customers"]),
@@ -41,6 +42,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(args)
     except (FileNotFoundError, MissingColumnsError) as problem:
         parser.exit(1, f"tillbook: {problem}\n")
+    except AnalysisException as problem:
+        # The first line names the missing table or column; the rest is Spark's query plan.
+        parser.exit(1, f"tillbook: {str(problem).splitlines()[0]}\n")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -5,6 +5,10 @@ al., "Mergeable Summaries" (2012). Spark's `approx_top_k` is not used because it
 task and omits values that do not stand out from the rest, so it can return too few.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,19 +22,15 @@ def most_frequent(rows: DataFrame, text: Column, count: int, counters: int = 10_
     if counters < count:
         raise ValueError("a summary needs at least as many counters as values to list")
 
-    # Self-contained, so that executors need not have this package installed.
-    def summarize(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        def merge(tables):
-            merged = pa.concat_tables(tables).group_by("value", use_threads=False)
-            merged = merged.aggregate([("rows", "sum")]).sort_by([("rows_sum", "descending")])
-            dropped = merged["rows_sum"][counters].as_py() if len(merged) > counters else 0
-            kept = merged.slice(0, counters)
-            rows_left = pc.subtract(kept["rows_sum"], dropped)
-            return pa.table({"value": kept["value"], "rows": rows_left})
+    # Local functions travel with the task, so executors need not have this package installed.
+    def merge(tables: list[pa.Table]) -> pa.Table:
+        merged = pa.concat_tables(tables).group_by("value", use_threads=False)
+        merged = merged.aggregate([("rows", "sum")]).sort_by([("rows_sum", "descending")])
+        dropped = merged["rows_sum"][counters].as_py() if len(merged) > counters else 0
+        kept = merged.slice(0, counters)
+        return pa.table({"value": kept["value"], "rows": pc.subtract(kept["rows_sum"], dropped)})
 
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, seen = [], 0
         for batch in batches:
             seen += len(batch)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.sources import files
 
-# Session settings and their defaults. Input files up to the first size can overload neither a
+# Session settings and their defaults. Inputs below the first size can overload neither a
 # task nor a broadcast. A key with about as many rows as the second is split among tasks.
 SMALL_INPUT_BYTES = "spark.tillbook.smallInputBytes"
 HOT_KEY_ROWS = "spark.tillbook.hotKeyRows"
@@ -66,7 +66,7 @@ def lookup_join(
 ) -> DataFrame:
     """Give the result of `rows.join(lookup, on, how)` without sending a hot key to one task.
 
-    `lookup` should hold one row or a few per key. It is broadcast if its files are small.
+    `lookup` should hold one row or a few per key. It is broadcast if its inputs are small.
     Otherwise the rows of each hot key, null included, are salted and only the lookup rows of
     those keys are copied to every salt; all other keys are joined as usual. Finding the hot keys
     of a large input runs a job.
@@ -123,14 +123,8 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str, value:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether the table is computed from files that together are small; false if unknown."""
-    budget = _setting(table, SMALL_INPUT_BYTES)
-    input_files = files.input_files(table)
-    for uri in input_files:
-        budget -= files.file_size(table.sparkSession, uri)
-        if budget < 0:
-            return False
-    return bool(input_files)
+    """Whether the table's inputs together are small; false if the size of any is unknown."""
+    return files.input_bytes(table) < _setting(table, SMALL_INPUT_BYTES)
 
 
 def shuffle_partitions(table: DataFrame) -> int:

@@ -83,8 +83,7 @@ def collection_curve(
         sum_usd("paid_amount_usd").alias("usd")
     )
     waited, usd = F.datediff("paid_on", "order_date"), F.col("usd")
-    paid = {f"paid_{limit}d_pct": F.when(waited <= limit, usd) for limit in days}
-    paid["paid_ever_pct"] = usd
+    paid = {f"paid_{limit}d": F.when(waited <= limit, usd) for limit in days} | {"paid_ever": usd}
     return (
         orders.select("order_id", "order_date", to_usd("amount", "currency", rates).alias("due"))
         .join(daily, "order_id", "left")
@@ -96,7 +95,8 @@ def collection_curve(
             rounded_sum("due").alias("due_usd"),
             *(rounded_sum(name).alias(name) for name in paid),
         )
-        .withColumns({name: percent(name, "due_usd") for name in paid})
+        .withColumns({f"{name}_pct": percent(name, "due_usd") for name in paid})
+        .drop(*paid)
     )
 
 

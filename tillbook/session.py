@@ -36,7 +36,12 @@ def build_session(
 ) -> SparkSession:
     """Get or create a session; `settings` override the recommended ones."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    # A stream keeps a state store for every partition, and Spark's 200 are too many for one host.
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and spark.conf.get(partitions, None) is None:
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark
 
 
 @contextmanager

@@ -3,8 +3,6 @@
 They go through the session's Hadoop file system, so any location that Spark can read works.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,19 +26,18 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(status.getPath().getName() for status in file_system.listStatus(path, matching))
 
 
-def input_files(table: DataFrame) -> Sequence[str]:
-    """The URIs of the files that a table is computed from.
+def input_file_count(table: DataFrame) -> int:
+    """The number of `table.inputFiles()`, without fetching a million names one by one."""
+    return len(table._jdf.inputFiles())
 
-    Unlike `DataFrame.inputFiles`, which takes minutes for a million files, this fetches a name
-    from the JVM only when it is used.
-    """
-    return table._jdf.inputFiles()
 
+def input_bytes(table: DataFrame) -> int:
+    """The size of all that a table is computed from, before any filter or aggregation.
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file, given as an encoded URI such as `input_files` returns."""
-    file_system, path = _resolve(spark, _java(spark, "java.net.URI")(uri))
-    return file_system.getFileStatus(path).getLen()
+    Files count with their length. Spark takes a source of unknown size to be huge.
+    """
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
 
 
 def absolute_path(spark: SparkSession, location: str) -> str:

@@ -131,10 +131,11 @@ class KeyedTable(_BatchedTable):
         """The current rows; if given, only those that match a row of non-null key columns."""
         commits = self._live_commits()
         rows = self._scan(commits)
-        if matching is not None:
-            # A whole key has one row per batch at most; a part of one may be hot.
-            join = DataFrame.join if matching.columns == self.key else lookup_join
-            rows = join(rows, matching, matching.columns, "left_semi")
+        # A whole key has one row per batch at most, while a part of one may be hot.
+        if matching is not None and matching.columns == self.key:
+            rows = rows.join(matching, self.key, "left_semi")
+        elif matching is not None:
+            rows = lookup_join(rows, matching, matching.columns, "left_semi")
         if len(commits) > 1:
             rows = keep_last(rows, self.key, "_commit")
         return rows.filter(~F.col("_deleted")).select(*self.columns)

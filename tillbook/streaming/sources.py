@@ -31,11 +31,11 @@ def replay_table(
     copy, copied = files.join(staging_dir, feed.name), files.join(staging_dir, f"{feed.name}.done")
     if not files.exists(spark, copied):
         rows = require_columns(spark.read.parquet(table), feed.schema.names, table)
-        if (file_count := len(files.input_files(rows))) >= max(batches, 2):
+        if (file_count := files.input_file_count(rows)) >= max(batches, 2):
             return stream_feed(spark, table, feed, _files_per_batch(file_count, batches))
         _write_in_pieces(rows.to(feed.schema), copy, batches)
         files.create_marker(spark, copied)
-    file_count = len(files.input_files(spark.read.schema(feed.schema).parquet(copy)))
+    file_count = files.input_file_count(spark.read.schema(feed.schema).parquet(copy))
     return stream_feed(spark, copy, feed, _files_per_batch(file_count, batches))
 
 
