@@ -11,7 +11,12 @@ from tests.support import frame, in_sorted_order, rows_of, settings
 from tillbook.operators.components import connected_components
 from tillbook.operators.frequent import most_frequent
 from tillbook.operators.joins import HOT_KEY_ROWS, HotKeys, as_of_join, is_small, lookup_join
-from tillbook.operators.ordering import exact_cut_points, first_rows_of_runs, with_running_totals
+from tillbook.operators.ordering import (
+    exact_cut_points,
+    first_rows_of_runs,
+    top_per_group,
+    with_running_totals,
+)
 from tillbook.operators.typos import one_edit_pairs
 from tillbook.quality.outliers import order_amount_outliers
 from tillbook.sources.scratch import materialize
@@ -44,6 +49,14 @@ def test_a_key_with_half_of_all_rows_is_spread_over_tasks(spark_as_if_large, hot
         assert largest_share_of_one_task(salted.filter(uses_lookup)) < 0.1
 
 
+def test_a_hot_key_from_a_single_partition_is_spread_by_another_column(spark_as_if_large):
+    rows = spark_as_if_large.range(0, 8000, 1, 1).withColumn("key", F.floor(F.col("id") / 9000))
+    lookup = rows.groupBy("key").count()
+    with settings(spark_as_if_large, {"spark.sql.shuffle.partitions": "32"}):
+        joined = lookup_join(materialize(rows, "one-file"), lookup, "key", spread_by=["id"])
+        assert joined.count() == 8000 and largest_share_of_one_task(joined) < 0.2
+
+
 def test_hot_keys_are_sampled_once_and_wrong_ones_do_no_harm(spark_as_if_large):
     yesterday = frame(spark_as_if_large, "key string", [("gone",)] * 9 + [("a",)])
     hot_keys = HotKeys(yesterday)
@@ -79,6 +92,13 @@ def test_an_as_of_join_sees_versions_of_the_same_day(spark):
     assert rows_of(joined) == [("a", 1, None), ("a", 2, 20), ("a", 5, 20), ("b", 9, None)]
 
 
+@pytest.mark.parametrize("count", [3, 1200])
+def test_top_rows_are_the_first_of_each_group_for_any_count(spark, count):
+    rows = spark.range(0, 9000, 1, 3).withColumn("odd", F.col("id") % 2)
+    top = top_per_group(rows, ["odd"], [F.desc("id")], count, "place")
+    assert rows_of(top) == [(n, n % 2, (9001 - n) // 2) for n in range(9000 - 2 * count, 9000)]
+
+
 def test_running_totals_carry_across_ranges(spark_as_if_large):
     chance = random.Random(2)
     rows = sorted((chance.choice("aaaab"), n, chance.randrange(-5, 50)) for n in range(400))

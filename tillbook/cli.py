@@ -15,6 +15,7 @@ from tillbook.jobs.reports import ReportRun, run_csv_folder_reports, run_revenue
 from tillbook.plans.catalog import Query, all_queries
 from tillbook.rules import STANDARD_RULES, Rules
 from tillbook.session import build_session
+from tillbook.sources import files
 from tillbook.sources.feeds import MissingColumnsError, table_location
 from tillbook.streaming.customers import LatestCustomers
 from tillbook.streaming.orders import OrderBalances, OrderIntake, UnpaidOrderAlerts
@@ -112,7 +113,7 @@ def _run_stream(args: argparse.Namespace) -> None:
     books = Books.open(spark, args.input_dir, _rules(args))
     job_class, fixed_tables = _STREAM_JOBS[args.job]
     tables = (getattr(books, name) for name in fixed_tables)
-    job = job_class(spark, args.output_dir, *tables, rules=books.rules)
+    job = job_class(spark, files.join(args.output_dir, args.job), *tables, rules=books.rules)
     streams = [
         stream_feed(spark, table_location(args.input_dir, feed.table), feed, args.files_per_batch)
         for feed in job.feeds

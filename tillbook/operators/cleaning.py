@@ -95,7 +95,9 @@ def with_known_customer(
 ) -> DataFrame:
     """The normalized orders whose customer is among the clean `customers`."""
     known = customers.select("customer_id")
-    kept = lookup_join(orders, known, "customer_id", "left_semi", hot_keys=hot_keys)
+    kept = lookup_join(
+        orders, known, "customer_id", "left_semi", hot_keys=hot_keys, spread_by=["order_date"]
+    )
     return kept.select(*map(as_column, orders.columns))
 
 

@@ -15,6 +15,9 @@ from tillbook.sources.feeds import ORDERS
 # The published columns of the order fact table.
 FACT_COLUMNS = (*ORDERS.columns, "country", "total_paid_usd")
 
+# The date costs nothing to salt with, as every order's is read to check it.
+_SPREAD_BY = ("order_date",)
+
 
 def with_country(
     orders: DataFrame, customers: DataFrame, *, hot_keys: HotKeys | None = None
@@ -22,7 +25,7 @@ def with_country(
     """The orders of known customers, each with its customer's `country`."""
     orders = orders.drop("country")
     countries = customers.select("customer_id", "country")
-    joined = lookup_join(orders, countries, "customer_id", hot_keys=hot_keys)
+    joined = lookup_join(orders, countries, "customer_id", hot_keys=hot_keys, spread_by=_SPREAD_BY)
     return joined.select(*map(as_column, orders.columns), "country")
 
 
@@ -38,7 +41,10 @@ def with_payments(
     # The totals grow with the orders, so they are merged rather than broadcast. That reuses the
     # shuffle that summed them and lets orders and payments be parsed side by side.
     totals = paid_totals.select("order_id", F.col("total_paid_usd").cast(USD)).hint("merge")
-    return lookup_join(orders, totals, "order_id", "left", hot_keys=hot_keys).select(
+    joined = lookup_join(
+        orders, totals, "order_id", "left", hot_keys=hot_keys, spread_by=_SPREAD_BY
+    )
+    return joined.select(
         *map(as_column, orders.columns),
         zero_if_null("total_paid_usd").alias("total_paid_usd"),
         F.col("total_paid_usd").isNotNull().alias("is_paid"),

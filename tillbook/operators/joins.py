@@ -63,6 +63,7 @@ def lookup_join(
     how: str = "inner",
     *,
     hot_keys: HotKeys | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Give the result of `rows.join(lookup, on, how)` without sending a hot key to one task.
 
@@ -78,6 +79,7 @@ def lookup_join(
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
         hot_keys: Where to look for hot keys, if there is a cheaper place than `rows`.
+        spread_by: Columns of `rows` that split a hot key more finely than its input partitions.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -98,7 +100,8 @@ def lookup_join(
     salts = shuffle_partitions(rows)
     # The partition number also separates exact copies and, unlike a random number, gives a row
     # the same salt when a lost task runs again.
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salt = F.pmod(sum(map(F.hash, spread_by), F.spark_partition_id().cast("long")), F.lit(salts))
+    salted = rows.withColumn(_SALT, F.when(is_hot, salt.cast("int")).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copies = lookup.withColumn(_SALT, F.explode(every_salt))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)

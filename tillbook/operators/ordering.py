@@ -20,11 +20,18 @@ def top_per_group(
 ) -> DataFrame:
     """The first `count` rows of each group by a total `order`, numbered from 1 in `place`.
 
-    Spark applies a limit on a row number inside every input partition before the shuffle, so
-    only those first rows travel and a huge group is never gathered.
+    Spark applies a small limit on a row number inside every input partition before the shuffle,
+    so only those first rows travel and a huge group is never gathered. For a larger limit, that
+    first cut is spelled out.
     """
-    in_order = Window.partitionBy(*groups).orderBy(*order)
-    return rows.withColumn(place, F.row_number().over(in_order)).filter(F.col(place) <= count)
+
+    def first(table: DataFrame, *pieces: ColumnOrName) -> DataFrame:
+        in_order = Window.partitionBy(*groups, *pieces).orderBy(*order)
+        return table.withColumn(place, F.row_number().over(in_order)).filter(F.col(place) <= count)
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first(rows.withColumn("_piece", F.spark_partition_id()), "_piece").drop("_piece")
+    return first(rows)
 
 
 def with_running_totals(

@@ -54,17 +54,17 @@ def identity_clusters(
         .filter(F.col("accounts") > 1)
     )
     linked = materialize(
-        lookup_join(traits, hubs, ["scope", "trait"])
+        lookup_join(traits, hubs, ["scope", "trait"], spread_by=["customer_id"])
         .groupBy("customer_id")
         .agg(F.min("hub").alias("hub"), F.max("hub").alias("other_hub")),
         "linked-accounts",
     )
     roots = connected_components(linked, "hub", "other_hub").toDF("hub", "root")
-    members = lookup_join(linked, roots, "hub", "left").select(
+    members = lookup_join(linked, roots, "hub", "left", spread_by=["customer_id"]).select(
         "customer_id", F.coalesce("root", "hub").alias("cluster_id")
     )
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    clustered = lookup_join(members, sizes, "cluster_id")
+    clustered = lookup_join(members, sizes, "cluster_id", spread_by=["customer_id"])
     return (
         customers.select("customer_id")
         .join(clustered, "customer_id", "left")

@@ -28,7 +28,8 @@ def judge_customers(raw_customers: DataFrame) -> DataFrame:
     records = cleaning.normalize_text(_with_raw_copy(raw_customers))
     is_kept = F.col("line_no").eqNullSafe(F.col("kept_line_no"))
     reason = first_failure({**cleaning.customer_checks(), "superseded": is_kept})
-    return lookup_join(records, kept_lines, "customer_id", "left").withColumn("reason", reason)
+    joined = lookup_join(records, kept_lines, "customer_id", "left", spread_by=["line_no"])
+    return joined.withColumn("reason", reason)
 
 
 def judge_orders(
@@ -39,7 +40,9 @@ def judge_orders(
     orders = cleaning.parse_orders(_with_raw_copy(raw_orders), rules)
     hot_keys = HotKeys(cleaning.normalize_text(raw_orders.select("customer_id")))
     checks = {**cleaning.order_checks(rules), "unknown_customer": F.isnotnull("_known")}
-    joined = lookup_join(orders, known, "customer_id", "left", hot_keys=hot_keys)
+    joined = lookup_join(
+        orders, known, "customer_id", "left", hot_keys=hot_keys, spread_by=["order_date"]
+    )
     return joined.withColumn("reason", first_failure(checks)).drop("_known")
 
 

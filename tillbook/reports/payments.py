@@ -4,6 +4,8 @@ Attempts are aggregated per order before any join, so an order with millions of
 For `hot_keys`, see `lookup_join`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,19 +108,20 @@ def payment_retry_recovery(payments: DataFrame) -> DataFrame:
     `payments` are normalized attempts. Each figure is a minimum or a count that needs only the
     figure before it, so an order's attempts never have to be sorted together.
     """
-    received, hot_keys = F.col("received_at"), HotKeys(payments)
+    received = F.col("received_at")
+    join = partial(lookup_join, hot_keys=HotKeys(payments), spread_by=["received_at"])
     failures = payments.filter(F.col("status") == FAILED).select("order_id", "received_at").dropna()
     successes = payments.filter(F.col("status") == PAID).select("order_id", "received_at").dropna()
 
     first_failures = failures.groupBy("order_id").agg(F.min(received).alias("first_failed_at"))
     recoveries = (
-        lookup_join(successes, first_failures, "order_id", hot_keys=hot_keys)
+        join(successes, first_failures, "order_id")
         .filter(received >= F.col("first_failed_at"))
         .groupBy("order_id")
         .agg(F.min(received).alias("recovered_at"))
     )
     return (
-        lookup_join(failures, recoveries, "order_id", "left", hot_keys=hot_keys)
+        join(failures, recoveries, "order_id", "left")
         .groupBy("order_id")
         .agg(
             F.min(received).alias("first_failed_at"),
