@@ -10,11 +10,11 @@ from tests.awkward_shop import awkward_tables
 from tests.support import assert_matches_sql, rows_of, stop_at_marker, write_table
 from tillbook import Books
 from tillbook.plans.streams import queries
-from tillbook.session import STATE_ON_DISK
 from tillbook.sources.feeds import ORDERS, PAYMENTS, table_location
 from tillbook.streaming.customers import LatestCustomers
 from tillbook.streaming.orders import OrderBalances, OrderIntake, UnpaidOrderAlerts
 from tillbook.streaming.payments import DailyRevenue, PaymentDedup, PaymentHealth, RetryBursts
+from tillbook.streaming.settings import STATE_ON_DISK
 from tillbook.streaming.sources import replay_table, stream_feed
 
 NOON = datetime(2025, 3, 8, 12)
@@ -108,14 +108,20 @@ def test_an_alert_is_due_after_the_grace_and_withdrawn_by_a_timely_payment(spark
     assert rows_of(inbox.run(job)) == [("B", "1", NOON, 11)]
 
 
-def test_state_goes_to_disk_in_a_session_that_names_no_store(spark, tmp_path, inbox):
-    plain = spark.newSession()
-    for name in STATE_ON_DISK:
-        plain.conf.unset(name)
+@pytest.mark.parametrize("chosen", [None, "2"])
+def test_state_is_on_disk_in_one_store_per_core_unless_chosen(spark, tmp_path, inbox, chosen):
+    session, partitions = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.unset(partitions)
+    if chosen:
+        session.conf.set(partitions, chosen)
     inbox.deliver(PAYMENTS, [("p", "A", "1", "USD", "PAID", NOON)])
-    inbox.run(PaymentDedup(plain, str(tmp_path / "job")))
+    inbox.run(PaymentDedup(session, str(tmp_path / "job")))
+
     assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
-    assert not any(plain.conf.get(name, None) for name in STATE_ON_DISK)
+    stores = list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))
+    assert len(stores) == int(chosen or spark.sparkContext.defaultParallelism)
+    assert session.conf.get(partitions, None) == chosen
+    assert not any(session.conf.get(name, None) for name in STATE_ON_DISK)
 
 
 @pytest.mark.parametrize("file_count", [1, 6, 8])

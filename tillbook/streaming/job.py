@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.rules import STANDARD_RULES, Rules
-from tillbook.session import STATE_ON_DISK, default_settings
 from tillbook.sources import files
 from tillbook.sources.feeds import Feed
 from tillbook.sources.stored import AppendTable, KeyedTable
+from tillbook.streaming.settings import stream_defaults
 
 
 class StreamJob(ABC):
@@ -39,12 +39,9 @@ class StreamJob(ABC):
         """The result so far, from the output tables."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job. It stops at the end of input, or else looks for more `every` so often.
-
-        State goes to RocksDB unless the session names another store, as it can outgrow any heap.
-        """
+        """Start the job. It stops at the end of input, or else looks for more `every` so often."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with default_settings(self.spark, STATE_ON_DISK):
+        with stream_defaults(self.spark):
             return (
                 self.transform(*streams)
                 .writeStream.outputMode("update")
