@@ -60,7 +60,7 @@ def test_a_hot_key_from_a_single_partition_is_spread_by_another_column(spark_as_
 def test_hot_keys_are_sampled_once_and_wrong_ones_do_no_harm(spark_as_if_large):
     yesterday = frame(spark_as_if_large, "key string", [("gone",)] * 9 + [("a",)])
     hot_keys = HotKeys(yesterday)
-    assert len(hot_keys.hashes("key")) == 1 and hot_keys.hashes("key") is hot_keys.hashes("key")
+    assert len(hot_keys.counts("key")) == 1 and hot_keys.counts("key") is hot_keys.counts("key")
 
     today = frame(spark_as_if_large, "key string", [("a",)] * 9 + [("gone",)]).repartition(3)
     lookup = frame(spark_as_if_large, "key string, v int", [("a", 1), ("gone", 2)])

@@ -1,9 +1,10 @@
 """Joins that stay balanced when a single key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.sources import files
@@ -28,20 +29,20 @@ class HotKeys:
 
     def __init__(self, table: DataFrame):
         self._table = table
-        self._found: dict[tuple[str, ...], list[int]] = {}
+        self._found: dict[tuple[str, ...], dict[int, int]] = {}
 
     @cached_property
     def possible(self) -> bool:
         """Whether the table may be large enough to have any."""
         return not is_small(self._table)
 
-    def hashes(self, *keys: str) -> list[int]:
-        """The `xxhash64` of the hottest values of the key columns."""
+    def counts(self, *keys: str) -> dict[int, int]:
+        """The sampled rows of each hot value of the key columns by its hash, hottest first."""
         if keys not in self._found:
             self._found[keys] = self._sample(keys)
         return self._found[keys]
 
-    def _sample(self, keys: Sequence[str]) -> list[int]:
+    def _sample(self, keys: Sequence[str]) -> dict[int, int]:
         hot_key_rows = _setting(self._table, HOT_KEY_ROWS)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
         hottest = (
@@ -53,7 +54,7 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .limit(_MAX_HOT_KEYS)
         )
-        return sorted(row.key_hash for row in hottest.collect())
+        return {row.key_hash: row["count"] for row in hottest.collect()}
 
 
 def lookup_join(
@@ -69,7 +70,7 @@ def lookup_join(
 
     `lookup` should hold one row or a few per key. It is broadcast if its inputs are small.
     Otherwise the rows of each hot key, null included, are salted and only the lookup rows of
-    those keys are copied to every salt; all other keys are joined as usual. Finding the hot keys
+    those keys are copied to their salts; all other keys are joined as usual. Finding the hot keys
     of a large input runs a job.
 
     Adaptive execution alone is not enough here: it splits a skewed join only if both sides come
@@ -92,18 +93,16 @@ def lookup_join(
         return rows.join(lookup, keys, how)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot_hashes = hot_keys.hashes(*keys)
-    if not hot_hashes:
+    hot_counts = hot_keys.counts(*keys)
+    if not hot_counts:
         return rows.join(lookup, keys, how)
 
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
-    salts = shuffle_partitions(rows)
+    salts = _salts_per_key(keys, hot_counts, shuffle_partitions(rows))
     # The partition number also separates exact copies and, unlike a random number, gives a row
     # the same salt when a lost task runs again.
-    salt = F.pmod(sum(map(F.hash, spread_by), F.spark_partition_id().cast("long")), F.lit(salts))
-    salted = rows.withColumn(_SALT, F.when(is_hot, salt.cast("int")).otherwise(0))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    copies = lookup.withColumn(_SALT, F.explode(every_salt))
+    scatter = sum(map(F.hash, spread_by), start=F.spark_partition_id().cast("long"))
+    salted = rows.withColumn(_SALT, F.pmod(scatter, salts).cast("int"))
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
@@ -135,5 +134,18 @@ def shuffle_partitions(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _salts_per_key(keys: Sequence[str], hot_counts: Mapping[int, int], partitions: int) -> Column:
+    """Divide about one salt per partition among the hot keys by size; other keys get one.
+
+    No salt then exceeds an average partition, and the copies do not grow with the data.
+    """
+    hot_rows = sum(hot_counts.values())
+    salts = [ceil(partitions * count / hot_rows) for count in hot_counts.values()]
+    by_hash = F.map_from_arrays(F.lit(list(hot_counts)).cast("array<long>"), F.lit(salts))
+    key_hash = F.xxhash64(*keys)
+    # A map is searched entry by entry, so only rows that are known to be in it look there.
+    return F.when(key_hash.isin(*hot_counts), by_hash[key_hash]).otherwise(1)
+
+
 def _setting(table: DataFrame, name: str) -> int:
     return int(table.sparkSession.conf.get(name, str(_DEFAULTS[name])))
