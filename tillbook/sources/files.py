@@ -46,6 +46,12 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().getPath()
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and host, for readers that do not know Spark's defaults."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it already exists."""
     file_system, path = _resolve(spark, location)
