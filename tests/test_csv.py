@@ -4,13 +4,16 @@ import gzip
 from itertools import product
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from tests.support import csv_records, frame, rows_of, settings
 from tillbook.functions.money import USD
 from tillbook.operators.cleaning import clean_customers
 from tillbook.sources.csv_delivery import CsvDelivery, read_lines
+from tillbook.sources.csv_exports import CsvOptions, DamagedCsvError
 from tillbook.sources.csv_tables import with_record_position, write_csv
-from tillbook.sources.feeds import CUSTOMERS, MissingColumnsError, read_csv_feed, read_feed
+from tillbook.sources.feeds import CUSTOMERS, ORDERS, MissingColumnsError, read_csv_feed, read_feed
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "1"}
 HEADER = "customer_id,name,country\n"
@@ -31,11 +34,60 @@ def test_fields_stay_text_and_only_chosen_tokens_are_missing(spark, tmp_path):
     text = '\N{BYTE ORDER MARK}country,customer_id,name\r\nNA,007,"Two\nlines, ""quoted"" \\"\r\n'
     (tmp_path / "customers.csv").write_bytes(text.encode())
     name = 'Two\nlines, "quoted" \\'
-    for tokens, country in ((), "NA"), (["NA"], None):
-        records = read_feed(spark, str(tmp_path), CUSTOMERS, tokens)
+    for tokens, country in ((), "NA"), (("NA",), None):
+        records = read_feed(spark, str(tmp_path), CUSTOMERS, CsvOptions(tokens, ("customers",)))
         assert rows_of(records.select(*CUSTOMERS.columns)) == [("007", name, country)]
 
 
+def test_one_line_records_keep_quotes_padding_and_further_columns(spark, tmp_path):
+    lines = [
+        '\N{BYTE ORDER MARK}"country",customer_id,name,"a.b"',
+        'NA, 007 ,"Tesk, ""Bo"" \\",x',
+        "",
+        'SE,8,5" disk',
+        '"",#9',
+    ]
+    (tmp_path / "customers.csv").write_bytes("\r\n".join(lines).encode())
+    records = read_feed(spark, str(tmp_path), CUSTOMERS).drop("line_no")
+    assert records.columns == ["country", "customer_id", "name", "a.b"]
+    assert rows_of(records) == [
+        (None, "#9", None, None),
+        ("NA", " 007 ", 'Tesk, "Bo" \\', "x"),
+        ("SE", "8", '5" disk', None),
+    ]
+
+
+def thousand_orders(folder, **damaged):
+    lines = {f"o{n}": f"o{n},1,2025-1-1,5,USD" for n in range(1000)} | damaged
+    (folder / "orders.csv").write_text("\n".join([",".join(ORDERS.columns), *lines.values()]))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("line", "reason"),
+    [('o9,1,"2025-1-1,5,JPY', "bad_quoting"), ("o9,1,2025-1-1,5,00,JPY", "too_many_fields")],
+)
+def test_a_damaged_line_stops_the_job_or_is_quarantined_alone(spark, tmp_path, line, reason):
+    folder = thousand_orders(tmp_path, o9=line)
+    with pytest.raises(SparkRuntimeException, match=rf"{reason}\) in .*orders.csv: {line}"):
+        read_feed(spark, folder, ORDERS).filter("currency = 'USD'").count()
+
+    with settings(spark, TINY_SPLITS):
+        orders = read_feed(spark, folder, ORDERS, CsvOptions(quarantine_dir=folder))
+        assert orders.rdd.getNumPartitions() > 10 and orders.count() == 999
+    quarantine = spark.read.parquet(f"{folder}/damaged_orders")
+    assert rows_of(quarantine.drop("file_path")) == [(line, reason)]
+
+
+def test_unclosed_quotes_are_refused_where_records_may_span_lines(spark, tmp_path):
+    spanning, unclosed = CsvOptions(multi_line=("orders",)), 'o,1,2025-1-1,5,"USD'
+    with pytest.raises(DamagedCsvError, match="orders.csv"):
+        read_feed(spark, thousand_orders(tmp_path, o9=unclosed), ORDERS, spanning)
+    folder = thousand_orders(tmp_path, o9=unclosed, o900=unclosed)
+    with pytest.raises(Py4JJavaError, match="Unescaped quote"):
+        read_feed(spark, folder, ORDERS, spanning).collect()
+
+
 def test_a_missing_feed_or_column_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="customers.csv"):
         read_feed(spark, str(tmp_path), CUSTOMERS)

@@ -19,7 +19,7 @@ from tests.support import (
     stop_at_marker,
     write_data_dir,
 )
-from tillbook import Books
+from tillbook import Books, Rules
 from tillbook.functions.dates import WEEKDAYS
 from tillbook.functions.segments import SPEND_SEGMENTS
 from tillbook.jobs.incremental import CustomerMaster, PaidTotals
@@ -27,6 +27,7 @@ from tillbook.jobs.refresh import MonthlyFacts
 from tillbook.jobs.reports import run_csv_folder_reports, run_revenue_reports
 from tillbook.jobs.restatement import PublishedRevenue
 from tillbook.plans.catalog import all_queries
+from tillbook.sources.csv_exports import CsvOptions
 from tillbook.sources.feeds import CUSTOMERS, FEEDS, PAYMENTS
 
 QUERIES = all_queries()
@@ -83,7 +84,8 @@ def test_the_report_job_gives_the_same_from_csv_exports(spark, tmp_path):
     for feed in FEEDS:
         with open(tmp_path / f"{feed.name}.csv", "w", newline="", encoding="utf-8") as export:
             csv.writer(export).writerows([feed.columns, *(row[:-1] for row in tables[feed.table])])
-    run = run_revenue_reports(spark, str(tmp_path), str(tmp_path / "out"))
+    rules = Rules(csv=CsvOptions(multi_line=tuple(feed.name for feed in FEEDS)))
+    run = run_revenue_reports(spark, str(tmp_path), str(tmp_path / "out"), rules)
     assert_matches_sql(run.control_totals(), QUERIES["revenue_reports_job"], tables_dir)
 
 

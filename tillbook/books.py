@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date, datetime
 from functools import cache, cached_property
 
@@ -27,15 +27,9 @@ class Books:
         self.rules = rules
 
     @classmethod
-    def open(
-        cls,
-        spark: SparkSession,
-        data_dir: str,
-        rules: Rules = STANDARD_RULES,
-        null_tokens: Sequence[str] = (),
-    ) -> Books:
+    def open(cls, spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> Books:
         """The books in a folder of Parquet tables or CSV exports; see `read_feed`."""
-        return cls(lambda feed: read_feed(spark, data_dir, feed, null_tokens), rules)
+        return cls(lambda feed: read_feed(spark, data_dir, feed, rules.csv), rules)
 
     @classmethod
     def of(

@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import ColumnOrName, as_column
 
 # Possessive quantifiers keep matching linear and the stack flat on very long fields.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
-def split_fields(line: ColumnOrName) -> Column:
-    """The line's fields, still quoted as written; null if the line breaks the quoting rule."""
+def split_fields(line: ColumnOrName, *, bare_quotes: bool = False) -> Column:
+    """The line's fields, still quoted as written; null if the line breaks the quoting rule.
+
+    With `bare_quotes`, a field that does not start with a quote may hold some, as in `5" disk`.
+    """
     line = as_column(line)
+    field = f'(?:{_QUOTED}|(?!")[^,]*+)' if bare_quotes else f'(?:{_QUOTED}|[^",]*+)'
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"),
-        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})")),
+        line.rlike(rf"\A{field}(?:,{field})*+\z"),
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({field})")),
     )
 
 

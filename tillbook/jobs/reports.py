@@ -1,6 +1,6 @@
 """The report jobs: raw customers, orders and payments in, CSV reports out."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -57,14 +57,10 @@ class ReportRun:
 
 
 def run_revenue_reports(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    rules: Rules = STANDARD_RULES,
-    null_tokens: Sequence[str] = (),
+    spark: SparkSession, input_dir: str, output_dir: str, rules: Rules = STANDARD_RULES
 ) -> ReportRun:
     """Run the whole job on a folder that holds the three feeds as Parquet tables or as CSV."""
-    return write_revenue_reports(Books.open(spark, input_dir, rules, null_tokens), output_dir)
+    return write_revenue_reports(Books.open(spark, input_dir, rules), output_dir)
 
 
 def write_revenue_reports(books: Books, output_dir: str) -> ReportRun:

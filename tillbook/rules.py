@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from tillbook.functions.dates import DATE_FORMS
 from tillbook.functions.money import FIXED_RATES, Rates
+from tillbook.sources.csv_exports import CsvOptions
 
 
 @dataclass(frozen=True)
@@ -14,10 +15,12 @@ class Rules:
     Attributes:
         rates: USD per unit of each accepted currency. Any other currency is invalid.
         date_forms: The accepted ways to write an order date, in order of precedence.
+        csv: How feeds that come as CSV are divided into records.
     """
 
     rates: Rates = field(default_factory=lambda: FIXED_RATES)
     date_forms: tuple[str, ...] = DATE_FORMS
+    csv: CsvOptions = CsvOptions()
 
     def __post_init__(self) -> None:
         if not self.rates or not self.date_forms:

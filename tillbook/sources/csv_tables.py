@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from tillbook.functions.columns import as_column
-from tillbook.sources.feeds import STANDARD_CSV
+from tillbook.sources.csv_exports import STANDARD_CSV
 from tillbook.sources.scratch import materialize
 
 # By default Spark would trim values on writing and change their line breaks on reading.

@@ -1,6 +1,6 @@
 """The three raw feeds, read from Parquet tables or headered CSV."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tillbook.functions.columns import as_column
 from tillbook.sources import files
-
-# Standard CSV, in which a quote is escaped by doubling it and no other character is special.
-STANDARD_CSV = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+from tillbook.sources.csv_exports import CsvOptions, read_line_records, read_multi_line_records
 
 
 class MissingColumnsError(ValueError):
@@ -61,7 +59,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_feed(
-    spark: SparkSession, data_dir: str, feed: Feed, null_tokens: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, feed: Feed, csv: CsvOptions = CsvOptions()
 ) -> DataFrame:
     """Read a feed from `raw_<name>.parquet`, or else `<name>.csv`, and check its columns."""
     table = table_location(data_dir, feed.table)
@@ -70,44 +68,37 @@ def read_feed(
         return require_columns(spark.read.parquet(table), required, table)
     export = files.join(data_dir, f"{feed.name}.csv")
     if files.exists(spark, export):
-        return read_csv_feed(spark, export, feed, null_tokens=null_tokens)
+        return read_csv_feed(spark, export, feed, csv)
     raise FileNotFoundError(f"found neither {table} nor {export}")
 
 
 def read_csv_feed(
-    spark: SparkSession,
-    location: str,
-    feed: Feed,
-    *,
-    null_tokens: Sequence[str] = (),
-    multi_line: bool | None = None,
+    spark: SparkSession, location: str, feed: Feed, csv: CsvOptions = CsvOptions()
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one and the same header, as text columns.
 
     An ordered feed gets a `line_no` that sorts records by file path, then place in the file.
-    For files with differing headers or damaged records, use `CsvDelivery`.
-
-    Args:
-        null_tokens: Texts that mean "missing" besides the empty field. There are none by
-            default, because `NA` is also a country.
-        multi_line: Whether quoted fields hold line breaks. Such files cannot be split among
-            tasks, so by default a scan finds out first.
+    For files with differing headers, use `CsvDelivery`.
     """
-    if multi_line is None:
-        multi_line = _has_open_quote(spark, location)
-    records = spark.read.csv(location, enforceSchema=False, multiLine=multi_line, **STANDARD_CSV)
-    require_columns(records, feed.columns, location)
-    columns = {}
-    if null_tokens:
-        for name in records.columns:
-            columns[name] = F.when(~as_column(name).isin(*null_tokens), as_column(name))
+    added = {}
     if feed.ordered:
-        columns["line_no"] = F.struct(
+        added["line_no"] = F.struct(
             "_metadata.file_path",
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("record"),
         )
-    return records.withColumns(columns)
+    if feed.name in csv.multi_line:
+        records = read_multi_line_records(spark, location, **added)
+    else:
+        quarantine = csv.quarantine_dir and files.join(csv.quarantine_dir, f"damaged_{feed.name}")
+        records = read_line_records(spark, location, quarantine, **added)
+    require_columns(records, feed.columns, location)
+    if not csv.null_tokens:
+        return records
+    texts = {name: as_column(name) for name in records.columns if name not in added}
+    return records.withColumns(
+        {name: F.when(~text.isin(*csv.null_tokens), text) for name, text in texts.items()}
+    )
 
 
 def require_columns(table: DataFrame, required: Iterable[str], source: str) -> DataFrame:
@@ -116,9 +107,3 @@ def require_columns(table: DataFrame, required: Iterable[str], source: str) -> D
     if missing:
         raise MissingColumnsError(f"{source} lacks the columns {', '.join(missing)}")
     return table
-
-
-def _has_open_quote(spark: SparkSession, location: str) -> bool:
-    line = F.col("value")
-    odd_quotes = F.regexp_count(line, F.lit('"')) % 2 == 1
-    return not spark.read.text(location).filter(line.contains('"') & odd_quotes).isEmpty()
