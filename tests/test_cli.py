@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import csv_records, write_table
 from tillbook.cli import main
+from tillbook.models.repurchase import RepurchaseModel
 from tillbook.plans.catalog import all_queries
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -46,6 +47,32 @@ def test_a_query_takes_its_own_options(spark, exports, tmp_path):
     assert spark.read.parquet(saved).collect() == [("CH", "31-60", 1, 1, 5.5)]
 
 
+def test_queries_and_reports_agree_under_other_rules(spark, exports, tmp_path):
+    rules = ["--rates", "chf=1.25", "--date-forms", "d.M.yyyy", "--show", "0"]
+    main(["reports", exports, str(tmp_path / "out"), *rules])
+    for name, total in ("country_metrics", "total_revenue_usd"), ("order_payment_gap", "gap_usd"):
+        main(["query", name, exports, "--save", str(tmp_path / name), *rules])
+        [reported] = csv_records(tmp_path / "out" / name)
+        assert spark.read.parquet(str(tmp_path / name)).first()[total] == float(reported[total]) > 0
+
+
+def test_a_query_that_keeps_a_model_needs_a_folder_for_it(spark, exports, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "repurchase_model", exports])
+    assert "--output-dir" in capsys.readouterr().err
+    main(["query", "repurchase_model", exports, "--output-dir", str(tmp_path)])
+    assert RepurchaseModel.load(spark, str(tmp_path / "repurchase_model")).classifier.numFeatures
+
+
+def test_a_damaged_export_ends_with_a_message_unless_quarantined(exports, tmp_path, capsys):
+    Path(exports, "orders.csv").write_text(EXPORTS["orders"].replace("A,1", 'A,"1'))
+    with pytest.raises(SystemExit):
+        main(["query", "clean_orders", exports])
+    assert "Damaged CSV record" in capsys.readouterr().err.splitlines()[-1]
+    main(["query", "clean_orders", exports, "--quarantine", str(tmp_path)])
+    assert "EUR" in capsys.readouterr().out and (tmp_path / "damaged_orders").exists()
+
+
 def test_a_stream_job_works_through_the_files_that_are_there(tmp_path, capsys):
     payment = ("P-once", "A", "6", "USD", "PAID", datetime(2025, 2, 3))
     for name in "12":

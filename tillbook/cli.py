@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal, InvalidOperation
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame
 
 from tillbook.books import Books
@@ -16,7 +16,8 @@ from tillbook.plans.catalog import Query, all_queries
 from tillbook.rules import STANDARD_RULES, Rules
 from tillbook.session import build_session
 from tillbook.sources import files
-from tillbook.sources.feeds import MissingColumnsError, table_location
+from tillbook.sources.csv_exports import CsvOptions, DamagedCsvError
+from tillbook.sources.feeds import FEEDS, MissingColumnsError, table_location
 from tillbook.streaming.customers import LatestCustomers
 from tillbook.streaming.orders import OrderBalances, OrderIntake, UnpaidOrderAlerts
 from tillbook.streaming.payments import DailyRevenue, PaymentDedup, PaymentHealth, RetryBursts
@@ -41,10 +42,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.run(args)
-    except (FileNotFoundError, MissingColumnsError) as problem:
+    except (FileNotFoundError, MissingColumnsError, DamagedCsvError) as problem:
         parser.exit(1, f"tillbook: {problem}\n")
-    except AnalysisException as problem:
-        # The first line names the missing table or column; the rest is Spark's query plan.
+    except (AnalysisException, SparkRuntimeException) as problem:
+        # The first line names the missing column or damaged record; the rest is Spark's own.
         parser.exit(1, f"tillbook: {str(problem).splitlines()[0]}\n")
 
 
@@ -54,23 +55,14 @@ def _parser() -> argparse.ArgumentParser:
 
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--show", type=int, default=20, metavar="N", help="rows to print per result")
-    job = argparse.ArgumentParser(add_help=False, parents=[shown])
+    rules = _rules_parser()
+    job = argparse.ArgumentParser(add_help=False, parents=[shown, rules])
     job.add_argument("input_dir")
     job.add_argument("output_dir")
-    job.add_argument(
-        "--rates", type=_rate, nargs="+", metavar="CODE=USD", help="all accepted currencies"
-    )
-    job.add_argument(
-        "--date-forms", nargs="+", metavar="FORM", help="such as d.M.yyyy, by precedence"
-    )
 
-    reports = commands.add_parser(
+    commands.add_parser(
         "reports", parents=[job], help="write all reports from Parquet tables or CSV exports"
-    )
-    reports.add_argument(
-        "--null-tokens", nargs="+", default=(), metavar="TEXT", help="CSV texts that mean missing"
-    )
-    reports.set_defaults(run=_run_reports)
+    ).set_defaults(run=_run_reports)
 
     commands.add_parser(
         "csv-reports", parents=[job], help="write the main reports from folders of unchecked CSV"
@@ -86,20 +78,50 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME", required=True
     )
     for name, query in all_queries().items():
-        one = names.add_parser(name, parents=[shown], help=query.__doc__, description=query.__doc__)
+        parents = [shown, rules] if _takes_rules(query) else [shown]
+        one = names.add_parser(name, parents=parents, help=query.__doc__, description=query.__doc__)
         one.add_argument("input_dir")
         one.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet table")
         for option in _options(query):
-            convert = {date: date.fromisoformat, int: int}.get(type(option.default), str)
             flag = "--" + option.name.replace("_", "-")
-            one.add_argument(flag, type=convert, default=option.default)
+            if option.name == "output_dir":
+                one.add_argument(flag, required=True, help="where to keep its tables or model")
+            elif isinstance(option.default, bool):
+                switch = argparse.BooleanOptionalAction
+                one.add_argument(flag, action=switch, default=option.default)
+            else:
+                convert = {date: date.fromisoformat, int: int}.get(type(option.default), str)
+                one.add_argument(flag, type=convert, default=option.default)
         one.set_defaults(run=_run_query, query=query)
     return parser
 
 
+def _rules_parser() -> argparse.ArgumentParser:
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument(
+        "--rates", type=_rate, nargs="+", metavar="CODE=USD", help="all accepted currencies"
+    )
+    rules.add_argument(
+        "--date-forms", nargs="+", metavar="FORM", help="such as d.M.yyyy, by precedence"
+    )
+    rules.add_argument(
+        "--null-tokens", nargs="+", default=(), metavar="TEXT", help="CSV texts that mean missing"
+    )
+    rules.add_argument(
+        "--multi-line",
+        nargs="+",
+        default=(),
+        choices=[feed.name for feed in FEEDS],
+        help="CSV feeds whose quoted fields hold line breaks",
+    )
+    rules.add_argument(
+        "--quarantine", metavar="FOLDER", help="set damaged CSV lines aside instead of stopping"
+    )
+    return rules
+
+
 def _run_reports(args: argparse.Namespace) -> None:
-    spark, rules = build_session(), _rules(args)
-    run = run_revenue_reports(spark, args.input_dir, args.output_dir, rules, args.null_tokens)
+    run = run_revenue_reports(build_session(), args.input_dir, args.output_dir, _rules(args))
     _show_run(run, args)
 
 
@@ -125,6 +147,8 @@ def _run_stream(args: argparse.Namespace) -> None:
 def _run_query(args: argparse.Namespace) -> None:
     spark = build_session()
     options = {option.name: getattr(args, option.name) for option in _options(args.query)}
+    if _takes_rules(args.query):
+        options["rules"] = _rules(args)
     result = args.query(spark, args.input_dir, **options)
     if args.save:
         result.write.parquet(args.save)
@@ -134,7 +158,11 @@ def _run_query(args: argparse.Namespace) -> None:
 
 def _options(query: Query) -> list[inspect.Parameter]:
     parameters = inspect.signature(query).parameters.values()
-    return [parameter for parameter in parameters if parameter.default is not parameter.empty]
+    return [one for one in parameters if one.default is not one.empty and one.name != "rules"]
+
+
+def _takes_rules(query: Query) -> bool:
+    return "rules" in inspect.signature(query).parameters
 
 
 def _rate(text: str) -> tuple[str, Decimal]:
@@ -149,6 +177,7 @@ def _rules(args: argparse.Namespace) -> Rules:
     return Rules(
         rates=dict(args.rates or STANDARD_RULES.rates),
         date_forms=tuple(args.date_forms or STANDARD_RULES.date_forms),
+        csv=CsvOptions(tuple(args.null_tokens), tuple(args.multi_line), args.quarantine),
     )
 
 

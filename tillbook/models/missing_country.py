@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import fitting_form
+from tillbook.functions.dates import DATE_FORMS, fitting_form
 from tillbook.operators.cleaning import normalize_text
 from tillbook.operators.joins import HotKeys, lookup_join
 from tillbook.sources import files
@@ -19,10 +20,10 @@ _LEVELS = (["currency", "date_form"], ["currency"], ["date_form"], [])
 _MIN_SUPPORT = 10
 
 
-def ordering_habits(raw_orders: DataFrame) -> DataFrame:
+def ordering_habits(raw_orders: DataFrame, date_forms: Sequence[str] = DATE_FORMS) -> DataFrame:
     """Each customer's most used `currency` and `date_form`, over valid and invalid orders alike."""
     habits = normalize_text(raw_orders).select(
-        "customer_id", "currency", fitting_form("order_date").alias("date_form")
+        "customer_id", "currency", fitting_form("order_date", date_forms).alias("date_form")
     )
 
     def most_used(habit: str) -> Column:
@@ -101,7 +102,11 @@ class CountryModel:
 
 
 def suggest_countries(
-    raw_customers: DataFrame, raw_orders: DataFrame, model_dir: str, test_every: int = 5
+    raw_customers: DataFrame,
+    raw_orders: DataFrame,
+    model_dir: str,
+    test_every: int = 5,
+    date_forms: Sequence[str] = DATE_FORMS,
 ) -> DataFrame:
     """Suggest a country for each ordering customer without one, and for a held-out test group.
 
@@ -116,7 +121,8 @@ def suggest_countries(
         .groupBy("customer_id")
         .agg(role.alias("role"), F.max_by("country", line_with_country).alias("country"))
     )
-    customers = materialize(recorded.join(ordering_habits(raw_orders), "customer_id"), "habits")
+    habits = ordering_habits(raw_orders, date_forms)
+    customers = materialize(recorded.join(habits, "customer_id"), "habits")
     model = CountryModel.fit(customers.filter(F.col("role") == "train"))
     model.save(model_dir)
     return model.score(customers.filter(F.col("role") != "train")).select(

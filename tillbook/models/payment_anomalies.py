@@ -102,9 +102,11 @@ class AnomalyModel:
         )
 
 
-def rank_payment_anomalies(orders: DataFrame, payments: DataFrame, model_dir: str) -> DataFrame:
+def rank_payment_anomalies(
+    orders: DataFrame, payments: DataFrame, model_dir: str, rates: Rates = FIXED_RATES
+) -> DataFrame:
     """Fit and save the model, and give every order with attempts its `place`, oddest first."""
-    behavior = materialize(payment_behavior(orders, payments), "payment-behavior")
+    behavior = materialize(payment_behavior(orders, payments, rates), "payment-behavior")
     model = AnomalyModel.fit(behavior)
     model.save(model_dir)
     scored = model.score(behavior)

@@ -7,83 +7,111 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.books import Books
 from tillbook.plans.query import output_folder, query
 from tillbook.reports import customers, loyalty
+from tillbook.rules import STANDARD_RULES, Rules
 from tillbook.sources.scratch import save_table
 
 
 @query
-def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_metrics(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Each customer's number of orders, mean order revenue and largest order revenue."""
-    return customers.customer_metrics(Books.open(spark, data_dir).enriched)
+    return customers.customer_metrics(Books.open(spark, data_dir, rules).enriched)
 
 
 @query
-def avg_ticket_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_ticket_over_time(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Each customer's mean order revenue on every day on which they ordered."""
-    return customers.avg_ticket_over_time(Books.open(spark, data_dir).enriched)
+    return customers.avg_ticket_over_time(Books.open(spark, data_dir, rules).enriched)
 
 
 @query
-def customer_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_spend_segments(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The number of customers in each of four ranges of total spend."""
-    return customers.customer_spend_segments(Books.open(spark, data_dir).enriched)
+    return customers.customer_spend_segments(Books.open(spark, data_dir, rules).enriched)
 
 
 @query
-def repurchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def repurchase_rate(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The share of ordering customers who placed more than one order."""
-    return customers.repurchase_rate(Books.open(spark, data_dir).orders)
+    return customers.repurchase_rate(Books.open(spark, data_dir, rules).orders)
 
 
 @query
-def customer_segment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segment_labels(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Each ordering customer's total spend, spend segment and repeat-buyer flag."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, rules)
     return customers.customer_segment_labels(books.enriched, books.customers)
 
 
 @query
-def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rfm_scores(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Scores from 1 to 5 for each customer's recency, frequency and spend, relative to all."""
-    return customers.customer_rfm_scores(Books.open(spark, data_dir).enriched)
+    return customers.customer_rfm_scores(Books.open(spark, data_dir, rules).enriched)
 
 
 @query
-def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_concentration(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """All paying customers ranked by revenue, with their cumulative share and tier."""
-    return customers.revenue_concentration(Books.open(spark, data_dir).enriched)
+    return customers.revenue_concentration(Books.open(spark, data_dir, rules).enriched)
 
 
 @query
-def customer_ticket_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_ticket_trend(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Whether each repeat customer's mean ticket is going up or down."""
-    return customers.customer_ticket_trend(Books.open(spark, data_dir).enriched)
+    return customers.customer_ticket_trend(Books.open(spark, data_dir, rules).enriched)
 
 
 @query
 def customer_country_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Write the history of the countries that each customer has had."""
-    history = customers.customer_country_history(Books.open(spark, data_dir).customer_records)
+    records = Books.open(spark, data_dir, rules).customer_records
+    history = customers.customer_country_history(records)
     return save_table(history, output_folder(spark, output_dir, "customer_country_history"))
 
 
 @query
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """How many of each month's first-time buyers order in later months, and what they pay."""
-    return loyalty.cohort_retention(Books.open(spark, data_dir).enriched)
+    return loyalty.cohort_retention(Books.open(spark, data_dir, rules).enriched)
 
 
 @query
-def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def repurchase_intervals(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Per country, the days that pass between a customer's consecutive order days."""
-    return loyalty.repurchase_intervals(Books.open(spark, data_dir).orders_with_country)
+    return loyalty.repurchase_intervals(Books.open(spark, data_dir, rules).orders_with_country)
 
 
 @query
-def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_migration(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """How customers move between spend segments from one calendar year to the next."""
-    return loyalty.segment_migration(Books.open(spark, data_dir).enriched)
+    return loyalty.segment_migration(Books.open(spark, data_dir, rules).enriched)
 
 
 @query
@@ -92,7 +120,9 @@ def segment_share_projection(
     data_dir: str,
     first_month: date = date(2024, 1, 1),
     last_month: date = date(2025, 12, 1),
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """The mix of monthly spend segments projected a year ahead from past moves between them."""
-    enriched = Books.open(spark, data_dir).enriched
+    enriched = Books.open(spark, data_dir, rules).enriched
     return loyalty.segment_share_projection(enriched, first_month, last_month)

@@ -6,41 +6,57 @@ from tillbook.books import Books
 from tillbook.plans.query import output_folder, query
 from tillbook.quality import audit
 from tillbook.reports import estimates
+from tillbook.rules import STANDARD_RULES, Rules
 from tillbook.sources.scratch import save_table
 
 
 @query
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Estimated distinct buyers and distinct orders per month and country."""
-    return estimates.active_customers(Books.open(spark, data_dir).orders_with_country)
+    return estimates.active_customers(Books.open(spark, data_dir, rules).orders_with_country)
 
 
 @query
 def approx_rolling_buyers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Store a sketch of each day's buyers, and estimate those of the trailing week and month."""
-    sketches = estimates.daily_buyer_sketches(Books.open(spark, data_dir).orders)
+    sketches = estimates.daily_buyer_sketches(Books.open(spark, data_dir, rules).orders)
     stored = save_table(sketches, output_folder(spark, output_dir, "daily_buyer_sketches"))
     return estimates.rolling_buyers(stored)
 
 
 @query
-def approx_ticket_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ticket_percentiles(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Estimated median and upper percentiles of paid order revenue per country."""
-    return estimates.ticket_percentiles(Books.open(spark, data_dir).enriched)
+    return estimates.ticket_percentiles(Books.open(spark, data_dir, rules).enriched)
 
 
 @query
-def approx_heavy_keys(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+def approx_heavy_keys(
+    spark: SparkSession, data_dir: str, count: int = 20, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The customers that flood the order feed and the orders that flood the payment feed."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, rules)
     return estimates.heavy_keys(books.raw_orders, books.raw_payments, count)
 
 
 @query
 def order_audit_sample(
-    spark: SparkSession, data_dir: str, per_stratum: int = 25, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    per_stratum: int = 25,
+    seed: int = 0,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """A repeatable, weighted random sample of orders from every country and currency."""
-    return audit.order_audit_sample(Books.open(spark, data_dir).latest_orders, per_stratum, seed)
+    return audit.order_audit_sample(Books.open(spark, data_dir, rules).latest_orders, per_stratum, seed)

@@ -12,6 +12,7 @@ from tillbook.jobs.reports import run_revenue_reports, write_core_reports
 from tillbook.operators.cleaning import clean_customers
 from tillbook.operators.enrichment import FACT_COLUMNS
 from tillbook.plans.query import output_folder, query
+from tillbook.rules import STANDARD_RULES, Rules
 from tillbook.sources.csv_delivery import CsvDelivery
 from tillbook.sources.csv_tables import with_record_position, write_csv
 from tillbook.sources.feeds import CUSTOMERS, ORDERS, PAYMENTS, read_table
@@ -20,20 +21,28 @@ from tillbook.sources.scratch import save_table, scratch_folder
 
 @query
 def revenue_reports_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Run the whole report job, and list its fourteen results with their control totals."""
     output_dir = output_dir or scratch_folder(spark, "reports")
-    return run_revenue_reports(spark, data_dir, output_dir).control_totals()
+    return run_revenue_reports(spark, data_dir, output_dir, rules).control_totals()
 
 
 @query
 def csv_folder_reports_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Write the three main reports from CSV exports, and return daily revenue as read back."""
     output_dir = output_dir or scratch_folder(spark, "reports")
-    run = write_core_reports(_delivery(spark, data_dir), output_dir)
+    run = write_core_reports(_delivery(spark, data_dir), output_dir, rules)
     return run.saved["daily_revenue_by_country"].rows
 
 
@@ -68,17 +77,28 @@ def csv_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def customer_csv_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Export the customer master as sorted CSV, and return its records with their positions."""
     output_dir = output_dir or scratch_folder(spark, "customer-export")
-    return with_record_position(export_customers(Books.open(spark, data_dir).customers, output_dir))
+    customers = Books.open(spark, data_dir, rules).customers
+    return with_record_position(export_customers(customers, output_dir))
 
 
 @query
-def csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_roundtrip(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
+) -> DataFrame:
     """Export the order fact table as CSV, and return it as read back, dates and money intact."""
-    facts = Books.open(spark, data_dir).enriched.select(*FACT_COLUMNS)
+    facts = Books.open(spark, data_dir, rules).enriched.select(*FACT_COLUMNS)
     return write_csv(facts, output_folder(spark, output_dir, "enriched_orders"))
 
 

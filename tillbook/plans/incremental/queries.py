@@ -10,26 +10,37 @@ from tillbook.jobs.refresh import MonthlyFacts, compare_summaries
 from tillbook.jobs.restatement import PublishedRevenue
 from tillbook.plans.query import output_folder, query
 from tillbook.reports.revenue import daily_revenue_by_country
+from tillbook.rules import STANDARD_RULES, Rules
 from tillbook.sources.scratch import scratch_folder
 
 
 @query
 def customer_master_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 3,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Merge the customer records not yet taken in into a stored master, and return it."""
     master = CustomerMaster(spark, output_folder(spark, output_dir, "stored_customers"))
-    master.catch_up(Books.open(spark, data_dir).raw_customers, batches)
+    master.catch_up(Books.open(spark, data_dir, rules).raw_customers, batches)
     return master.read()
 
 
 @query
 def paid_totals_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 3,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Add the payments not yet taken in to stored totals per order, and return those."""
     totals = PaidTotals(spark, output_folder(spark, output_dir, "stored_paid_totals"))
-    totals.catch_up(Books.open(spark, data_dir).raw_payments, batches)
+    totals.catch_up(Books.open(spark, data_dir, rules).raw_payments, batches)
     return totals.read()
 
 
@@ -39,9 +50,11 @@ def enriched_orders_refresh(
     data_dir: str,
     output_dir: str | None = None,
     cutoff: date = date(2025, 12, 31),
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Store the fact table as of a cutoff, refresh it with later rows, and compare its months."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, rules)
     facts = MonthlyFacts(spark, output_dir or scratch_folder(spark, "monthly-facts"))
     facts.build(books.received_before(cutoff))
     before = facts.summary()
@@ -55,9 +68,11 @@ def daily_revenue_restatement(
     data_dir: str,
     output_dir: str | None = None,
     cutoff: date = date(2025, 12, 1),
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Publish daily revenue as of a cutoff, restate it with later rows, and list the changes."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, rules)
     report = PublishedRevenue(spark, output_folder(spark, output_dir, "published_revenue"))
     at_cutoff = books.received_before(cutoff)
     report.publish(f"as-of-{cutoff}", daily_revenue_by_country(at_cutoff.enriched))

@@ -14,6 +14,7 @@ from tillbook.models.revenue_forecast import backtest_daily_revenue
 from tillbook.models.unpaid_orders import backtest_unpaid_orders
 from tillbook.plans.query import output_folder, query
 from tillbook.reports.revenue import daily_revenue_by_country
+from tillbook.rules import STANDARD_RULES, Rules
 
 # The first day of the held-out quarter.
 CUTOFF = date(2025, 10, 1)
@@ -21,65 +22,96 @@ CUTOFF = date(2025, 10, 1)
 
 @query
 def unpaid_order_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """The chance that each order from the cutoff on stays unpaid, learned from earlier orders."""
-    enriched = Books.open(spark, data_dir).enriched
+    enriched = Books.open(spark, data_dir, rules).enriched
     model_dir = output_folder(spark, output_dir, "unpaid_order_model")
     return backtest_unpaid_orders(enriched, cutoff, model_dir)
 
 
 @query
 def repurchase_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """The chance that each existing customer orders again in the quarter from the cutoff."""
-    orders = Books.open(spark, data_dir).orders
+    orders = Books.open(spark, data_dir, rules).orders
     model_dir = output_folder(spark, output_dir, "repurchase_model")
     return backtest_repurchase(orders, cutoff, model_dir)
 
 
 @query
 def customer_value_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """The revenue expected from each existing customer in the quarter from the cutoff."""
-    enriched = Books.open(spark, data_dir).enriched
+    enriched = Books.open(spark, data_dir, rules).enriched
     model_dir = output_folder(spark, output_dir, "customer_value_forecast")
     return backtest_customer_value(enriched, cutoff, model_dir)
 
 
 @query
-def daily_revenue_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def daily_revenue_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Each country's daily revenue forecast for the four weeks from the cutoff."""
-    daily = daily_revenue_by_country(Books.open(spark, data_dir).enriched)
+    daily = daily_revenue_by_country(Books.open(spark, data_dir, rules).enriched)
     return backtest_daily_revenue(daily, cutoff)
 
 
 @query
 def customer_behavior_clusters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Four customer segments learned from order count, spend and payment reliability."""
     model_dir = output_folder(spark, output_dir, "customer_behavior_clusters")
-    return cluster_customers(Books.open(spark, data_dir).enriched, model_dir)
+    return cluster_customers(Books.open(spark, data_dir, rules).enriched, model_dir)
 
 
 @query
 def missing_country_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """A suggested country for customers who have none, from how their orders are written."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, rules)
     model_dir = output_folder(spark, output_dir, "missing_country_model")
-    return suggest_countries(books.raw_customers, books.raw_orders, model_dir)
+    return suggest_countries(
+        books.raw_customers, books.raw_orders, model_dir, date_forms=rules.date_forms
+    )
 
 
 @query
 def payment_anomaly_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Orders ranked by how unusual their payment attempts, amounts and currencies are."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, rules)
     model_dir = output_folder(spark, output_dir, "payment_anomaly_scores")
-    return rank_payment_anomalies(books.latest_orders, books.payments, model_dir)
+    return rank_payment_anomalies(books.latest_orders, books.payments, model_dir, rules.rates)

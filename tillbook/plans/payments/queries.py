@@ -8,93 +8,123 @@ from tillbook.books import Books
 from tillbook.operators.cleaning import normalize_text
 from tillbook.plans.query import query
 from tillbook.reports import payments, receivables
+from tillbook.rules import STANDARD_RULES, Rules
 from tillbook.sources.feeds import read_table
 
 
 @query
-def payment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_rate(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The share of valid orders that have at least one successful payment."""
-    return payments.payment_rate(Books.open(spark, data_dir).enriched)
+    return payments.payment_rate(Books.open(spark, data_dir, rules).enriched)
 
 
 @query
-def payment_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_status_breakdown(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Payment attempts by status for each order date."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, rules)
     return payments.payment_status_breakdown(books.raw_payments, books.orders)
 
 
 @query
-def payment_failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_failure_spikes(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Order dates whose share of failed payments is far above that of the four weeks before."""
-    return payments.payment_failure_spikes(payment_status_breakdown(spark, data_dir))
+    return payments.payment_failure_spikes(payment_status_breakdown(spark, data_dir, rules=rules))
 
 
 @query
-def payment_currency_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_currency_mix(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The currencies in which the orders of each currency are actually paid."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, rules)
     return payments.payment_currency_mix(
-        books.counted_payments, books.orders, hot_keys=books.hot_keys
+        books.counted_payments, books.orders, rules.rates, hot_keys=books.hot_keys
     )
 
 
 @query
-def payment_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_retry_recovery(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """For every order with a failed payment, whether and how soon a later attempt succeeded."""
-    return payments.payment_retry_recovery(normalize_text(Books.open(spark, data_dir).raw_payments))
+    attempts = normalize_text(Books.open(spark, data_dir, rules).raw_payments)
+    return payments.payment_retry_recovery(attempts)
 
 
 @query
-def payments_at_dated_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_at_dated_rates(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Successful payments revalued at each day's market rate from the table `rate_quotes`."""
-    quotes = read_table(spark, data_dir, "rate_quotes")
-    return payments.payments_at_dated_rates(Books.open(spark, data_dir).payments, quotes)
+    books, quotes = Books.open(spark, data_dir, rules), read_table(spark, data_dir, "rate_quotes")
+    return payments.payments_at_dated_rates(books.payments, quotes, rules.rates)
 
 
 @query
-def order_payment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_payment_gap(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """How far the money paid for each order falls short of, or exceeds, the amount due."""
-    return receivables.order_payment_gap(Books.open(spark, data_dir).enriched)
+    return receivables.order_payment_gap(Books.open(spark, data_dir, rules).enriched, rules.rates)
 
 
 @query
-def top_underpaid_orders(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_underpaid_orders(
+    spark: SparkSession, data_dir: str, count: int = 10, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The orders with the largest gap between amount due and money paid."""
-    gaps = receivables.order_payment_gap(Books.open(spark, data_dir).enriched)
+    gaps = receivables.order_payment_gap(Books.open(spark, data_dir, rules).enriched, rules.rates)
     return receivables.top_underpaid_orders(gaps, count)
 
 
 @query
-def settlement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_summary(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Unpaid, underpaid, settled and overpaid orders per month and country."""
-    return receivables.settlement_summary(Books.open(spark, data_dir).enriched)
+    return receivables.settlement_summary(Books.open(spark, data_dir, rules).enriched, rules.rates)
 
 
 @query
 def receivables_aging(
-    spark: SparkSession, data_dir: str, as_of: date = date(2025, 12, 31)
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = date(2025, 12, 31),
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """The money still owed per country, in thirty-day bands of age on the reporting date."""
-    return receivables.receivables_aging(Books.open(spark, data_dir).enriched, as_of)
+    enriched = Books.open(spark, data_dir, rules).enriched
+    return receivables.receivables_aging(enriched, as_of, rules.rates)
 
 
 @query
-def collection_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def collection_curve(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The share of each month's orders by value that is paid within 0, 7, 30 and 90 days."""
-    books = Books.open(spark, data_dir)
-    return receivables.collection_curve(books.latest_orders, books.original_payments)
+    books = Books.open(spark, data_dir, rules)
+    return receivables.collection_curve(books.latest_orders, books.original_payments, rates=rules.rates)
 
 
 @query
-def top_debtors_by_country(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_debtors_by_country(
+    spark: SparkSession, data_dir: str, count: int = 10, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """For each country, the customers who owe the most."""
-    books = Books.open(spark, data_dir)
-    gaps = receivables.order_payment_gap(books.enriched)
+    books = Books.open(spark, data_dir, rules)
+    gaps = receivables.order_payment_gap(books.enriched, rules.rates)
     return receivables.top_debtors_by_country(gaps, books.customers, count)
 
 
 @query
-def customer_credit_carry(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_credit_carry(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Each customer's overpayments carried forward as credit against later underpaid orders."""
-    return receivables.customer_credit_carry(Books.open(spark, data_dir).enriched)
+    enriched = Books.open(spark, data_dir, rules).enriched
+    return receivables.customer_credit_carry(enriched, rules.rates)

@@ -8,21 +8,24 @@ from tillbook.operators import cleaning, dedup
 from tillbook.operators.enrichment import FACT_COLUMNS
 from tillbook.plans.query import query
 from tillbook.quality import profile
+from tillbook.rules import STANDARD_RULES, Rules
 from tillbook.sources.feeds import CUSTOMERS, ORDERS, PAYMENTS
 
 
 @query
-def trim_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def trim_text(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Every customer record with its text trimmed and blanks made null, and nothing dropped."""
-    return cleaning.trim_text(Books.open(spark, data_dir).raw_customers).select(
+    return cleaning.trim_text(Books.open(spark, data_dir, rules).raw_customers).select(
         "line_no", *CUSTOMERS.columns
     )
 
 
 @query
-def normalize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_codes(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """How many raw spellings fall together in each country, currency and status code."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, rules)
     return (
         profile.code_spellings(CUSTOMERS.table, books.raw_customers, ["country"])
         .union(profile.code_spellings(ORDERS.table, books.raw_orders, ["currency"]))
@@ -31,69 +34,85 @@ def normalize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_dates(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Each order's date as written and as read, with the form that fitted."""
-    return profile.date_readings(Books.open(spark, data_dir).raw_orders)
+    return profile.date_readings(Books.open(spark, data_dir, rules).raw_orders, rules.date_forms)
 
 
 @query
-def coerce_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def coerce_amounts(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Each order's and payment's amount as written and as a number, null if it is none."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, rules)
     return profile.amount_readings(books.raw_orders, books.raw_payments)
 
 
 @query
-def convert_to_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_to_usd(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """A ledger of all convertible payment attempts, of any status, valued at the fixed rates."""
     return (
-        Books.open(spark, data_dir)
+        Books.open(spark, data_dir, rules)
         .payments.filter(F.col("paid_amount_usd").isNotNull())
         .select("payment_id", "order_id", "status", "currency", "paid_amount", "paid_amount_usd")
     )
 
 
 @query
-def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_keep_last(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The last record sent for each customer id, with or without a country, and their number."""
-    records = cleaning.normalize_text(Books.open(spark, data_dir).raw_customers)
+    records = cleaning.normalize_text(Books.open(spark, data_dir, rules).raw_customers)
     identified = records.select(*CUSTOMERS.columns, "line_no").dropna(subset="customer_id")
     return dedup.keep_last(identified, ["customer_id"], "line_no", records=F.count("*"))
 
 
 @query
-def orders_with_known_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_with_known_customer(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The order rows, valid or not, whose customer is in the customer master."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, rules)
     orders = cleaning.normalize_text(books.raw_orders.select(*ORDERS.columns))
     return cleaning.with_known_customer(orders, books.customers)
 
 
 @query
-def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_customers(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The customer master: each customer's last record that has a country."""
-    return Books.open(spark, data_dir).customers.select(*CUSTOMERS.columns)
+    return Books.open(spark, data_dir, rules).customers.select(*CUSTOMERS.columns)
 
 
 @query
-def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_orders(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The orders with a valid date, amount, currency and customer, typed and normalized."""
-    return Books.open(spark, data_dir).orders.select(*ORDERS.columns)
+    return Books.open(spark, data_dir, rules).orders.select(*ORDERS.columns)
 
 
 @query
-def latest_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_order_versions(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Re-sent and amended orders reduced to the last valid version of each."""
-    return dedup.latest_order_versions(Books.open(spark, data_dir).orders)
+    return dedup.latest_order_versions(Books.open(spark, data_dir, rules).orders)
 
 
 @query
-def paid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def paid_totals(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The USD successfully paid for each order id."""
-    return Books.open(spark, data_dir).paid_totals
+    return Books.open(spark, data_dir, rules).paid_totals
 
 
 @query
-def enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_orders(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The order fact table: each valid order with its customer's country and the USD paid."""
-    return Books.open(spark, data_dir).enriched.select(*FACT_COLUMNS)
+    return Books.open(spark, data_dir, rules).enriched.select(*FACT_COLUMNS)

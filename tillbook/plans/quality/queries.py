@@ -1,5 +1,7 @@
 """The quality of the feeds, and what cleaning loses."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.books import Books
@@ -7,137 +9,186 @@ from tillbook.functions.dates import parse_date
 from tillbook.functions.money import parse_amount
 from tillbook.plans.query import output_folder, query
 from tillbook.quality import duplicates, outliers, profile, reconciliation, rejects
+from tillbook.rules import STANDARD_RULES, Rules
 from tillbook.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PAYMENTS
 from tillbook.sources.scratch import save_table
 
 
 @query
-def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_column_profile(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Missing, padded, distinct and oversized values in every text column of the raw feeds."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, rules)
     return profile.column_profile({feed.table: books.raw(feed) for feed in FEEDS})
 
 
 @query
 def rejected_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Quarantine the customer records that cleaning drops, each with its reason."""
-    judged = rejects.judge_customers(Books.open(spark, data_dir).raw_customers)
+    judged = rejects.judge_customers(Books.open(spark, data_dir, rules).raw_customers)
     quarantine = output_folder(spark, output_dir, "rejected_customers")
     return save_table(rejects.rejected(judged, "kept_line_no"), quarantine).drop("received_at")
 
 
 @query
-def rejected_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rejected_orders(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
+) -> DataFrame:
     """Quarantine the orders that cleaning drops, each with the first rule it breaks."""
-    rejected = rejects.rejected(_judged_orders(Books.open(spark, data_dir)))
+    rejected = rejects.rejected(_judged_orders(Books.open(spark, data_dir, rules)))
     return save_table(rejected, output_folder(spark, output_dir, "rejected_orders"))
 
 
 @query
 def rejected_payments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Quarantine the payment attempts that add nothing to paid totals, each with its reason."""
-    rejected = rejects.rejected(rejects.judge_payments(Books.open(spark, data_dir).raw_payments))
+    judged = rejects.judge_payments(Books.open(spark, data_dir, rules).raw_payments, rules)
+    rejected = rejects.rejected(judged)
     return save_table(rejected, output_folder(spark, output_dir, "rejected_payments"))
 
 
 @query
-def daily_intake_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_intake_quality(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Per arrival day, the share of each feed that is kept and that is lost to each rule."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, rules)
     return rejects.daily_intake_quality(
         {
             CUSTOMERS.name: rejects.judge_customers(books.raw_customers),
             ORDERS.name: _judged_orders(books),
-            PAYMENTS.name: rejects.judge_payments(books.raw_payments),
+            PAYMENTS.name: rejects.judge_payments(books.raw_payments, rules),
         }
     )
 
 
 @query
-def unreadable_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreadable_value_shapes(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The dates and amounts that cannot be read, counted by their shape, such as `9,9`."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, rules)
     orders, payments = books.raw_orders, books.raw_payments
+    read_date = partial(parse_date, forms=rules.date_forms)
     return (
-        profile.unreadable_shapes(ORDERS.table, orders, "order_date", parse_date)
+        profile.unreadable_shapes(ORDERS.table, orders, "order_date", read_date)
         .union(profile.unreadable_shapes(ORDERS.table, orders, "amount", parse_amount))
         .union(profile.unreadable_shapes(PAYMENTS.table, payments, "paid_amount", parse_amount))
     )
 
 
 @query
-def ambiguous_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def ambiguous_order_dates(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Orders whose date reads both day-first and month-first, flagged if probably misread."""
-    return profile.ambiguous_order_dates(Books.open(spark, data_dir).raw_orders)
+    return profile.ambiguous_order_dates(Books.open(spark, data_dir, rules).raw_orders)
 
 
 @query
-def order_value_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_value_by_currency(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """How much is ordered in each currency, including those that have no rate."""
-    return profile.order_value_by_currency(Books.open(spark, data_dir).raw_orders)
+    orders = Books.open(spark, data_dir, rules).raw_orders
+    return profile.order_value_by_currency(orders, rules.rates)
 
 
 @query
-def unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_payments(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Money that was paid but reaches no report, because its order is unknown or rejected."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, rules)
     return reconciliation.unmatched_payments(books.counted_payments, _judged_orders(books))
 
 
 @query
-def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_payments(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Successful payments delivered more than once, and the USD by which they inflate totals."""
-    return reconciliation.duplicate_payments(Books.open(spark, data_dir).counted_payments)
+    return reconciliation.duplicate_payments(Books.open(spark, data_dir, rules).counted_payments)
 
 
 @query
-def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_charges(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Orders whose full amount was charged more than once, and the USD owed back."""
-    books = Books.open(spark, data_dir)
-    return reconciliation.double_charges(books.counted_payments, books.latest_orders)
+    books = Books.open(spark, data_dir, rules)
+    return reconciliation.double_charges(books.counted_payments, books.latest_orders, rules.rates)
 
 
 @query
-def repeated_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_order_ids(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Order ids that the reports count more than once: copied, resent, amended or colliding."""
-    return reconciliation.repeated_order_ids(Books.open(spark, data_dir).orders)
+    return reconciliation.repeated_order_ids(Books.open(spark, data_dir, rules).orders)
 
 
 @query
-def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_reconciliation(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Money received against revenue reported, per payment month, with the differences named."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, rules)
     return reconciliation.revenue_reconciliation(books.payments, _judged_orders(books))
 
 
 @query
-def unknown_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_customer_orders(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The customers whose missing record or country keeps sound orders out of all reports."""
-    books = Books.open(spark, data_dir)
-    return reconciliation.unknown_customer_orders(books.well_formed_orders, books.raw_customers)
+    books = Books.open(spark, data_dir, rules)
+    return reconciliation.unknown_customer_orders(
+        books.well_formed_orders, books.raw_customers, rules.rates
+    )
 
 
 @query
-def order_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_amount_outliers(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Implausible order amounts, such as lost decimal points, judged within each country."""
-    return outliers.order_amount_outliers(Books.open(spark, data_dir).orders_with_country)
+    orders = Books.open(spark, data_dir, rules).orders_with_country
+    return outliers.order_amount_outliers(orders, rates=rules.rates)
 
 
 @query
-def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_customer_names(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Customer names in the same country that differ by one typing error."""
-    return duplicates.similar_names(Books.open(spark, data_dir).customers)
+    return duplicates.similar_names(Books.open(spark, data_dir, rules).customers)
 
 
 @query
-def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_identity_clusters(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Accounts that probably belong to one person, through chains of variant ids and names."""
-    return duplicates.identity_clusters(Books.open(spark, data_dir).customers)
+    return duplicates.identity_clusters(Books.open(spark, data_dir, rules).customers)
 
 
 def _judged_orders(books: Books) -> DataFrame:
-    return rejects.judge_orders(books.raw_orders, books.customers)
+    return rejects.judge_orders(books.raw_orders, books.customers, books.rules)

@@ -5,79 +5,102 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.books import Books
 from tillbook.plans.query import query
 from tillbook.reports import revenue, trends
+from tillbook.rules import STANDARD_RULES, Rules
 
 
 @query
-def daily_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_by_country(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Orders and USD revenue for each order date and customer country."""
-    return revenue.daily_revenue_by_country(Books.open(spark, data_dir).enriched)
+    return revenue.daily_revenue_by_country(Books.open(spark, data_dir, rules).enriched)
 
 
 @query
-def country_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_metrics(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Each country's mean order revenue and total revenue."""
-    return revenue.country_metrics(Books.open(spark, data_dir).enriched)
+    return revenue.country_metrics(Books.open(spark, data_dir, rules).enriched)
 
 
 @query
-def revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_weekday(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Orders and revenue by day of the week, from Monday to Sunday."""
-    return revenue.revenue_by_weekday(Books.open(spark, data_dir).enriched)
+    return revenue.revenue_by_weekday(Books.open(spark, data_dir, rules).enriched)
 
 
 @query
-def revenue_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_currency(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Orders, revenue, face amounts and share of revenue by the currency of the order."""
-    return revenue.revenue_by_currency(Books.open(spark, data_dir).enriched)
+    return revenue.revenue_by_currency(Books.open(spark, data_dir, rules).enriched)
 
 
 @query
-def daily_revenue_dod(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_dod(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Daily revenue with its change from the previous day that had orders."""
-    return trends.daily_revenue_dod(Books.open(spark, data_dir).enriched)
+    return trends.daily_revenue_dod(Books.open(spark, data_dir, rules).enriched)
 
 
 @query
-def revenue_moving_avg_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_moving_avg_7d(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Daily revenue smoothed over the last seven days that had orders."""
-    return trends.revenue_moving_avg(Books.open(spark, data_dir).enriched, days=7)
+    return trends.revenue_moving_avg(Books.open(spark, data_dir, rules).enriched, days=7)
 
 
 @query
-def country_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_daily_trend(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Each country's daily revenue change and seven-day mean by true calendar days."""
-    return trends.country_daily_trend(Books.open(spark, data_dir).enriched)
+    return trends.country_daily_trend(Books.open(spark, data_dir, rules).enriched)
 
 
 @query
-def country_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_monthly_growth(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Each country's monthly revenue, its growth over a month and a year, and the year to date."""
-    return trends.country_monthly_growth(Books.open(spark, data_dir).enriched)
+    return trends.country_monthly_growth(Books.open(spark, data_dir, rules).enriched)
 
 
 @query
-def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_cube(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Orders, buyers and revenue by month, country and currency, with all subtotals."""
-    return revenue.revenue_cube(Books.open(spark, data_dir).enriched)
+    return revenue.revenue_cube(Books.open(spark, data_dir, rules).enriched)
 
 
 @query
-def net_revenue_after_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_revenue_after_refunds(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Monthly revenue per country net of refunds, which the standard reports ignore."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, rules)
     return revenue.net_revenue_after_refunds(
         books.orders_with_country, books.payments, hot_keys=books.hot_keys
     )
 
 
 @query
-def daily_revenue_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_without_repeats(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Daily revenue by country with every order and every payment counted only once."""
-    return revenue.daily_revenue_by_country(Books.open(spark, data_dir).enriched_without_repeats)
+    return revenue.daily_revenue_by_country(Books.open(spark, data_dir, rules).enriched_without_repeats)
 
 
 @query
-def revenue_by_country_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_country_at_order_time(
+    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Revenue by the country a customer had when ordering, against the one they have now."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, rules)
     return revenue.revenue_by_country_at_order_time(books.enriched, books.customer_records)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.books import Books
 from tillbook.plans.query import output_folder, query
+from tillbook.rules import STANDARD_RULES, Rules
 from tillbook.sources import files
 from tillbook.sources.feeds import table_location
 from tillbook.streaming.customers import LatestCustomers
@@ -19,77 +20,109 @@ from tillbook.streaming.sources import replay_table
 
 @query
 def stream_latest_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Keep every customer's latest usable record up to date from a stream of records."""
     folder = output_folder(spark, output_dir, "stream_latest_customers")
-    return _replay(LatestCustomers(spark, folder), data_dir)
+    return _replay(LatestCustomers(spark, folder, rules), data_dir)
 
 
 @query
 def stream_order_intake(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Validate orders as they arrive, into a clean table and a quarantine."""
-    customers = Books.open(spark, data_dir).customers
+    customers = Books.open(spark, data_dir, rules).customers
     folder = output_folder(spark, output_dir, "stream_order_intake")
-    return _replay(OrderIntake(spark, folder, customers), data_dir)
+    return _replay(OrderIntake(spark, folder, customers, rules), data_dir)
 
 
 @query
 def stream_order_balances(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Keep each order's open balance current from the order and payment streams."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, rules)
     folder = output_folder(spark, output_dir, "stream_order_balances")
-    return _replay(OrderBalances(spark, folder, books.customers, books.hot_keys), data_dir)
+    return _replay(OrderBalances(spark, folder, books.customers, books.hot_keys, rules), data_dir)
 
 
 @query
 def stream_unpaid_order_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Raise an alert for each order that is not paid within three days."""
     folder = output_folder(spark, output_dir, "stream_unpaid_order_alerts")
-    return _replay(UnpaidOrderAlerts(spark, folder), data_dir)
+    return _replay(UnpaidOrderAlerts(spark, folder, rules), data_dir)
 
 
 @query
 def stream_daily_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Keep daily revenue by country current while payments arrive."""
-    orders = Books.open(spark, data_dir).orders_with_country
+    orders = Books.open(spark, data_dir, rules).orders_with_country
     folder = output_folder(spark, output_dir, "stream_daily_revenue")
-    return _replay(DailyRevenue(spark, folder, orders), data_dir)
+    return _replay(DailyRevenue(spark, folder, orders, rules), data_dir)
 
 
 @query
 def stream_payment_dedup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Pass each payment event on exactly once, although the feed delivers some again."""
     folder = output_folder(spark, output_dir, "stream_payment_dedup")
-    return _replay(PaymentDedup(spark, folder), data_dir)
+    return _replay(PaymentDedup(spark, folder, rules), data_dir)
 
 
 @query
 def stream_payment_health(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Monitor payment outcomes over a sliding day, in steps of six hours."""
     folder = output_folder(spark, output_dir, "stream_payment_health")
-    return _replay(PaymentHealth(spark, folder), data_dir)
+    return _replay(PaymentHealth(spark, folder, rules), data_dir)
 
 
 @query
 def stream_retry_bursts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Detect bursts of failed payment attempts on one order."""
     folder = output_folder(spark, output_dir, "stream_retry_bursts")
-    return _replay(RetryBursts(spark, folder), data_dir)
+    return _replay(RetryBursts(spark, folder, rules), data_dir)
 
 
 def _replay(job: StreamJob, data_dir: str) -> DataFrame:
