@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import as_column, evaluated_once
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import is_small, lookup_join
 
 # A caller's columns travel in this one struct, where no working column can clash with them.
 ROW = "row"
@@ -39,9 +39,16 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return unpack(packed, *(f"result.{name}" for name in packed.schema["result"].dataType.names))
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """`lookup_join`, but a small lookup is broadcast even to few rows, which here can be costly."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), on, how)
+    return lookup_join(rows, lookup, on, how)
+
+
 def with_findings(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     """Add the columns of `findings`, which has at most one row per `key`; null if it has none."""
-    joined = lookup_join(pack(rows, key=key), findings, "key", "left")
+    joined = join_lookup(pack(rows, key=key), findings, "key", "left")
     return unpack(joined, *findings.drop("key").columns)
 
 

@@ -16,17 +16,22 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.label_model import sigmoid
 from tillbook.llm.words import spaced_words
 from tillbook.llm.workers import batch_function, map_batches
+from tillbook.sources import files
+from tillbook.sources.scratch import save_table
 
 STEM_MARK = "*"
-_STEM_CHARS = 5
+_STEM_CHARS = (6, 4)
 _MAX_COUNTED_TERMS = 300_000
 
+# The log odds of a text without telling terms, as long as no example says otherwise.
+_EXPECTED_BIAS = -3.0
+
 
 @dataclass(frozen=True)
 class TrainingLimits:
@@ -41,22 +46,17 @@ class TrainingLimits:
 
     max_rows: int = 100_000
     max_terms: int = 10_000
-    sparsity: float = 0.6
-    ridge: float = 0.05
+    sparsity: float = 0.2
+    ridge: float = 0.1
     max_sweeps: int = 300
 
 
-def word_sets(texts: pa.Array) -> Iterator[set[str]]:
-    """The distinct runs of letters and digits of each text, in lower case."""
+def term_sets(texts: pa.Array) -> Iterator[set[str]]:
+    """Each text's runs of letters and digits in lower case, and their stems such as `idio*`."""
     data, offsets = spaced_words(texts, keep_punctuation=False)
     for start, end in pairwise(offsets.tolist()):
-        yield set(data[start:end].tobytes().decode().split())
-
-
-def term_sets(texts: pa.Array) -> Iterator[set[str]]:
-    """The words of each text, and the starts of its longer words as stems such as `idiot*`."""
-    for words in word_sets(texts):
-        words.update([word[:_STEM_CHARS] + STEM_MARK for word in words if len(word) > _STEM_CHARS])
+        words = set(data[start:end].tobytes().decode().split())
+        words.update([word[:n] + STEM_MARK for n in _STEM_CHARS for word in words if len(word) > n])
         yield words
 
 
@@ -72,10 +72,27 @@ class TermClassifier:
         held = sorted(self.weights.keys() & terms)
         return float(sigmoid(self.bias + sum(self.weights[term] for term in held)))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the table `term_weights` in a folder; the bias is the weight without a term."""
+        rows = [(None, self.bias), *self.weights.items()]
+        table = spark.createDataFrame(rows, "term string, weight double").coalesce(1)
+        save_table(table, files.join(folder, "term_weights"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> TermClassifier:
+        weights = dict(spark.read.parquet(files.join(folder, "term_weights")).collect())
+        return cls(weights.pop(None), weights)
+
     @classmethod
-    def fit(cls, examples: DataFrame, limits: TrainingLimits) -> TermClassifier:
-        """Fit to rows of a non-null `text` and a `target` from 0 to 1."""
-        terms = _leaning_terms(examples, limits.max_terms)
+    def fit(
+        cls, examples: DataFrame, limits: TrainingLimits, expected: Mapping[str, float]
+    ) -> TermClassifier:
+        """Fit to rows of a non-null `text` and a `target` from 0 to 1.
+
+        The weights of the `expected` terms are drawn towards the given values instead of 0.
+        """
+        leaning = _leaning_terms(examples, limits.max_terms)
+        terms = list(dict.fromkeys([*sorted(expected), *leaning]))
         numbers = {term: number for number, term in enumerate(terms)}
 
         def numbers_held(texts: pa.Array) -> list[list[int]]:
@@ -90,8 +107,9 @@ class TermClassifier:
             .limit(limits.max_rows)
             .toArrow()
         )
-        bias, weights = _descend(sample["features"].combine_chunks(), sample["target"].to_numpy(), limits)
-        return cls(bias, {terms[number]: weight for number, weight in weights.items() if weight})
+        held, targets = sample["features"].combine_chunks(), sample["target"].to_numpy()
+        bias, weights = _descend(held, targets, [expected.get(term, 0.0) for term in terms], limits)
+        return cls(bias, {term: weight for term, weight in zip(terms, weights) if weight})
 
 
 def _leaning_terms(examples: DataFrame, count: int) -> list[str]:
@@ -109,44 +127,47 @@ def _leaning_terms(examples: DataFrame, count: int) -> list[str]:
                 holders, positives = Counter(), Counter()
         yield list(holders), list(holders.values()), list(map(positives.get, holders))
 
-    counts = map_batches(examples.select("text", "target"), tally, "term string, holders long, positives long")
-    counts = counts.groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("positives").alias("positives"))
-    lead = (2 * F.col("positives") - F.col("holders")) / F.sqrt("holders")
-    leaning = counts.filter((F.col("positives") >= 2) & (lead >= 0))
+    holders, positives = F.col("holders"), F.col("positives")
+    lead = (2 * positives - holders) / F.sqrt(holders)
+    schema = "term string, holders long, positives long"
+    leaning = (
+        map_batches(examples.select("text", "target"), tally, schema)
+        .groupBy("term")
+        .agg(F.sum(holders).alias("holders"), F.sum(positives).alias("positives"))
+        .filter((positives >= 2) & (lead >= 0))
+    )
     return [row.term for row in leaning.orderBy(lead.desc(), "term").limit(count).collect()]
 
 
 def _descend(
-    features: pa.ListArray, targets: np.ndarray, limits: TrainingLimits
-) -> tuple[float, dict[int, float]]:
+    features: pa.ListArray, targets: np.ndarray, expected: list[float], limits: TrainingLimits
+) -> tuple[float, list[float]]:
     """The bias and the non-negative weights, by Newton steps on one coordinate at a time."""
     numbers, rows = features.flatten().to_numpy(), features.value_parent_indices().to_numpy()
     order = np.argsort(numbers, kind="stable")
-    present, starts = np.unique(numbers[order], return_index=True)
-    holders = dict(zip(present.tolist(), np.split(rows[order], starts[1:])))
+    holders = np.split(rows[order], np.searchsorted(numbers[order], range(1, len(expected))))
 
     def step(at: np.ndarray | slice, pull: float) -> float:
         chances = sigmoid(log_odds[at])
         slope = (chances - targets[at]).sum() + pull
-        return float(np.clip(-slope / (chances @ (1 - chances) + limits.ridge), -1, 1))
+        return max(-1.0, min(1.0, float(-slope / (chances @ (1 - chances) + limits.ridge))))
 
-    # Without examples, the ridge leaves the bias at these low log odds.
-    default_bias = -3.0
-    bias, weights = default_bias, dict.fromkeys(holders, 0.0)
+    bias, weights = _EXPECTED_BIAS, [0.0] * len(expected)
     log_odds = np.full(len(targets), bias)
     for sweep in range(limits.max_sweeps):
-        change = step(slice(None), limits.ridge * (bias - default_bias))
+        change = step(slice(None), limits.ridge * (bias - _EXPECTED_BIAS))
         bias, largest = bias + change, abs(change)
         log_odds += change
         # Weights at zero seldom leave it, so they are tried only now and then.
         tries_all = sweep % 5 == 0
-        for number, weight in weights.items():
+        for number, (weight, centre) in enumerate(zip(weights, expected)):
             if weight or tries_all:
-                change = max(-weight, step(holders[number], limits.sparsity + limits.ridge * weight))
+                pull = limits.ridge * (weight - centre) + (0 if centre else limits.sparsity)
+                change = max(-weight, step(holders[number], pull))
                 weights[number], largest = weight + change, max(largest, abs(change))
                 log_odds[holders[number]] += change
         if tries_all and largest < 0.02:
             break
     else:
-        warnings.warn(f"the term weights did not settle in {limits.max_sweeps} sweeps", stacklevel=2)
+        warnings.warn(f"the weights did not settle in {limits.max_sweeps} sweeps", stacklevel=2)
     return bias, weights

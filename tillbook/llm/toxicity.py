@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,12 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import whole_text, with_fields
+from tillbook.llm.documents import join_lookup, whole_text, with_fields
 from tillbook.llm.label_model import LabelModel
 from tillbook.llm.term_classifier import STEM_MARK, TermClassifier, TrainingLimits, term_sets
 from tillbook.llm.toxicity_voters import ENGLISH_VOTERS, Voters
 from tillbook.llm.workers import batch_function
-from tillbook.operators.joins import lookup_join
 from tillbook.sources.scratch import materialize
 
 # The patterns of votes are collected, and n voters can make 2 ** n of them.
@@ -31,6 +31,12 @@ _MAX_VOTERS = 20
 # A mined term is strong if it alone multiplies the odds by about seven.
 _STRONG_WEIGHT = 2.0
 
+# The weight of a term from a written word list, as long as the corpus does not say otherwise.
+_LISTED_WEIGHT = 4.0
+
+# A labelled document counts as so many others, which keeps the hidden class tied to toxicity.
+_LABEL_WEIGHT = 10
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -62,7 +68,6 @@ def train_toxicity_model(
     only the samples of the classifiers. Labels that are null, contradict each other or have no
     document are ignored. Without any sign of toxicity, the model gives every text a low score.
     """
-    spark = documents.sparkSession
     texts = documents.select("doc_id", whole_text().alias("text"))
     if labels is None:
         labels = documents.select("doc_id", F.lit(0).alias("toxic")).limit(0)
@@ -70,26 +75,19 @@ def train_toxicity_model(
     known = known.agg(F.avg(F.col("toxic").cast("int")).alias("target"))
     known = materialize(known.filter(F.col("target").isin(0, 1)), "labels")
 
-    mined = TermClassifier.fit(lookup_join(texts, known, "doc_id"), limits)
-    voters = replace(voters, lexicons={**voters.lexicons, **_lexicons_from(mined)})
-    if len(voters.names) > _MAX_VOTERS:
-        raise ValueError(f"at most {_MAX_VOTERS} voters are supported, the mined ones included")
-    bits = 1 << np.arange(len(voters.names))
+    expected = {term: _LISTED_WEIGHT for terms, _ in voters.lexicons.values() for term in terms}
+    mined = TermClassifier.fit(join_lookup(texts, known, "doc_id"), limits, expected)
+    voters = replace(voters, lexicons={**voters.lexicons, **_lexicons_from(mined, expected)})
+    label_model, count = _fit_label_model(texts, known, voters)
 
-    pattern = batch_function(spark, lambda batch: voters.vote(batch) @ bits, "long")("text")
-    ballots = texts.select("doc_id", pattern.alias("pattern"))
-    tally = lookup_join(ballots, known, "doc_id", "left")
-    tally = tally.groupBy("pattern", "target").count().toArrow().sort_by([("pattern", "ascending"), ("target", "ascending")])
-    patterns, classes, counts = (column.to_numpy() for column in tally.columns)
-    votes = (patterns[:, None] & bits > 0).astype(np.int64)
-    telling = [name not in voters.faint for name in voters.names]
-    label_model = LabelModel.fit(votes, counts, votes[:, telling].any(axis=1), classes)
+    def posterior(batch: pa.Array) -> np.ndarray:
+        return label_model.posterior(voters.vote(batch))
 
-    posterior = batch_function(spark, lambda batch: label_model.posterior(voters.vote(batch)), "double")
-    share = limits.max_rows / max(1, int(counts.sum()))
-    sample = texts.filter(F.xxhash64("text") / 2.0**64 + 0.5 <= share)
-    classifier = TermClassifier.fit(sample.withColumn("target", posterior("text")), limits)
-    return ToxicityModel(classifier, voters, label_model)
+    sample = texts.filter((F.xxhash64("text") / 2.0**64 + 0.5) * count <= limits.max_rows)
+    soft_label = batch_function(documents.sparkSession, posterior, "double")("text")
+    examples = join_lookup(sample, known, "doc_id", "left")
+    examples = examples.withColumn("target", F.coalesce("target", soft_label))
+    return ToxicityModel(TermClassifier.fit(examples, limits, expected), voters, label_model)
 
 
 def score_toxicity(
@@ -109,12 +107,27 @@ def score_toxicity(
     return with_fields(documents, scored(whole_text()))
 
 
-def _lexicons_from(mined: TermClassifier) -> dict[str, tuple[frozenset[str], int]]:
-    """Voters on one strong word, on one strong stem, and on several terms of any strength."""
-    strong = frozenset(term for term, weight in mined.weights.items() if weight >= _STRONG_WEIGHT)
+def _lexicons_from(mined: TermClassifier, listed: Container[str]) -> dict[str, tuple]:
+    """Voters on one strong word, on one strong stem, and on several weaker terms."""
+    weights = {term: weight for term, weight in mined.weights.items() if term not in listed}
+    strong = frozenset(term for term, weight in weights.items() if weight >= _STRONG_WEIGHT)
     stems = frozenset(term for term in strong if term.endswith(STEM_MARK))
-    return {
-        "mined_word": (strong - stems, 1),
-        "mined_stem": (stems, 1),
-        "mined_several": (frozenset(mined.weights), 3),
-    }
+    fair = frozenset(term for term, weight in weights.items() if weight >= _STRONG_WEIGHT / 4)
+    return {"mined_word": (strong - stems, 1), "mined_stem": (stems, 1), "mined_several": (fair, 3)}
+
+
+def _fit_label_model(texts: DataFrame, known: DataFrame, voters: Voters) -> tuple[LabelModel, int]:
+    """The model of the votes on all texts, and the number of those."""
+    if len(voters.names) > _MAX_VOTERS:
+        raise ValueError(f"at most {_MAX_VOTERS} voters are supported, the mined ones included")
+    bits = 1 << np.arange(len(voters.names))
+    pattern = batch_function(texts.sparkSession, lambda batch: voters.vote(batch) @ bits, "long")
+    ballots = texts.select("doc_id", pattern("text").alias("pattern"))
+    tally = join_lookup(ballots, known, "doc_id", "left").groupBy("pattern", "target").count()
+    tally = tally.toArrow().sort_by([("pattern", "ascending"), ("target", "ascending")])
+
+    patterns, labels, counts = (column.to_numpy() for column in tally.columns)
+    votes = (patterns[:, None] & bits > 0).astype(np.int64)
+    suspect = votes[:, [name not in voters.faint for name in voters.names]].any(axis=1)
+    weights = counts * np.where(np.isnan(labels), 1, _LABEL_WEIGHT)
+    return LabelModel.fit(votes, weights, suspect, labels), int(counts.sum())

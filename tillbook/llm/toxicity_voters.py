@@ -9,10 +9,10 @@ import pyarrow.compute as pc
 
 from tillbook.llm.term_classifier import term_sets
 
-# English words of abuse, by kind. A term such as `idiot*` stands for all longer words so begun.
+# English words of abuse, by kind.
 LEXICONS = {
-    "stupidity": "idiot idiot* moron moron* imbecile cretin stupid dumb dumbass fool dimwit",
-    "contempt": "pathetic worthless disgusting despicable revolting repulsive vile",
+    "stupidity": "idiot idiots idiotic moron morons imbecile cretin stupid dumbass dimwit",
+    "contempt": "pathetic worthless disgusting despicable revolting repulsive",
     "name_calling": "loser losers clown clowns jerk creep freak coward bastard asshole",
     "dehumanizing": "scum scumbag trash filth vermin parasite subhuman",
     "profanity": "fuck fucking fucked shit bullshit bitch crap piss",
@@ -20,7 +20,7 @@ LEXICONS = {
 
 # Patterns of abuse, in RE2 syntax. The last three are faint or contrary signs.
 PATTERNS = {
-    "direct_attack": r"(?i)\byou(?:'re| are)? (?:such |just )?(?:an? )?(?:idiot|moron|loser|liar|joke|disgrace)",
+    "direct_attack": r"(?i)\byou(?:'re| are)? (?:such )?(?:an? )?(?:idiot|moron|loser|liar)",
     "threat": r"(?i)\b(?:i|we)(?:'ll| will|'m going to) (?:kill|hurt|beat|destroy) you\b",
     "dismissal": r"(?i)\b(?:shut up|go to hell|drop dead|kill yourself|nobody likes you)\b",
     "masked_swearing": r"(?i)\b(?:f[*#@]{1,3}k|sh[*#!1]t|b[*#!1]tch|[1!]d[1!i][0o]t)",
