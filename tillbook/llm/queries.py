@@ -27,6 +27,42 @@ from tillbook.sources.feeds import read_table
 SHARDS = 24
 TOKENIZER = "word_bpe_49k.json"
 
+# DuckDB statements of two queries' results, which document them and check them without Spark.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest,
+           min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_page,
+           payload_bytes >= 100 AND page_id IS DISTINCT FROM first_page AS revisits
+    FROM pages
+)
+SELECT page_id, payload_bytes, payload_digest,
+       if(revisits, 'revisit', 'response') AS record_type,
+       if(revisits, first_page, NULL) AS refers_to
+FROM payloads
+"""
+
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(texts) AS line, generate_subscripts(texts, 1) AS position
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS texts FROM documents)
+),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+),
+frequent AS (
+    SELECT key, max(doc_id) AS keeper
+    FROM keyed WHERE length(key) >= 20 GROUP BY key HAVING count(DISTINCT doc_id) >= 3
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (keeper != doc_id) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY position)
+                       FILTER (keeper IS NULL OR keeper = doc_id), '')) AS kept_sha256
+FROM keyed LEFT JOIN frequent USING (key)
+GROUP BY doc_id
+"""
+
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages, find each again through the index, and describe what was read back."""
