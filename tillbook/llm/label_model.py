@@ -45,7 +45,7 @@ class LabelModel:
         counts: np.ndarray,
         first_guess: np.ndarray,
         labels: np.ndarray,
-        max_steps: int = 200,
+        max_steps: int = 500,
     ) -> LabelModel:
         """Fit to patterns of `votes` (one row of 0 and 1 each) that occur `counts` times.
 
@@ -53,24 +53,55 @@ class LabelModel:
             first_guess: A chance of being positive for each pattern, which says which of the
                 two hidden classes is meant.
             labels: The pattern's class where it is known, and otherwise NaN.
-            max_steps: The fit ends earlier once no soft label moves by 1e-6.
+            max_steps: The most steps of one run, which ends earlier once no soft label moves.
         """
-        soft = np.where(np.isnan(labels), first_guess, labels)
-        for _ in range(max_steps):
-            model = cls._most_likely(votes, np.stack([1 - soft, soft]) * counts)
-            earlier, soft = soft, np.where(np.isnan(labels), model.posterior(votes), labels)
-            if np.abs(soft - earlier).max(initial=0) < 1e-6:
-                break
+        unlabelled, price = np.isnan(labels), _price_of_a_dependency(counts.sum())
+
+        def run(soft: np.ndarray, allowed: np.ndarray) -> tuple[float, LabelModel]:
+            for _ in range(max_steps):
+                soft = np.where(unlabelled, soft, labels)
+                model = cls._most_likely(votes, np.stack([1 - soft, soft]) * counts, allowed)
+                earlier, soft = soft, model.posterior(votes)
+                if np.abs(soft - earlier)[unlabelled].max(initial=0) < 1e-5:
+                    break
+            negative, positive = model._log_chances(votes)
+            known = np.where(labels == 1, positive, negative)
+            fit = counts @ np.where(unlabelled, np.logaddexp(negative, positive), known)
+            return fit - price * (model.parents != _NO_PARENT).sum(), model
+
+        allowed = np.ones((votes.shape[1],) * 2, bool)
+        best, model = run(first_guess, allowed)
+        # A dependency found while the labels were still poor can stand in for the hidden class
+        # from then on. Each is therefore left out once, and stays out unless it is missed.
+        tried = set()
+        while untried := sorted(model._dependencies() - tried):
+            one, other = untried[0]
+            tried.add((one, other))
+            fewer = allowed.copy()
+            fewer[one, other] = fewer[other, one] = False
+            score, rival = run(model.posterior(votes), fewer)
+            if score > best - price / 2:
+                best, model, allowed = score, rival, fewer
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance that each pattern of votes comes from the positive class."""
+        negative, positive = self._log_chances(votes)
+        return sigmoid(positive - negative)
+
+    def _log_chances(self, votes: np.ndarray) -> np.ndarray:
         fires = self.chances[:, np.arange(len(self.parents)), _parent_votes(votes, self.parents)]
-        negative, positive = np.log(np.where(votes, fires, 1 - fires)).sum(axis=2)
-        return sigmoid(positive - negative + np.log(self.prior / (1 - self.prior)))
+        of_votes = np.log(np.where(votes, fires, 1 - fires)).sum(axis=2)
+        return of_votes + np.log([[1 - self.prior], [self.prior]])
+
+    def _dependencies(self) -> set[tuple[int, int]]:
+        pairs = enumerate(self.parents.tolist())
+        return {tuple(sorted(pair)) for pair in pairs if pair[1] != _NO_PARENT}
 
     @classmethod
-    def _most_likely(cls, votes: np.ndarray, weights: np.ndarray) -> LabelModel:
+    def _most_likely(
+        cls, votes: np.ndarray, weights: np.ndarray, allowed: np.ndarray
+    ) -> LabelModel:
         """The best model if each pattern occurs `weights[c]` times in class c."""
         states = np.stack([1 - votes, votes]).astype(float)
         # By class, the votes of voters i and j, and then i and j.
@@ -79,8 +110,7 @@ class LabelModel:
         apart /= joint.sum((1, 2), keepdims=True)
         gains = (joint * np.log(joint / apart)).sum((0, 1, 2))
         total = weights.sum()
-        # A dependency must pay for its two parameters, by the Bayesian information criterion.
-        parents = _heaviest_forest(gains - np.log(total + 2))
+        parents = _heaviest_forest(gains * allowed - _price_of_a_dependency(total))
 
         parent_votes = _parent_votes(votes, parents)
         given = np.stack([1 - parent_votes, parent_votes], axis=2)
@@ -104,6 +134,11 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def _price_of_a_dependency(examples: float) -> float:
+    """What two more parameters must add to the log likelihood, by the Bayesian criterion."""
+    return np.log(examples + 2)
+
+
 def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return np.where(parents == _NO_PARENT, 0, votes[:, parents])
 
