@@ -17,7 +17,8 @@ from tillbook.llm.documents import pack, unpack_with_text, whole_text, with_fiel
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _SENTENCE_MARK = r"[.!?…。！？؟।]|:\s*$"
-_LOUD_MARK = r"[#*$%&<>!?=~^{}]"
+# A symbol, or one of several exclamation or question marks in a row.
+_LOUD_MARK = r"[#*$%&<>!?=~^{}](?<![^!?][!?](?![!?]))"
 _MENU_SEPARATOR = r"[|»›•·>]"
 
 # Link labels that make up a whole line of a site's navigation.
@@ -63,7 +64,7 @@ class QualityRules:
         min_words: A document needs this many words.
         max_repeat_percent: At most this share of its words may lie in repeated 3-word windows.
         max_lost_share: At most this share of its characters may lie in removed lines.
-        max_loud_share: At most this share of a line's characters may be marks like `#` or `!`.
+        max_loud_share: At most this share of a line's characters may be marks like `#` or `!!`.
         max_menu_item_chars: Three or more separated items this short on average are a menu.
         max_notice_chars: A longer line is prose, even if it holds one of `notice_phrases`.
     """
