@@ -21,7 +21,11 @@ from tillbook.llm.block_files import BlockReader, BlockWriter
 from tillbook.llm.workers import map_rows
 from tillbook.sources import files
 
-_URL = r"(?s)^[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?([^/?#]*?)\.?(?::(\d*))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?\z"
+# Its groups are the host, port, path and query.
+_URL = (
+    r"(?s)^[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?([^/?#]*?)\.?(?::(\d*))?"
+    r"(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?\z"
+)
 _PARTS = "first_key string, last_key string, blocks string, directory string, directory_bytes long"
 _LEVEL = 6
 
@@ -42,13 +46,14 @@ def url_key(url: Column) -> Column:
     lowered = F.lower(printable_url(url))
     host, port, path, query = (F.regexp_extract(lowered, _URL, group) for group in (1, 2, 3, 4))
     labels = F.split(F.regexp_replace(host, r"^www\d*\.", ""), r"\.")
+    parameters = F.array_join(F.sort_array(F.split(query, "&")), "&")
     key = F.concat_ws(
         "",
         F.array_join(F.reverse(labels), ","),
         F.when(~port.isin("", "80", "443"), F.concat(F.lit(":"), port)),
         F.lit(")"),
         F.when(path == "", "/").otherwise(path),
-        F.when(query != "", F.concat(F.lit("?"), F.array_join(F.sort_array(F.split(query, "&")), "&"))),
+        F.when(query != "", F.concat(F.lit("?"), parameters)),
     )
     return F.when(host == "", lowered).otherwise(key)
 

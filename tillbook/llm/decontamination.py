@@ -16,10 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import pack, row_key, unpack, whole_text, with_findings
+from tillbook.llm.documents import join_lookup, pack, row_key, unpack, whole_text, with_findings
 from tillbook.llm.words import Ragged, hash_windows, hash_words, repeat_each
 from tillbook.llm.workers import map_batches
-from tillbook.operators.joins import lookup_join
 from tillbook.sources.scratch import materialize
 
 _SIEVE_BITS = 22
@@ -67,9 +66,8 @@ def flag_contaminated(
     """
     overlaps = _find_overlaps(documents, benchmark, rule, block_bytes)
     flagged = with_findings(documents, row_key(), overlaps)
-    return flagged.withColumns(
-        {"contaminated": F.col("overlaps").isNotNull(), "overlaps": F.coalesce("overlaps", F.array())}
-    )
+    flagged = flagged.withColumn("contaminated", F.col("overlaps").isNotNull())
+    return flagged.withColumn("overlaps", F.coalesce("overlaps", F.array()))
 
 
 def drop_contaminated(
@@ -80,7 +78,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents that `flag_contaminated` finds clean, unchanged."""
     leaks = _find_overlaps(documents, benchmark, rule, block_bytes).select("key")
-    return unpack(lookup_join(pack(documents, key=row_key()), leaks, "key", "left_anti"))
+    return unpack(join_lookup(pack(documents, key=row_key()), leaks, "key", "left_anti"))
 
 
 def _find_overlaps(

@@ -189,7 +189,8 @@ def _probe_at_shards(documents: DataFrame, index: LineIndex, min_documents: int)
         F.xxhash64(row_key()).alias("spread"),
         whole_text().alias("text"),
     )
-    probes = map_batches(texts, address, "shard long, copy long, key string, doc_id long, hash binary")
+    schema = "shard long, copy long, key string, doc_id long, hash binary"
+    probes = map_batches(texts, address, schema)
     last_copy = F.get(F.lit(copies - 1), F.col("shard").cast("int"))
     shards = index.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), last_copy)))
     pairs = probes.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))

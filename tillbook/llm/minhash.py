@@ -112,7 +112,9 @@ def exact_jaccard(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarra
     return shared / (sizes[left] + sizes[right] - shared)
 
 
-def _shared_by_product(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _shared_by_product(
+    sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
     """Count many intersections at once, by multiplying slabs of the sets' incidence matrix."""
     members = np.concatenate(sets)
     order = np.argsort(members)

@@ -193,6 +193,7 @@ def _is_secret(value: str) -> bool:
 
 
 _LABEL = r"(?: (?:number|no\.?|id))?[ :#=.]{1,3}"
+_IBAN = r"(?-i:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})"
 
 # Each kind of span, with its anchors in lower case and its parser.
 _RULES: dict[str, tuple[Iterable[str], Parser]] = {
@@ -209,7 +210,7 @@ _RULES: dict[str, tuple[Iterable[str], Parser]] = {
         rf"{_LABEL}(\(?[0-9][ ().0-9-]+[0-9])",
         _is_phone,
     ),
-    "iban": _cued(("iban",), rf"{_LABEL}((?-i:[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}))\b", _is_iban),
+    "iban": _cued(("iban",), rf"{_LABEL}({_IBAN})\b", _is_iban),
     "ssn": _cued(
         ("ssn", "social security"), rf"{_LABEL}((?!000|666|9)[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})\b"
     ),

@@ -80,8 +80,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark passage, of how many items and how many words."""
-    flagged = flag_contaminated(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return flagged.select(
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return flag_contaminated(_documents(spark, data_dir), benchmark).select(
         "doc_id",
         "contaminated",
         F.size("overlaps").cast("long").alias("n_items"),

@@ -53,7 +53,7 @@ def shard_of(key: ColumnOrName, layout: Sequence[Shard]) -> Column:
 
     def draw(child: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(key_hash, child["name"]), 11) + 1) / 2.0**53
-        return F.struct((F.log(uniform) / child["weight"]).alias("draw"), child["target"].alias("to"))
+        return F.struct(F.log(uniform) / child["weight"], child["target"].alias("to"))
 
     def descend(node: Column, _level: Column) -> Column:
         return F.array_max(F.transform(F.get(tree, node), draw))["to"]
@@ -85,7 +85,7 @@ def plan_moves(
     rows: DataFrame, old: Sequence[Shard], new: Sequence[Shard], key: str = "doc_id"
 ) -> DataFrame:
     """The `rows` that a change of layout moves, counted by `old_shard` and `new_shard`."""
-    places = rows.select(shard_of(key, old).alias("old_shard"), shard_of(key, new).alias("new_shard"))
+    places = rows.select(shard_of(key, old), shard_of(key, new)).toDF("old_shard", "new_shard")
     moves = places.filter(F.col("old_shard") != F.col("new_shard"))
     return moves.groupBy("old_shard", "new_shard").agg(F.count("*").alias("rows"))
 
@@ -104,10 +104,9 @@ def _child_lists(layout: Sequence[Shard]) -> list[list[dict]]:
         for depth in range(_LEVELS if shard.weight else 0):
             children[path[:depth]][path[: depth + 1]].append(shard.weight)
     nodes = {path: position for position, path in enumerate(children)}
-    return [
-        [
-            {"name": json.dumps(path), "weight": math.fsum(below), "target": nodes.get(path, path[-1])}
-            for path, below in siblings.items()
-        ]
-        for siblings in children.values()
-    ]
+
+    def child(path: tuple, weights: list[float]) -> dict:
+        target = nodes.get(path, path[-1])
+        return {"name": json.dumps(path), "weight": math.fsum(weights), "target": target}
+
+    return [[child(*entry) for entry in siblings.items()] for siblings in children.values()]
