@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import csv_records, write_table
+from tests.support import csv_records, write_data_dir, write_table
 from tillbook.cli import main
 from tillbook.models.repurchase import RepurchaseModel
 from tillbook.plans.catalog import all_queries
@@ -81,6 +81,24 @@ def test_a_stream_job_works_through_the_files_that_are_there(tmp_path, capsys):
     assert capsys.readouterr().out.count("P-once") == 1
 
 
+def test_the_fact_table_is_built_once_and_then_only_refreshed(tmp_path, capsys):
+    def refresh(*options, payments=()):
+        data_dir = write_data_dir(
+            tmp_path / "in",
+            raw_customers=[(1, "1", "Only", "CH", at)],
+            raw_orders=[(month, "1", f"2025-{month}-1", "5", "USD", at) for month in "12"],
+            raw_payments=payments,
+        )
+        main(["refresh", data_dir, str(tmp_path / "out"), *options])
+        return capsys.readouterr().out
+
+    at = datetime(2025, 2, 3)
+    assert "2025-02-01" in refresh()
+    nothing_paid = [("P", "1", "0", "USD", "PAID", datetime(2025, 3, 1, 6))]
+    printed = refresh("--since", "2025-03-01T06:00", payments=nothing_paid)
+    assert printed == "Months rewritten: 2025-01\n"
+
+
 def test_missing_input_ends_with_a_message(tmp_path, capsys):
     with pytest.raises(SystemExit) as stop:
         main(["reports", str(tmp_path), str(tmp_path / "out")])

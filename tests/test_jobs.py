@@ -27,6 +27,7 @@ from tillbook.jobs.refresh import MonthlyFacts
 from tillbook.jobs.reports import run_csv_folder_reports, run_revenue_reports
 from tillbook.jobs.restatement import PublishedRevenue
 from tillbook.plans.catalog import all_queries
+from tillbook.reports.payments import payment_rate
 from tillbook.sources.csv_exports import CsvOptions
 from tillbook.sources.feeds import CUSTOMERS, FEEDS, PAYMENTS
 
@@ -154,7 +155,8 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, tmp_path):
     emptied = f"{facts.folder}/month={rewritten[-1]}"
     facts.read().drop("month").limit(0).write.parquet(emptied, "overwrite")
     assert facts.refresh(books, cutoff) == rewritten[-1:]
-    assert_matches_sql(facts.read().drop("month"), QUERIES["enriched_orders"], data_dir)
+    assert_matches_sql(facts.read().drop("month", "is_paid"), QUERIES["enriched_orders"], data_dir)
+    assert_matches_sql(payment_rate(facts.read()), QUERIES["payment_rate"], data_dir)
 
 
 def test_a_refresh_takes_in_orders_of_any_year(spark, tmp_path):

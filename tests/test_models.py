@@ -14,11 +14,11 @@ from tests.awkward_shop import awkward_tables
 from tests.support import assert_same_rows, cleaned, frame, rows_of, sample_data, write_data_dir
 from tillbook import Books
 from tillbook.models.behavior_clusters import BehaviorClusters, customer_behavior
-from tillbook.models.customer_value import CustomerValueModel, value_snapshots
+from tillbook.models.customer_value import CustomerValueModel, order_revenue
 from tillbook.models.missing_country import CountryModel
 from tillbook.models.payment_anomalies import AnomalyModel, payment_behavior
 from tillbook.models.repurchase import RepurchaseModel
-from tillbook.models.revenue_forecast import backtest_daily_revenue, forecast_daily_revenue
+from tillbook.models.revenue_forecast import RevenueModel, backtest_daily_revenue
 from tillbook.models.snapshots import customer_snapshots
 from tillbook.models.unpaid_orders import UnpaidOrderModel
 from tillbook.plans.catalog import queries_in
@@ -127,16 +127,45 @@ def test_customer_value_beats_repeating_the_last_quarter(spark, data_dir, tmp_pa
     assert errors.predicted_usd < errors.previous_usd
     assert 0.6 < result.predicted_usd.sum() / result.previous_usd.sum() < 1.5
 
-    snapshots = value_snapshots(Books.open(spark, data_dir).enriched, CUTOFF)
     model = CustomerValueModel.load(spark, str(tmp_path / "customer_value_forecast"))
-    rescored = model.score(snapshots)
-    assert_same_scores(rescored, result, "predicted_usd")
+    snapshots = model.snapshots(order_revenue(Books.open(spark, data_dir).enriched), CUTOFF)
+    assert_same_scores(model.score(snapshots), result, "predicted_usd")
+
+
+def test_an_active_blend_is_saved_with_the_value_model_and_can_be_left_out(
+    spark, data_dir, tmp_path
+):
+    data_dir = flooded(data_dir, tmp_path / "data", "2025-09-05", orders=1, payments=25_000)
+    with pytest.warns(UserWarning, match="blending"):
+        result = queries.customer_value_forecast(spark, data_dir, str(tmp_path)).toPandas()
+    model = CustomerValueModel.load(spark, str(tmp_path / "customer_value_forecast"))
+    snapshots = model.snapshots(order_revenue(Books.open(spark, data_dir).enriched), CUTOFF)
+    assert model.blend_share > 0.4
+    assert_same_scores(model.score(snapshots), result, "predicted_usd")
+
+    plain = model.score(snapshots, blend=False).agg(F.sum("predicted_usd")).first()[0]
+    assert plain == pytest.approx(result.actual_usd.sum(), rel=0.35)
+
+
+def test_snapshots_can_reach_back_to_the_first_order(spark):
+    days = [CUTOFF - timedelta(n) for n in (1000, 921, 920)]
+    orders = frame(spark, "customer_id string, order_date date", [("1", day) for day in days])
+    snapshots = customer_snapshots(orders, CUTOFF, None)
+    counts = rows_of(snapshots.select("periods_back", "orders", "next_orders"))
+    assert counts == [(back, 3, 0) for back in range(10)] + [(10, 2, 1)]
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, awkward_dir):
+    snapshots = customer_snapshots(Books.open(spark, awkward_dir).orders, CUTOFF)
+    with pytest.warns(UserWarning, match="did not converge"):
+        RepurchaseModel.fit(snapshots, max_iterations=1)
 
 
 @pytest.mark.parametrize(
     ("day", "orders", "payments"),
     [("2025-05-05", 1, 9000), ("2025-05-05", 9000, 1), ("2025-09-05", 1, 9000)],
 )
+@pytest.mark.filterwarnings("ignore:the model expects")
 def test_one_huge_order_does_not_derail_customer_value(
     spark, data_dir, tmp_path, day, orders, payments
 ):
@@ -148,13 +177,15 @@ def test_one_huge_order_does_not_derail_customer_value(
 
 
 @pytest.mark.parametrize("last_week", [10.0, 1000.0])
-def test_the_backtest_follows_a_jump_or_collapse_part_of_the_way(spark, last_week):
+def test_the_backtest_follows_a_jump_or_collapse_part_of_the_way(spark, tmp_path, last_week):
     daily = frame(
         spark,
         "date date, country string, total_orders int, total_revenue_usd double",
         [(CUTOFF + timedelta(n), "SE", 10, 100.0 if n < -7 else last_week) for n in range(-99, 0)],
     )
-    result = backtest_daily_revenue(daily, CUTOFF).toPandas()
+    with pytest.warns(UserWarning, match="blending"):
+        result = backtest_daily_revenue(daily, CUTOFF, str(tmp_path)).toPandas()
+    assert_same_scores(RevenueModel.load(spark, str(tmp_path)).forecast(), result, "forecast_usd")
     assert result.forecast_usd.between(*sorted([100, last_week])).all()
     assert 0.5 < result.forecast_usd.sum() / result.baseline_usd.sum() < 2
 
@@ -177,6 +208,7 @@ def test_the_revenue_forecast_beats_repeating_the_last_week(spark, data_dir):
     assert 0.6 < result.forecast_usd.sum() / result.baseline_usd.sum() < 1.5
 
 
+@pytest.mark.filterwarnings("ignore:the model expects")
 def test_the_revenue_forecast_follows_weekdays_and_trend_but_not_a_freak_day(spark):
     def revenue(n):
         weekend = (CUTOFF + timedelta(n)).weekday() >= 5
@@ -188,11 +220,21 @@ def test_the_revenue_forecast_follows_weekdays_and_trend_but_not_a_freak_day(spa
         "date date, country string, total_orders int, total_revenue_usd double",
         [(CUTOFF + timedelta(n), "SE", 10, usd) for n, usd in history.items()],
     )
-    forecast = [row[2] for row in rows_of(forecast_daily_revenue(daily, CUTOFF))]
+    forecast = [row[-1] for row in rows_of(RevenueModel.fit(daily, CUTOFF).forecast(blend=False))]
     assert forecast == pytest.approx([revenue(n) for n in range(28)], rel=0.05)
     assert forecast[21] > forecast[0]
 
 
+def test_the_revenue_forecast_learns_from_weeks_long_past(spark):
+    daily = frame(
+        spark,
+        "date date, country string, total_orders int, total_revenue_usd double",
+        [(CUTOFF - timedelta(n), "SE", 10, 1000.0) for n in range(141, 148)],
+    )
+    forecast = RevenueModel.fit(daily, CUTOFF).forecast(days=7).toPandas()
+    assert forecast.forecast_usd.between(1, 1000 * 0.2 * 0.8**20).all()
+
+
 def squared_distances(points: np.ndarray, groups: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """Each point's squared distance to the mean of its own group, and to the nearest mean."""
     codes, labels = pd.factorize(groups)

@@ -1,24 +1,22 @@
 """Properties of the physical plans that decide whether the queries hold up on large data."""
 
-import contextlib
-import io
 import re
+from datetime import date
 
 import pytest
 
+from tests.plans import is_shuffled_before_any_join, plan_of, recorded_plans, scans
+from tests.support import AS_IF_LARGE, sample_data, settings
+from tillbook import Books
+from tillbook.jobs.refresh import MonthlyFacts
+from tillbook.operators.joins import SMALL_INPUT_BYTES
 from tillbook.plans.catalog import all_queries, queries_in
+from tillbook.streaming.orders import OrderBalances
 
 QUERIES = all_queries()
 REPORTS = [*queries_in("preparation"), *queries_in("revenue"), *queries_in("payments")]
 
 
-def plan_of(table, mode="simple") -> str:
-    printed = io.StringIO()
-    with contextlib.redirect_stdout(printed):
-        table.explain(mode)
-    return printed.getvalue()
-
-
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_need_no_python_workers_and_no_nested_loops(spark, awkward_dir, name):
     plan = plan_of(QUERIES[name](spark, awkward_dir))
@@ -57,3 +55,69 @@ def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["top_underpaid_orders"](spark, awkward_dir))
     for name in "top_debtors_by_country", "order_audit_sample":
         assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES[name](spark, awkward_dir)))
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        # Orders are sampled once for both join keys, and read once.
+        ("revenue_reports_job", {"raw_customers": 1, "raw_orders": 2, "raw_payments": 1}),
+        ("payment_retry_recovery", {"raw_payments": 1}),
+        ("revenue_by_country_at_order_time", {"raw_customers": 2}),
+    ],
+)
+def test_large_feeds_are_not_scanned_again(spark_as_if_large, awkward_dir, name, expected):
+    with recorded_plans(spark_as_if_large) as plans:
+        QUERIES[name](spark_as_if_large, awkward_dir).collect()
+    assert {table: len(scans(plans, table)) for table in expected} == expected
+
+
+def test_the_folder_job_splits_each_line_once(spark_as_if_large, awkward_dir):
+    with recorded_plans(spark_as_if_large) as plans:
+        QUERIES["csv_folder_reports_job"](spark_as_if_large, awkward_dir)
+    headers, hot_files, records = scans(plans, "csv_lines")
+    splits = ["split(line_text" in "".join(scan) for scan in (headers, hot_files, records)]
+    assert splits == [False, False, True]
+
+
+@pytest.mark.parametrize(
+    ("name", "stored"),
+    [
+        ("paid_totals_merge", "stored_paid_totals/data"),
+        ("customer_master_upsert", "stored_customers/data"),
+        ("stream_retry_bursts", "runs/data"),
+        ("stream_unpaid_order_alerts", "alerts/data"),
+        ("stream_daily_revenue", "order-days"),
+        ("stream_order_intake", "known-customers"),
+    ],
+)
+def test_a_batch_moves_to_the_stored_rows_which_stay_in_place(
+    spark_as_if_large, awkward_dir, name, stored
+):
+    with recorded_plans(spark_as_if_large) as plans:
+        QUERIES[name](spark_as_if_large, awkward_dir)
+    found = scans(plans, stored)
+    assert len(found) >= 3 and not any(map(is_shuffled_before_any_join, found))
+
+
+def test_balances_join_the_master_in_place_and_keep_hot_customers_spread(
+    spark_as_if_large, awkward_dir, tmp_path
+):
+    books = Books.open(spark_as_if_large, awkward_dir)
+    job = OrderBalances(spark_as_if_large, str(tmp_path), books.customers, books.hot_keys)
+    with recorded_plans(spark_as_if_large) as plans:
+        job.transform(books.raw_orders, books.raw_payments).collect()
+    assert not any(map(is_shuffled_before_any_join, scans(plans, "known-customers")))
+    usual, hot = map(is_shuffled_before_any_join, scans(plans[-1:], "raw_orders"))
+    assert usual and not hot
+
+
+def test_a_few_late_rows_shuffle_no_whole_feed(spark, tmp_path):
+    books, cutoff = Books.open(spark, sample_data("sf0.01")), date(2025, 12, 31)
+    facts = MonthlyFacts(spark, str(tmp_path))
+    facts.build(books.received_before(cutoff))
+    feeds_are_large = {**AS_IF_LARGE, SMALL_INPUT_BYTES: "50000"}
+    with settings(spark, feeds_are_large), recorded_plans(spark) as plans:
+        assert facts.refresh(books, cutoff)
+    whole = [scan for scan in scans(plans, "raw_") if "GreaterThanOrEqual" not in scan[0]]
+    assert len(whole) == 3 and not any(map(is_shuffled_before_any_join, whole))

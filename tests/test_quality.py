@@ -43,7 +43,30 @@ def test_repeated_order_ids_are_told_apart_by_what_differs(spark, shop):
 
 
 def test_redeliveries_and_instalments_are_no_double_charges(spark, shop):
-    assert rows_of(queries.double_charges(spark, shop)) == [("resent", "1", 20, "EUR", 2, 22)]
+    assert rows_of(queries.double_charges(spark, shop)) == [("resent", "1", 20, "EUR", 2, 0, 22)]
+
+
+def test_a_double_charge_may_be_in_another_currency_and_is_reduced_by_refunds(spark, tmp_path):
+    orders = {"abroad": "100", "refunded": "100", "partly": "100", "rounded": "33.33"}
+    payments = [
+        *[(f"{order} {n}", order, "110", "USD", "PAID") for order in orders for n in (1, 2)],
+        *[(f"cents {n}", "rounded", "36.66", "USD", "PAID") for n in (1, 2, 3)],
+        *[("delivered twice", "partly", "30", "EUR", "REFUNDED")] * 2,
+        ("too much", "refunded", "150", "USD", "REFUNDED"),
+    ]
+    data_dir = write_data_dir(
+        tmp_path,
+        raw_customers=[(1, "1", None, "SE", day(0))],
+        raw_orders=[(order, "1", "2025-5-1", due, "EUR", day(0)) for order, due in orders.items()],
+        raw_payments=[(*payment, day(0)) for payment in payments],
+    )
+    found = queries.double_charges(spark, data_dir).drop("customer_id", "amount", "currency")
+    assert rows_of(found) == [
+        ("abroad", 2, 0, 110),
+        ("partly", 2, 33, 77),
+        ("refunded", 2, 150, 0),
+        ("rounded", 3, 0, 73.32),
+    ]
 
 
 def test_collection_counts_each_payment_once_from_the_day_it_first_arrived(spark, shop):
@@ -51,6 +74,18 @@ def test_collection_counts_each_payment_once_from_the_day_it_first_arrived(spark
     assert rows_of(collection_curve(spark, shop)) == [(date(2025, 5, 1), 4, 110, *shares)]
 
 
+@pytest.mark.parametrize(
+    ("as_of", "shares"),
+    [
+        (date(2025, 5, 8), (None, None, None, None, 45)),
+        (date(2025, 6, 29), (25, 45, None, None, 65)),
+        (date(2025, 6, 30), (25, 45, 65, None, 65)),
+    ],
+)
+def test_a_wait_that_has_not_ended_for_the_whole_month_has_no_share(spark, shop, as_of, shares):
+    assert rows_of(collection_curve(spark, shop, as_of)) == [(date(2025, 5, 1), 4, 110, *shares)]
+
+
 def test_unreadable_values_are_grouped_by_shape(spark):
     values = ["12,50 EUR", " 7,5 kr ", "see the note", "n/a", "5", " ", None, "word " * 9000]
     table = frame(spark, "amount string", [(value,) for value in values])

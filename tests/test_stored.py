@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -64,6 +65,28 @@ def test_upserts_and_deletes_act_like_a_dictionary_across_rewrites(spark, tmp_pa
     assert (len(in_use), len(obsolete)) == (2, 6) and not in_use & obsolete
 
 
+def test_small_batches_are_compacted_without_rewriting_a_large_part(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "it's 100% odd"), SCHEMA, ["key"], rewrite_after=3)
+    table.upsert("large", spark.range(20_000).selectExpr("string(id) AS key", "id AS n"))
+    large_files = set(table.read().inputFiles())
+    for key in "01234":
+        table.upsert(key, frame(spark, SCHEMA, [(key, 0)]), deleted=F.lit(True))
+    assert large_files < set(table.read().inputFiles()) and len(table.obsolete_folders()) == 4
+    assert table.read().agg(F.min("n"), F.count("*")).first() == (5, 19_995)
+
+
+def test_a_lookup_in_a_large_table_reads_only_the_buckets_of_its_keys(spark_as_if_large, tmp_path):
+    table = KeyedTable(spark_as_if_large, str(tmp_path), SCHEMA, ["key"])
+    table.upsert("all", spark_as_if_large.range(100).selectExpr("string(id) AS key", "id AS n"))
+    # Every other bucket is corrupted on purpose, so that reading it would fail.
+    buckets = tmp_path.rglob("*.parquet")
+    others = [path for path in buckets if 7 not in pd.read_parquet(path).n.values]
+    for path in others:
+        path.write_text("not Parquet")
+    wanted = frame(spark_as_if_large, "key string", [("7",)])
+    assert len(others) == 7 and rows_of(table.read(wanted)) == [("7", 7)]
+
+
 def test_a_batch_name_cannot_leave_the_table_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="batch name"):
         AppendTable(spark, str(tmp_path), SCHEMA).append("../x", frame(spark, SCHEMA, [("a", 1)]))

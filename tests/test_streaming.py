@@ -108,6 +108,21 @@ def test_an_alert_is_due_after_the_grace_and_withdrawn_by_a_timely_payment(spark
     assert rows_of(inbox.run(job)) == [("B", "1", NOON, 11)]
 
 
+def test_the_alerts_of_a_flooding_id_are_spread_and_still_withdrawn(
+    spark, tmp_path, inbox, monkeypatch
+):
+    monkeypatch.setattr("tillbook.streaming.orders.ALERTS_PER_SALT", 10)
+    job = UnpaidOrderAlerts(spark, str(tmp_path / "job"))
+    inbox.deliver(PAYMENTS, [])
+    for count in (5, 55):
+        inbox.deliver(ORDERS, [("hot", "1", "2025-3-8", "10", "EUR", NOON)] * count)
+        inbox.run(job)
+    per_salt = [row["count"] for row in job.alerts.read().groupBy("salt").count().collect()]
+    assert sum(per_salt) == 60 and max(per_salt) <= 25
+    inbox.deliver(PAYMENTS, [("p", "hot", "1", "USD", "PAID", NOON)])
+    assert inbox.run(job).isEmpty()
+
+
 @pytest.mark.parametrize("chosen", [None, "2"])
 def test_state_is_on_disk_in_one_store_per_core_unless_chosen(spark, tmp_path, inbox, chosen):
     session, partitions = spark.newSession(), "spark.sql.shuffle.partitions"
@@ -135,5 +150,5 @@ def test_a_replay_takes_several_batches_and_copies_only_if_it_must(
         job = PaymentHealth(spark, str(tmp_path / "job"))
         result = job.run(replay_table(spark, table, PAYMENTS, str(staging_dir)))
     assert len(job.windows.batches()) == 3
-    assert staging_dir.exists() == (file_count == 1)
+    assert (staging_dir / PAYMENTS.name).exists() == (file_count == 1)
     assert_matches_sql(result, queries.stream_payment_health, awkward_dir)

@@ -73,7 +73,8 @@ class Books:
     @cached_property
     def hot_keys(self) -> HotKeys:
         """The customer and order ids that flood the order feed, for the joins that need them."""
-        return HotKeys(cleaning.normalize_text(self.raw_orders.select("order_id", "customer_id")))
+        keys = ["order_id", "customer_id"]
+        return HotKeys(cleaning.normalize_text(self.raw_orders.select(*keys)), together=keys)
 
     @cached_property
     def well_formed_orders(self) -> DataFrame:

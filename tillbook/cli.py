@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.books import Books
 from tillbook.functions.money import decimals_as_doubles
+from tillbook.jobs.refresh import MonthlyFacts
 from tillbook.jobs.reports import ReportRun, run_csv_folder_reports, run_revenue_reports
 from tillbook.plans.catalog import Query, all_queries
 from tillbook.rules import STANDARD_RULES, Rules
@@ -21,7 +22,7 @@ from tillbook.sources.feeds import FEEDS, MissingColumnsError, table_location
 from tillbook.streaming.customers import LatestCustomers
 from tillbook.streaming.orders import OrderBalances, OrderIntake, UnpaidOrderAlerts
 from tillbook.streaming.payments import DailyRevenue, PaymentDedup, PaymentHealth, RetryBursts
-from tillbook.streaming.sources import stream_feed
+from tillbook.streaming.sources import ChangedInputError, stream_feed
 
 # Each streaming job, and the attributes of `Books` that it takes besides its streams.
 _STREAM_JOBS = {
@@ -42,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.run(args)
-    except (FileNotFoundError, MissingColumnsError, DamagedCsvError) as problem:
+    except (FileNotFoundError, MissingColumnsError, DamagedCsvError, ChangedInputError) as problem:
         parser.exit(1, f"tillbook: {problem}\n")
     except (AnalysisException, SparkRuntimeException) as problem:
         # The first line names the missing column or damaged record; the rest is Spark's own.
@@ -68,6 +69,17 @@ def _parser() -> argparse.ArgumentParser:
         "csv-reports", parents=[job], help="write the main reports from folders of unchecked CSV"
     ).set_defaults(run=_run_csv_reports)
 
+    refresh = commands.add_parser(
+        "refresh", parents=[job], help="build the monthly fact table, or take late rows into it"
+    )
+    refresh.add_argument(
+        "--since",
+        type=datetime.fromisoformat,
+        metavar="TIME",
+        help="only refresh, with the rows received from then on",
+    )
+    refresh.set_defaults(run=_run_refresh)
+
     stream = commands.add_parser("stream", parents=[job], help="follow the feeds as files arrive")
     stream.add_argument("--job", choices=_STREAM_JOBS, required=True)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
@@ -130,6 +142,17 @@ def _run_csv_reports(args: argparse.Namespace) -> None:
     _show_run(run, args)
 
 
+def _run_refresh(args: argparse.Namespace) -> None:
+    spark = build_session()
+    books = Books.open(spark, args.input_dir, _rules(args))
+    facts = MonthlyFacts(spark, args.output_dir)
+    if args.since:
+        months = facts.refresh(books, args.since)
+        print("Months rewritten:", ", ".join(f"{month:%Y-%m}" for month in months) or "none")
+    else:
+        _show("order_facts", facts.build(books).orderBy("month").drop("fingerprint"), args.show)
+
+
 def _run_stream(args: argparse.Namespace) -> None:
     spark = build_session()
     books = Books.open(spark, args.input_dir, _rules(args))

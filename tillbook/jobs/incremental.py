@@ -1,7 +1,9 @@
 """Stored tables that take in a feed batch by batch, without rereading earlier deliveries."""
 
+import warnings
 from abc import ABC, abstractmethod
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +13,24 @@ from tillbook.functions.money import USD, sum_usd
 from tillbook.operators import cleaning
 from tillbook.operators.dedup import keep_last
 from tillbook.rules import STANDARD_RULES, Rules
+from tillbook.sources import files
 from tillbook.sources.stored import KeyedTable
 
 _ARRIVAL_BATCH = "received-through-"
 _TIME_IN_NAME = "%Y%m%dT%H%M%S.%f"
 
 
+class _Mark(NamedTuple):
+    """How far a catch-up got: the feed's first `rows`, which arrived `through` some time."""
+
+    through: datetime
+    rows: int
+
+    @property
+    def name(self) -> str:
+        return f"{_ARRIVAL_BATCH}{self.through.strftime(_TIME_IN_NAME)}-{self.rows}"
+
+
 class IncrementalTable(ABC):
     """A keyed table whose final rows do not depend on how its feed was cut into batches."""
 
@@ -40,30 +54,48 @@ class IncrementalTable(ABC):
         return self.table.merge(batch, self._combine(self._contributions(raw)), self._combine)
 
     def catch_up(self, raw: DataFrame, batches: int = 3) -> None:
-        """Merge the rows that arrived after the last catch-up, in equal spans of `received_at`.
+        """Merge the rows that the feed has gained, in equal spans of `received_at`.
 
-        Progress is kept in the batch names, so a stopped run resumes where it was. The feed must
-        be complete up to its newest `received_at`.
+        Each batch's name says how far it got and how many rows the feed had by then, so a stopped
+        run resumes where it was. The rows of its last instant are kept beside the table, since
+        more may yet arrive with the same time. If the feed has changed before that instant, the
+        stored rows can no longer be trusted, and the table is built anew with a warning.
         """
-        received = F.col("received_at")
-        done = self._caught_up_to()
-        pending = raw if done is None else raw.filter(received > wall_clock(done))
-        first, last = pending.agg(F.min(received), F.max(received)).first()
-        if first is None:
-            return
-        ends = {first + (last - first) * step / batches for step in range(1, batches + 1)}
-        for end in sorted(ends):
-            name = _ARRIVAL_BATCH + end.strftime(_TIME_IN_NAME)
-            self.merge(name, pending.filter(received <= wall_clock(end)))
-            pending = raw.filter(received > wall_clock(end))
-
-    def _caught_up_to(self) -> datetime | None:
-        ends = (
-            datetime.strptime(name.removeprefix(_ARRIVAL_BATCH), _TIME_IN_NAME)
-            for name in self.table.batches()
-            if name.startswith(_ARRIVAL_BATCH)
-        )
-        return max(ends, default=None)
+        received, mark = F.col("received_at"), self._last_mark()
+        pending, taken = raw, 0
+        if mark:
+            edge = self.table.spark.read.schema(raw.schema).parquet(self._edge_folder(mark))
+            ties = raw.filter(received == wall_clock(mark.through)).exceptAll(edge)
+            pending, taken = raw.filter(received > wall_clock(mark.through)).union(ties), mark.rows
+        first, last, count = pending.agg(F.min(received), F.max(received), F.count("*")).first()
+        if mark and taken + count != (total := raw.count()):
+            warnings.warn(f"rows before {mark.through} have changed; rebuilding", stacklevel=2)
+            newest = raw.agg(F.max(received)).first()[0] or mark.through
+            name = self._prepare(_Mark(newest, total), raw)
+            self.table.replace(name, self._combine(self._contributions(raw)))
+        elif count:
+            ends = sorted({last - (last - first) * step / batches for step in range(batches)})
+            counts = pending.agg(*(F.count_if(received <= wall_clock(end)) for end in ends)).first()
+            for end, rows in zip(ends, counts):
+                name = self._prepare(_Mark(end, taken + rows), raw)
+                self.merge(name, pending.filter(received <= wall_clock(end)))
+                pending = raw.filter(received > wall_clock(end))
+
+    def _prepare(self, mark: _Mark, raw: DataFrame) -> str:
+        """Keep the rows of the mark's last instant, and return the name for its batch."""
+        edge = raw.filter(F.col("received_at") == wall_clock(mark.through))
+        edge.write.parquet(self._edge_folder(mark), mode="overwrite")
+        return mark.name
+
+    def _edge_folder(self, mark: _Mark) -> str:
+        return files.join(self.table.folder, "edges", mark.name)
+
+    def _last_mark(self) -> _Mark | None:
+        names = [name for name in self.table.batches() if name.startswith(_ARRIVAL_BATCH)]
+        if not names:
+            return None
+        through, rows = names[-1].removeprefix(_ARRIVAL_BATCH).split("-")
+        return _Mark(datetime.strptime(through, _TIME_IN_NAME), int(rows))
 
 
 class CustomerMaster(IncrementalTable):

@@ -1,65 +1,90 @@
 """The order fact table stored by order month, and refreshed where late data changes it."""
 
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.books import Books
 from tillbook.functions.dates import is_one_of, month_start, wall_clock
 from tillbook.functions.money import AMOUNT, USD, sum_usd, zero_if_null
-from tillbook.operators.cleaning import normalize_text, well_formed_orders
+from tillbook.operators import cleaning
 from tillbook.operators.enrichment import FACT_COLUMNS, enrich_orders
 from tillbook.operators.joins import lookup_join
 from tillbook.sources import files
+from tillbook.sources.feeds import FEEDS, ORDERS
 from tillbook.sources.scratch import materialize
+from tillbook.sources.stored import AppendTable
 
 _SCHEMA = (
     f"order_id string, customer_id string, order_date date, amount {AMOUNT}, currency string, "
-    f"country string, total_paid_usd {USD}, month date"
+    f"country string, total_paid_usd {USD}, is_paid boolean, month date"
 )
+_SUMMARY = f"month date, rows long, paid_rows long, revenue_usd {USD}, fingerprint decimal(38,0)"
 
 
 class MonthlyFacts:
-    """Enriched orders as the Parquet table `order_facts/`, with one partition per order month."""
+    """Enriched orders as the Parquet table `order_facts/`, with one partition per order month.
+
+    A log within it, which Parquet readers skip, says what each month should hold.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.folder = files.join(output_dir, "order_facts")
 
     def read(self) -> DataFrame:
-        """The stored orders, with their `month`."""
+        """The stored orders, with `is_paid` and their `month`."""
         return self.spark.read.schema(_SCHEMA).parquet(self.folder)
 
     def summary(self) -> DataFrame:
         """A snapshot of each stored month's `rows`, `revenue_usd` and `fingerprint`."""
         return materialize(_summarize(self.read()), "month-summary")
 
-    def build(self, books: Books) -> None:
-        """Write the whole table in place of an earlier one."""
-        self._write(_with_month(books.enriched), "static")
+    def build(self, books: Books) -> DataFrame:
+        """Write the whole table, and return its summary as first written.
+
+        Feeds only grow, so a table that was built from as many rows of each is left as it is,
+        together with the refreshes that it has had since.
+        """
+        name = "built-from-" + "-".join(str(books.raw(feed).count()) for feed in FEEDS)
+        if name not in self._log().batches():
+            self._write(_with_month(books.enriched), "static")
+            self._log().append(name, _summarize(self.read()))
+        return self._log().read(name)
 
     def refresh(self, books: Books, since: date | datetime) -> list[date]:
         """Take in the rows received from `since` on, and return the months that were rewritten.
 
-        Months that the late rows touch are recomputed, and rewritten only if they then differ
-        from what is stored. Repeating a refresh therefore writes nothing, and repeating one that
-        stopped midway writes the rest. Feeds only grow, so no month ever has to be removed.
+        Only the orders that the late rows concern are parsed and joined again. The feeds are
+        scanned for them, without a shuffle while their keys are few enough to broadcast. A month
+        is rewritten only if those orders differ from the stored ones, so repeating a refresh
+        writes nothing. A month that a stop left incomplete is computed anew.
         """
-        touched = is_one_of(month_start("order_date"), _touched_months(books, since))
-        orders = books.well_formed_orders.filter(touched)
-        enriched = enrich_orders(
-            orders, books.customers, books.paid_totals, hot_keys=books.hot_keys
-        )
-        fresh = materialize(_with_month(enriched), "touched-months")
-        wanted = _summarize(fresh).collect()
-        same_months = self.read().filter(is_one_of("month", (row.month for row in wanted)))
-        stored = set(_summarize(same_months).collect())
-        changed = sorted(row.month for row in wanted if row not in stored)
+        log = self._log()
+        if not (entries := log.batches()):
+            raise FileNotFoundError(f"{self.folder} holds no finished table to refresh")
+        expected, stored = log.read(entries[-1]), self.read()
+        counted = stored.groupBy("month").count()
+        broken = _months(expected.select("month", "rows").subtract(counted))
+
+        is_concerned = _concern(books, since)
+        stored = is_concerned(stored.filter(~is_one_of("month", broken)))
+        fresh = materialize(_recompute(books, is_concerned, broken), "refreshed-orders")
+        changed = _months(_summarize(fresh).subtract(_summarize(stored.filter("concerned"))))
         if changed:
-            self._write(fresh.filter(is_one_of("month", changed)), "dynamic")
+            rewritten = is_one_of("month", changed)
+            untouched = stored.filter(~F.col("concerned")).select(*fresh.columns)
+            months = untouched.union(fresh).filter(rewritten)
+            outcome = expected.filter(~rewritten).union(_summarize(months))
+            log.append(f"refresh-{len(entries)}", outcome)
+            self._write(months, "dynamic")
         return changed
 
+    def _log(self) -> AppendTable:
+        return AppendTable(self.spark, files.join(self.folder, "_log"), _SUMMARY)
+
     def _write(self, facts: DataFrame, overwrite_mode: str) -> None:
         # Rebalancing gives a small month one file and spreads a large one over many tasks.
         writer = facts.hint("rebalance", "month").write.partitionBy("month")
@@ -82,23 +107,58 @@ def compare_summaries(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _touched_months(books: Books, since: date | datetime) -> list[date]:
-    """The months of the orders that are late, or that have a late payment or customer record."""
+def _concern(books: Books, since: date | datetime) -> Callable[[DataFrame], DataFrame]:
+    """A function that marks the orders `concerned` by a late order, payment or customer record."""
     late = F.col("received_at") >= wall_clock(since)
-    orders = normalize_text(books.raw_orders).withColumn("touched", late)
-    for key, feed in ("order_id", books.counted_payments), ("customer_id", books.customer_records):
-        late_keys = feed.filter(late).select(key).distinct().withColumn("has_news", F.lit(True))
-        orders = (
-            lookup_join(orders, late_keys, key, "left", hot_keys=books.hot_keys)
-            .withColumn("touched", F.coalesce("has_news", "touched"))
-            .drop("has_news")
-        )
-    touched = well_formed_orders(orders.filter("touched"), books.rules)
-    return [month for (month,) in touched.select(month_start("order_date")).distinct().collect()]
+    late_orders = books.well_formed_orders.filter(late).select(_order_key().alias("order_key"))
+    late_keys = (
+        late_orders.union(books.counted_payments.filter(late).select("order_id")),
+        books.customer_records.filter(late).select("customer_id"),
+    )
+    # Once stored, the keys have their true size instead of that of the feeds behind them.
+    late_keys = [materialize(keys.distinct(), "late-keys") for keys in late_keys]
+
+    def mark(orders: DataFrame) -> DataFrame:
+        orders = orders.withColumns({"order_key": _order_key(), "concerned": F.lit(False)})
+        for keys in late_keys:
+            joined = lookup_join(orders, keys.withColumn("late", F.lit(True)), keys.columns, "left")
+            orders = joined.withColumn("concerned", F.coalesce("late", "concerned")).drop("late")
+        return orders.drop("order_key")
+
+    return mark
+
+
+def _order_key() -> Column:
+    # No trimmed id starts with a space, so a customer's orders without ids get a key of their own.
+    return F.coalesce("order_id", F.concat(F.lit(" "), "customer_id"))
+
+
+def _recompute(
+    books: Books, is_concerned: Callable[[DataFrame], DataFrame], whole_months: Sequence[date]
+) -> DataFrame:
+    """The facts of the concerned orders and of some whole months, from just their own rows."""
+    raw = is_concerned(cleaning.normalize_text(books.raw_orders.select(*ORDERS.columns)))
+    wanted = F.col("concerned")
+    if whole_months:
+        wanted |= is_one_of(month_start("order_date"), whole_months)
+    orders = cleaning.well_formed_orders(raw, books.rules).filter(wanted)
+    orders = materialize(orders.select(*ORDERS.columns), "concerned-orders")
+
+    def own_rows(feed: DataFrame, key: str) -> DataFrame:
+        keys = orders.select(key).distinct()
+        return lookup_join(cleaning.normalize_text(feed), keys, key, "left_semi")
+
+    customers = cleaning.clean_customers(own_rows(books.raw_customers, "customer_id"))
+    paid = cleaning.paid_totals(own_rows(books.raw_payments, "order_id"), books.rules)
+    return _with_month(enrich_orders(orders, customers, paid))
+
+
+def _months(rows: DataFrame) -> list[date]:
+    return sorted(row.month for row in rows.select("month").collect())
 
 
 def _with_month(enriched: DataFrame) -> DataFrame:
-    return enriched.select(*FACT_COLUMNS, month_start("order_date").alias("month"))
+    return enriched.select(*FACT_COLUMNS, "is_paid", month_start("order_date").alias("month"))
 
 
 def _summarize(facts: DataFrame) -> DataFrame:
@@ -106,6 +166,7 @@ def _summarize(facts: DataFrame) -> DataFrame:
     row_hash = F.xxhash64(*FACT_COLUMNS).cast("decimal(28,0)")
     return facts.groupBy("month").agg(
         F.count("*").alias("rows"),
+        F.count_if("is_paid").alias("paid_rows"),
         sum_usd("total_paid_usd").alias("revenue_usd"),
         F.sum(row_hash).alias("fingerprint"),
     )

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillbook.books import Books
 from tillbook.functions.money import sum_usd
-from tillbook.operators.enrichment import FACT_COLUMNS
+from tillbook.operators.cleaning import PAID, total_per_order
+from tillbook.operators.enrichment import FACT_COLUMNS, enrich_orders
 from tillbook.reports import customers, payments, receivables, revenue, trends
 from tillbook.rules import STANDARD_RULES, Rules
 from tillbook.sources import files
@@ -68,13 +69,18 @@ def write_revenue_reports(books: Books, output_dir: str) -> ReportRun:
 
     Each report replaces the folder of its name under `output_dir`.
     """
-    facts = _fact_table(books)
+    # The largest feed is read once, for both the money paid and the statuses.
+    attempts = payments.attempts_per_status(books.raw_payments, books.rules)
+    attempts = materialize(attempts, "attempts")
+    paid = total_per_order(attempts.filter(F.col("status") == PAID).dropna())
+    facts = _fact_table(books, paid)
     gaps = receivables.order_payment_gap(facts, books.rules.rates)
-    statuses = payments.payment_status_breakdown(books.raw_payments, facts)
+    statuses = payments.attempts_by_order_date(attempts, facts)
     tickets = customers.avg_ticket_over_time(facts)
     currencies = revenue.revenue_by_currency(facts)
     segments = customers.customer_spend_segments(facts)
-    changes, averages = trends.daily_revenue_dod(facts), trends.revenue_moving_avg(facts)
+    daily = materialize(trends.daily_revenue(facts).toDF("order_date", "total_paid_usd"), "daily")
+    changes, averages = trends.daily_revenue_dod(daily), trends.revenue_moving_avg(daily)
     reports = {
         **_core_reports(facts),
         "order_payment_gap": Report(gaps, "gap_usd"),
@@ -105,13 +111,17 @@ def write_core_reports(
     delivery: CsvDelivery, output_dir: str, rules: Rules = STANDARD_RULES
 ) -> ReportRun:
     """Save the three main reports; records that cannot be loaded go to `quarantine`."""
-    save_table(delivery.set_aside(), files.join(output_dir, "quarantine"))
-    facts = _fact_table(Books(delivery.read_feed, rules))
+    feeds, set_aside = delivery.load()
+    save_table(set_aside, files.join(output_dir, "quarantine"))
+    books = Books(feeds.__getitem__, rules)
+    facts = _fact_table(books, books.paid_totals)
     return ReportRun(_save(facts.sparkSession, _core_reports(facts), output_dir))
 
 
-def _fact_table(books: Books) -> DataFrame:
-    return materialize(books.enriched.select(*FACT_COLUMNS, "is_paid"), "order-facts")
+def _fact_table(books: Books, paid_totals: DataFrame) -> DataFrame:
+    orders = books.well_formed_orders
+    enriched = enrich_orders(orders, books.customers, paid_totals, hot_keys=books.hot_keys)
+    return materialize(enriched.select(*FACT_COLUMNS, "is_paid"), "order-facts")
 
 
 def _core_reports(facts: DataFrame) -> dict[str, Report]:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import ROUNDED
 from tillbook.sources import files
-from tillbook.sources.scratch import save_table
-from tillbook.sources.stored import KeyedTable, checked_batch_name
+from tillbook.sources.scratch import materialize, save_table
+from tillbook.sources.stored import KeyedTable
 
 _KEY = ["date", "country"]
 _SCHEMA = f"date date, country string, total_orders long, total_revenue_usd {ROUNDED}"
@@ -24,20 +24,24 @@ class PublishedRevenue:
         """The report as it now stands."""
         return self.table.read()
 
-    def publish(self, edition: str, report: DataFrame) -> DataFrame:
-        """Make `report` the stored one, and return the changes that this edition brought.
+    def editions(self) -> list[str]:
+        """The names of the editions published so far, oldest first."""
+        return self.table.batches()
 
-        The changes are saved before they are applied. Publishing an edition again changes
-        nothing more and returns the same list.
+    def publish(self, report: DataFrame) -> DataFrame:
+        """Make `report` the stored one, and return the changes that this brought.
+
+        The changes are saved before they are applied. A report that equals the stored one makes
+        no new edition.
         """
-        folder = files.join(self.folder, "changes", checked_batch_name(edition))
-        if edition in self.table.batches():
-            return self.spark.read.parquet(folder)
-        changes = save_table(report_changes(self.read(), report), folder)
-        rows = changes.withColumnsRenamed(
-            {"new_orders": "total_orders", "new_revenue_usd": "total_revenue_usd"}
-        )
-        self.table.upsert(edition, rows, deleted=F.col("action") == "delete")
+        changes = materialize(report_changes(self.read(), report), "report-changes")
+        if not (self.editions() and changes.isEmpty()):
+            edition = f"edition-{len(self.editions()) + 1}"
+            changes = save_table(changes, files.join(self.folder, "changes", edition))
+            rows = changes.withColumnsRenamed(
+                {"new_orders": "total_orders", "new_revenue_usd": "total_revenue_usd"}
+            )
+            self.table.upsert(edition, rows, deleted=F.col("action") == "delete")
         return changes
 
 

@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.chunk_encoder import ID_TYPE, ChunkEncoder, chunks
-from tillbook.llm.documents import whole_text
+from tillbook.llm.documents import join_lookup, whole_text
 from tillbook.llm.workers import batch_function, map_batches, map_rows, tuples
-from tillbook.operators.joins import lookup_join
 from tillbook.sources.scratch import materialize
 
 _MAX_FILTER_WORDS = 2**22
@@ -70,9 +69,9 @@ def encode_documents(
         return doc_ids, _as_lists([ids for ids, _ in results]), [reused for _, reused in results]
 
     held = materialize(map_rows(texts, cut, "holder long, digest binary"), "chunks")
-    shared = held.groupBy("digest").agg(F.min("holder").alias("owner"), F.count("*").alias("holders"))
-    shared = materialize(shared.filter(F.col("holders") > 1).drop("holders"), "shared-chunks")
-    uses = materialize(lookup_join(held, shared, "digest", "left_semi").distinct(), "chunk-uses")
+    shared = held.groupBy("digest").agg(F.min("holder").alias("holder"), F.count("*").alias("uses"))
+    shared = materialize(shared.filter(F.col("uses") > 1).drop("uses"), "shared-chunks")
+    uses = materialize(join_lookup(held, shared, "digest", "left_semi").distinct(), "chunk-uses")
     may_share = _membership_filter(uses, "holder")
 
     def select_sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -86,11 +85,11 @@ def encode_documents(
         return (assemble(batch["doc_id"], batch["text"], batch["known"]) for batch in batches)
 
     sharing = map_batches(texts, select_sharing, "holder long not null, doc_id long, text string")
-    owned = shared.groupBy(F.col("owner").alias("holder")).agg(F.collect_list("digest").alias("owned"))
+    owned = shared.groupBy("holder").agg(F.collect_list("digest").alias("owned"))
     owners = sharing.join(owned, "holder").select("text", "owned")
     encoded = map_rows(owners, encode_owned, "digest binary, ids binary")
     known = F.map_from_entries(F.collect_set(F.struct("digest", "ids"))).alias("known")
-    deliveries = lookup_join(uses, encoded, "digest").groupBy("holder").agg(known)
+    deliveries = join_lookup(uses, encoded, "digest").groupBy("holder").agg(known)
 
     schema = "doc_id long, token_ids array<int>, reused_chars long"
     with_chunks = map_batches(sharing.join(deliveries, "holder", "left"), encode_sharing, schema)

@@ -4,19 +4,25 @@ Ids travel as bytes, four to an id, which join and compare faster than lists of
 """
 
 import re
+import string
+from array import array
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
-ID_TYPE = np.dtype("<i4")
+ID_TYPE = np.dtype(np.int32)
 
 # Unicode white space: Python's, without the four ASCII separators that only Python counts.
 _SPACE, _NO_SPACE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 _WORD = re.compile(rf"{_SPACE}*{_NO_SPACE}+|\s+")
 _WORD_END = re.compile(rf"{_NO_SPACE}(?={_SPACE})")
 
+# The usual kind of word: a space, Latin letters, and perhaps a full stop or comma.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f"( [{_LETTERS}]+)([.,]?)")
+
 # A text on which a tokenizer shows whether its tokens reach from one word into the next.
 _PROBE = "It's one of  the 12 tests,\n\nin a\tcafé of the New York kind. "
 
@@ -55,15 +61,21 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._words = _WordIds(self.tokenizer, max_words)
-        if self.encode(_PROBE) != self._words[_PROBE]:
-            raise ValueError("this tokenizer's tokens depend on neighbouring words")
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        probe = _PROBE + " ".join(f"{one} x{one}x {one}, {one}." for one in (_LETTERS, *added))
+        for spelling in (_spelling(self.tokenizer), None):
+            self._words = _WordIds(self.tokenizer, spelling, max_words)
+            if self.encode(probe) == self._words[probe]:
+                return
+        raise ValueError("this tokenizer's tokens depend on neighbouring words")
 
     def encode(self, text: str) -> bytes:
         """The ids of a text or chunk by itself."""
         return b"".join(map(self._words.__getitem__, _WORD.findall(text)))
 
-    def assemble(self, text: str, known: Mapping[bytes, bytes], mean_chars: int) -> tuple[bytes, int]:
+    def assemble(
+        self, text: str, known: Mapping[bytes, bytes], mean_chars: int
+    ) -> tuple[bytes, int]:
         """The ids of a text, and how many of its characters came from `known` chunks."""
         ids, done, reused = bytearray(), 0, 0
         for start, end, digest in chunks(text, mean_chars) if known else ():
@@ -98,12 +110,25 @@ class ChunkEncoder:
 
 
 class _WordIds(dict):
-    def __init__(self, tokenizer: Tokenizer, max_words: int):
+    """The ids of words, encoded when first asked for.
+
+    Given a `spelling`, plain words go straight to the tokenizer's model, which takes a third of
+    the time of passing its normalizer and splitter too.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, spelling: dict[int, str] | None, max_words: int):
         super().__init__()
-        self._tokenizer, self._max_words = tokenizer, max_words
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        self._spelling, self._max_words = spelling, max_words
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        plain = self._spelling and _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        elif plain[2]:
+            ids = self[plain[1]] + self[plain[2]]
+        else:
+            ids = _packed([token.id for token in self._merge(word.translate(self._spelling))])
         if len(word) <= 64:
             if len(self) >= self._max_words:
                 # Common words came first, so the newer half makes room.
@@ -113,6 +138,24 @@ class _WordIds(dict):
         return ids
 
 
+def _spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What the tokenizer's model gets to see for each character of a plain word."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    if splitter is None:
+        return None
+
+    def seen(text: str) -> str:
+        normalized = normalizer.normalize_str(text) if normalizer is not None else text
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(normalized))
+
+    letters = {letter: seen(" a" + letter).removeprefix(seen(" a")) for letter in _LETTERS}
+    return str.maketrans({" ": seen(" a").removesuffix(letters["a"]), **letters})
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 def _word_start(text: str, position: int) -> int:
     while position > 0 and not _WORD_END.match(text, position - 1):
         position -= 1

@@ -15,6 +15,7 @@ among n different near copies takes n² comparisons, which are spread over tiles
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
+from math import sqrt
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -23,12 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import pack, unpack, whole_text
+from tillbook.llm.documents import join_lookup, pack, unpack, whole_text
 from tillbook.llm.minhash import Similarity, exact_jaccard
-from tillbook.llm.words import repeat_each
+from tillbook.llm.words import mix, repeat_each
 from tillbook.llm.workers import batch_function, map_batches, tuples
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import shuffle_partitions
 from tillbook.sources.scratch import materialize
 
 _PAIRS_AT_ONCE = 250_000
@@ -36,10 +37,16 @@ _PAIRS_AT_ONCE = 250_000
 
 @dataclass(frozen=True)
 class BlockSize:
-    """The most texts, and shingles, that a bucket holds on average before it is cut in blocks."""
+    """How a large bucket is cut into blocks, which changes only the plan and never a result.
+
+    Attributes:
+        texts, shingles: The most that a block holds on average.
+        min_texts: Blocks may be as small as this where that gives idle tasks something to do.
+    """
 
     texts: int = 500
     shingles: int = 500_000
+    min_texts: int = 100
 
 
 def jaccard_join(
@@ -56,7 +63,7 @@ def jaccard_join(
     """
     sketches = _sketch(documents, similarity)
     classes = _classes(documents, sketches, similarity, block)
-    return lookup_join(sketches.select("doc_id", "digest"), classes, "digest", "left").select(
+    return join_lookup(sketches.select("doc_id", "digest"), classes, "digest", "left").select(
         "doc_id",
         F.coalesce("first.doc_id", "doc_id").alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -70,7 +77,7 @@ def drop_near_duplicates(
     """One row of each class of `jaccard_join`, unchanged: one with the class's smallest id."""
     classes = _classes(documents, _sketch(documents, similarity), similarity, block)
     rows = pack(documents, doc_id=F.col("doc_id"), digest=_digest())
-    rows = lookup_join(rows, classes.select("digest", "first"), "digest", "left")
+    rows = join_lookup(rows, classes.select("digest", "first"), "digest", "left")
     firsts = rows.filter(F.col("first") == _rank()).dropDuplicates(["digest"])
     return unpack(rows.filter(F.col("first").isNull()).union(firsts))
 
@@ -86,7 +93,8 @@ def _rank() -> Column:
 def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(texts: pa.Array) -> list[tuple]:
         shingles = similarity.shingles(texts)
-        return list(zip(np.diff(shingles.offsets).tolist(), map(bytes, similarity.signatures(shingles))))
+        signatures = map(bytes, similarity.signatures(shingles))
+        return list(zip(np.diff(shingles.offsets).tolist(), signatures))
 
     returns = "struct<shingles: long, signature: binary>"
     sketched = batch_function(documents.sparkSession, sketch, returns)(whole_text())
@@ -117,7 +125,7 @@ def _classes(
     totals = members.groupBy("root").agg(
         F.min(_rank()).alias("first"), F.sum("copies").alias("class_size")
     )
-    classes = lookup_join(members, totals, "root")
+    classes = join_lookup(members, totals, "root")
     return materialize(classes.select("digest", "n_links", "class_size", "first"), "classes")
 
 
@@ -131,56 +139,69 @@ def _candidates(nodes: DataFrame, similarity: Similarity, block: BlockSize) -> D
 
     bands = nodes.withColumn("band", F.explode(F.lit(list(range(similarity.bands)))))
     bands = bands.select("node", "shingles", bucket(F.col("band")).alias("bucket"))
-    blocks = F.ceil(F.greatest(F.count("*") / block.texts, F.sum("shingles") / block.shingles))
-    shared = bands.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.least(blocks, F.count("*")).alias("blocks")
-    )
+    size = F.count("*")
+    needed = F.greatest(size / block.texts, F.sum("shingles") / block.shingles)
+    useful = F.least(size / block.min_texts, F.lit(sqrt(shuffle_partitions(nodes))))
+    blocks = F.least(F.ceil(F.greatest(needed, useful)), size)
+    shared = bands.groupBy("bucket").agg(size.alias("size"), blocks.alias("blocks"))
     shared = materialize(shared.filter(F.col("size") > 1), "buckets")
 
     own_block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
-    buckets = lookup_join(bands, shared, "bucket").groupBy("node")
-    buckets = buckets.agg(F.collect_list(F.struct("size", "bucket", "blocks", own_block)).alias("buckets"))
+    listed = F.collect_list(F.struct("size", "bucket", "blocks", own_block)).alias("buckets")
+    buckets = join_lookup(bands, shared, "bucket").groupBy("node").agg(listed)
     home = F.array_max("buckets")
-    return nodes.join(buckets, "node").withColumns({"cell": F.xxhash64(home), "crowd": home["size"]})
+    return nodes.join(buckets, "node").withColumns(
+        {"cell": F.xxhash64(home), "crowd": home["size"], "waves": home["blocks"]}
+    )
 
 
 def _prune(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each node and each `venue`, a cell where it must be verified against a partner.
+    """A seat for each node at each `venue`, a cell where it must be verified against a partner.
 
-    A pair meets in the home with the larger `crowd`, so stragglers visit the full cells.
+    A pair meets in the home with the larger `crowd`, so stragglers visit the full cells. The
+    visitors of a crowded cell come in several `wave`s, which different tasks take.
     """
+    member = F.struct("node", "cell", "crowd", "waves", "block", "signature")
     tiles = (
-        candidates.select("node", "cell", "crowd", "signature", F.inline("buckets"))
+        candidates.select("*", F.inline("buckets"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy(
-            "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-        )
-        .agg(F.collect_list(F.struct("node", "cell", "crowd", "block", "signature")).alias("members"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .groupBy("bucket", "low", "high")
+        .agg(F.collect_list(member).alias("members"))
         .select(F.shiftright("bucket", 56), F.col("low") != F.col("high"), "members")
     )
 
-    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for band, two_blocks, members in (batch.columns for batch in batches):
-            sizes = members.value_lengths().to_numpy()
-            tile, nth = repeat_each(sizes)
-            band, two_blocks = band.to_numpy()[tile], two_blocks.to_numpy(False)[tile]
-            *numbers, signatures = members.flatten().flatten()
-            node, cell, crowd, block = (column.to_numpy() for column in numbers)
-            signatures = _as_matrix(signatures.to_pylist())
-            buckets = np.ascontiguousarray(similarity.buckets(signatures).T)
-            for left, right in _pairs_with_earlier(nth):
-                wanted = (block[left] != block[right]) == two_blocks[left]
-                left, right = _first_meetings(buckets, band, left[wanted], right[wanted])
-                left, right = similarity.plausible(signatures, left, right)
-                tie = crowd[left] == crowd[right]
-                left_hosts = np.where(tie, cell[left] > cell[right], crowd[left] > crowd[right])
-                venue = np.tile(cell[np.where(left_hosts, left, right)], 2)
-                seats = pa.table({"node": node[np.append(left, right)], "venue": venue})
-                distinct = seats.group_by(seats.column_names, use_threads=False).aggregate([])
-                yield [column.combine_chunks() for column in distinct.columns]
-
-    seats = map_batches(tiles, prune, "node long, venue long").distinct()
-    return seats.join(candidates.drop("buckets", "crowd", "shingles"), "node")
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        return (seats for batch in batches for seats in _seats_in_tiles(*batch.columns, similarity))
+
+    seats = map_batches(tiles, prune, "node long, venue long, wave long").distinct()
+    return seats.join(candidates.drop("buckets", "crowd", "waves", "shingles"), "node")
+
+
+def _seats_in_tiles(
+    bands: pa.Array, two_blocks: pa.Array, members: pa.Array, similarity: Similarity
+) -> Iterator[list[pa.Array]]:
+    """Node, venue and wave for the surviving pairs of some tiles, in portions of bounded size."""
+    tile, nth = repeat_each(members.value_lengths().to_numpy())
+    band, across = bands.to_numpy()[tile], two_blocks.to_numpy(zero_copy_only=False)[tile]
+    *numbers, signatures = members.flatten().flatten()
+    node, cell, crowd, waves, block = (column.to_numpy() for column in numbers)
+    signatures = _as_matrix(signatures.to_pylist())
+    buckets = np.ascontiguousarray(similarity.buckets(signatures).T)
+    draw = (mix(node.view(np.uint64)) >> 1).view(np.int64)
+
+    for left, right in _pairs_with_earlier(nth):
+        wanted = (block[left] != block[right]) == across[left]
+        left, right = _first_meetings(buckets, band, left[wanted], right[wanted])
+        left, right = similarity.plausible(signatures, left, right)
+        tie = crowd[left] == crowd[right]
+        left_hosts = np.where(tie, cell[left] > cell[right], crowd[left] > crowd[right])
+        host, guest = np.where(left_hosts, left, right), np.where(left_hosts, right, left)
+        wave = np.where(cell[host] == cell[guest], 0, draw[guest] % waves[host])
+        columns = [node[np.append(host, guest)], np.tile(cell[host], 2), np.tile(wave, 2)]
+        seats = pa.table(columns, names=["node", "venue", "wave"])
+        distinct = seats.group_by(seats.column_names, use_threads=False).aggregate([])
+        yield [column.combine_chunks() for column in distinct.columns]
 
 
 def _pairs_with_earlier(earlier: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -203,6 +224,7 @@ def _first_meetings(
 
 class _Seat(NamedTuple):
     venue: int
+    wave: int
     visitor: bool
     node: int
     copies: int
@@ -217,16 +239,16 @@ def _verify(
     # The id in the key keeps a huge group of copies from meeting in one task.
     texts = documents.select("doc_id", _digest().alias("digest"), whole_text().alias("text"))
     texts = texts.select(_rank().alias("rank"), "text")
-    wanted = seats.select(_rank().alias("rank"), F.struct(*seats.drop("doc_id", "digest")).alias("seat"))
-    wanted = wanted.groupBy("rank").agg(F.collect_list("seat").alias("seats"))
+    seat = F.struct("venue", "wave", "cell", "node", "copies", "signature")
+    wanted = seats.groupBy(_rank().alias("rank")).agg(F.collect_list(seat).alias("seats"))
     seated = (
         texts.join(wanted, "rank")
         .dropDuplicates(["rank"])
         .select(F.inline("seats"), "text")
         .withColumn("visitor", F.col("venue") != F.col("cell"))
         .select(*_Seat._fields[:-1], "text")
-        .repartition("venue")
-        .sortWithinPartitions("venue", "visitor")
+        .repartition("venue", "wave")
+        .sortWithinPartitions("venue", "wave", "visitor")
     )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Seat]:
@@ -250,13 +272,14 @@ def _verify(
 
 
 def _meetings(seats: Iterable[_Seat], block: BlockSize) -> Iterator[tuple[list, list]]:
-    """A cell's residents by themselves, and then with one block of its visitors at a time."""
-    for _, at_venue in groupby(seats, attrgetter("venue")):
+    """A cell's residents by themselves, once, and with one block of visitors at a time."""
+    for (_, wave), at_venue in groupby(seats, attrgetter("venue", "wave")):
         residents = []
         for visiting, arrivals in groupby(at_venue, attrgetter("visitor")):
             if not visiting:
                 residents = list(arrivals)
-                yield residents, []
+                if wave == 0:
+                    yield residents, []
                 continue
             visitors, shingles = [], 0
             for seat in arrivals:
@@ -272,7 +295,7 @@ def _links(residents: list[_Seat], visitors: list[_Seat], similarity: Similarity
     """Node, links and anchor of the linked seats: visitors to residents, or else among these."""
     seats = residents + visitors
     if visitors:
-        left, right = np.divmod(np.arange(len(residents) ** 2, len(residents) * len(seats)), len(residents))
+        left, right = np.mgrid[len(residents) : len(seats), : len(residents)].reshape(2, -1)
     else:
         left, right = repeat_each(np.arange(len(residents)))
     left, right = similarity.plausible(_as_matrix([seat.signature for seat in seats]), left, right)

@@ -4,12 +4,12 @@ Pages are archived by the tasks that read them. Only digests and index entries n
 unless the repeated payloads are too many to broadcast.
 """
 
-import hashlib
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing
 from datetime import datetime, timezone
 from functools import lru_cache
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,17 +17,18 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.block_files import BlockReader, BlockWriter
 from tillbook.llm.capture_index import CaptureIndex, printable_url, url_key
-from tillbook.llm.documents import whole_text
+from tillbook.llm.documents import join_lookup, whole_text
 from tillbook.llm.workers import map_rows
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import shuffle_partitions
 from tillbook.sources import files
 from tillbook.sources.scratch import materialize
 
 # The profile by which the WARC standard marks a revisit of an unchanged payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
 _BLANK_LINE = b"\r\n\r\n"
 _LOCATION = "struct<filename: string, offset: long, length: long>"
-_BYTES_PER_READ_GROUP = 1024 * 1024
+_BYTES_PER_READ_GROUP = 256 * 1024
 _MAX_RECORDS_PER_FILE = 100_000
 
 
@@ -77,18 +78,20 @@ class WebArchive:
                 file, written = BlockWriter(folder_uri, level), []
                 while capture:
                     place = file.append(_record(capture, date))
-                    written.append((capture.uri, capture.digest, capture.original is not None, place))
+                    written.append((capture.uri, capture.digest, bool(capture.original), place))
                     full = file.size >= max_file_bytes or len(written) >= _MAX_RECORDS_PER_FILE
                     capture = None if full else next(captures, None)
                 name = file.finish(".warc.gz")
                 yield from ((*entry, (name, *place)) for *entry, place in written)
 
         schema = f"url string, digest string, revisit boolean, record {_LOCATION}"
-        written = materialize(map_rows(_captures(pages, min_revisit_bytes), write_files, schema), "captures")
-        originals = written.filter(~F.col("revisit")).groupBy("digest").agg(F.min("record").alias("original"))
+        written = map_rows(_captures(pages, min_revisit_bytes), write_files, schema)
+        written = materialize(written.withColumn("key", url_key(F.col("url"))), "captures")
+        responses = written.filter(~F.col("revisit"))
+        originals = responses.groupBy("digest").agg(F.min("record").alias("original"))
         original = F.when(F.col("revisit"), F.col("original")).alias("original")
-        entries = lookup_join(written, originals, "digest").select(
-            url_key(F.col("url")).alias("key"),
+        entries = join_lookup(written, originals, "digest").select(
+            "key",
             F.lit(f"{captured_at:%Y%m%d%H%M%S}").alias("timestamp"),
             F.to_json(F.struct("url", "digest", "record", original)).alias("details"),
         )
@@ -124,7 +127,7 @@ class WebArchive:
                 for location, original in rows:
                     headers, payload = record(**location)
                     response, payload = record(**original) if original else ({}, payload)
-                    if headers["WARC-Payload-Digest"] != f"sha256:{hashlib.sha256(payload).hexdigest()}":
+                    if headers["WARC-Payload-Digest"] != f"sha256:{sha256(payload).hexdigest()}":
                         raise DamagedRecordError(f"the payload at {location} has another digest")
                     uri, kind = headers["WARC-Target-URI"], headers["WARC-Type"]
                     yield _page_id(headers), uri, kind, _page_id(response), payload
@@ -132,9 +135,10 @@ class WebArchive:
         details = F.from_json("details", f"record {_LOCATION}, original {_LOCATION}")
         locations = entries.select(details.alias("details")).select("details.*")
         stretch = F.floor(F.col("record.offset") / _BYTES_PER_READ_GROUP)
-        in_file_order = locations.repartition("record.filename", stretch).sortWithinPartitions("record")
+        # Left to itself, Spark would give these short rows to few tasks, though each is a page.
+        spread = locations.repartition(shuffle_partitions(entries), "record.filename", stretch)
         schema = "page_id long, url string, record_type string, refers_to long, payload binary"
-        return map_rows(in_file_order, fetch, schema)
+        return map_rows(spread.sortWithinPartitions("record"), fetch, schema)
 
 
 def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
@@ -174,7 +178,7 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .agg(F.min(rank).alias("original"), F.count("*").alias("copies"))
         .filter(F.col("copies") > 1)
     )
-    rows = lookup_join(rows, materialize(repeated, "payloads"), "digest", "left")
+    rows = join_lookup(rows, materialize(repeated, "payloads"), "digest", "left")
     rows = rows.withColumn("original", F.when(F.col("original") != rank, F.col("original")))
     rows = rows.withColumn("payload", F.when(F.col("original").isNull(), F.col("payload")))
     return rows.select(*_Capture._fields)
@@ -184,7 +188,7 @@ def _record(capture: _Capture, date: str) -> bytes:
     def record_id(page_id: int | None, uri: str) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{uri} {page_id} {capture.digest} {date}').urn}>"
 
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {capture.payload_bytes}"
+    http = f"{_HTTP_HEAD}\r\nContent-Length: {capture.payload_bytes}"
     block = http.encode() + _BLANK_LINE + (capture.payload or b"")
     headers = {
         "WARC-Type": "revisit" if capture.original else "response",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -17,7 +18,6 @@ from tillbook.models.fitting import feature_vector
 from tillbook.sources import files
 from tillbook.sources.scratch import materialize
 
-_MAX_STARTS = 10
 _NEGLIGIBLE_COST = 1e-12
 
 
@@ -41,11 +41,19 @@ class BehaviorClusters:
     stages: PipelineModel
 
     @classmethod
-    def fit(cls, behavior: DataFrame, clusters: int = 4, seed: int = 0) -> BehaviorClusters:
+    def fit(
+        cls,
+        behavior: DataFrame,
+        clusters: int = 4,
+        seed: int = 0,
+        max_starts: int = 10,
+        max_iterations: int = 200,
+    ) -> BehaviorClusters:
         """Learn from the rows of `customer_behavior`, of which there must be at least one.
 
         K-means can end in a poor local optimum. It is started anew while it leaves a cluster
         empty or groups customers less tightly than the fixed spend segments that it replaces.
+        If `max_starts` or `max_iterations` run out, the best fit is returned with a warning.
         """
         measured = _with_measures(behavior)
         scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
@@ -53,19 +61,23 @@ class BehaviorClusters:
         points = scaling.transform(measured)
         cost_to_beat = _spend_segment_cost(points) + _NEGLIGIBLE_COST
         # The block solver fails when there are fewer distinct points than clusters.
-        k_means = KMeans(
-            k=clusters, predictionCol="cluster", initSteps=4, tol=2e-3, maxIter=200, solver="row"
-        )
+        k_means = KMeans(k=clusters, predictionCol="cluster", initSteps=4, tol=2e-3, solver="row")
+        k_means.setMaxIter(max_iterations)
 
         attempts = []
-        for start in range(_MAX_STARTS):
+        for start in range(max_starts):
             centres = k_means.setSeed(seed + start).fit(points)
             cost, sizes = centres.summary.trainingCost, centres.summary.clusterSizes
             leaves_empty = sum(size > 0 for size in sizes) < clusters and cost > _NEGLIGIBLE_COST
             attempts.append((leaves_empty, cost, start, centres))
             if not leaves_empty and cost <= cost_to_beat:
                 break
-        return cls(PipelineModel([scaling, min(attempts)[-1]]))
+        else:
+            warnings.warn(f"none of {max_starts} starts gave full, tight clusters", stacklevel=2)
+        best = min(attempts)[-1]
+        if best.summary.numIter >= max_iterations:
+            warnings.warn(f"k-means did not converge in {max_iterations} iterations", stacklevel=2)
+        return cls(PipelineModel([scaling, best]))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BehaviorClusters:

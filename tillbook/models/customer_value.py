@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import month_start
 from tillbook.functions.money import sum_usd
-from tillbook.models.fitting import feature_vector, kept_in_reach, with_prior
+from tillbook.models.fitting import REACH, blend_share, blended, feature_vector, with_prior
 from tillbook.models.snapshots import (
-    PERIOD_DAYS,
     RECENT_COUNTS,
-    TRAINING_PERIODS,
     before_snapshot,
     customer_snapshots,
     past_and_current,
@@ -34,31 +33,13 @@ _REPEAT_LAST_PERIOD = (
 )
 # With this many orders in a period, a customer is halfway to being a key account.
 _KEY_ACCOUNT_ORDERS = 50
-# The share of a usual month's orders whose revenue is taken at face value.
-_ORDINARY_SHARE = 0.999
 
 
-def value_snapshots(enriched: DataFrame, cutoff: date, past_periods: int = 0) -> DataFrame:
-    """`customer_snapshots` with the revenue of the previous and the next period.
-
-    `ordinary_usd` is the revenue before the snapshot that says something about the future. One
-    mistyped amount, standing order or flood of copies can outweigh a year. So copies count as one
-    order, and no order counts for more than the largest ones of a usual month.
-    """
-    orders = enriched.groupBy("customer_id", "order_date", "order_id").agg(
+def order_revenue(enriched: DataFrame) -> DataFrame:
+    """The `usd` of each order, as the model takes it. A flood of copies counts as one order."""
+    return enriched.groupBy("customer_id", "order_date", "order_id").agg(
         sum_usd("total_paid_usd").alias("usd")
     )
-    orders = materialize(orders, "order-revenue")
-    usd = F.col("usd")
-    ordinary = F.least(usd.cast("double"), F.lit(_largest_ordinary_usd(orders, cutoff)))
-    return customer_snapshots(
-        orders,
-        cutoff,
-        past_periods,
-        ordinary_usd=F.sum(F.when(before_snapshot(), F.greatest(ordinary, F.lit(0.0)))),
-        previous_usd=sum_usd(F.when(periods_ago(1, 1), usd)),
-        next_usd=sum_usd(F.when(periods_ago(0, 0), usd)),
-    )
 
 
 @dataclass(frozen=True)
@@ -69,73 +50,106 @@ class CustomerValueModel:
     a term of their own for key accounts, which do not fade away as occasional buyers do.
 
     Attributes:
+        largest_ordinary_usd: The most that one order counts for. A mistyped amount or a standing
+            order could otherwise outweigh a year.
         usual_ticket: Ordinary revenue per order over all customers.
+        blend_share: The share of a forecast that repeats the last period; see `blend_share`.
     """
 
     order_counts: LinearRegressionModel
+    largest_ordinary_usd: float | None
     usual_ticket: float
+    blend_share: float = 0.0
 
     @classmethod
-    def fit(cls, snapshots: DataFrame) -> CustomerValueModel:
-        """Learn from `value_snapshots` whose following period is over."""
+    def fit(
+        cls, orders: DataFrame, cutoff: date, ordinary_share: float = 0.999, reach: float = REACH
+    ) -> CustomerValueModel:
+        """Learn from every period of `order_revenue` before `cutoff`.
+
+        Args:
+            ordinary_share: The share of a usual month's orders that count in full.
+            reach: See `blend_share`.
+        """
+        orders = orders.filter(F.col("order_date") < cutoff)
+        largest = _usual_monthly_quantile(orders, ordinary_share)
+        snapshots = materialize(_value_snapshots(orders, cutoff, None, largest), "snapshots")
+        training, current = past_and_current(snapshots)
         # The variance of a count grows with its mean, so busy customers weigh less per order.
         recent_orders = sum(map(F.col, RECENT_COUNTS))
-        examples = _with_features(snapshots).withColumns(
+        examples = _with_features(training).withColumns(
             {"label": F.col("next_orders"), "weight": 1 / (1 + recent_orders)}
         )
         regression = LinearRegression(fitIntercept=False, weightCol="weight", solver="normal")
-        ticket = F.try_divide(F.sum("ordinary_usd"), F.sum("orders"))
-        return cls(
-            regression.fit(with_prior(examples, _REPEAT_LAST_PERIOD)),
-            snapshots.agg(ticket).first()[0] or 0.0,
-        )
+        ticket = current.agg(F.try_divide(F.sum("ordinary_usd"), F.sum("orders"))).first()[0]
+        order_counts = regression.fit(with_prior(examples, _REPEAT_LAST_PERIOD))
+        model = cls(order_counts, largest, ticket or 0.0)
+        share = blend_share(model.score(current), "predicted_usd", "previous_usd", reach)
+        return replace(model, blend_share=share)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> CustomerValueModel:
         order_counts = LinearRegressionModel.load(files.join(folder, "order_counts"))
-        return cls(order_counts, spark.read.parquet(files.join(folder, "ticket")).first().usd)
+        return cls(order_counts, **spark.read.parquet(files.join(folder, "terms")).first().asDict())
 
     def save(self, folder: str) -> None:
         writer = self.order_counts.write()
         writer.overwrite().save(files.join(folder, "order_counts"))
-        ticket = writer.sparkSession.range(0, 1, 1, 1).select(F.lit(self.usual_ticket).alias("usd"))
-        save_table(ticket, files.join(folder, "ticket"))
+        names = ("largest_ordinary_usd", "usual_ticket", "blend_share")
+        terms = (F.lit(getattr(self, name)).cast("double").alias(name) for name in names)
+        one_row = writer.sparkSession.range(0, 1, 1, 1)
+        save_table(one_row.select(*terms), files.join(folder, "terms"))
+
+    def snapshots(self, orders: DataFrame, day: date) -> DataFrame:
+        """The customers of `order_revenue` as they stood on a day, ready to be scored."""
+        return _value_snapshots(orders, day, 0, self.largest_ordinary_usd)
 
-    def score(self, snapshots: DataFrame) -> DataFrame:
+    def score(self, snapshots: DataFrame, blend: bool = True) -> DataFrame:
         """Add `predicted_usd`, the revenue expected in the period after the snapshot."""
         revenue = F.col("ordinary_usd") + _ASSUMED_ORDERS * self.usual_ticket
         ticket = revenue / (F.col("orders") + _ASSUMED_ORDERS)
         predicted = F.greatest("prediction", F.lit(0.0)) * ticket
+        if blend:
+            predicted = blended(predicted, "previous_usd", self.blend_share)
         scored = self.order_counts.transform(_with_features(snapshots))
         return scored.select(*snapshots.columns, predicted.alias("predicted_usd"))
 
 
-def backtest_customer_value(enriched: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
-    """Each existing customer's previous, actual and predicted revenue for a quarter.
-
-    The predicted total is kept within reach of the previous one; see `kept_in_reach`.
-    """
-    snapshots = materialize(value_snapshots(enriched, cutoff, TRAINING_PERIODS), "snapshots")
-    training, current = past_and_current(snapshots)
-    model = CustomerValueModel.fit(training)
+def backtest_customer_value(
+    enriched: DataFrame, cutoff: date, model_dir: str, blend: bool = True
+) -> DataFrame:
+    """Each existing customer's previous, actual and predicted revenue for a quarter."""
+    orders = materialize(order_revenue(enriched), "order-revenue")
+    model = CustomerValueModel.fit(orders, cutoff)
     model.save(model_dir)
-    scored = kept_in_reach(model.score(current), "predicted_usd", "previous_usd")
     actual = F.col("next_usd").alias("actual_usd")
+    scored = model.score(model.snapshots(orders, cutoff), blend)
     return scored.select("customer_id", "previous_usd", actual, "predicted_usd")
 
 
-def _largest_ordinary_usd(orders: DataFrame, cutoff: date) -> float | None:
-    """A high quantile of order revenue, in the median month of the year before `cutoff`."""
-    days_ago = F.datediff(F.lit(cutoff), "order_date")
-    return (
-        orders.filter(days_ago.between(1, TRAINING_PERIODS * PERIOD_DAYS))
-        .groupBy(F.floor(days_ago / 31))
-        .agg(F.percentile_approx(F.col("usd").cast("double"), _ORDINARY_SHARE).alias("usd"))
-        .agg(F.percentile_approx("usd", 0.5))
-        .first()[0]
+def _value_snapshots(
+    orders: DataFrame, cutoff: date, past_periods: int | None, largest_ordinary_usd: float | None
+) -> DataFrame:
+    """`customer_snapshots` with the ordinary revenue so far, and that of two periods in full."""
+    usd = F.col("usd")
+    ordinary = F.least(usd.cast("double"), F.lit(largest_ordinary_usd))
+    return customer_snapshots(
+        orders,
+        cutoff,
+        past_periods,
+        ordinary_usd=F.sum(F.when(before_snapshot(), F.greatest(ordinary, F.lit(0.0)))),
+        previous_usd=sum_usd(F.when(periods_ago(1, 1), usd)),
+        next_usd=sum_usd(F.when(periods_ago(0, 0), usd)),
     )
 
 
+def _usual_monthly_quantile(orders: DataFrame, share: float) -> float | None:
+    """The median of the months' quantiles of order revenue, each month weighed by its orders."""
+    quantile = F.percentile_approx(F.col("usd").cast("double"), share).alias("usd")
+    months = orders.groupBy(month_start("order_date")).agg(quantile, F.count("*").alias("orders"))
+    return months.agg(F.percentile("usd", 0.5, F.col("orders"))).first()[0]
+
+
 def _with_features(snapshots: DataFrame) -> DataFrame:
     last = F.col("orders_last_period")
     key_account_orders = last * (last / (last + _KEY_ACCOUNT_ORDERS))

@@ -1,5 +1,6 @@
 """Steps that several models share."""
 
+import warnings
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import ColumnOrName, as_column
 
+# The factor by which the total of a blended forecast may differ from that of the last period.
+REACH = 1.9
+
 
 def feature_vector(features: Iterable[ColumnOrName]) -> Column:
     """Numeric or boolean columns as one MLlib vector."""
@@ -46,26 +50,45 @@ def with_prior(examples: DataFrame, prior: Sequence[tuple[list[float], float]])
     return examples.select("features", F.col("label").cast("double"), "weight").union(assumed)
 
 
-def fit_classifier(examples: DataFrame, feature_count: int) -> LogisticRegressionModel:
-    """A lightly regularized logistic regression of the boolean `label` on weighted `features`."""
+def fit_classifier(
+    examples: DataFrame, feature_count: int, max_iterations: int = 100
+) -> LogisticRegressionModel:
+    """A lightly regularized logistic regression of the boolean `label` on weighted `features`.
+
+    A fit that has not converged after `max_iterations` is returned with a warning.
+    """
     neutral = [0.0] * feature_count
     training = with_prior(examples, [(neutral, 0.0), (neutral, 1.0)])
-    return LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4, maxIter=50).fit(training)
+    regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
+    model = regression.setMaxIter(max_iterations).fit(training)
+    if model.summary.totalIterations >= max_iterations:
+        warnings.warn(f"the fit did not converge in {max_iterations} iterations", stacklevel=2)
+    return model
 
 
-def kept_in_reach(rows: DataFrame, forecast: str, last: str, factor: float = 1.9) -> DataFrame:
-    """Blend each `forecast` with the `last` actual value until their totals are within `factor`.
+def blend_share(rows: DataFrame, forecast: str, last: str, reach: float = REACH) -> float:
+    """The least share of the `last` actual values that brings `forecast` within reach of them.
 
     The models discount whatever is unlike the past. That is right for a mistyped amount, but
-    they would also smooth away a real jump or collapse of the whole business.
+    they would also smooth away a real jump or collapse of the whole business. The share is 0
+    unless the two totals differ by more than the factor `reach`, which is also warned of.
     """
-    repeat = F.greatest(F.col(last).cast("double"), F.lit(0.0))
+    repeat = blended(F.lit(0.0), last, 1.0)
     total, last_total = rows.agg(F.sum(forecast), F.sum(repeat)).first()
-    if not last_total or last_total / factor <= total <= last_total * factor:
-        return rows
-    wanted = min(max(total, last_total / factor), last_total * factor)
-    share = (wanted - total) / (last_total - total)
-    return rows.withColumn(forecast, (1 - share) * F.col(forecast) + share * repeat)
+    if not last_total or last_total / reach <= total <= last_total * reach:
+        return 0.0
+    wanted = min(max(total, last_total / reach), last_total * reach)
+    warnings.warn(
+        f"the model expects {total:,.0f} after a period of {last_total:,.0f}; "
+        f"blending with that period makes it {wanted:,.0f}",
+        stacklevel=2,
+    )
+    return (wanted - total) / (last_total - total)
+
+
+def blended(forecast: Column, last: str, share: Column | float) -> Column:
+    """The forecast, moved by `share` of the way to the `last` actual value, or to 0 if negative."""
+    return (1 - share) * forecast + share * F.greatest(F.col(last).cast("double"), F.lit(0.0))
 
 
 def with_probability(classifier: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:

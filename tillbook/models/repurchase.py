@@ -10,12 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.models import fitting
-from tillbook.models.snapshots import (
-    RECENT_COUNTS,
-    TRAINING_PERIODS,
-    customer_snapshots,
-    past_and_current,
-)
+from tillbook.models.snapshots import RECENT_COUNTS, customer_snapshots, past_and_current
 from tillbook.sources import files
 from tillbook.sources.scratch import materialize
 
@@ -29,13 +24,13 @@ class RepurchaseModel:
     classifier: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, snapshots: DataFrame) -> RepurchaseModel:
+    def fit(cls, snapshots: DataFrame, max_iterations: int = 100) -> RepurchaseModel:
         """Learn from `customer_snapshots` whose following period is over."""
         logs = (fitting.stepped_log(name).alias(name) for name in _FEATURES)
         label = (F.col("next_orders") > 0).alias("label")
         examples = fitting.weighted(snapshots.select(*logs, label))
         examples = examples.withColumn("features", fitting.feature_vector(_FEATURES))
-        return cls(fitting.fit_classifier(examples, len(_FEATURES)))
+        return cls(fitting.fit_classifier(examples, len(_FEATURES), max_iterations))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RepurchaseModel:
@@ -52,9 +47,16 @@ class RepurchaseModel:
         return fitting.with_probability(self.classifier, described, "p_reorder")
 
 
-def backtest_repurchase(orders: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
-    """Each existing customer's chance of ordering in the quarter from `cutoff`, and if they did."""
-    snapshots = materialize(customer_snapshots(orders, cutoff, TRAINING_PERIODS), "snapshots")
+def backtest_repurchase(
+    orders: DataFrame, cutoff: date, model_dir: str, training_periods: int | None = 4
+) -> DataFrame:
+    """Each existing customer's chance of ordering in the quarter from `cutoff`, and if they did.
+
+    Args:
+        training_periods: The number of quarters whose snapshots are the classifier's examples, or
+            None for all. Four cover each season once. A snapshot always sums up all earlier orders.
+    """
+    snapshots = materialize(customer_snapshots(orders, cutoff, training_periods), "snapshots")
     training, current = past_and_current(snapshots)
     model = RepurchaseModel.fit(training)
     model.save(model_dir)

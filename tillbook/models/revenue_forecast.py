@@ -1,121 +1,169 @@
 """Each country's daily revenue for the weeks ahead, from its level, trend and weekday pattern."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import zero_if_null
-from tillbook.models.fitting import kept_in_reach
-from tillbook.sources.scratch import materialize
-
-_HISTORY_WEEKS = 13
-# The weight of a week relative to the week after it.
-_WEEKLY_DECAY = 0.8
-# A country with this many recent orders relies half on its own pattern, half on that of all.
-_HALF_TRUST_ORDERS = 5000
-# The part of the observed trend that is expected to last, and the most it can be per week.
-_TREND_DAMPING = 0.7
-_MAX_WEEKLY_GROWTH = 0.05
-
-
-def forecast_daily_revenue(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
-    """`forecast_usd` for `days` dates from `start`, for every country with an earlier row.
-
-    `daily` is daily revenue by country; a day without a row counts as 0, and rows from `start`
-    on are ignored. Level and trend are a weighted least-squares line through whole weeks, in
-    which the weekday pattern cancels. Both are plain weighted sums, so one aggregation fits all
-    countries at once.
+from tillbook.models.fitting import REACH, blend_share, blended
+from tillbook.sources import files
+from tillbook.sources.scratch import materialize, save_table
+
+
+@dataclass(frozen=True)
+class ForecastSettings:
+    """How the past is weighed. Every week of it counts, the older ones less.
+
+    Attributes:
+        weekly_decay: The weight of a week relative to the next, for level and trend.
+        pattern_decay: The same for the weekday pattern, which changes more slowly.
+        half_trust_orders: A country with this many recent orders relies half on its own trend and
+            pattern, and half on those of all countries.
+        trend_damping: The part of the observed trend that is expected to last.
+        max_weekly_growth: The steepest trend, up or down, as a share of the level.
+        peak_weeks: A day counts for no more than the best other day of its weekday within so many
+            weeks, as it may hold a mistyped amount. With 0, every day counts in full.
+        reach: See `blend_share`.
     """
-    fits = _fit_countries(daily.filter(F.col("date") < start), start)
-    parts = ("level", "slope", "weekday_total", "total")
-    pooled = fits.groupBy("weekday").agg(*(F.sum(part).alias(f"all_{part}") for part in parts))
-    trust = F.col("orders") / (F.col("orders") + _HALF_TRUST_ORDERS)
-
-    def blended_ratio(part: str, whole: str) -> Column:
-        own, common = F.try_divide(part, whole), F.try_divide(f"all_{part}", f"all_{whole}")
-        return zero_if_null(trust * own + (1 - trust) * common)
-
-    growth = blended_ratio("slope", "level") * _TREND_DAMPING
-    growth = F.greatest(F.least(growth, F.lit(_MAX_WEEKLY_GROWTH)), F.lit(-_MAX_WEEKLY_GROWTH))
-    weeks_from_centre = _centre_weeks_ago() + (F.col("days_ahead") + 0.5) / 7
-    weekly = F.greatest(F.col("level") * (1 + growth * weeks_from_centre), F.lit(0.0))
-    weekday_share = blended_ratio("weekday_total", "total")
-    return (
-        fits.join(pooled, "weekday")
-        .withColumn("days_ahead", F.explode(F.lit(list(range(days)))))
-        .withColumn("date", F.date_add(F.lit(start), "days_ahead"))
-        .filter(F.weekday("date") == F.col("weekday"))
-        .select("country", "date", (weekly * weekday_share).alias("forecast_usd"))
-    )
 
+    weekly_decay: float = 0.8
+    pattern_decay: float = 0.95
+    half_trust_orders: int = 5000
+    trend_damping: float = 0.7
+    max_weekly_growth: float = 0.05
+    peak_weeks: int = 12
+    reach: float = REACH
 
-def backtest_daily_revenue(daily: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
-    """The forecast from `cutoff`, beside actual revenue and the last week's on the same weekday.
 
-    The forecast's total is kept within reach of that baseline's; see `kept_in_reach`.
-    """
-    daily = materialize(daily, "daily-revenue")
+@dataclass(frozen=True)
+class RevenueModel:
+    """A weighted least-squares line through each country's weeks, divided among the weekdays.
+
+    The weekday pattern cancels within whole weeks, and the line's terms are plain weighted sums,
+    so one aggregation fits all countries at once.
 
-    def revenue_on(day: str, name: str) -> DataFrame:
-        return daily.select("country", "date", "total_revenue_usd").toDF("country", day, name)
+    Attributes:
+        terms: Per `country` and `weekday`: the weekly `level` at `start` and its weekly `slope`,
+            the `weekday_share`, the `last_week_usd` and the `blend_share` given to that.
+    """
 
-    last_week = F.date_add(F.lit(cutoff), F.datediff("date", F.lit(cutoff)) % 7 - 7)
-    compared = (
-        forecast_daily_revenue(daily, cutoff, days)
-        .withColumn("last_week", last_week)
-        .join(revenue_on("date", "actual"), ["country", "date"], "left")
-        .join(revenue_on("last_week", "baseline"), ["country", "last_week"], "left")
-        .select(
+    terms: DataFrame
+
+    @classmethod
+    def fit(
+        cls,
+        daily: DataFrame,
+        start: date,
+        days: int = 28,
+        settings: ForecastSettings = ForecastSettings(),
+    ) -> RevenueModel:
+        """Learn from daily revenue by country before `start`; a day without a row counts as 0.
+
+        The blend is fitted for a forecast of so many `days`.
+        """
+        sums = _weighted_sums(daily.filter(F.col("date") < start), start, settings)
+        parts = ("level", "slope", "weekday_total", "total")
+        pooled = sums.groupBy("weekday").agg(*(F.sum(part).alias(f"all_{part}") for part in parts))
+        trust = F.col("orders") / (F.col("orders") + settings.half_trust_orders)
+
+        def pooled_ratio(part: str, whole: str) -> Column:
+            own, common = F.try_divide(part, whole), F.try_divide(f"all_{part}", f"all_{whole}")
+            return zero_if_null(trust * own + (1 - trust) * common)
+
+        steepest = F.lit(settings.max_weekly_growth)
+        growth = pooled_ratio("slope", "level") * settings.trend_damping
+        slope = F.col("level") * F.greatest(F.least(growth, steepest), -steepest)
+        terms = sums.join(pooled, "weekday").select(
             "country",
-            "date",
-            zero_if_null("actual").alias("actual_usd"),
-            zero_if_null("baseline").alias("baseline_usd"),
-            "forecast_usd",
+            "weekday",
+            F.lit(start).alias("start"),
+            (F.col("level") + slope * _centre_weeks_ago(settings)).alias("level"),
+            slope.alias("slope"),
+            pooled_ratio("weekday_total", "total").alias("weekday_share"),
+            "last_week_usd",
+        )
+        terms = materialize(terms, "forecast-terms")
+        plain = cls(terms).forecast(days, blend=False)
+        share = blend_share(plain, "forecast_usd", "baseline_usd", settings.reach)
+        return cls(terms.withColumn("blend_share", F.lit(share)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> RevenueModel:
+        return cls(spark.read.parquet(files.join(folder, "terms")))
+
+    def save(self, folder: str) -> None:
+        save_table(self.terms, files.join(folder, "terms"))
+
+    def forecast(self, days: int = 28, blend: bool = True) -> DataFrame:
+        """Each country's `forecast_usd` by date, beside the last week's `baseline_usd`."""
+        weekly = F.col("level") + F.col("slope") * (F.col("days_ahead") + 0.5) / 7
+        usd = F.greatest(weekly, F.lit(0.0)) * F.col("weekday_share")
+        if blend:
+            usd = blended(usd, "last_week_usd", F.col("blend_share"))
+        return (
+            self.terms.withColumn("days_ahead", F.explode(F.lit(list(range(days)))))
+            .withColumn("date", F.date_add("start", "days_ahead"))
+            .filter(F.weekday("date") == F.col("weekday"))
+            .select("country", "date", "last_week_usd", usd)
+            .toDF("country", "date", "baseline_usd", "forecast_usd")
         )
-    )
-    return kept_in_reach(materialize(compared, "forecast"), "forecast_usd", "baseline_usd")
 
 
-def _fit_countries(history: DataFrame, start: date) -> DataFrame:
-    """Per country and `weekday`: weekly `level` and `slope`, revenue totals and recent `orders`."""
-    weights, centre = _week_weights(), _centre_weeks_ago()
-    spread = sum(weight * (centre - week - 0.5) ** 2 for week, weight in enumerate(weights))
-    slope_weights = [weight * (centre - week - 0.5) / spread for week, weight in enumerate(weights)]
+def backtest_daily_revenue(
+    daily: DataFrame, cutoff: date, model_dir: str, days: int = 28, blend: bool = True
+) -> DataFrame:
+    """The forecast from `cutoff`, beside actual revenue and the last week's on the same weekday."""
+    daily = materialize(daily, "daily-revenue")
+    model = RevenueModel.fit(daily, cutoff, days)
+    model.save(model_dir)
+    actual = zero_if_null("total_revenue_usd").alias("actual_usd")
+    compared = model.forecast(days, blend).join(daily, ["country", "date"], "left")
+    return compared.select("country", "date", actual, "baseline_usd", "forecast_usd")
+
 
+def _weighted_sums(history: DataFrame, start: date, settings: ForecastSettings) -> DataFrame:
+    """Per country and `weekday`: weekly `level` and `slope`, revenue totals and recent `orders`."""
     weeks_ago = ((F.datediff(F.lit(start), "date") - 1) / 7).cast("int")
-    is_recent = weeks_ago < _HISTORY_WEEKS
-    revenue = F.when(is_recent, F.greatest(F.col("total_revenue_usd").cast("double"), F.lit(0.0)))
-    # The best of a weekday's days counts only as the second best, as it may hold a mistyped amount.
-    best_first = Window.partitionBy("country", F.weekday("date")).orderBy(revenue.desc())
-    whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cap = F.nth_value(revenue, 2).over(whole)
+    decay = settings.weekly_decay
+    # These weights add up to 1, and under them the weeks' ages have this variance.
+    weight, variance = (1 - decay) * F.pow(decay, weeks_ago), decay / (1 - decay) ** 2
+    slope_weight = weight * (_centre_weeks_ago(settings) - weeks_ago - 0.5) / variance
+    pattern_weight = F.pow(settings.pattern_decay, weeks_ago)
+
+    revenue = F.greatest(F.col("total_revenue_usd").cast("double"), F.lit(0.0))
+    if weeks := settings.peak_weeks:
+        same_weekday = Window.partitionBy("country", F.weekday("date")).orderBy(weeks_ago)
+        sides = (same_weekday.rangeBetween(*side) for side in ((-weeks, -1), (1, weeks)))
+        revenue = F.least(revenue, F.greatest(*(F.max(revenue).over(side) for side in sides)))
     usd = F.col("usd")
 
-    def total(value: Column) -> Column:
-        return zero_if_null(F.sum(F.when(is_recent, value)))
+    def on_weekday(weekday: int) -> Column:
+        on_it = F.weekday("date") == weekday
+        last_week = F.when(on_it & (weeks_ago == 0), F.col("total_revenue_usd"))
+        return F.struct(
+            F.lit(weekday).alias("weekday"),
+            zero_if_null(F.sum(F.when(on_it, usd * pattern_weight))).alias("weekday_total"),
+            zero_if_null(F.sum(last_week)).alias("last_week_usd"),
+        )
 
-    by_weekday = (total(F.when(F.weekday("date") == weekday, usd)) for weekday in range(7))
     return (
-        history.withColumn("usd", F.least(revenue, cap))
+        history.withColumn("usd", revenue)
         .groupBy("country")
         .agg(
-            total(usd * F.get(F.lit(weights), weeks_ago)).alias("level"),
-            total(usd * F.get(F.lit(slope_weights), weeks_ago)).alias("slope"),
-            total(usd).alias("total"),
-            total(F.col("total_orders")).alias("orders"),
-            F.array(*by_weekday).alias("by_weekday"),
+            F.sum(usd * weight).alias("level"),
+            F.sum(usd * slope_weight).alias("slope"),
+            F.sum(usd * pattern_weight).alias("total"),
+            F.sum(F.col("total_orders") * pattern_weight).alias("orders"),
+            F.array(*map(on_weekday, range(7))).alias("weekdays"),
         )
-        .select("*", F.posexplode("by_weekday").alias("weekday", "weekday_total"))
+        .select("country", "level", "slope", "total", "orders", F.inline("weekdays"))
     )
 
 
-def _week_weights() -> list[float]:
-    """Weights that add up to 1, the most recent week first."""
-    raw = [_WEEKLY_DECAY**week for week in range(_HISTORY_WEEKS)]
-    return [weight / sum(raw) for weight in raw]
-
-
-def _centre_weeks_ago() -> float:
-    """How long before the start the level is measured."""
-    return sum(weight * (week + 0.5) for week, weight in enumerate(_week_weights()))
+def _centre_weeks_ago(settings: ForecastSettings) -> float:
+    """The weighted mean age of the weeks, at which their weighted mean revenue is measured."""
+    return settings.weekly_decay / (1 - settings.weekly_decay) + 0.5

@@ -11,20 +11,19 @@ from pyspark.sql import functions as F
 
 # A period is as long as a quarter.
 PERIOD_DAYS = 92
-# Models learn from a year of snapshots, so that no one season shapes them.
-TRAINING_PERIODS = 4
 
 RECENT_COUNTS = ("orders_last_period", "orders_period_before", "orders_two_periods_earlier")
 
 
 def customer_snapshots(
-    orders: DataFrame, cutoff: date, past_periods: int = 0, **totals: Column
+    orders: DataFrame, cutoff: date, past_periods: int | None = 0, **totals: Column
 ) -> DataFrame:
     """Each customer's history at the cutoff, and at each of `past_periods` periods before it.
 
-    `periods_back` tells the snapshots apart. `next_orders` counts the orders of the period after
-    a snapshot, and the other columns describe the time before it. `totals` are further
-    aggregates, which can choose their orders with `before_snapshot` and `periods_ago`.
+    With None, the snapshots go back to each customer's first order. `periods_back` tells them
+    apart. `next_orders` counts the orders of the period after a snapshot, and the other columns
+    describe the time before it. `totals` are further aggregates, which can choose their orders
+    with `before_snapshot` and `periods_ago`.
     """
     past, following = before_snapshot(), periods_ago(0, 0)
     recent = (periods_ago(1, 1), periods_ago(2, 2), periods_ago(3, 4))
@@ -37,8 +36,11 @@ def customer_snapshots(
         **totals,
     }
     snapshot_day = F.date_sub(F.lit(cutoff), F.col("periods_back") * PERIOD_DAYS)
+    # An order shows in the snapshots since its date, and as a next order in the one before.
+    own_period = F.ceil(F.datediff(F.lit(cutoff), "order_date") / PERIOD_DAYS).cast("int")
+    earliest = F.least(F.greatest(own_period, F.lit(0)), F.lit(past_periods))
     return (
-        orders.withColumn("periods_back", F.explode(F.lit(list(range(past_periods + 1)))))
+        orders.withColumn("periods_back", F.explode(F.sequence(F.lit(0), earliest)))
         .withColumn("days_ago", F.datediff(snapshot_day, "order_date"))
         .filter(past | following)
         .groupBy("customer_id", "periods_back")

@@ -91,12 +91,21 @@ def well_formed_orders(raw_orders: DataFrame, rules: Rules = STANDARD_RULES) ->
 
 
 def with_known_customer(
-    orders: DataFrame, customers: DataFrame, *, hot_keys: HotKeys | None = None
+    orders: DataFrame,
+    customers: DataFrame,
+    *,
+    hot_keys: HotKeys | None = None,
+    bucketed: bool = False,
 ) -> DataFrame:
-    """The normalized orders whose customer is among the clean `customers`."""
-    known = customers.select("customer_id")
+    """The normalized orders whose customer is among the clean `customers`; see `lookup_join`."""
     kept = lookup_join(
-        orders, known, "customer_id", "left_semi", hot_keys=hot_keys, spread_by=["order_date"]
+        orders,
+        customers.select("customer_id"),
+        "customer_id",
+        "left_semi",
+        hot_keys=hot_keys,
+        spread_by=["order_date"],
+        bucketed=bucketed,
     )
     return kept.select(*map(as_column, orders.columns))
 

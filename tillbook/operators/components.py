@@ -22,7 +22,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     )
     edges = materialize(edges.distinct(), "edges")
     while True:
-        hot_keys = HotKeys(edges)
+        hot_keys = HotKeys(edges, together=["low", "high"])
         rewired = _small_star(_large_star(edges, hot_keys), hot_keys)
         edges = materialize(
             rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")), "edges"

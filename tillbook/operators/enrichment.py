@@ -59,7 +59,7 @@ def enrich_orders(
     hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """The order fact table: orders of known customers, with country and money paid."""
-    hot_keys = hot_keys or HotKeys(orders)
+    hot_keys = hot_keys or HotKeys(orders, together=["order_id", "customer_id"])
     # Customers are joined last, which leaves each customer's orders together in one task and
     # lets the many per-customer reports aggregate before their shuffle.
     paid_orders = with_payments(orders, paid_totals, hot_keys=hot_keys)

@@ -27,8 +27,10 @@ class HotKeys:
     right key frequencies will therefore do, such as the raw feed or yesterday's orders.
     """
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, together: Sequence[str] = ()):
+        """`together` names single key columns that one pass samples, whichever is asked first."""
         self._table = table
+        self._together = [(column,) for column in together]
         self._found: dict[tuple[str, ...], dict[int, int]] = {}
 
     @cached_property
@@ -39,22 +41,26 @@ class HotKeys:
     def counts(self, *keys: str) -> dict[int, int]:
         """The sampled rows of each hot value of the key columns by its hash, hottest first."""
         if keys not in self._found:
-            self._found[keys] = self._sample(keys)
+            self._sample(self._together if keys in self._together else [keys])
         return self._found[keys]
 
-    def _sample(self, keys: Sequence[str]) -> dict[int, int]:
+    def _sample(self, key_sets: Sequence[tuple[str, ...]]) -> None:
         hot_key_rows = _setting(self._table, HOT_KEY_ROWS)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
+        hashes = F.array(*(F.xxhash64(*keys) for keys in key_sets))
         hottest = (
-            self._table.select(*keys)
+            self._table.select(*(key for keys in key_sets for key in keys))
             .sample(fraction=fraction, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("key_hash"))
+            .select(F.posexplode(hashes).alias("key_set", "key_hash"))
+            .groupBy("key_set", "key_hash")
             .count()
             .filter(F.col("count") >= hot_key_rows * fraction)
             .orderBy(F.desc("count"))
-            .limit(_MAX_HOT_KEYS)
+            .limit(_MAX_HOT_KEYS * len(key_sets))
+            .collect()
         )
-        return {row.key_hash: row["count"] for row in hottest.collect()}
+        for number, keys in enumerate(key_sets):
+            self._found[keys] = {hashed: count for of, hashed, count in hottest if of == number}
 
 
 def lookup_join(
@@ -65,6 +71,7 @@ def lookup_join(
     *,
     hot_keys: HotKeys | None = None,
     spread_by: Sequence[str] = (),
+    bucketed: bool = False,
 ) -> DataFrame:
     """Give the result of `rows.join(lookup, on, how)` without sending a hot key to one task.
 
@@ -81,6 +88,8 @@ def lookup_join(
         how: `inner`, `left`, `left_semi` or `left_anti`.
         hot_keys: Where to look for hot keys, if there is a cheaper place than `rows`.
         spread_by: Columns of `rows` that split a hot key more finely than its input partitions.
+        bucketed: Whether `lookup` is stored in buckets by the key, with one row per key. Salting
+            would shuffle it, so the hot keys' lookup rows are broadcast instead.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -96,6 +105,10 @@ def lookup_join(
     hot_counts = hot_keys.counts(*keys)
     if not hot_counts:
         return rows.join(lookup, keys, how)
+    if bucketed:
+        is_hot = F.xxhash64(*keys).isin(*hot_counts)
+        hot_rows = rows.filter(is_hot).join(F.broadcast(lookup.filter(is_hot)), keys, how)
+        return rows.filter(~is_hot).join(lookup, keys, how).union(hot_rows)
 
     salts = _salts_per_key(keys, hot_counts, shuffle_partitions(rows))
     # The partition number also separates exact copies and, unlike a random number, gives a row

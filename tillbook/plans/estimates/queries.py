@@ -59,4 +59,5 @@ def order_audit_sample(
     rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """A repeatable, weighted random sample of orders from every country and currency."""
-    return audit.order_audit_sample(Books.open(spark, data_dir, rules).latest_orders, per_stratum, seed)
+    orders = Books.open(spark, data_dir, rules).latest_orders
+    return audit.order_audit_sample(orders, per_stratum, seed)

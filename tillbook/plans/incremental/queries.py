@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.books import Books
 from tillbook.jobs.incremental import CustomerMaster, PaidTotals
 from tillbook.jobs.refresh import MonthlyFacts, compare_summaries
-from tillbook.jobs.restatement import PublishedRevenue
+from tillbook.jobs.restatement import PublishedRevenue, report_changes
 from tillbook.plans.query import output_folder, query
 from tillbook.reports.revenue import daily_revenue_by_country
 from tillbook.rules import STANDARD_RULES, Rules
@@ -56,8 +56,7 @@ def enriched_orders_refresh(
     """Store the fact table as of a cutoff, refresh it with later rows, and compare its months."""
     books = Books.open(spark, data_dir, rules)
     facts = MonthlyFacts(spark, output_dir or scratch_folder(spark, "monthly-facts"))
-    facts.build(books.received_before(cutoff))
-    before = facts.summary()
+    before = facts.build(books.received_before(cutoff))
     facts.refresh(books, since=cutoff)
     return compare_summaries(before, facts.summary())
 
@@ -74,6 +73,8 @@ def daily_revenue_restatement(
     """Publish daily revenue as of a cutoff, restate it with later rows, and list the changes."""
     books = Books.open(spark, data_dir, rules)
     report = PublishedRevenue(spark, output_folder(spark, output_dir, "published_revenue"))
-    at_cutoff = books.received_before(cutoff)
-    report.publish(f"as-of-{cutoff}", daily_revenue_by_country(at_cutoff.enriched))
-    return report.publish(f"restated-{cutoff}", daily_revenue_by_country(books.enriched))
+    old = materialize(daily_revenue_by_country(books.received_before(cutoff).enriched), "report")
+    if not report.editions():
+        report.publish(old)
+    report.publish(daily_revenue_by_country(books.enriched))
+    return report_changes(old, report.read())

@@ -41,13 +41,14 @@ def repurchase_model(
     data_dir: str,
     output_dir: str | None = None,
     cutoff: date = CUTOFF,
+    training_periods: int = 4,
     *,
     rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """The chance that each existing customer orders again in the quarter from the cutoff."""
     orders = Books.open(spark, data_dir, rules).orders
     model_dir = output_folder(spark, output_dir, "repurchase_model")
-    return backtest_repurchase(orders, cutoff, model_dir)
+    return backtest_repurchase(orders, cutoff, model_dir, training_periods)
 
 
 @query
@@ -56,22 +57,30 @@ def customer_value_forecast(
     data_dir: str,
     output_dir: str | None = None,
     cutoff: date = CUTOFF,
+    blend: bool = True,
     *,
     rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """The revenue expected from each existing customer in the quarter from the cutoff."""
     enriched = Books.open(spark, data_dir, rules).enriched
     model_dir = output_folder(spark, output_dir, "customer_value_forecast")
-    return backtest_customer_value(enriched, cutoff, model_dir)
+    return backtest_customer_value(enriched, cutoff, model_dir, blend)
 
 
 @query
 def daily_revenue_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, *, rules: Rules = STANDARD_RULES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    blend: bool = True,
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Each country's daily revenue forecast for the four weeks from the cutoff."""
     daily = daily_revenue_by_country(Books.open(spark, data_dir, rules).enriched)
-    return backtest_daily_revenue(daily, cutoff)
+    model_dir = output_folder(spark, output_dir, "daily_revenue_forecast")
+    return backtest_daily_revenue(daily, cutoff, model_dir, blend=blend)
 
 
 @query

@@ -104,11 +104,17 @@ def receivables_aging(
 
 @query
 def collection_curve(
-    spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = date(2025, 12, 31),
+    *,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """The share of each month's orders by value that is paid within 0, 7, 30 and 90 days."""
     books = Books.open(spark, data_dir, rules)
-    return receivables.collection_curve(books.latest_orders, books.original_payments, rates=rules.rates)
+    return receivables.collection_curve(
+        books.latest_orders, books.original_payments, as_of, rates=rules.rates
+    )
 
 
 @query

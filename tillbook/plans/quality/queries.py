@@ -134,7 +134,7 @@ def double_charges(
 ) -> DataFrame:
     """Orders whose full amount was charged more than once, and the USD owed back."""
     books = Books.open(spark, data_dir, rules)
-    return reconciliation.double_charges(books.counted_payments, books.latest_orders, rules.rates)
+    return reconciliation.double_charges(books.payments, books.latest_orders, rules.rates)
 
 
 @query

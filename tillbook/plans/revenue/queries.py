@@ -94,7 +94,8 @@ def daily_revenue_without_repeats(
     spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Daily revenue by country with every order and every payment counted only once."""
-    return revenue.daily_revenue_by_country(Books.open(spark, data_dir, rules).enriched_without_repeats)
+    books = Books.open(spark, data_dir, rules)
+    return revenue.daily_revenue_by_country(books.enriched_without_repeats)
 
 
 @query

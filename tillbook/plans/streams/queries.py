@@ -1,10 +1,14 @@
 """Replaying the landed feeds through the streaming jobs.
 
 Each query runs its job over the whole feed in several batches and returns the final result.
-Given the `output_dir` of a run that stopped, it resumes that run.
+Given the `output_dir` of an earlier run, it resumes that run and takes in the rows that are new.
+A job that judges its stream by fixed tables starts afresh, in another subfolder, if they change.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.books import Books
 from tillbook.plans.query import output_folder, query
@@ -40,9 +44,10 @@ def stream_order_intake(
     rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Validate orders as they arrive, into a clean table and a quarantine."""
-    customers = Books.open(spark, data_dir, rules).customers
+    books = Books.open(spark, data_dir, rules)
     folder = output_folder(spark, output_dir, "stream_order_intake")
-    return _replay(OrderIntake(spark, folder, customers, rules), data_dir)
+    folder = files.join(folder, _version_of(books.raw_customers))
+    return _replay(OrderIntake(spark, folder, books.customers, rules), data_dir)
 
 
 @query
@@ -56,6 +61,7 @@ def stream_order_balances(
     """Keep each order's open balance current from the order and payment streams."""
     books = Books.open(spark, data_dir, rules)
     folder = output_folder(spark, output_dir, "stream_order_balances")
+    folder = files.join(folder, _version_of(books.raw_customers))
     return _replay(OrderBalances(spark, folder, books.customers, books.hot_keys, rules), data_dir)
 
 
@@ -81,9 +87,10 @@ def stream_daily_revenue(
     rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Keep daily revenue by country current while payments arrive."""
-    orders = Books.open(spark, data_dir, rules).orders_with_country
+    books = Books.open(spark, data_dir, rules)
     folder = output_folder(spark, output_dir, "stream_daily_revenue")
-    return _replay(DailyRevenue(spark, folder, orders, rules), data_dir)
+    folder = files.join(folder, _version_of(books.raw_customers, books.raw_orders))
+    return _replay(DailyRevenue(spark, folder, books.orders_with_country, rules), data_dir)
 
 
 @query
@@ -125,6 +132,13 @@ def stream_retry_bursts(
     return _replay(RetryBursts(spark, folder, rules), data_dir)
 
 
+def _version_of(*tables: DataFrame) -> str:
+    """A name that changes with the tables' rows, but not with their order or files."""
+    hashes = (table.select(F.xxhash64("*").cast("decimal(28,0)").alias("row")) for table in tables)
+    total = reduce(DataFrame.union, hashes).agg(F.sum("row")).first()[0]
+    return f"fixed-{int(total or 0) % 2**64:016x}"
+
+
 def _replay(job: StreamJob, data_dir: str) -> DataFrame:
     staging_dir = files.join(job.folder, "staged")
     streams = [

@@ -4,9 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
-from tillbook.functions.money import FIXED_RATES, Rates, sum_usd, times, to_usd
-from tillbook.operators.cleaning import PAID, normalize_text
-from tillbook.operators.dedup import original_payments
+from tillbook.functions.money import (
+    FIXED_RATES,
+    Rates,
+    round_cents,
+    rounded_sum,
+    sum_usd,
+    times,
+    to_usd,
+    zero_if_null,
+)
+from tillbook.operators.cleaning import PAID, REFUNDED, normalize_text
+from tillbook.operators.dedup import drop_repeated_payments, original_payments
 
 
 def unmatched_payments(counted_payments: DataFrame, judged_orders: DataFrame) -> DataFrame:
@@ -33,23 +42,33 @@ def duplicate_payments(counted_payments: DataFrame) -> DataFrame:
     )
 
 
-def double_charges(
-    counted_payments: DataFrame, orders: DataFrame, rates: Rates = FIXED_RATES
-) -> DataFrame:
+def double_charges(payments: DataFrame, orders: DataFrame, rates: Rates = FIXED_RATES) -> DataFrame:
     """Orders, with unique ids, whose full amount was paid under two or more payment ids.
 
-    Unlike a payment that was delivered twice, this money did arrive and is owed back. Equal
-    instalments are not reported, since none of them is the full amount.
+    Unlike a payment that was delivered twice, this money did arrive. It is owed back, less what
+    was refunded. Amounts are compared in USD to the cent, so a charge may be in any currency.
+    Equal instalments are not reported, since none of them is the full amount.
     """
+    status, usd = F.col("status"), F.col("paid_amount_usd")
     charges = (
-        counted_payments.filter(F.col("paid_amount") > 0)
-        .groupBy("order_id", F.col("paid_amount").alias("amount"), "currency")
+        payments.filter((status == PAID) & (usd > 0))
+        .groupBy("order_id", round_cents(usd).alias("due_usd"))
         .agg(F.count_distinct("payment_id").alias("charges"))
         .filter(F.col("charges") > 1)
     )
-    owed_back = times(to_usd("amount", "currency", rates), F.col("charges") - 1)
-    return charges.join(orders, ["order_id", "amount", "currency"]).select(
-        "order_id", "customer_id", "amount", "currency", "charges", owed_back.alias("owed_back_usd")
+    refunds = (
+        drop_repeated_payments(payments.filter((status == REFUNDED) & usd.isNotNull()))
+        .groupBy("order_id")
+        .agg(rounded_sum(usd).alias("refunded_usd"))
+    )
+    refunded = zero_if_null("refunded_usd").alias("refunded_usd")
+    owed_back = F.greatest(times("due_usd", F.col("charges") - 1) - refunded, F.lit(0))
+    shown = ("order_id", "customer_id", "amount", "currency", "charges")
+    return (
+        orders.withColumn("due_usd", round_cents(to_usd("amount", "currency", rates)))
+        .join(charges, ["order_id", "due_usd"])
+        .join(refunds, "order_id", "left")
+        .select(*shown, refunded, owed_back.alias("owed_back_usd"))
     )
 
 

@@ -6,7 +6,7 @@ that cleaning does, so the two cannot drift apart.
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,16 +33,19 @@ def judge_customers(raw_customers: DataFrame) -> DataFrame:
 
 
 def judge_orders(
-    raw_orders: DataFrame, customers: DataFrame, rules: Rules = STANDARD_RULES
+    raw_orders: DataFrame,
+    customers: DataFrame,
+    rules: Rules = STANDARD_RULES,
+    *,
+    bucketed: bool = False,
 ) -> DataFrame:
-    """Judge order rows against the rules and the clean `customers`."""
+    """Judge order rows against the rules and the clean `customers`; see `lookup_join`."""
     known = customers.select("customer_id", F.lit(True).alias("_known"))
     orders = cleaning.parse_orders(_with_raw_copy(raw_orders), rules)
     hot_keys = HotKeys(cleaning.normalize_text(raw_orders.select("customer_id")))
     checks = {**cleaning.order_checks(rules), "unknown_customer": F.isnotnull("_known")}
-    joined = lookup_join(
-        orders, known, "customer_id", "left", hot_keys=hot_keys, spread_by=["order_date"]
-    )
+    join = partial(lookup_join, hot_keys=hot_keys, spread_by=["order_date"], bucketed=bucketed)
+    joined = join(orders, known, "customer_id", "left")
     return joined.withColumn("reason", first_failure(checks)).drop("_known")
 
 

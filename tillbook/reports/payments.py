@@ -21,9 +21,11 @@ from tillbook.functions.money import (
     sum_amount,
     zero_if_null,
 )
-from tillbook.functions.text import clean_code, clean_text
-from tillbook.operators.cleaning import FAILED, PAID
+from tillbook.functions.text import clean_code
+from tillbook.operators.cleaning import FAILED, PAID, parse_payments
 from tillbook.operators.joins import HotKeys, as_of_join, lookup_join
+from tillbook.rules import STANDARD_RULES, Rules
+from tillbook.sources.scratch import materialize
 
 
 def payment_rate(enriched: DataFrame) -> DataFrame:
@@ -33,23 +35,33 @@ def payment_rate(enriched: DataFrame) -> DataFrame:
     ).withColumn("payment_rate_pct", zero_if_null(percent("paid_orders", "total_orders")))
 
 
-def payment_status_breakdown(raw_payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Payment attempts per order date and status, whatever their amount or currency.
+def attempts_per_status(raw_payments: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Per order id and status, the number of `attempts` and their `paid_amount_usd`, if any.
 
-    A blank status is a group of its own, with empty text; a null status is left out. An attempt
-    counts once for every row of its order; the two counts are multiplied, not the rows paired.
+    A blank status is a group of its own, with empty text; a null status is left out.
     """
-    order_id = F.col("order_id").cast("string")
-    attempts = (
-        raw_payments.filter(F.col("status").isNotNull())
-        .groupBy(
-            clean_text(order_id).alias("order_id"),
-            F.coalesce(clean_code("status"), F.lit("")).alias("status"),
-        )
-        .agg(F.count("*").alias("attempts"))
+    return (
+        parse_payments(raw_payments.filter(F.col("status").isNotNull()), rules)
+        .groupBy("order_id", F.coalesce("status", F.lit("")).alias("status"))
+        .agg(F.count("*").alias("attempts"), F.sum("paid_amount_usd").alias("paid_amount_usd"))
     )
+
+
+def payment_status_breakdown(raw_payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Payment attempts per order date and status, whatever their amount or currency."""
+    nothing = F.lit(None).cast("string")
+    unvalued = raw_payments.withColumns({"paid_amount": nothing, "currency": nothing})
+    return attempts_by_order_date(attempts_per_status(unvalued), orders)
+
+
+def attempts_by_order_date(attempts: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows of `attempts_per_status`, added up by the date of their order.
+
+    An attempt counts once for every row of its order; the two counts are multiplied, not the rows
+    paired.
+    """
     return (
-        orders.groupBy(order_id.alias("order_id"), "order_date")
+        orders.groupBy(F.col("order_id").cast("string").alias("order_id"), "order_date")
         .agg(F.count("*").alias("copies"))
         .join(attempts.hint("merge"), "order_id")
         .groupBy("order_date", "status")
@@ -109,9 +121,11 @@ def payment_retry_recovery(payments: DataFrame) -> DataFrame:
     figure before it, so an order's attempts never have to be sorted together.
     """
     received = F.col("received_at")
-    join = partial(lookup_join, hot_keys=HotKeys(payments), spread_by=["received_at"])
-    failures = payments.filter(F.col("status") == FAILED).select("order_id", "received_at").dropna()
-    successes = payments.filter(F.col("status") == PAID).select("order_id", "received_at").dropna()
+    outcomes = payments.filter(F.col("status").isin(FAILED, PAID))
+    outcomes = materialize(outcomes.select("order_id", "status", received).dropna(), "outcomes")
+    join = partial(lookup_join, hot_keys=HotKeys(outcomes), spread_by=["received_at"])
+    failures = outcomes.filter(F.col("status") == FAILED)
+    successes = outcomes.filter(F.col("status") == PAID)
 
     first_failures = failures.groupBy("order_id").agg(F.min(received).alias("first_failed_at"))
     recoveries = (

@@ -71,19 +71,29 @@ def receivables_aging(enriched: DataFrame, as_of: date, rates: Rates = FIXED_RAT
 def collection_curve(
     orders: DataFrame,
     payments: DataFrame,
+    as_of: date,
     days: Sequence[int] = (0, 7, 30, 90),
     rates: Rates = FIXED_RATES,
 ) -> DataFrame:
     """Per order month, the share of the amount due that had arrived so many `days` after ordering.
 
-    It tells how long to wait before a day's revenue can be taken as final. `orders` must have
-    unique ids. Counted `payments` are summed per day, so the calendar bounds an order's rows.
+    It tells how long to wait before a day's revenue can be taken as final. A share is null until
+    the wait has ended, by `as_of`, for the month's last day too; `paid_so_far_pct` is the share
+    that had arrived by then. `orders` must have unique ids. Counted `payments` are summed per
+    day, so the calendar bounds an order's rows.
     """
-    daily = payments.groupBy("order_id", F.col("received_at").cast("date").alias("paid_on")).agg(
-        sum_usd("paid_amount_usd").alias("usd")
+    daily = (
+        payments.groupBy("order_id", F.col("received_at").cast("date").alias("paid_on"))
+        .agg(sum_usd("paid_amount_usd").alias("usd"))
+        .filter(F.col("paid_on") <= as_of)
     )
     waited, usd = F.datediff("paid_on", "order_date"), F.col("usd")
-    paid = {f"paid_{limit}d": F.when(waited <= limit, usd) for limit in days} | {"paid_ever": usd}
+    waits = {f"paid_{limit}d": limit for limit in days}
+    paid = {name: F.when(waited <= limit, usd) for name, limit in waits.items()}
+    paid["paid_so_far"] = usd
+    shares = {name: percent(name, "due_usd") for name in paid}
+    for name, limit in waits.items():
+        shares[name] = F.when(F.datediff(F.lit(as_of), F.last_day("month")) >= limit, shares[name])
     return (
         orders.select("order_id", "order_date", to_usd("amount", "currency", rates).alias("due"))
         .join(daily, "order_id", "left")
@@ -95,7 +105,7 @@ def collection_curve(
             rounded_sum("due").alias("due_usd"),
             *(rounded_sum(name).alias(name) for name in paid),
         )
-        .withColumns({f"{name}_pct": percent(name, "due_usd") for name in paid})
+        .withColumns({f"{name}_pct": share for name, share in shares.items()})
         .drop(*paid)
     )
 

@@ -14,6 +14,7 @@ from tillbook.functions.money import (
 )
 from tillbook.operators.cleaning import PAID, REFUNDED
 from tillbook.operators.joins import HotKeys, as_of_join, lookup_join
+from tillbook.sources.scratch import materialize
 
 ALL = "all"
 
@@ -124,6 +125,7 @@ def revenue_by_country_at_order_time(enriched: DataFrame, customer_records: Data
     arrivals = customer_records.groupBy(
         "customer_id", F.col("received_at").cast("date").alias("order_date")
     ).agg(F.max(record).alias("newest"), F.min(record).alias("oldest"))
+    arrivals = materialize(arrivals, "customer-arrivals")
     first_records = arrivals.groupBy("customer_id").agg(F.min("oldest").alias("oldest"))
     order_days = enriched.groupBy("customer_id", "order_date", "country").agg(
         F.count("*").alias("order_count"), sum_usd("total_paid_usd").alias("revenue")

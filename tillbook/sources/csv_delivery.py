@@ -75,14 +75,9 @@ class CsvDelivery:
 
     def set_aside(self) -> DataFrame:
         """The records that are not loaded, with file, line, text and `reason`."""
-        reason = (
-            F.when(F.col("fields").isNull(), "bad_quoting")
-            .when(F.col("malformed"), "too_many_fields")
-            .when(~F.col("accepted"), "refused_file")
-        )
         return (
             self._checked_records(self.lines, self.headers, _is_accepted().alias("accepted"))
-            .select("file_path", "line_no", "line_text", reason.alias("reason"))
+            .select("file_path", "line_no", "line_text", _reason())
             .filter(F.col("reason").isNotNull())
         )
 
@@ -93,11 +88,10 @@ class CsvDelivery:
         `optional` names further columns to read where a file has them.
         """
         columns = [*feed.columns, *optional]
-        indexes = F.array(*((F.array_position("header", name) - 1).cast("int") for name in columns))
         records = self._checked_records(
             self.lines.filter(_belongs_to(feed)),
             self.headers.filter(_is_accepted()),
-            indexes.alias("indexes"),
+            _indexes(columns).alias("indexes"),
         )
         values = (
             unquote(F.get("fields", F.col("indexes")[index])).alias(name)
@@ -110,8 +104,37 @@ class CsvDelivery:
 
     def read_feed(self, feed: Feed) -> DataFrame:
         """A feed in the form that `Books` takes, `line_no` ordering records across all files."""
-        position = [F.struct("file_path", "line_no").alias("line_no")] if feed.ordered else []
-        return self.records(feed).select(*position, *feed.columns)
+        return _as_feed(self.records(feed), feed)
+
+    def load(self) -> tuple[dict[Feed, DataFrame], DataFrame]:
+        """What `read_feed` gives for every feed, and `set_aside`, with each line split only once.
+
+        The records are stored by feed in the shared folder, so later steps read just their own.
+        """
+        feed_name = F.coalesce(*(F.when(_belongs_to(feed), feed.name) for feed in FEEDS))
+        indexes = F.coalesce(*(F.when(_belongs_to(feed), _indexes(feed.columns)) for feed in FEEDS))
+        accepted = _is_accepted().alias("accepted")
+        per_file = feed_name.alias("feed"), indexes.alias("indexes"), accepted
+        checked = self._checked_records(self.lines, self.headers, *per_file).select("*", _reason())
+
+        is_loaded = F.col("reason").isNull()
+        values = [f"value_{index}" for index in range(max(len(feed.columns) for feed in FEEDS))]
+        fields = (F.get("fields", F.get("indexes", index)) for index in range(len(values)))
+        records = checked.select(
+            "file_path",
+            "line_no",
+            F.when(~is_loaded, F.col("line_text")).alias("line_text"),
+            "reason",
+            *(F.when(is_loaded, unquote(field)).alias(name) for field, name in zip(fields, values)),
+            F.when(is_loaded, F.col("feed")).otherwise("set_aside").alias("part"),
+        )
+        stored = materialize(records, "csv-records", partition_by=["part"])
+
+        feeds = {}
+        for feed in FEEDS:
+            own = stored.filter(F.col("part") == feed.name)
+            feeds[feed] = _as_feed(own.withColumnsRenamed(dict(zip(values, feed.columns))), feed)
+        return feeds, stored.filter(F.col("part") == "set_aside").drop("part", *values)
 
     @staticmethod
     def _checked_records(lines: DataFrame, headers: DataFrame, *per_file: Column) -> DataFrame:
@@ -163,6 +186,24 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _as_feed(records: DataFrame, feed: Feed) -> DataFrame:
+    position = [F.struct("file_path", "line_no").alias("line_no")] if feed.ordered else []
+    return records.select(*position, *feed.columns)
+
+
+def _indexes(columns: Sequence[str]) -> Column:
+    return F.array(*((F.array_position("header", name) - 1).cast("int") for name in columns))
+
+
+def _reason() -> Column:
+    return (
+        F.when(F.col("fields").isNull(), "bad_quoting")
+        .when(F.col("malformed"), "too_many_fields")
+        .when(~F.col("accepted"), "refused_file")
+        .alias("reason")
+    )
+
+
 def _belongs_to(feed: Feed) -> Column:
     return F.col("file_path").startswith(f"{feed.name}/")
 

@@ -46,8 +46,20 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().getPath()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and host, so that it does not depend on a working folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def full_uri(spark: SparkSession, location: str) -> str:
-    """The location with its scheme and host, for readers that do not know Spark's defaults."""
+    """The `qualified` location percent-encoded, as readers other than Spark expect it."""
     file_system, path = _resolve(spark, location)
     return file_system.makeQualified(path).toUri().toASCIIString()
 

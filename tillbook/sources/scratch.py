@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,19 +29,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def save_table(rows: DataFrame, folder: str) -> DataFrame:
+def save_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows as Parquet in place of an earlier table, and return them as read back."""
-    rows.write.mode("overwrite").parquet(folder)
+    rows.write.parquet(folder, "overwrite", list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     Unlike a checkpoint, a Parquet table lets later steps read only the columns they need and
     tells the optimizer its true size.
     """
-    return save_table(rows, scratch_folder(rows.sparkSession, label))
+    return save_table(rows, scratch_folder(rows.sparkSession, label), partition_by)
 
 
 @contextmanager

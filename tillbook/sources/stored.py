@@ -8,6 +8,7 @@ readers.
 
 import re
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.operators.dedup import keep_last
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import is_small
 from tillbook.sources import files
+from tillbook.sources.buckets import Buckets, lasting_partitions
 from tillbook.sources.scratch import cached
 
 
-def checked_batch_name(batch: str) -> str:
+def _checked_name(batch: str) -> str:
     """The name, provided that it is safe as part of a folder name."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", batch):
         raise ValueError(f"a batch name is letters and digits, also joined by '_.-': {batch!r}")
@@ -28,17 +30,16 @@ def checked_batch_name(batch: str) -> str:
 
 
 class _Commit(NamedTuple):
+    """A stored batch. It also holds, and so replaces, the commits from number `since` on."""
+
     number: int
-    kind: str
+    since: int
+    buckets: int
     batch: str
 
     @property
     def name(self) -> str:
-        return f"{self.number:010d}.{self.kind}.{self.batch}"
-
-
-# A commit holds either one batch's rows or the whole table as of that batch.
-_PART, _WHOLE = "part", "whole"
+        return f"{self.number:010d}.{self.since}.{self.buckets}.{self.batch}"
 
 
 class _BatchedTable:
@@ -52,42 +53,25 @@ class _BatchedTable:
         """The names of the batches applied so far, oldest first."""
         return [commit.batch for commit in self._commits()]
 
-    def obsolete_folders(self) -> list[str]:
-        """The data folders that new readers no longer use, for a retention policy to clear."""
-        live = self._live_commits()
-        names = files.list_names(self.spark, files.join(self.folder, "data"))
-        settled = [name for name in names if live and name < live[-1].name]
-        in_use = {commit.name for commit in live}
-        return [self._data_folder(name) for name in settled if name not in in_use]
-
     def _commits(self) -> list[_Commit]:
         # Commits are numbered without gaps, so the known ones are all unless the next one exists.
         folder = files.join(self.folder, "commits")
         if files.list_names(self.spark, folder, f"{len(self._known):010d}.*"):
-            parts = (name.split(".", 2) for name in files.list_names(self.spark, folder, "[0-9]*"))
-            self._known = [_Commit(int(number), kind, batch) for number, kind, batch in parts]
+            parts = (name.split(".", 3) for name in files.list_names(self.spark, folder, "[0-9]*"))
+            self._known = [_Commit(*map(int, numbers), batch) for *numbers, batch in parts]
         return self._known
 
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((commit.number for commit in commits if commit.kind == _WHOLE), default=0)
-        return [commit for commit in commits if commit.number >= start]
-
     def _data_folder(self, name: str) -> str:
         return files.join(self.folder, "data", name)
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        folders = (self._data_folder(commit.name) for commit in commits)
-        return self.spark.read.schema(self._schema).parquet(*folders)
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+
+    def _no_rows(self) -> DataFrame:
+        nulls = (F.lit(None).alias(name) for name in self._schema.names)
+        return self._typed(self.spark.range(0).select(*nulls).limit(0))
 
-    def _commit(self, batch: str, kind: str, rows: Callable[[int], DataFrame]) -> None:
-        commit = _Commit(len(self._commits()), kind, checked_batch_name(batch))
-        typed = (F.col(field.name).cast(field.dataType) for field in self._schema)
-        writer = rows(commit.number).select(*typed).write
-        writer.parquet(self._data_folder(commit.name), mode="overwrite")
+    def _mark(self, commit: _Commit) -> None:
         files.create_marker(self.spark, files.join(self.folder, "commits", commit.name))
         self._known = [*self._known[: commit.number], commit]
 
@@ -97,21 +81,32 @@ class AppendTable(_BatchedTable):
 
     def append(self, batch: str, rows: DataFrame) -> bool:
         """Add the rows unless the batch was applied before; return whether they were added."""
-        if batch in self.batches():
+        if batch in (batches := self.batches()):
             return False
-        self._commit(batch, _PART, lambda number: rows)
+        commit = _Commit(len(batches), len(batches), 0, _checked_name(batch))
+        self._typed(rows).write.parquet(self._data_folder(commit.name), mode="overwrite")
+        self._mark(commit)
         return True
 
-    def read(self) -> DataFrame:
-        """The rows of all batches applied so far."""
-        return self._scan(self._commits())
+    def read(self, batch: str | None = None) -> DataFrame:
+        """The rows of one batch, or of all batches applied so far."""
+        commits = (commit for commit in self._commits() if batch in (None, commit.batch))
+        folders = [self._data_folder(commit.name) for commit in commits]
+        if not folders:
+            return self._no_rows()
+        return self.spark.read.schema(self._schema).parquet(*folders)
 
 
 class KeyedTable(_BatchedTable):
-    """A table with one current row per key.
+    """A table with one current row per key, bucketed so that only a batch is ever shuffled.
+
+    A batch writes only the rows that it changes, and readers take each key's newest row. Once
+    there are `rewrite_after` such parts, the next batch absorbs the newest ones. A large older
+    part is absorbed only when the newer ones have reached half its size.
 
-    A batch writes only the rows that it changes, and readers take each key's newest row. After
-    `rewrite_after` batches the table is written whole again, which keeps reads short.
+    Args:
+        found_by: The columns by which rows are bucketed and looked up, if not the key. They must
+            be part of the key, and no value of theirs may have more rows than suit one task.
     """
 
     def __init__(
@@ -121,28 +116,28 @@ class KeyedTable(_BatchedTable):
         schema: str,
         key: Sequence[str],
         rewrite_after: int = 16,
+        found_by: Sequence[str] = (),
     ):
-        super().__init__(spark, folder, f"{schema}, _deleted boolean, _commit long")
+        super().__init__(spark, folder, f"{schema}, _deleted boolean")
         self.key = list(key)
-        self.columns = self._schema.names[:-2]
+        self.found_by = tuple(found_by or key)
+        self.columns = self._schema.names[:-1]
         self.rewrite_after = rewrite_after
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; if given, only those that match a row of non-null key columns."""
+        """The current rows; if given, only those whose non-null `found_by` columns match a row.
+
+        Those rows are sent to the buckets. Of a large table, other buckets are not even read.
+        """
         commits = self._live_commits()
-        rows = self._scan(commits)
-        # A whole key has one row per batch at most, while a part of one may be hot.
-        if matching is not None and matching.columns == self.key:
-            rows = rows.join(matching, self.key, "left_semi")
-        elif matching is not None:
-            rows = lookup_join(rows, matching, matching.columns, "left_semi")
-        if len(commits) > 1:
-            rows = keep_last(rows, self.key, "_commit")
-        return rows.filter(~F.col("_deleted")).select(*self.columns)
-
-    def versions(self) -> DataFrame:
-        """The current rows and some that were since replaced or deleted, without a shuffle."""
-        return self._scan(self._live_commits()).filter(~F.col("_deleted")).select(*self.columns)
+        parts = self._parts(commits)
+        if matching is not None:
+            buckets = self._buckets()
+            if commits and not is_small(parts[0]):
+                parts = self._parts(commits, buckets.touched_by(matching))
+            wanted = buckets.align(matching.select(*self.found_by)).hint("shuffle_hash")
+            parts = [part.join(wanted, list(self.found_by), "left_semi") for part in parts]
+        return self._newest(parts).filter(~F.col("_deleted")).select(*self.columns)
 
     def upsert(self, batch: str, rows: DataFrame, deleted: Column | None = None) -> bool:
         """Insert or replace rows, one per key, unless the batch was applied before.
@@ -150,25 +145,22 @@ class KeyedTable(_BatchedTable):
         The keys of the rows for which `deleted` holds are removed instead. Returns whether the
         batch was applied now.
         """
-        if batch in self.batches():
+        if batch in (batches := self.batches()):
             return False
-        flag = F.lit(False) if deleted is None else deleted
-        changes = rows.select(*self.columns, flag.alias("_deleted"))
         live = self._live_commits()
-
-        def part(number: int) -> DataFrame:
-            return changes.withColumn("_commit", F.lit(number))
-
-        def whole(number: int) -> DataFrame:
-            newest = keep_last(self._scan(live).unionByName(part(number)), self.key, "_commit")
-            return newest.filter(~F.col("_deleted"))
-
-        if len(live) < self.rewrite_after:
-            self._commit(batch, _PART, part)
-        else:
-            self._commit(batch, _WHOLE, whole)
+        absorbed = self._newest_of_like_size(live) if len(live) >= self.rewrite_after else []
+        changes = self._flagged(rows, deleted)
+        if absorbed:
+            changes = self._newest([*self._parts(absorbed), self._buckets().align(changes)])
+        if absorbed == live:
+            changes = changes.filter(~F.col("_deleted"))
+        self._write(batch, changes, absorbed[0].since if absorbed else len(batches))
         return True
 
+    def replace(self, batch: str, rows: DataFrame) -> None:
+        """Make these rows, one per key, the whole table."""
+        self._write(batch, self._flagged(rows), 0)
+
     def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> bool:
         """Fold rows with distinct, non-null keys into the stored rows of the same keys.
 
@@ -179,5 +171,53 @@ class KeyedTable(_BatchedTable):
         if not self._commits():
             return self.upsert(batch, rows)
         with cached(rows.select(*self.columns)) as new:
-            stored = self.read(matching=new.select(*self.key))
-            return self.upsert(batch, combine(stored.unionByName(new)))
+            return self.upsert(batch, combine(self.read(matching=new).unionByName(new)))
+
+    def obsolete_folders(self) -> list[str]:
+        """The data folders that new readers no longer use, for a retention policy to clear."""
+        live = self._live_commits()
+        names = files.list_names(self.spark, files.join(self.folder, "data"))
+        settled = [name for name in names if live and name < live[-1].name]
+        in_use = {commit.name for commit in live}
+        return [self._data_folder(name) for name in settled if name not in in_use]
+
+    def _buckets(self) -> Buckets:
+        count = self._known[0].buckets if self._known else lasting_partitions(self.spark)
+        return Buckets(self.found_by, count)
+
+    def _live_commits(self) -> list[_Commit]:
+        live = []
+        for commit in self._commits():
+            live = [*(earlier for earlier in live if earlier.number < commit.since), commit]
+        return live
+
+    def _newest_of_like_size(self, live: list[_Commit]) -> list[_Commit]:
+        sizes = [files.folder_bytes(self.spark, self._data_folder(commit.name)) for commit in live]
+        first = max(0, len(live) - 2)
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return live[first:]
+
+    def _parts(self, commits: Sequence[_Commit], only: list[int] | None = None) -> list[DataFrame]:
+        folders = (self._data_folder(commit.name) for commit in commits)
+        parts = [self._buckets().read(self.spark, folder, self._schema, only) for folder in folders]
+        return parts or [self._no_rows()]
+
+    def _newest(self, parts: Sequence[DataFrame]) -> DataFrame:
+        if len(parts) == 1:
+            return parts[0]
+        # The projection also matters to Spark 4.1, which takes a union of bare bucketed scans to
+        # be bucketed but does not line their buckets up.
+        numbered = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
+        rows = keep_last(reduce(DataFrame.unionByName, numbered), self.key, "_part")
+        return rows.select(*self._schema.names)
+
+    def _flagged(self, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
+        flag = F.lit(False) if deleted is None else deleted
+        return self._typed(rows.withColumn("_deleted", flag))
+
+    def _write(self, batch: str, rows: DataFrame, since: int) -> None:
+        number, buckets = len(self._commits()), self._buckets()
+        commit = _Commit(number, since, buckets.count, _checked_name(batch))
+        buckets.write(rows, self._data_folder(commit.name))
+        self._mark(commit)

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a checkpoint, and batches that are stored exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -69,5 +70,7 @@ class StreamJob(ABC):
     def _append_table(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, files.join(self.folder, name), schema)
 
-    def _keyed_table(self, name: str, schema: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, files.join(self.folder, name), schema, key)
+    def _keyed_table(
+        self, name: str, schema: str, *key: str, found_by: Sequence[str] = ()
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, files.join(self.folder, name), schema, key, found_by=found_by)

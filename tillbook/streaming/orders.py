@@ -12,10 +12,14 @@ from tillbook.operators.dedup import ORDER_VERSION
 from tillbook.operators.joins import HotKeys, lookup_join
 from tillbook.quality.rejects import judge_orders, rejected
 from tillbook.rules import STANDARD_RULES, Rules
+from tillbook.sources.buckets import FixedTable
 from tillbook.sources.feeds import ORDERS, PAYMENTS
-from tillbook.sources.scratch import cached, materialize
+from tillbook.sources.scratch import cached
 from tillbook.streaming.job import StreamJob
 
+# Part of the stored layout: a job that has run must keep this number.
+ALERTS_PER_SALT = 100_000
+
 
 class OrderIntake(StreamJob):
     """Sends each arriving order to the `clean` table, or as delivered to the `quarantine`."""
@@ -27,7 +31,7 @@ class OrderIntake(StreamJob):
     ):
         """`customers` is the clean customer master, fixed for as long as the job runs."""
         super().__init__(spark, folder, rules)
-        self.customers = materialize(customers.select("customer_id"), "known-customers")
+        self.customers = _known_customers(customers)
         self.clean = self._append_table(
             "clean",
             f"order_id string, customer_id string, order_date date, amount {AMOUNT}, "
@@ -42,7 +46,7 @@ class OrderIntake(StreamJob):
 
     def store(self, batch: str, rows: DataFrame) -> bool:
         # Joined here and not in the stream, where a hot customer could not be found and split.
-        judged = judge_orders(rows, self.customers, self.rules)
+        judged = judge_orders(rows, self.customers, self.rules, bucketed=True)
         is_valid = F.col("reason").isNull()
         with cached(judged.withColumn("raw", F.when(~is_valid, F.col("raw")))) as judged:
             self.clean.append(batch, judged.filter(is_valid))
@@ -79,7 +83,7 @@ class OrderBalances(StreamJob):
             hot_keys: Those of past orders, since a stream cannot be sampled.
         """
         super().__init__(spark, folder, rules)
-        self.customers = materialize(customers.select("customer_id"), "known-customers")
+        self.customers = _known_customers(customers)
         self.hot_keys = hot_keys
         self.balances = self._keyed_table(
             "balances",
@@ -88,8 +92,9 @@ class OrderBalances(StreamJob):
         )
 
     def transform(self, raw_orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
+        orders = _identified_orders(raw_orders, self.rules)
         versions = cleaning.with_known_customer(
-            _identified_orders(raw_orders, self.rules), self.customers, hot_keys=self.hot_keys
+            orders, self.customers, hot_keys=self.hot_keys, bucketed=True
         ).select("order_id", F.struct(*ORDER_VERSION).alias("version"))
         payments = cleaning.counted_payments(raw_payments, self.rules)
         due = to_usd(F.col("latest.amount"), F.col("latest.currency"), self.rules.rates)
@@ -113,7 +118,8 @@ class UnpaidOrderAlerts(StreamJob):
     """Keeps the well-formed orders for which no payment has arrived within a grace period.
 
     A timely payment withdraws the alert, however late the payment is read. Only an order's
-    earliest payment matters, so that is all the state holds.
+    earliest payment matters. Besides that the state counts the id's order rows, since the alerts
+    of an id that floods the feed are stored under several salts.
     """
 
     feeds = (ORDERS, PAYMENTS)
@@ -129,52 +135,57 @@ class UnpaidOrderAlerts(StreamJob):
         self.grace = grace
         self.alerts = self._keyed_table(
             "alerts",
-            "alert_id string, order_id string, customer_id string, received_at timestamp_ntz, "
-            f"amount_usd {USD}",
-            "alert_id",
+            "order_id string, salt long, alert_id string, customer_id string, "
+            f"received_at timestamp_ntz, amount_usd {USD}",
+            *("order_id", "salt", "alert_id"),
+            found_by=["order_id", "salt"],
         )
 
     def transform(self, raw_orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
-        """The new orders, and the earliest `paid_at` ever seen of each order id in the batch."""
+        """The new orders, and for each order id in the batch its earliest `paid_at` and `salts`."""
         due = to_usd("amount", "currency", self.rules.rates)
         orders = _identified_orders(raw_orders, self.rules).select(
             "order_id", "customer_id", "received_at", due.alias("amount_usd")
         )
-        first_payments = (
+        salts = F.ceil(F.count("amount_usd") / ALERTS_PER_SALT)
+        standing = (
             cleaning.counted_payments(raw_payments, self.rules)
             .select("order_id", F.col("received_at").alias("paid_at"))
-            .unionByName(orders.select("order_id"), allowMissingColumns=True)
+            .unionByName(orders.select("order_id", "amount_usd"), allowMissingColumns=True)
             .groupBy("order_id")
-            .agg(F.min("paid_at").alias("paid_at"))
-            .filter(F.col("paid_at").isNotNull())
+            .agg(F.min("paid_at").alias("paid_at"), salts.alias("salts"))
+            .filter(F.col("salts") > 0)
         )
-        return orders.unionByName(first_payments, allowMissingColumns=True)
+        return orders.unionByName(standing, allowMissingColumns=True)
 
     def store(self, batch: str, rows: DataFrame) -> bool:
-        paid_at, is_new = F.col("paid_at"), F.col("is_new")
-        covered = (paid_at <= self._deadline()).eqNullSafe(True)
+        salts = F.col("salts")
+        covered = (F.col("paid_at") <= self._deadline()).eqNullSafe(True)
         # Repeated orders each get an alert, so the key is the row's place in the batch's files.
         place = F.concat_ws("-", F.lit(batch), F.monotonically_increasing_id())
         with cached(rows.withColumn("alert_id", place)) as news:
-            paid = news.filter(paid_at.isNotNull()).select("order_id", paid_at)
-            orders = (
-                news.filter(paid_at.isNull())
-                .select(*self.alerts.columns, F.lit(True).alias("is_new"))
-                .union(self.alerts.versions().withColumn("is_new", F.lit(False)))
-            )
-            # A new order matters if it is not covered, a stored one if it is. Withdrawing an
-            # alert a second time does no harm.
-            changes = lookup_join(orders, paid, "order_id", "left").filter(is_new != covered)
-            return self.alerts.upsert(batch, changes, deleted=covered)
+            standing = news.filter(salts.isNotNull()).select("order_id", "paid_at", salts)
+            orders = news.filter(salts.isNull()).drop("paid_at", "salts")
+            raised = lookup_join(orders, standing, "order_id").filter(~covered)
+            raised = raised.withColumn("salt", F.pmod(F.xxhash64("alert_id"), salts))
+
+            # An id's salts only grow in number, so these include all that it has ever used.
+            paid = standing.dropna().withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            withdrawn = self.alerts.read(paid).join(paid, ["order_id", "salt"]).filter(covered)
+            return self.alerts.upsert(batch, raised.unionByName(withdrawn), deleted=covered)
 
     def read(self, now: datetime | None = None) -> DataFrame:
         """The orders overdue at `now`; by default all, as at the end of input."""
-        alerts = self.alerts.read().drop("alert_id")
+        alerts = self.alerts.read().drop("salt", "alert_id")
         return alerts if now is None else alerts.filter(self._deadline() < wall_clock(now))
 
     def _deadline(self) -> Column:
         return F.col("received_at") + F.lit(self.grace)
 
 
+def _known_customers(customers: DataFrame) -> DataFrame:
+    return FixedTable(customers.select("customer_id"), "customer_id", "known-customers").rows
+
+
 def _identified_orders(raw_orders: DataFrame, rules: Rules) -> DataFrame:
     return cleaning.well_formed_orders(raw_orders, rules).filter(F.col("order_id").isNotNull())

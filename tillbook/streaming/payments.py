@@ -7,13 +7,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import AMOUNT, USD, round_cents, sum_usd
+from tillbook.functions.money import AMOUNT, USD, round_cents, sum_usd, times
 from tillbook.operators import cleaning
 from tillbook.operators.cleaning import FAILED, PAID, REFUNDED
-from tillbook.operators.joins import HotKeys, lookup_join
 from tillbook.rules import STANDARD_RULES, Rules
+from tillbook.sources.buckets import FixedTable
 from tillbook.sources.feeds import PAYMENTS
-from tillbook.sources.scratch import cached, materialize
+from tillbook.sources.scratch import cached
 from tillbook.sources.stored import AppendTable, KeyedTable
 from tillbook.streaming.job import StreamJob
 
@@ -35,23 +35,22 @@ class PaymentDedup(StreamJob):
         )
 
     def transform(self, raw_payments: DataFrame) -> DataFrame:
+        """Each row of the batch, and for each of its events the number of rows `ever` seen."""
         payments = cleaning.parse_payments(raw_payments, self.rules).select(*PAYMENTS.columns)
-        has_id = F.col("payment_id").isNotNull()
         # A streaming `dropDuplicates` would shuffle every copy of an event to one task, while an
-        # aggregation merges copies first. The current time is fixed per batch, also on a restart,
-        # so an event is new exactly if it has been seen at one such time only.
-        first_seen = (
-            payments.filter(has_id)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*PAYMENTS.columns)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .filter("is_new")
-            .drop("is_new")
-        )
-        return first_seen.union(payments.filter(~has_id))
+        # aggregation merges copies first.
+        identified = payments.filter(F.col("payment_id").isNotNull())
+        totals = identified.groupBy(*PAYMENTS.columns).agg(F.count("*").alias("ever"))
+        return payments.unionByName(totals, allowMissingColumns=True)
 
     def store(self, batch: str, rows: DataFrame) -> bool:
-        return self.events.append(batch, rows)
+        has_id = F.col("payment_id").isNotNull()
+        # An event is new exactly if all rows ever seen of it are in this batch.
+        is_new = F.count_if(F.col("ever").isNull()) == F.max("ever")
+        with cached(rows):
+            events = rows.filter(has_id).groupBy(*PAYMENTS.columns).agg(is_new.alias("is_new"))
+            new = events.filter("is_new").drop("is_new").union(rows.filter(~has_id).drop("ever"))
+            return self.events.append(batch, new)
 
     def read(self) -> DataFrame:
         return self.events.read()
@@ -106,10 +105,9 @@ class DailyRevenue(StreamJob):
     ):
         """`orders` are the clean orders with their country, fixed for as long as the job runs."""
         super().__init__(spark, folder, rules)
-        self.orders = materialize(
-            orders.select("order_id", F.col("order_date").alias("date"), "country"), "order-days"
-        )
-        self.hot_keys = HotKeys(self.orders)
+        # Counting an id's rows per day and country lets the calendar bound even a hot id's.
+        days = orders.groupBy("order_id", F.col("order_date").alias("date"), "country")
+        self.orders = FixedTable(days.agg(F.count("*").alias("copies")), "order_id", "order-days")
         self.report = self._keyed_table(
             "report",
             f"date date, country string, payment_count long, total_revenue_usd {USD}",
@@ -131,8 +129,13 @@ class DailyRevenue(StreamJob):
                 sum_usd("total_revenue_usd").alias("total_revenue_usd"),
             )
 
-        per_order = add_up(rows, ["order_id"])
-        dated = lookup_join(self.orders, per_order, "order_id", hot_keys=self.hot_keys)
+        per_order = self.orders.buckets.align(add_up(rows, ["order_id"])).hint("shuffle_hash")
+        dated = self.orders.rows.join(per_order, "order_id").withColumns(
+            {
+                "payment_count": F.col("payment_count") * F.col("copies"),
+                "total_revenue_usd": times("total_revenue_usd", "copies"),
+            }
+        )
         return self.report.merge(batch, add_up(dated), add_up)
 
     def read(self) -> DataFrame:
@@ -164,6 +167,7 @@ class RetryBursts(StreamJob):
             "order_id string, started_at timestamp_ntz, ended_at timestamp_ntz, failures long",
             "order_id",
             "started_at",
+            found_by=["order_id"],
         )
 
     def transform(self, raw_payments: DataFrame) -> DataFrame:
@@ -181,7 +185,14 @@ class RetryBursts(StreamJob):
             .toDF(*self.runs.columns)
         )
         with cached(slots) as new:
-            stored = self.runs.read(matching=new.select("order_id").distinct())
+            spans = new.groupBy("order_id").agg(
+                (F.min("started_at") - F.lit(self.gap)).alias("from"),
+                (F.max("ended_at") + F.lit(self.gap)).alias("to"),
+            )
+            # Only the runs within reach of the batch can change, however many an order has.
+            in_reach = (F.col("ended_at") >= F.col("from")) & (F.col("started_at") <= F.col("to"))
+            stored = self.runs.read(spans).join(spans, "order_id").filter(in_reach)
+            stored = stored.select(*self.runs.columns)
             pieces = stored.withColumn("is_stored", F.lit(True)).unionByName(
                 new.withColumn("is_stored", F.lit(False))
             )

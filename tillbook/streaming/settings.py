@@ -6,6 +6,8 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
+from tillbook.sources.buckets import lasting_partitions
+
 # State never expires and can outgrow any heap, so it is kept on disk and checkpointed change by
 # change. Counting its rows would cost a read for every write.
 STATE_ON_DISK = {
@@ -24,7 +26,7 @@ _ONE_AT_A_TIME = Lock()
 def stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Within a `with` block, fill in the stream settings that the session leaves unset."""
     with _ONE_AT_A_TIME:
-        defaults = {**STATE_ON_DISK, _PARTITIONS: str(_state_partitions(spark))}
+        defaults = {**STATE_ON_DISK, _PARTITIONS: str(lasting_partitions(spark))}
         unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
             spark.conf.set(name, defaults[name])
@@ -33,10 +35,3 @@ def stream_defaults(spark: SparkSession) -> Iterator[None]:
         finally:
             for name in unset:
                 spark.conf.unset(name)
-
-
-def _state_partitions(spark: SparkSession) -> int:
-    """One per core; on a cluster, which may yet grow, no fewer than Spark's default."""
-    cores = spark.sparkContext.defaultParallelism
-    is_local = spark.sparkContext.master.startswith("local")
-    return cores if is_local else max(cores, int(spark.conf.get(_PARTITIONS)))

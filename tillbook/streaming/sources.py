@@ -3,13 +3,20 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillbook.operators.joins import lookup_join
 from tillbook.sources import files
 from tillbook.sources.feeds import Feed, require_columns
+from tillbook.sources.stored import AppendTable
 
 _MIN_ROWS_PER_TASK = 20_000
 
 
+class ChangedInputError(ValueError):
+    """A table has changed in another way than by gaining rows."""
+
+
 def stream_feed(
     spark: SparkSession, folder: str, feed: Feed, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -25,18 +32,49 @@ def replay_table(
 ) -> DataFrame:
     """Stream a landed table in at least `batches` batches, as for a backfill.
 
-    A table of enough files is read in place. One of fewer is first copied to smaller files in
-    `staging_dir`, which a restart finds and reuses.
+    A table that starts with enough files is followed in place. One of fewer is copied to smaller
+    files in `staging_dir`, and each later run adds the rows that it has gained since. Either way
+    its files are recorded there, and a change that would lose or repeat rows raises
+    `ChangedInputError`.
     """
-    copy, copied = files.join(staging_dir, feed.name), files.join(staging_dir, f"{feed.name}.done")
-    if not files.exists(spark, copied):
-        rows = require_columns(spark.read.parquet(table), feed.schema.names, table)
-        if (file_count := files.input_file_count(rows)) >= max(batches, 2):
-            return stream_feed(spark, table, feed, _files_per_batch(file_count, batches))
-        _write_in_pieces(rows.to(feed.schema), copy, batches)
-        files.create_marker(spark, copied)
-    file_count = files.input_file_count(spark.read.schema(feed.schema).parquet(copy))
-    return stream_feed(spark, copy, feed, _files_per_batch(file_count, batches))
+    rows = require_columns(spark.read.parquet(table), feed.schema.names, table)
+    listings = AppendTable(spark, files.join(staging_dir, f"{feed.name}_files"), "file string")
+    copies, runs = files.join(staging_dir, feed.name), listings.batches()
+    file_count = files.input_file_count(rows)
+    in_place = not files.exists(spark, copies) if runs else file_count >= max(batches, 2)
+
+    changed_at = F.unix_micros("_metadata.file_modification_time")
+    version = F.concat_ws(" ", "_metadata.file_name", "_metadata.file_size", changed_at)
+    rows = rows.select(*feed.schema.names, version.alias("file"))
+    present = rows.select("file").distinct()
+    gained, rewritten = True, False
+    if runs:
+        known = listings.read(runs[-1])
+        gained = not present.subtract(known).isEmpty()
+        rewritten = not known.subtract(present).isEmpty()
+        rows = rows if rewritten else lookup_join(rows, known, "file", "left_anti")
+    if rewritten and in_place:
+        raise ChangedInputError(f"a file of {table} has changed or gone since it was streamed")
+
+    if gained or rewritten:
+        if not in_place:
+            news = rows.to(feed.schema)
+            if rewritten:
+                staged = spark.read.parquet(*(files.join(copies, run) for run in runs))
+                news = _gained_rows(news, staged, table)
+            _write_in_pieces(news, files.join(copies, str(len(runs))), batches)
+        listings.append(str(len(runs)), present)
+
+    source = table if in_place else files.join(copies, "*")
+    if not in_place:
+        file_count = files.input_file_count(spark.read.schema(feed.schema).parquet(source))
+    return stream_feed(spark, source, feed, _files_per_batch(file_count, batches))
+
+
+def _gained_rows(rows: DataFrame, staged: DataFrame, table: str) -> DataFrame:
+    if not staged.exceptAll(rows).isEmpty():
+        raise ChangedInputError(f"{table} has lost rows that were already streamed")
+    return rows.exceptAll(staged)
 
 
 def _write_in_pieces(rows: DataFrame, folder: str, batches: int) -> None:
