@@ -2,8 +2,8 @@
 
 A seed is the hash of a window of words without the positions that a mask ignores; see Ma et al.,
 "PatternHunter" (2002). The seeds of the documents are joined to those of the benchmark inside
-the tasks, so the corpus is never shuffled. Each hit aligns an item with a document, and the two
-are then compared word by word.
+the tasks, so they are never shuffled. Each hit aligns an item with a document, and the two are
+then compared word by word.
 """
 
 from collections.abc import Iterator
@@ -13,12 +13,13 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import join_lookup, pack, row_key, unpack, whole_text, with_findings
+from tillbook.functions.columns import evaluated_once
+from tillbook.llm.documents import pack, row_key, unpack, whole_text, with_findings
 from tillbook.llm.words import Ragged, hash_windows, hash_words, repeat_each
-from tillbook.llm.workers import map_batches
+from tillbook.llm.workers import batch_function
 from tillbook.sources.scratch import materialize
 
 _SIEVE_BITS = 22
@@ -62,12 +63,23 @@ def flag_contaminated(
     documents with null or repeated ids are searched like any other.
 
     The benchmark is broadcast in blocks of about `block_bytes` of text, which take seven times
-    that in a worker. Each block costs one pass over the documents.
+    that in a worker. A single block is searched for as the documents pass, without any shuffle.
+    Of several, each costs one pass over the documents, and the findings are joined back.
     """
-    overlaps = _find_overlaps(documents, benchmark, rule, block_bytes)
-    flagged = with_findings(documents, row_key(), overlaps)
-    flagged = flagged.withColumn("contaminated", F.col("overlaps").isNotNull())
-    return flagged.withColumn("overlaps", F.coalesce("overlaps", F.array()))
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+    if size <= block_bytes:
+        flagged = documents.withColumn("overlaps", evaluated_once(_overlaps_with(items, rule)))
+    else:
+        blocks = ceil(size / block_bytes)
+        block = F.pmod(F.xxhash64("item_id", "text"), blocks)
+        searches = (_overlaps_with(items.filter(block == number), rule) for number in range(blocks))
+        passes = (documents.select(row_key(), F.explode(search)) for search in searches)
+        found = reduce(DataFrame.union, passes).toDF("key", "overlap").groupBy("key")
+        found = materialize(found.agg(F.collect_set("overlap").alias("overlaps")), "overlaps")
+        flagged = with_findings(documents, row_key(), found)
+    overlaps = F.sort_array(F.array_distinct(F.coalesce("overlaps", F.array())))
+    return flagged.withColumns({"overlaps": overlaps, "contaminated": F.size(overlaps) > 0})
 
 
 def drop_contaminated(
@@ -77,35 +89,20 @@ def drop_contaminated(
     block_bytes: int = 16 * 1024 * 1024,
 ) -> DataFrame:
     """The documents that `flag_contaminated` finds clean, unchanged."""
-    leaks = _find_overlaps(documents, benchmark, rule, block_bytes).select("key")
-    return unpack(join_lookup(pack(documents, key=row_key()), leaks, "key", "left_anti"))
-
-
-def _find_overlaps(
-    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule, block_bytes: int
-) -> DataFrame:
-    """The `overlaps` of each row `key` that has any."""
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    blocks = ceil(size / block_bytes)
-    texts = documents.select(row_key().alias("key"), whole_text().alias("text"))
+    packed = pack(documents, doc_id=F.col("doc_id"), text=F.col("text"))
+    flagged = flag_contaminated(packed, benchmark, rule, block_bytes)
+    return unpack(flagged.filter(~F.col("contaminated")))
 
-    def search_block(block: int) -> DataFrame:
-        chosen = items.filter(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-        index = documents.sparkSession.sparkContext.broadcast(_SeedIndex(chosen, rule))
 
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for batch in batches:
-                if found := list(index.value.overlaps(batch["text"])):
-                    rows, overlaps = zip(*found)
-                    yield batch["key"].take(list(rows)), overlaps
+def _overlaps_with(items: DataFrame, rule: OverlapRule) -> Column:
+    """The overlaps of a row's text with one block of items."""
+    index = items.sparkSession.sparkContext.broadcast(_SeedIndex(items.toArrow(), rule))
 
-        overlap = "struct<item_id: long, first_word: long, n_words: long, n_matching: long>"
-        return map_batches(texts, search, f"key string, overlap {overlap}")
+    def search(texts: pa.Array) -> list[list[tuple]]:
+        return index.value.overlaps(texts)
 
-    found = reduce(DataFrame.union, map(search_block, range(blocks)))
-    overlaps = F.sort_array(F.collect_set("overlap")).alias("overlaps")
-    return materialize(found.groupBy("key").agg(overlaps), "overlaps")
+    returns = "array<struct<item_id: long, first_word: long, n_words: long, n_matching: long>>"
+    return batch_function(items.sparkSession, search, returns)(whole_text())
 
 
 class _SeedIndex:
@@ -125,15 +122,15 @@ class _SeedIndex:
             self._sieve[seeds[starts] >> (64 - _SIEVE_BITS)] = True
             self._tables.append((read, seeds[starts], starts))
 
-    def overlaps(self, texts: pa.Array) -> Iterator[tuple[int, tuple]]:
-        """The position of a text and its best overlap, for each item that it overlaps."""
+    def overlaps(self, texts: pa.Array) -> list[list[tuple]]:
+        """For each text, its best overlap with each item that it overlaps."""
         words = hash_words(texts, keep_punctuation=False)
-        best = {}
+        best = [{} for _ in range(len(texts))]
         for text, item, shift in sorted(set(self._alignments(words))):
             found = _verify(words.of(text), self._words.of(item), shift, self._rule)
-            if found and found[-1] > best.get((text, item), (0,))[-1]:
-                best[text, item] = found
-        return ((text, (self._item_ids[item], *found)) for (text, item), found in best.items())
+            if found and found[-1] > best[text].get(item, (0,))[-1]:
+                best[text][item] = (self._item_ids[item], *found)
+        return [list(by_item.values()) for by_item in best]
 
     def _alignments(self, words: Ragged) -> Iterator[tuple[int, int, int]]:
         """For each hit: the text, the item, and the word of the text where the item would start."""
