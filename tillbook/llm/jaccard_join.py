@@ -1,21 +1,20 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Equal texts become one node, so exact copies cost nothing further.
-2. Nodes that share a MinHash band are candidates. Their signatures meet in *tiles* of bounded
-   size, where Bayesian pruning drops the hopeless pairs.
-3. Every node lives in one *cell* of bounded size, a block of its largest bucket, where most of
-   its near copies live too. Its text travels to each cell in which it has a surviving partner,
-   once however many they are, and there the surviving pairs are verified exactly.
-4. Cells report link counts and a spanning forest, whose components are the classes.
+2. Nodes that share a MinHash bucket are candidates. Each lives in one *cell* of bounded size, a
+   block of its largest bucket, where most of its near copies live too.
+3. A node's signature visits each fuller cell with which it shares a bucket, once however many
+   buckets and partners that is. There Bayesian pruning drops the hopeless pairs.
+4. The text follows only to the cells where a pair survived, and there it is verified exactly.
+5. Cells report link counts and a spanning forest, whose components are the classes.
 
 Pairs thus exist only inside a task, and never as rows. No bucket is capped: counting the links
-among n different near copies takes n² comparisons, which are spread over tiles and cells.
+among n different near copies takes n² comparisons, which are spread over the cells.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
-from math import sqrt
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -26,27 +25,19 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.documents import join_lookup, pack, unpack, whole_text
 from tillbook.llm.minhash import Similarity, exact_jaccard
-from tillbook.llm.words import mix, repeat_each
-from tillbook.llm.workers import batch_function, map_batches, tuples
+from tillbook.llm.words import repeat_each
+from tillbook.llm.workers import batch_function, map_batches, map_rows, tuples
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import shuffle_partitions
 from tillbook.sources.scratch import materialize
 
-_PAIRS_AT_ONCE = 250_000
-
 
 @dataclass(frozen=True)
 class BlockSize:
-    """How a large bucket is cut into blocks, which changes only the plan and never a result.
-
-    Attributes:
-        texts, shingles: The most that a block holds on average.
-        min_texts: Blocks may be as small as this where that gives idle tasks something to do.
-    """
+    """The most texts and shingles that a block of a large bucket holds on average."""
 
     texts: int = 500
     shingles: int = 500_000
-    min_texts: int = 100
 
 
 def jaccard_join(
@@ -111,7 +102,7 @@ def _classes(
     )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
     candidates = materialize(_candidates(nodes, similarity, block), "candidates")
-    seats = materialize(_prune(candidates, similarity), "seats")
+    seats = materialize(_prune(_seats(candidates), similarity, block), "seats")
     found = materialize(_verify(documents, seats, similarity, block), "links")
 
     members = (
@@ -140,96 +131,80 @@ def _candidates(nodes: DataFrame, similarity: Similarity, block: BlockSize) -> D
     bands = nodes.withColumn("band", F.explode(F.lit(list(range(similarity.bands)))))
     bands = bands.select("node", "shingles", bucket(F.col("band")).alias("bucket"))
     size = F.count("*")
-    needed = F.greatest(size / block.texts, F.sum("shingles") / block.shingles)
-    useful = F.least(size / block.min_texts, F.lit(sqrt(shuffle_partitions(nodes))))
-    blocks = F.least(F.ceil(F.greatest(needed, useful)), size)
-    shared = bands.groupBy("bucket").agg(size.alias("size"), blocks.alias("blocks"))
+    needed = F.ceil(F.greatest(size / block.texts, F.sum("shingles") / block.shingles))
+    shared = bands.groupBy("bucket").agg(size.alias("size"), F.least(needed, size).alias("blocks"))
     shared = materialize(shared.filter(F.col("size") > 1), "buckets")
 
-    own_block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
-    listed = F.collect_list(F.struct("size", "bucket", "blocks", own_block)).alias("buckets")
-    buckets = join_lookup(bands, shared, "bucket").groupBy("node").agg(listed)
-    home = F.array_max("buckets")
-    return nodes.join(buckets, "node").withColumns(
-        {"cell": F.xxhash64(home), "crowd": home["size"], "waves": home["blocks"]}
+    cell = F.struct("size", "bucket", "blocks", _share_of_node("blocks").alias("block"))
+    homes = (
+        join_lookup(bands, shared, "bucket")
+        .groupBy("node")
+        .agg(F.collect_list("bucket").alias("buckets"), F.max(cell).alias("cell"))
     )
+    return nodes.join(homes, "node")
 
 
-def _prune(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """A seat for each node at each `venue`, a cell where it must be verified against a partner.
-
-    A pair meets in the home with the larger `crowd`, so stragglers visit the full cells. The
-    visitors of a crowded cell come in several `wave`s, which different tasks take.
-    """
-    member = F.struct("node", "cell", "crowd", "waves", "block", "signature")
-    tiles = (
-        candidates.select("*", F.inline("buckets"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy("bucket", "low", "high")
-        .agg(F.collect_list(member).alias("members"))
-        .select(F.shiftright("bucket", 56), F.col("low") != F.col("high"), "members")
-    )
-
-    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        return (seats for batch in batches for seats in _seats_in_tiles(*batch.columns, similarity))
-
-    seats = map_batches(tiles, prune, "node long, venue long, wave long").distinct()
-    return seats.join(candidates.drop("buckets", "crowd", "waves", "shingles"), "node")
-
-
-def _seats_in_tiles(
-    bands: pa.Array, two_blocks: pa.Array, members: pa.Array, similarity: Similarity
-) -> Iterator[list[pa.Array]]:
-    """Node, venue and wave for the surviving pairs of some tiles, in portions of bounded size."""
-    tile, nth = repeat_each(members.value_lengths().to_numpy())
-    band, across = bands.to_numpy()[tile], two_blocks.to_numpy(zero_copy_only=False)[tile]
-    *numbers, signatures = members.flatten().flatten()
-    node, cell, crowd, waves, block = (column.to_numpy() for column in numbers)
-    signatures = _as_matrix(signatures.to_pylist())
-    buckets = np.ascontiguousarray(similarity.buckets(signatures).T)
-    draw = (mix(node.view(np.uint64)) >> 1).view(np.int64)
-
-    for left, right in _pairs_with_earlier(nth):
-        wanted = (block[left] != block[right]) == across[left]
-        left, right = _first_meetings(buckets, band, left[wanted], right[wanted])
-        left, right = similarity.plausible(signatures, left, right)
-        tie = crowd[left] == crowd[right]
-        left_hosts = np.where(tie, cell[left] > cell[right], crowd[left] > crowd[right])
-        host, guest = np.where(left_hosts, left, right), np.where(left_hosts, right, left)
-        wave = np.where(cell[host] == cell[guest], 0, draw[guest] % waves[host])
-        columns = [node[np.append(host, guest)], np.tile(cell[host], 2), np.tile(wave, 2)]
-        seats = pa.table(columns, names=["node", "venue", "wave"])
-        distinct = seats.group_by(seats.column_names, use_threads=False).aggregate([])
-        yield [column.combine_chunks() for column in distinct.columns]
-
-
-def _pairs_with_earlier(earlier: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each position i with the `earlier[i]` positions before it, in portions of bounded size."""
-    portions = np.flatnonzero(np.diff(np.cumsum(earlier) // _PAIRS_AT_ONCE)) + 1
-    for portion in np.split(np.arange(len(earlier)), portions):
-        index, back = repeat_each(earlier[portion])
-        yield portion[index], portion[index] - back - 1
-
-
-def _first_meetings(
-    buckets: np.ndarray, band: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that share no band before their tile's, so that each is examined only once."""
-    for earlier, bucket in enumerate(buckets[: band[left].max(initial=0)]):
-        new = (bucket[left] != bucket[right]) | (band[left] <= earlier)
-        left, right = left[new], right[new]
-    return left, right
+def _share_of_node(shares: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(shares))
 
 
 class _Seat(NamedTuple):
+    """A node at a cell. Its `content` is first the rank of its row, and later its shingles."""
+
     venue: int
     wave: int
     visitor: bool
     node: int
     copies: int
+    shingles: int
     signature: bytes
-    shingles: np.ndarray
+    content: dict | np.ndarray
+
+
+def _seats(candidates: DataFrame) -> DataFrame:
+    """A seat for each node at its home, and at each fuller cell with which it shares a bucket.
+
+    Which cells are neighbours is settled among the cells, not their nodes. The visitors of a
+    crowded cell come in several waves, which different tasks take, and its residents attend all.
+    """
+    present = candidates.select(F.explode("buckets").alias("bucket"), "cell").distinct()
+    neighbours = (
+        present.join(present.toDF("bucket", "host"), "bucket")
+        .filter(F.col("cell") < F.col("host"))
+        .groupBy("cell", "host")
+        .agg(F.collect_list("bucket").alias("common"))
+    )
+    visitors = (
+        candidates.join(neighbours, "cell")
+        .filter(F.arrays_overlap("buckets", "common"))
+        .withColumn("wave", _share_of_node("host.blocks"))
+    )
+    all_waves = F.explode(F.sequence(F.lit(0), F.col("cell.blocks") - 1))
+    residents = candidates.withColumn("host", F.col("cell")).withColumn("wave", all_waves)
+    return residents.unionByName(visitors.drop("common")).withColumns(
+        {"venue": F.xxhash64("host"), "visitor": F.col("host") != F.col("cell"), "rank": _rank()}
+    )
+
+
+def _at_venues(seats: DataFrame, content: str) -> DataFrame:
+    """The columns of `_Seat`, with each wave of a cell in one task and its residents first."""
+    # Left to itself, Spark would merge the partitions by their bytes, not their pairs.
+    return (
+        seats.select(*_Seat._fields[:-1], content)
+        .repartition(shuffle_partitions(seats), "venue", "wave")
+        .sortWithinPartitions("venue", "wave", "visitor")
+    )
+
+
+def _prune(seats: DataFrame, similarity: Similarity, block: BlockSize) -> DataFrame:
+    """The seats that belong to a pair which may reach the threshold, some of them repeatedly."""
+
+    def prune(rows: Iterator[tuple]) -> Iterator[_Seat]:
+        for meeting in _meetings(map(_Seat._make, rows), block):
+            yield from (meeting.seats[at] for at in np.union1d(*meeting.hopeful_pairs(similarity)))
+
+    seated = _at_venues(seats, "rank")
+    return map_rows(seated, prune, seated.schema.toDDL())
 
 
 def _verify(
@@ -239,17 +214,9 @@ def _verify(
     # The id in the key keeps a huge group of copies from meeting in one task.
     texts = documents.select("doc_id", _digest().alias("digest"), whole_text().alias("text"))
     texts = texts.select(_rank().alias("rank"), "text")
-    seat = F.struct("venue", "wave", "cell", "node", "copies", "signature")
-    wanted = seats.groupBy(_rank().alias("rank")).agg(F.collect_list(seat).alias("seats"))
-    seated = (
-        texts.join(wanted, "rank")
-        .dropDuplicates(["rank"])
-        .select(F.inline("seats"), "text")
-        .withColumn("visitor", F.col("venue") != F.col("cell"))
-        .select(*_Seat._fields[:-1], "text")
-        .repartition("venue", "wave")
-        .sortWithinPartitions("venue", "wave", "visitor")
-    )
+    places = F.collect_set(F.struct("venue", "wave", "visitor")).alias("places")
+    wanted = seats.groupBy("rank", "node", "copies", "shingles", "signature").agg(places)
+    with_texts = texts.join(wanted, "rank").dropDuplicates(["rank"]).select("*", F.inline("places"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Seat]:
         for batch in batches:
@@ -260,58 +227,65 @@ def _verify(
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         found = []
-        for residents, visitors in _meetings(read(batches), block):
-            found.append(_links(residents, visitors, similarity))
+        for meeting in _meetings(read(batches), block):
+            found.append(meeting.links(similarity))
             if len(found) == 200:
                 yield np.concatenate(found, axis=1)
                 found = []
         if found:
             yield np.concatenate(found, axis=1)
 
-    return map_batches(seated, verify, "node long, links long, anchor long")
+    return map_batches(_at_venues(with_texts, "text"), verify, "node long, links long, anchor long")
+
+
+class _Meeting:
+    """Pairs each visitor with each resident or, without visitors, the residents with each other."""
+
+    def __init__(self, residents: list[_Seat], visitors: list[_Seat]):
+        self.seats, self._residents = residents + visitors, len(residents)
+
+    def hopeful_pairs(self, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+        """The positions in `seats` of the pairs that survive the pruning."""
+        if self._residents < len(self.seats):
+            pairs = np.mgrid[self._residents : len(self.seats), : self._residents].reshape(2, -1)
+        else:
+            pairs = repeat_each(np.arange(self._residents))
+        signatures = np.frombuffer(b"".join(seat.signature for seat in self.seats), np.uint8)
+        return similarity.plausible(signatures.reshape(len(self.seats), -1), *pairs)
+
+    def links(self, similarity: Similarity) -> np.ndarray:
+        """Node, links and anchor of the seats that have a verified link."""
+        left, right = self.hopeful_pairs(similarity)
+        shingles = [seat.content for seat in self.seats]
+        linked = exact_jaccard(shingles, left, right) >= similarity.threshold
+        one, other = np.append(left[linked], right[linked]), np.append(right[linked], left[linked])
+
+        nodes, copies = np.array([(seat.node, seat.copies) for seat in self.seats]).T
+        links, anchors = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+        np.add.at(links, one, copies[other])
+        while (anchors[one] != anchors[other]).any():
+            np.minimum.at(anchors, one, anchors[other])
+            anchors = anchors[anchors]
+        smallest = nodes.copy()
+        np.minimum.at(smallest, anchors, nodes)
+        return np.stack([nodes, links, smallest[anchors]])[:, links > 0]
 
 
-def _meetings(seats: Iterable[_Seat], block: BlockSize) -> Iterator[tuple[list, list]]:
+def _meetings(seats: Iterable[_Seat], block: BlockSize) -> Iterator[_Meeting]:
     """A cell's residents by themselves, once, and with one block of visitors at a time."""
     for (_, wave), at_venue in groupby(seats, attrgetter("venue", "wave")):
         residents = []
         for visiting, arrivals in groupby(at_venue, attrgetter("visitor")):
             if not visiting:
                 residents = list(arrivals)
-                if wave == 0:
-                    yield residents, []
+                if wave == 0 and len(residents) > 1:
+                    yield _Meeting(residents, [])
                 continue
             visitors, shingles = [], 0
             for seat in arrivals:
                 if len(visitors) >= block.texts or shingles >= block.shingles:
-                    yield residents, visitors
+                    yield _Meeting(residents, visitors)
                     visitors, shingles = [], 0
                 visitors.append(seat)
-                shingles += len(seat.shingles)
-            yield residents, visitors
-
-
-def _links(residents: list[_Seat], visitors: list[_Seat], similarity: Similarity) -> np.ndarray:
-    """Node, links and anchor of the linked seats: visitors to residents, or else among these."""
-    seats = residents + visitors
-    if visitors:
-        left, right = np.mgrid[len(residents) : len(seats), : len(residents)].reshape(2, -1)
-    else:
-        left, right = repeat_each(np.arange(len(residents)))
-    left, right = similarity.plausible(_as_matrix([seat.signature for seat in seats]), left, right)
-    linked = exact_jaccard([seat.shingles for seat in seats], left, right) >= similarity.threshold
-    one, other = np.append(left[linked], right[linked]), np.append(right[linked], left[linked])
-
-    nodes, copies = np.array([(seat.node, seat.copies) for seat in seats]).T
-    links, anchors = np.zeros(len(seats), np.int64), np.arange(len(seats))
-    np.add.at(links, one, copies[other])
-    while (anchors[one] != anchors[other]).any():
-        np.minimum.at(anchors, one, anchors[other])
-        anchors = anchors[anchors]
-    smallest = nodes.copy()
-    np.minimum.at(smallest, anchors, nodes)
-    return np.stack([nodes, links, smallest[anchors]])[:, links > 0]
-
-
-def _as_matrix(signatures: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
+                shingles += seat.shingles
+            yield _Meeting(residents, visitors)

@@ -68,11 +68,6 @@ class Similarity:
         ]
         return np.stack(minima, axis=1).astype(np.uint8)
 
-    def buckets(self, signatures: np.ndarray) -> np.ndarray:
-        """For each text and band, a number whose top byte is the band and the rest its values."""
-        banded = signatures.reshape(len(signatures), self.bands, self.band_values)
-        return banded @ (256 ** np.arange(self.band_values)[::-1]) | np.arange(self.bands) << 56
-
     def plausible(
         self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
