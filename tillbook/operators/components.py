@@ -34,7 +34,8 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
 def _large_star(edges: DataFrame, hot_keys: HotKeys) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     smallest = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup_join(edges, smallest, "low", "left", hot_keys=hot_keys).select(
+    joined = lookup_join(edges, smallest, "low", "left", hot_keys=hot_keys, prefer_broadcast=True)
+    return joined.select(
         "high",
         F.coalesce("smallest", "low").alias("low"),
         F.col("smallest").isNotNull().alias("moved"),
@@ -43,8 +44,8 @@ def _large_star(edges: DataFrame, hot_keys: HotKeys) -> DataFrame:
 
 def _small_star(edges: DataFrame, hot_keys: HotKeys) -> DataFrame:
     """Hand each node's smaller neighbours over to the smallest of them."""
-    moves = F.col("low") != F.col("smallest")
-    return lookup_join(edges, _smallest_neighbours(edges), "high", hot_keys=hot_keys).select(
+    smallest, moves = _smallest_neighbours(edges), F.col("low") != F.col("smallest")
+    return lookup_join(edges, smallest, "high", hot_keys=hot_keys, prefer_broadcast=True).select(
         F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("smallest").alias("low"),
         (F.col("moved") | moves).alias("moved"),

@@ -72,6 +72,7 @@ def lookup_join(
     hot_keys: HotKeys | None = None,
     spread_by: Sequence[str] = (),
     bucketed: bool = False,
+    prefer_broadcast: bool = False,
 ) -> DataFrame:
     """Give the result of `rows.join(lookup, on, how)` without sending a hot key to one task.
 
@@ -90,6 +91,8 @@ def lookup_join(
         spread_by: Columns of `rows` that split a hot key more finely than its input partitions.
         bucketed: Whether `lookup` is stored in buckets by the key, with one row per key. Salting
             would shuffle it, so the hot keys' lookup rows are broadcast instead.
+        prefer_broadcast: Broadcast a small `lookup` even if `rows` are few. Otherwise Spark
+            decides, and may compute the two sides at the same time.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -98,11 +101,9 @@ def lookup_join(
         raise ValueError(f"the join keys {keys} must have the same types on both sides")
 
     hot_keys = hot_keys or HotKeys(rows)
-    if not hot_keys.possible:
-        return rows.join(lookup, keys, how)
-    if is_small(lookup):
+    if (prefer_broadcast or hot_keys.possible) and is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot_counts = hot_keys.counts(*keys)
+    hot_counts = hot_keys.counts(*keys) if hot_keys.possible else {}
     if not hot_counts:
         return rows.join(lookup, keys, how)
     if bucketed:
