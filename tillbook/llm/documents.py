@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import as_column, evaluated_once
-from tillbook.operators.joins import is_small, lookup_join
+from tillbook.operators.joins import lookup_join
 
 # A caller's columns travel in this one struct, where no working column can clash with them.
 ROW = "row"
@@ -41,9 +41,7 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """`lookup_join`, but a small lookup is broadcast even to few rows, which here can be costly."""
-    if is_small(lookup):
-        return rows.join(F.broadcast(lookup), on, how)
-    return lookup_join(rows, lookup, on, how)
+    return lookup_join(rows, lookup, on, how, prefer_broadcast=True)
 
 
 def with_findings(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import evaluated_once
 from tillbook.llm.documents import join_lookup, pack, unpack, whole_text
 from tillbook.llm.minhash import Similarity, exact_jaccard
 from tillbook.llm.words import repeat_each
@@ -69,8 +70,10 @@ def drop_near_duplicates(
     classes = _classes(documents, _sketch(documents, similarity), similarity, block)
     rows = pack(documents, doc_id=F.col("doc_id"), digest=_digest())
     rows = join_lookup(rows, classes.select("digest", "first"), "digest", "left")
-    firsts = rows.filter(F.col("first") == _rank()).dropDuplicates(["digest"])
-    return unpack(rows.filter(F.col("first").isNull()).union(firsts))
+    # The filters stay above the join, so that both share any shuffle of the documents.
+    rows = rows.withColumn("is_first", evaluated_once(F.col("first") == _rank()))
+    firsts = rows.filter("is_first").dropDuplicates(["digest"])
+    return unpack(rows.filter(F.isnull("is_first")).union(firsts))
 
 
 def _digest() -> Column:
