@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.block_files import BlockReader, BlockWriter
 from tillbook.llm.workers import map_rows
+from tillbook.operators.joins import shuffle_partitions
 from tillbook.sources import files
 
 # Its groups are the host, port, path and query.
@@ -125,7 +126,9 @@ class CaptureIndex:
                         yield from (entries[at][2] for at in _holding(entries, key, prefix))
 
         routed = map_rows(keys.select("key").dropna().distinct(), route, "part int, key string")
-        in_order = routed.repartitionByRange("part", "key").sortWithinPartitions("part", "key")
+        # Files are dealt out by hash, so that the many of one hot key or site go to many tasks.
+        spread = routed.repartitionByRange(shuffle_partitions(keys), F.xxhash64("part"), "key")
+        in_order = spread.sortWithinPartitions("part", "key")
         return map_rows(in_order, search, "key string, timestamp string, details string")
 
 
