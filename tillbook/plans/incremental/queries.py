@@ -11,7 +11,7 @@ from tillbook.jobs.restatement import PublishedRevenue, report_changes
 from tillbook.plans.query import output_folder, query
 from tillbook.reports.revenue import daily_revenue_by_country
 from tillbook.rules import STANDARD_RULES, Rules
-from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.scratch import materialize, scratch_folder
 
 
 @query
@@ -39,7 +39,7 @@ def paid_totals_merge(
     rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Add the payments not yet taken in to stored totals per order, and return those."""
-    totals = PaidTotals(spark, output_folder(spark, output_dir, "stored_paid_totals"))
+    totals = PaidTotals(spark, output_folder(spark, output_dir, "stored_paid_totals"), rules)
     totals.catch_up(Books.open(spark, data_dir, rules).raw_payments, batches)
     return totals.read()
 
