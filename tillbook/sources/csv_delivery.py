@@ -20,6 +20,8 @@ from tillbook.sources import files
 from tillbook.sources.feeds import FEEDS, Feed
 from tillbook.sources.scratch import materialize
 
+_VALUES = [f"value_{index}" for index in range(max(len(feed.columns) for feed in FEEDS))]
+
 
 class CsvDelivery:
     """CSV files under `customers/`, `orders/` and `payments/`; a greater path is newer.
@@ -111,30 +113,59 @@ class CsvDelivery:
 
         The records are stored by feed in the shared folder, so later steps read just their own.
         """
-        feed_name = F.coalesce(*(F.when(_belongs_to(feed), feed.name) for feed in FEEDS))
+        stored, feeds = self._stored_records, {}
+        for feed in FEEDS:
+            own = stored.filter(F.col("part") == feed.name)
+            feeds[feed] = _as_feed(own.withColumnsRenamed(dict(zip(_VALUES, feed.columns))), feed)
+        return feeds, stored.filter(F.col("part") == "set_aside").drop("part", *_VALUES)
+
+    def losses(self) -> DataFrame:
+        """For each `feed`, even one without files: what `load` finds and what it sets aside.
+
+        The columns are `accepted_files`, `record_count`, `lost_count`, and the `first_lost_file`
+        and `first_lost_line` in the order of paths.
+        """
+        is_lost = F.col("reason").isNotNull()
+        per_file = self._stored_records.groupBy("file_path").agg(
+            F.count("*").alias("records"),
+            F.count_if(is_lost).alias("lost"),
+            F.min(F.when(is_lost, F.col("line_no"))).alias("first_lost"),
+        )
+        names = F.explode(F.lit([feed.name for feed in FEEDS])).alias("feed")
+        damaged_file = F.when(F.col("lost") > 0, F.col("file_path"))
+        return (
+            self.headers.join(per_file, "file_path", "left")
+            .withColumn("feed", _feed_name())
+            .dropna(subset="feed")
+            .unionByName(self.lines.sparkSession.range(1).select(names), allowMissingColumns=True)
+            .groupBy("feed")
+            .agg(
+                F.count_if(_is_accepted()).alias("accepted_files"),
+                F.coalesce(F.sum("records"), F.lit(0)).alias("record_count"),
+                F.coalesce(F.sum("lost"), F.lit(0)).alias("lost_count"),
+                F.min(damaged_file).alias("first_lost_file"),
+                F.min_by("first_lost", damaged_file).alias("first_lost_line"),
+            )
+        )
+
+    @cached_property
+    def _stored_records(self) -> DataFrame:
         indexes = F.coalesce(*(F.when(_belongs_to(feed), _indexes(feed.columns)) for feed in FEEDS))
         accepted = _is_accepted().alias("accepted")
-        per_file = feed_name.alias("feed"), indexes.alias("indexes"), accepted
+        per_file = _feed_name().alias("feed"), indexes.alias("indexes"), accepted
         checked = self._checked_records(self.lines, self.headers, *per_file).select("*", _reason())
 
-        is_loaded = F.col("reason").isNull()
-        values = [f"value_{index}" for index in range(max(len(feed.columns) for feed in FEEDS))]
-        fields = (F.get("fields", F.get("indexes", index)) for index in range(len(values)))
+        loaded = F.col("reason").isNull()
+        fields = (F.get("fields", F.get("indexes", index)) for index in range(len(_VALUES)))
         records = checked.select(
             "file_path",
             "line_no",
-            F.when(~is_loaded, F.col("line_text")).alias("line_text"),
+            F.when(~loaded, F.col("line_text")).alias("line_text"),
             "reason",
-            *(F.when(is_loaded, unquote(field)).alias(name) for field, name in zip(fields, values)),
-            F.when(is_loaded, F.col("feed")).otherwise("set_aside").alias("part"),
+            *(F.when(loaded, unquote(field)).alias(name) for field, name in zip(fields, _VALUES)),
+            F.when(loaded, F.col("feed")).otherwise("set_aside").alias("part"),
         )
-        stored = materialize(records, "csv-records", partition_by=["part"])
-
-        feeds = {}
-        for feed in FEEDS:
-            own = stored.filter(F.col("part") == feed.name)
-            feeds[feed] = _as_feed(own.withColumnsRenamed(dict(zip(values, feed.columns))), feed)
-        return feeds, stored.filter(F.col("part") == "set_aside").drop("part", *values)
+        return materialize(records, "csv-records", partition_by=["part"])
 
     @staticmethod
     def _checked_records(lines: DataFrame, headers: DataFrame, *per_file: Column) -> DataFrame:
@@ -208,5 +239,9 @@ def _belongs_to(feed: Feed) -> Column:
     return F.col("file_path").startswith(f"{feed.name}/")
 
 
+def _feed_name() -> Column:
+    return F.coalesce(*(F.when(_belongs_to(feed), feed.name) for feed in FEEDS))
+
+
 def _is_accepted() -> Column:
     return F.size("missing") == 0
