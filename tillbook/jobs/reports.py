@@ -69,6 +69,12 @@ def write_revenue_reports(books: Books, output_dir: str) -> ReportRun:
 
     Each report replaces the folder of its name under `output_dir`.
     """
+    run = revenue_reports(books)
+    return replace(run, saved=_save(books.raw_orders.sparkSession, run.saved, output_dir))
+
+
+def revenue_reports(books: Books) -> ReportRun:
+    """The results of `write_revenue_reports` without any file, from one stored fact table."""
     # The largest feed is read once, for both the money paid and the statuses.
     attempts = payments.attempts_per_status(books.raw_payments, books.rules)
     attempts = materialize(attempts, "attempts")
@@ -97,7 +103,7 @@ def write_revenue_reports(books: Books, output_dir: str) -> ReportRun:
         "repurchase_rate": Report(customers.repurchase_rate(facts), "repurchase_rate_pct"),
         "top_underpaid_orders": Report(receivables.top_underpaid_orders(gaps), "gap_usd"),
     }
-    return ReportRun(_save(facts.sparkSession, reports, output_dir), figures)
+    return ReportRun(reports, figures)
 
 
 def run_csv_folder_reports(
