@@ -52,7 +52,7 @@ def customer_spend_segments(
 
 def repurchase_rate(orders: DataFrame) -> DataFrame:
     """One row: how many ordering customers placed more than one distinct order, paid or not."""
-    customers = orders.groupBy("customer_id").agg(_is_recurring().alias("is_recurring"))
+    customers = orders.groupBy("customer_id").agg(is_recurring().alias("is_recurring"))
     return customers.agg(
         F.count("*").alias("total_customers"),
         F.count_if(~F.col("is_recurring")).alias("one_time"),
@@ -67,7 +67,7 @@ def customer_segment_labels(
     activity = enriched.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-        _is_recurring().alias("recurring"),
+        is_recurring().alias("recurring"),
         sum_usd("total_paid_usd").alias("total_revenue_usd"),
     )
     return (
@@ -176,6 +176,7 @@ def customer_country_history(customer_records: DataFrame) -> DataFrame:
     )
 
 
-def _is_recurring() -> Column:
+def is_recurring() -> Column:
+    """Aggregate: whether a customer's orders have more than one distinct id."""
     # Two distinct ids exist exactly when the extremes differ, which needs no distinct count.
     return (F.min("order_id") < F.max("order_id")).eqNullSafe(True)
