@@ -103,6 +103,12 @@ class Books:
         """All payment attempts, parsed and valued in USD where that is possible."""
         return cleaning.parse_payments(self.raw_payments, self.rules)
 
+    @cached_property
+    def receipts(self) -> DataFrame:
+        """All money received: the successful, convertible payments, even without an order id."""
+        is_paid = F.col("status") == cleaning.PAID
+        return self.payments.filter(is_paid & F.col("paid_amount_usd").isNotNull())
+
     @cached_property
     def counted_payments(self) -> DataFrame:
         """The payments that make up revenue."""
