@@ -1,5 +1,6 @@
 """The quality of the feeds, and what cleaning loses."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from tillbook.books import Books
 from tillbook.functions.dates import parse_date
 from tillbook.functions.money import parse_amount
 from tillbook.plans.query import output_folder, query
-from tillbook.quality import duplicates, outliers, profile, reconciliation, rejects
+from tillbook.quality import duplicates, orphans, outliers, profile, reconciliation, rejects
 from tillbook.rules import STANDARD_RULES, Rules
 from tillbook.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PAYMENTS
 from tillbook.sources.scratch import save_table
@@ -120,6 +121,17 @@ def unmatched_payments(
     return reconciliation.unmatched_payments(books.counted_payments, _judged_orders(books))
 
 
+@query
+def orphan_payment_matches(
+    spark: SparkSession, data_dir: str, hours: int = 72, *, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """For each payment with a missing or unknown order id, the unpaid order it probably pays."""
+    books = Books.open(spark, data_dir, rules)
+    unassigned = orphans.orphan_payments(books.receipts, books.raw_orders)
+    open_orders = books.latest_orders.join(books.paid_totals, "order_id", "left_anti")
+    return orphans.match_orphans(unassigned, open_orders, timedelta(hours=hours))
+
+
 @query
 def duplicate_payments(
     spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD_RULES
