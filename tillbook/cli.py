@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame
 
 from tillbook.books import Books
 from tillbook.functions.money import decimals_as_doubles
+from tillbook.jobs.mart import OrderMart
 from tillbook.jobs.refresh import MonthlyFacts
+from tillbook.jobs.release import ReleaseStoppedError, release_csv_reports
 from tillbook.jobs.reports import ReportRun, run_csv_folder_reports, run_revenue_reports
+from tillbook.jobs.rule_change import restate_reports
 from tillbook.plans.catalog import Query, all_queries
 from tillbook.rules import STANDARD_RULES, Rules
 from tillbook.session import build_session
@@ -36,6 +39,14 @@ _STREAM_JOBS = {
     "retry-bursts": (RetryBursts, []),
 }
 
+_INPUT_PROBLEMS = (
+    FileNotFoundError,
+    MissingColumnsError,
+    DamagedCsvError,
+    ChangedInputError,
+    ReleaseStoppedError,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -43,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.run(args)
-    except (FileNotFoundError, MissingColumnsError, DamagedCsvError, ChangedInputError) as problem:
+    except _INPUT_PROBLEMS as problem:
         parser.exit(1, f"tillbook: {problem}\n")
     except (AnalysisException, SparkRuntimeException) as problem:
         # The first line names the missing column or damaged record; the rest is Spark's own.
@@ -69,6 +80,24 @@ def _parser() -> argparse.ArgumentParser:
         "csv-reports", parents=[job], help="write the main reports from folders of unchecked CSV"
     ).set_defaults(run=_run_csv_reports)
 
+    release = commands.add_parser(
+        "release", parents=[job], help="publish the main reports if the CSV passes an audit"
+    )
+    release.add_argument(
+        "--allowed-loss", type=float, default=0, metavar="SHARE", help="of each feed's records"
+    )
+    release.set_defaults(run=_run_release)
+
+    commands.add_parser(
+        "restate", parents=[job], help="write all reports under other rules, and show the changes"
+    ).set_defaults(run=_run_restate)
+
+    figures = commands.add_parser(
+        "figures", parents=[shown], help="show the key figures of a stored order mart"
+    )
+    figures.add_argument("mart_dir", help="the output folder of order_mart_job")
+    figures.set_defaults(run=_run_figures)
+
     refresh = commands.add_parser(
         "refresh", parents=[job], help="build the monthly fact table, or take late rows into it"
     )
@@ -102,7 +131,8 @@ def _parser() -> argparse.ArgumentParser:
                 switch = argparse.BooleanOptionalAction
                 one.add_argument(flag, action=switch, default=option.default)
             else:
-                convert = {date: date.fromisoformat, int: int}.get(type(option.default), str)
+                readers = {date: date.fromisoformat, int: int, float: float}
+                convert = readers.get(type(option.default), str)
                 one.add_argument(flag, type=convert, default=option.default)
         one.set_defaults(run=_run_query, query=query)
     return parser
@@ -142,6 +172,23 @@ def _run_csv_reports(args: argparse.Namespace) -> None:
     _show_run(run, args)
 
 
+def _run_release(args: argparse.Namespace) -> None:
+    folder = release_csv_reports(
+        build_session(), args.input_dir, args.output_dir, args.allowed_loss, _rules(args)
+    )
+    print(f"Released the reports in {folder}")
+
+
+def _run_restate(args: argparse.Namespace) -> None:
+    changes = restate_reports(build_session(), args.input_dir, args.output_dir, _rules(args))
+    _show("rule_change_impact", changes.orderBy("report"), args.show)
+
+
+def _run_figures(args: argparse.Namespace) -> None:
+    figures = OrderMart(build_session(), args.mart_dir).key_figures()
+    _show("key_figures", figures.orderBy("total_orders", "country", ascending=False), args.show)
+
+
 def _run_refresh(args: argparse.Namespace) -> None:
     spark = build_session()
     books = Books.open(spark, args.input_dir, _rules(args))

@@ -15,6 +15,7 @@ AREAS = (
     "payments",
     "quality",
     "files",
+    "publishing",
     "incremental",
     "streams",
     "estimates",
@@ -23,6 +24,9 @@ AREAS = (
 
 Query = Callable[..., DataFrame]
 
+_STANDARD_RULES = "standard_rules"
+_INCLUSION = re.compile(r"\{\{(\w+)(?: with (\w+))?\}\}")
+
 
 def queries_in(area: str) -> dict[str, Query]:
     """The queries of one area, in the order of their definition."""
@@ -47,10 +51,13 @@ def sql_of(query: Query) -> str | None:
     return read_statement(query.__name__) if query.__name__ in _sql_files() else None
 
 
-def read_statement(name: str) -> str:
-    """The text of `<name>.sql`, with each `{{other}}` replaced by the text of `<other>.sql`."""
-    text = _sql_files()[name].read_text("utf-8").strip()
-    return re.sub(r"\{\{(\w+)\}\}", lambda included: read_statement(included[1]), text)
+def read_statement(name: str, rules: str = _STANDARD_RULES) -> str:
+    """The text of `<name>.sql`, with each `{{other}}` replaced by the text of `<other>.sql`.
+
+    Within `{{other with some_rules}}`, that file stands in for `standard_rules.sql`.
+    """
+    text = _sql_files()[rules if name == _STANDARD_RULES else name].read_text("utf-8").strip()
+    return _INCLUSION.sub(lambda found: read_statement(found[1], found[2] or rules), text)
 
 
 @cache

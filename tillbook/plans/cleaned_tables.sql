@@ -1,22 +1,15 @@
 -- Common table expressions from the raw feeds to the order fact table.
 {{white_space}},
-rates(currency, rate) AS (VALUES ('USD', 1.0), ('EUR', 1.1), ('GBP', 1.3)),
+{{standard_rules}},
 segments(segment, above, up_to) AS (
     VALUES ('$0 (no revenue)', -0.01, 0), ('$0.01–50', 0, 50), ('$50.01–200', 50, 200),
            ('$200+', 200, NULL)
 ),
-date_forms(precedence, form, shape) AS (
-    VALUES (1, 'd-M-yyyy', '\d\d?-\d\d?-\d{4}'),
-           (2, 'd/M/yyyy', '\d\d?/\d\d?/\d{4}'),
-           (3, 'yyyy-M-d', '\d{4}-\d\d?-\d\d?'),
-           (4, 'yyyy/M/d', '\d{4}/\d\d?/\d\d?'),
-           (5, 'M/d/yyyy', '\d\d?/\d\d?/\d{4}')
-),
 dates AS (
     SELECT raw, arg_min(day, precedence) AS day, arg_min(form, precedence) AS form
     FROM (
-        SELECT raw, precedence, form, regexp_split_to_array(trim(raw, blanks), '[-/]') AS parts,
-               regexp_split_to_array(form, '[-/]') AS names,
+        SELECT raw, precedence, form, regexp_split_to_array(trim(raw, blanks), '[-/.]') AS parts,
+               regexp_split_to_array(form, '[-/.]') AS names,
                try(make_date(
                    parts[list_position(names, 'yyyy')]::INTEGER,
                    parts[list_position(names, 'M')]::INTEGER,
