@@ -8,6 +8,7 @@ from unittest.mock import patch
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.support import settings
+from tillbook.functions.text import WHITE_SPACE
 
 
 def plan_of(table: DataFrame, mode: str = "simple") -> str:
@@ -29,7 +30,7 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
         return run
 
     actions = [(DataFrameWriter, name) for name in ("parquet", "csv", "saveAsTable")]
-    with ExitStack() as stack, settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with ExitStack() as stack, settings(spark, {"spark.sql.maxMetadataStringLength": "99999"}):
         for owner, name in [*actions, (type(spark.range(0)), "collect")]:
             stack.enter_context(patch.object(owner, name, recording(getattr(owner, name))))
         yield plans
@@ -40,7 +41,8 @@ def scans(plans: list[str], location: str) -> list[list[str]]:
     found = []
     for plan in plans:
         path = []
-        for line in plan.splitlines():
+        # The characters that cleaning trims are printed as they are, line breaks included.
+        for line in plan.replace(WHITE_SPACE, "").splitlines():
             depth = len(re.match(r"[ :+-]*", line)[0])
             path = [*(step for step in path if step[0] < depth), (depth, line[depth:])]
             if re.search(rf"FileScan .*Location: [^\]]*{location}", line):
@@ -50,5 +52,5 @@ def scans(plans: list[str], location: str) -> list[list[str]]:
 
 def is_shuffled_before_any_join(scan: list[str]) -> bool:
     """Whether all rows of one of the `scans` go into a shuffle."""
-    first = next((step for step in scan if re.match(r"Exchange|\w+Join", step)), "")
+    first = next((step for step in scan if re.match(r"Exchange|(\*\(\d+\) )?\w+Join", step)), "")
     return first.startswith("Exchange")
