@@ -126,3 +126,9 @@ def test_the_sample_has_the_counts_and_digests_of_a_scan(spark):
         counts = (sum(span[0] == kind for span in spans) for kind in BASE_KINDS)
         assert row[:6] == (doc_id, *counts, sha256(",".join(listed).encode()).hexdigest())
         assert set(listed) <= set(row[6].split(","))
+
+
+def test_an_access_key_is_known_by_its_prefix_and_length():
+    key = "AKIA" + "X7" * 8  # Made up for the test.
+    assert find_spans(f"Use {key}.") == [("access_key", 4, 24)]
+    assert find_spans(f"{key}X x{key} {key.lower()} in Asia") == []

@@ -194,6 +194,8 @@ def _is_secret(value: str) -> bool:
 
 _LABEL = r"(?: (?:number|no\.?|id))?[ :#=.]{1,3}"
 _IBAN = r"(?-i:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})"
+# The published forms of cloud access key ids and of code-hosting tokens.
+_ACCESS_KEY = r"(?-i:(?:AKIA|ASIA)[A-Z0-9]{16}|ghp_[A-Za-z0-9]{36})"
 
 # Each kind of span, with its anchors in lower case and its parser.
 _RULES: dict[str, tuple[Iterable[str], Parser]] = {
@@ -220,6 +222,7 @@ _RULES: dict[str, tuple[Iterable[str], Parser]] = {
         r"""["']? ?[=:] ?["']?([\w+/=!@#$%^&*~-]{8,})""",
         _is_secret,
     ),
+    "access_key": (("akia", "asia", "ghp_"), _rightwards(rf"\b({_ACCESS_KEY})\b")),
 }
 KINDS = tuple(_RULES)
 
