@@ -55,7 +55,7 @@ def encode_documents(
                 yield holder, digest
 
     def encode_owned(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for text, owned in rows:
+        for _, _, text, owned in rows:
             spans = {digest: slice(*span) for *span, digest in chunks(text, mean_chunk_chars)}
             for digest in owned:
                 yield digest, _encoder(definition.value).encode(text[spans[digest]])
@@ -86,8 +86,8 @@ def encode_documents(
 
     sharing = map_batches(texts, select_sharing, "holder long not null, doc_id long, text string")
     owned = shared.groupBy("holder").agg(F.collect_list("digest").alias("owned"))
-    owners = sharing.join(owned, "holder").select("text", "owned")
-    encoded = map_rows(owners, encode_owned, "digest binary, ids binary")
+    # Both joins take all columns of the sharing texts, so that these are shuffled only once.
+    encoded = map_rows(sharing.join(owned, "holder"), encode_owned, "digest binary, ids binary")
     known = F.map_from_entries(F.collect_set(F.struct("digest", "ids"))).alias("known")
     deliveries = join_lookup(uses, encoded, "digest").groupBy("holder").agg(known)
 
