@@ -32,7 +32,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def encode_documents(
-    documents: DataFrame, tokenizer_path: str, mean_chunk_chars: int = 512
+    documents: DataFrame, tokenizer_path: str, mean_chunk_chars: int = 512, *, decode: bool = False
 ) -> DataFrame:
     """For every row: `doc_id`, `token_ids`, and the `reused_chars` that came from shared chunks.
 
@@ -40,6 +40,9 @@ def encode_documents(
     truncation or padding. A null or empty text has none. Rows with null or repeated ids each get
     their own result. Other columns are not returned. The tokenizer's file need not be on the
     executors.
+
+    `decode` adds the column of `decode_documents` at once, which spares every task a second Python
+    worker with its own copy of the tokenizer.
     """
     definition = _share_tokenizer(documents.sparkSession, tokenizer_path)
     # Chunks are looked up by digest, so two rows with the same `holder` merely get spare ones.
@@ -66,7 +69,9 @@ def encode_documents(
             encoder.assemble(text, dict(known or ()), mean_chunk_chars)
             for text, known in tuples([texts, deliveries])
         ]
-        return doc_ids, _as_lists([ids for ids, _ in results]), [reused for _, reused in results]
+        lists = _as_lists([ids for ids, _ in results])
+        columns = doc_ids, lists, [reused for _, reused in results]
+        return (*columns, _decoded(definition.value, lists)) if decode else columns
 
     held = materialize(map_rows(texts, cut, "holder long, digest binary"), "chunks")
     shared = held.groupBy("digest").agg(F.min("holder").alias("holder"), F.count("*").alias("uses"))
@@ -92,6 +97,7 @@ def encode_documents(
     deliveries = join_lookup(uses, encoded, "digest").groupBy("holder").agg(known)
 
     schema = "doc_id long, token_ids array<int>, reused_chars long"
+    schema += ", decoded_text string" if decode else ""
     with_chunks = map_batches(sharing.join(deliveries, "holder", "left"), encode_sharing, schema)
     return map_batches(texts, encode_others, schema).union(with_chunks)
 
@@ -104,21 +110,25 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = _share_tokenizer(encoded.sparkSession, tokenizer_path)
 
     def decode(lists: pa.Array) -> pa.Array | list[str]:
-        tokenizer, vocabulary = _encoder(definition.value).tokenizer, _vocabulary(definition.value)
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        tokens = vocabulary.take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary))))
-        is_known = tokens.is_valid().to_numpy(zero_copy_only=False)
-        bounds = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
-        offsets = bounds - np.searchsorted(np.flatnonzero(~is_known), bounds)
-        if tokenizer.decoder is None:
-            return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.drop_null()), " ")
-        known_ids = pa.ListArray.from_arrays(offsets, ids[is_known])
-        return tokenizer.decode_batch(known_ids.to_pylist(), skip_special_tokens=False)
+        return _decoded(definition.value, lists)
 
     decoded = batch_function(encoded.sparkSession, decode, "string")
     return encoded.withColumn("decoded_text", decoded("token_ids"))
 
 
+def _decoded(definition: str, lists: pa.Array) -> pa.Array | list[str]:
+    tokenizer, vocabulary = _encoder(definition).tokenizer, _vocabulary(definition)
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    tokens = vocabulary.take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary))))
+    is_known = tokens.is_valid().to_numpy(zero_copy_only=False)
+    bounds = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
+    offsets = bounds - np.searchsorted(np.flatnonzero(~is_known), bounds)
+    if tokenizer.decoder is None:
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.drop_null()), " ")
+    known_ids = pa.ListArray.from_arrays(offsets, ids[is_known])
+    return tokenizer.decode_batch(known_ids.to_pylist(), skip_special_tokens=False)
+
+
 def _share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     definition = Path(path).read_text("utf-8")
     _encoder(definition)

@@ -160,7 +160,7 @@ def token_round_trip(documents: DataFrame, tokenizer_dir: str | None = None) ->
     """The documents' token ids, with their count and digests of them and of their decoding."""
     tokenizer = bpe.tokenizer_file(TOKENIZER, tokenizer_dir)
     as_text = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode_documents(bpe.encode_documents(documents, tokenizer), tokenizer).select(
+    return bpe.encode_documents(documents, tokenizer, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(as_text, 256).alias("ids_sha256"),
