@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashing_columns
+from tests.plans import plan_of
 from tests.support import frame, rows_of
 from tillbook.llm.chat import events_from_turns, fold, format_conversations
 from tillbook.llm.chat_template import CONTROL_STRINGS, Message, escape, parse, render, unescape
@@ -76,9 +77,9 @@ def test_a_shuffled_log_with_redeliveries_gives_the_same_conversation(spark_as_i
     random.Random(0).shuffle(log)
     events = with_clashing_columns(frame(spark_as_if_large, LOG, log).repartition(4), "part")
     assert rows_of(format_conversations(events)) == [
-        (None, None, 1, "<s>[ROLE][TEXT]Nobody's[/ROLE]", []),
-        (1, 0, 2, "<s>[INST]Hello <\\/s>[/INST][REPLY]hahaha</s>", [(34, 40)]),
-        (2, 0, 0, "<s>", []),
+        (None, 0, 1, "<s>[ROLE][TEXT]Nobody's[/ROLE]", [], False),
+        (1, 0, 2, "<s>[INST]Hello <\\/s>[/INST][REPLY]hahaha</s>", [(34, 40)], False),
+        (2, 0, 0, "<s>", [], False),
     ]
     assert format_conversations(events.limit(0)).isEmpty()
 
@@ -88,7 +89,7 @@ def test_an_endless_conversation_is_spread_over_tasks_and_digested_whole(spark_a
     turns += [turns[-1], (2000, "assistant", "é" * 3_000_000)]
     turns += [(2001, "user", None), (None, "tool", "x")]
     table = frame(spark_as_if_large, TURNS, [(7, *turn) for turn in turns[::-1]]).repartition(3)
-    parts = format_conversations(events_from_turns(table), turns_per_part=100)
+    parts = format_conversations(events_from_turns(table), part_bytes=5000)
     assert parts.select(F.spark_partition_id()).distinct().count() > 4
 
     whole = "".join(f"{role}\n{text or ''}\n" for _, role, text in turns)
@@ -96,3 +97,35 @@ def test_an_endless_conversation_is_spread_over_tasks_and_digested_whole(spark_a
     whole_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (whole, loss))
     digests = rows_of(conversation_digests(parts).drop("formatted_chars"))
     assert digests == [(7, len(turns), whole_digest, len(loss), loss_digest)]
+
+
+def test_a_flood_of_tied_turns_without_an_id_is_cut_into_bounded_parts(spark_as_if_large):
+    flood = [(None, None, "user", f"hello {n % 7}") for n in range(1400)]
+    sparse = [(1, 0, "user", "Hi"), (1, 10**12, "assistant", "Hello"), (1, None, "user", None)]
+    table = frame(spark_as_if_large, TURNS, flood + sparse).repartition(3)
+    parts = format_conversations(events_from_turns(table), part_bytes=4000).collect()
+
+    usual = [(row.conv_id, row.part, row.n_turns) for row in parts if not row.is_long]
+    assert usual == [(1, 0, 3)]
+    cut = [row for row in parts if row.is_long]
+    assert len(cut) > 10 and max(row.n_turns for row in cut) < 100
+    said = [message.text for row in cut for message in parse(row.formatted)]
+    assert sorted(said) == sorted(text for *_, text in flood)
+
+
+def test_a_cut_never_separates_the_events_of_one_message(spark):
+    history = [("start", "draft"), ("regenerate", "a"), ("delta", "b"), ("delta", "c")]
+    log = [
+        (1, turn, "m", seq, kind, "assistant", text)
+        for turn in range(30)
+        for seq, (kind, text) in enumerate(history)
+    ]
+    parts = format_conversations(frame(spark, LOG, log), part_bytes=100).collect()
+    assert [parse(row.formatted) for row in parts] == [[("assistant", "abc")]] * 30
+
+
+def test_usual_conversations_are_shuffled_once_for_folding_and_digesting(spark):
+    turns = frame(spark, TURNS, [(n // 2, n, "user", "Hi") for n in range(8)])
+    digests = conversation_digests(format_conversations(events_from_turns(turns)))
+    assert plan_of(digests).count("Exchange hashpartitioning") == 1
+    assert rows_of(digests.select("conv_id", "n_turns")) == [(n, 2) for n in range(4)]

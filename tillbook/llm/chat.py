@@ -20,8 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.chat_template import Message, render
-from tillbook.llm.documents import whole_text
+from tillbook.llm.documents import join_lookup, whole_text
 from tillbook.llm.workers import map_rows
+from tillbook.operators.ordering import with_running_totals
+from tillbook.sources.scratch import materialize
+
+# What an event weighs besides its role and text, so that a flood of empty ones is cut up too.
+_EVENT_BYTES = 32
 
 
 def events_from_turns(turns: DataFrame) -> DataFrame:
@@ -35,41 +40,41 @@ def events_from_turns(turns: DataFrame) -> DataFrame:
     return turns.select("conv_id", "turn", own_id.alias("message_id"), *start, "role", "text")
 
 
-def format_conversations(events: DataFrame, turns_per_part: int = 1000) -> DataFrame:
+def format_conversations(events: DataFrame, part_bytes: int = 4 * 1024 * 1024) -> DataFrame:
     """Fold the log into final messages, and render them with `chat_template`.
 
-    Returns `conv_id`, `part`, `n_turns`, `formatted` and `loss_spans`, the ranges of `formatted`
-    that the assistant wrote. A part holds the turn numbers from `part * turns_per_part` on, so a
-    usual conversation is one row, and an endless one is spread over many rows and tasks.
+    Returns `conv_id`, `part`, `n_turns`, `formatted`, `loss_spans` (the ranges of `formatted` that
+    the assistant wrote) and `is_long`. A usual conversation is one row, part 0, and is shuffled
+    once. One whose log exceeds `part_bytes` is long: it is cut between messages into parts of
+    about that size, which different tasks take. Part numbers ascend, but may have gaps.
 
     A null text or role is empty. Null turns and sequence numbers come last, and null ids form
     one conversation or message. An event that was delivered again applies once, ties on `seq`
     apply by kind and text, and events of unknown kind are ignored. A part whose messages were
     all deleted has no turns. Other columns are not returned; an empty log gives no rows.
     """
-
-    def fold_and_render(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for part, log in groupby(rows, itemgetter(0, 1)):
-            folded = (fold(event[4:] for event in own) for _, own in groupby(log, itemgetter(2, 3)))
-            messages = [message for message in folded if message]
-            yield *part, len(messages), *render(messages)
-
+    if part_bytes <= 0:
+        raise ValueError("a part needs a positive size")
+    conv_id, role, text = F.col("conv_id").cast("long"), whole_text("role"), whole_text()
     log = events.select(
-        F.col("conv_id").cast("long"),
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        conv_id,
         "turn",
         "message_id",
         "seq",
         "kind",
-        whole_text("role").alias("role"),
-        whole_text().alias("text"),
+        role.alias("role"),
+        text.alias("text"),
+        F.concat_ws("", conv_id).alias("key"),
+        (F.octet_length(role).cast("long") + F.octet_length(text) + _EVENT_BYTES).alias("bytes"),
     )
-    in_order = log.repartition("conv_id", "part").sortWithinPartitions(
-        *map(F.asc_nulls_last, log.columns)
-    )
-    spans = "loss_spans array<struct<start: long, end: long>>"
-    schema = f"conv_id long, part long, n_turns long, formatted string, {spans}"
-    return map_rows(in_order, fold_and_render, schema)
+    sizes = log.groupBy("key").agg(F.sum("bytes").alias("bytes"))
+    long = materialize(sizes.filter(F.col("bytes") > part_bytes).select("key"), "long-chats")
+    usual = join_lookup(log, long, "key", "left_anti").withColumn("part", F.lit(0))
+    formatted = _fold_and_render(usual).withColumn("is_long", F.lit(False))
+    if long.isEmpty():
+        return formatted
+    parts = _with_parts(join_lookup(log, long, "key", "left_semi"), part_bytes)
+    return formatted.union(_fold_and_render(parts).withColumn("is_long", F.lit(True)))
 
 
 def fold(events: Iterable[tuple]) -> Message | None:
@@ -89,3 +94,30 @@ def fold(events: Iterable[tuple]) -> Message | None:
             continue
         speaker = role or speaker
     return Message(speaker, "".join(pieces)) if state in ("open", "final") else None
+
+
+def _with_parts(log: DataFrame, part_bytes: int) -> DataFrame:
+    """Give each event the `part` in which its message starts, by the bytes of those before it."""
+    # The log is read twice below, and generated message ids must be the same both times.
+    message = F.struct("conv_id", "turn", "message_id")
+    log = materialize(log.withColumn("message", message), "long-chat-events")
+    messages = log.groupBy("key", "message").agg(F.sum("bytes").alias("bytes"))
+    order = [F.asc_nulls_last("message.turn"), F.asc_nulls_last("message.message_id")]
+    placed = with_running_totals(messages, order, ["key"], size=F.col("bytes"))
+    part = F.expr(f"(running_size - bytes) div {part_bytes:d}").alias("part")
+    return join_lookup(log, placed.select("message", part), "message")
+
+
+def _fold_and_render(log: DataFrame) -> DataFrame:
+    def by_part(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for part, events in groupby(rows, itemgetter(0, 1)):
+            histories = groupby(events, itemgetter(2, 3))
+            folded = (fold(event[4:] for event in history) for _, history in histories)
+            messages = [message for message in folded if message]
+            yield *part, len(messages), *render(messages)
+
+    order = ["conv_id", "part", "turn", "message_id", "seq", "kind", "role", "text"]
+    together = log.select(*order).repartition("conv_id", "part")
+    spans = "loss_spans array<struct<start: long, end: long>>"
+    schema = f"conv_id long, part long, n_turns long, formatted string, {spans}"
+    return map_rows(together.sortWithinPartitions(*map(F.asc_nulls_last, order)), by_part, schema)

@@ -173,7 +173,8 @@ def token_round_trip(documents: DataFrame, tokenizer_dir: str | None = None) ->
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Parse formatted conversations again, and digest their turns and their text under the loss.
 
-    A digest is sequential, so a conversation's parts stream through one task, one at a time.
+    A usual conversation is digested where it lies. A digest is sequential, so the parts of a long
+    one stream through one task, one at a time.
     """
 
     def digest(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -191,13 +192,15 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                 formatted_chars += len(text)
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    parts = formatted.select("conv_id", "part", "formatted", "loss_spans").repartition("conv_id")
-    return map_rows(
-        parts.sortWithinPartitions("conv_id", F.asc_nulls_last("part")),
-        digest,
+    columns = ["conv_id", "part", "formatted", "loss_spans"]
+    usual = formatted.filter(~F.col("is_long")).select(*columns)
+    parts = formatted.filter("is_long").select(*columns).repartition("conv_id")
+    schema = (
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long",
+        "formatted_chars long"
     )
+    in_order = parts.sortWithinPartitions("conv_id", "part")
+    return map_rows(usual, digest, schema).union(map_rows(in_order, digest, schema))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
