@@ -17,9 +17,11 @@ from tests.llm.corpus import (
     words,
 )
 from tests.support import in_sorted_order, rows_of, sample_data
+from tillbook.llm.cores import is_in_core
 from tillbook.llm.jaccard_join import BlockSize, drop_near_duplicates, jaccard_join
 from tillbook.llm.minhash import Similarity, exact_jaccard
 from tillbook.llm.queries import near_duplicate_classes
+from tillbook.sources.scratch import materialize
 
 
 def by_all_pairs(rows: list[tuple]) -> list[tuple]:
@@ -63,6 +65,30 @@ def test_links_and_classes_equal_those_of_all_pairs(spark_as_if_large, block):
     assert rows_of(result) == by_all_pairs(rows)
 
 
+def test_a_crowd_of_close_copies_is_linked_without_seating_any_pair(spark, monkeypatch):
+    stored = {}
+
+    def remembering(table, label):
+        stored[label] = materialize(table, label)
+        return stored[label]
+
+    monkeypatch.setattr("tillbook.llm.jaccard_join.materialize", remembering)
+    chance = random.Random(3)
+    texts = [" ".join(edited(words("form", 120), 1, chance)) for _ in range(3000)]
+    rows = list(enumerate(texts + texts[:10]))
+    result = jaccard_join(documents(spark, rows), block=BlockSize(texts=50))
+    assert rows_of(result) == [(n, 0, 3010, 3009) for n in range(3010)]
+    assert stored["neighbours"].isEmpty() and stored["seats"].isEmpty()
+
+
+@pytest.mark.parametrize("threshold", [0.2, 0.5, 0.7])
+def test_any_two_sets_of_a_core_reach_the_threshold(threshold):
+    subsets = (set(chosen) for size in range(1, 14) for chosen in combinations(range(13), size))
+    core = [one for one in subsets if is_in_core(np.array(sorted(one)), np.arange(9), threshold)]
+    assert len(core) > 10
+    assert min(len(a & b) / len(a | b) for a, b in combinations(core, 2)) >= threshold
+
+
 def test_the_threshold_itself_links(spark):
     unique = [f"w{n}" for n in range(104)]
     rows = [(1, " ".join(unique)), (2, " ".join(unique[:84])), (3, " ".join(unique[-83:]))]

@@ -3,13 +3,15 @@
 1. Equal texts become one node, so exact copies cost nothing further.
 2. Nodes that share a MinHash bucket are candidates. Each lives in one *cell* of bounded size, a
    block of its largest bucket, where most of its near copies live too.
-3. A node's signature visits each fuller cell with which it shares a bucket, once however many
+3. In a crowded bucket, the closest copies are proven to be linked all at once; see `cores`. They
+   get cells of their own, which need not meet each other.
+4. A node's signature visits each fuller cell with which it shares a bucket, once however many
    buckets and partners that is. There Bayesian pruning drops the hopeless pairs.
-4. The text follows only to the cells where a pair survived, and there it is verified exactly.
-5. Cells report link counts and a spanning forest, whose components are the classes.
+5. The text follows only to the cells where a pair survived, and there it is verified exactly.
+6. Cells report link counts and a spanning forest, whose components are the classes.
 
-Pairs thus exist only inside a task, and never as rows. No bucket is capped: counting the links
-among n different near copies takes n² comparisons, which are spread over the cells.
+Pairs thus exist only inside a task, and never as rows. No bucket is capped. A core costs linear
+work; each other text of a crowd is compared with all of it, spread over the cells.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,10 +22,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import evaluated_once
+from tillbook.llm.cores import core_nodes
 from tillbook.llm.documents import join_lookup, pack, unpack, whole_text
 from tillbook.llm.minhash import Similarity, exact_jaccard
 from tillbook.llm.words import repeat_each
@@ -40,6 +43,12 @@ class BlockSize:
     texts: int = 500
     shingles: int = 500_000
 
+    def blocks(self) -> Column:
+        """Aggregate: the blocks that a group of nodes needs."""
+        size = F.count("*")
+        needed = F.ceil(F.greatest(size / self.texts, F.sum("shingles") / self.shingles))
+        return F.least(needed, size)
+
 
 def jaccard_join(
     documents: DataFrame, similarity: Similarity = Similarity(), block: BlockSize = BlockSize()
@@ -105,8 +114,12 @@ def _classes(
     )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
     candidates = materialize(_candidates(nodes, similarity, block), "candidates")
-    seats = materialize(_prune(_seats(candidates), similarity, block), "seats")
-    found = materialize(_verify(documents, seats, similarity, block), "links")
+    texts = materialize(_texts_of(candidates, documents), "candidate-texts")
+    cores = materialize(core_nodes(texts.filter(F.isnotnull("crowd")), similarity), "cores")
+    housed = materialize(_with_cells(candidates, cores, block), "cells")
+    seats = materialize(_prune(_seats(housed), similarity, block), "seats")
+    in_cores = housed.filter(F.col("core_links") > 0).select("node", "core_links", "anchor")
+    found = materialize(_verify(texts, seats, similarity, block).union(in_cores), "links")
 
     members = (
         nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -124,7 +137,7 @@ def _classes(
 
 
 def _candidates(nodes: DataFrame, similarity: Similarity, block: BlockSize) -> DataFrame:
-    """The nodes that share a bucket, with those `buckets` and their home `cell`."""
+    """The nodes that share a bucket, with those `buckets` and the largest as their `home`."""
 
     def bucket(band: Column) -> Column:
         width = similarity.band_values
@@ -133,26 +146,76 @@ def _candidates(nodes: DataFrame, similarity: Similarity, block: BlockSize) -> D
 
     bands = nodes.withColumn("band", F.explode(F.lit(list(range(similarity.bands)))))
     bands = bands.select("node", "shingles", bucket(F.col("band")).alias("bucket"))
-    size = F.count("*")
-    needed = F.ceil(F.greatest(size / block.texts, F.sum("shingles") / block.shingles))
-    shared = bands.groupBy("bucket").agg(size.alias("size"), F.least(needed, size).alias("blocks"))
+    shared = bands.groupBy("bucket").agg(F.count("*").alias("size"), block.blocks().alias("blocks"))
     shared = materialize(shared.filter(F.col("size") > 1), "buckets")
-
-    cell = F.struct("size", "bucket", "blocks", _share_of_node("blocks").alias("block"))
     homes = (
         join_lookup(bands, shared, "bucket")
         .groupBy("node")
-        .agg(F.collect_list("bucket").alias("buckets"), F.max(cell).alias("cell"))
+        .agg(
+            F.collect_list("bucket").alias("buckets"),
+            F.max(F.struct("size", "bucket", "blocks")).alias("home"),
+            F.sum("size").alias("typicality"),
+        )
     )
     return nodes.join(homes, "node")
 
 
+def _with_crowds(candidates: DataFrame) -> DataFrame:
+    """Name the `crowd` of each node whose home needs several blocks.
+
+    Copies of one text are spread over several homes, as every edit costs a few buckets. The most
+    typical text in those buckets is much the same, so its home names the crowd for them all.
+    """
+    is_crowded = F.col("home.blocks") > 1
+    leaders = (
+        candidates.filter(is_crowded)
+        .withColumn("bucket", F.explode("buckets"))
+        .groupBy("bucket")
+        .agg(F.max_by("home.bucket", F.struct("typicality", "node")).alias("crowd"))
+    )
+    nodes = candidates.withColumn("bucket", F.col("home.bucket"))
+    nodes = join_lookup(nodes, materialize(leaders, "crowds"), "bucket", "left")
+    return nodes.withColumn("crowd", F.when(is_crowded, F.col("crowd")))
+
+
+def _texts_of(candidates: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each candidate's `node`, `text` and `typicality`, and its `crowd` if it has one."""
+    # The id in the key picks one row out of a huge group of copies.
+    holder = F.concat_ws("", "doc_id").alias("holder")
+    wanted = _with_crowds(candidates).select("digest", holder, "node", "crowd", "typicality")
+    texts = documents.select(_digest().alias("digest"), holder, whole_text().alias("text"))
+    found = join_lookup(texts, materialize(wanted, "wanted-texts"), ["digest", "holder"])
+    return found.drop("digest", "holder").dropDuplicates(["node"])
+
+
+def _with_cells(candidates: DataFrame, cores: DataFrame, block: BlockSize) -> DataFrame:
+    """Each node's `cell`, a block of its *district*: its crowd's core, or else its home.
+
+    A node of a core also gets its `core_links` to the other texts there, and one as `anchor`.
+    """
+    nodes = join_lookup(candidates, cores, "node", "left").withColumns(
+        {"home": F.coalesce("crowd", "home.bucket"), "core": F.isnotnull("crowd")}
+    )
+    districts = nodes.groupBy("home", "core").agg(
+        F.count("*").alias("size"),
+        block.blocks().alias("blocks"),
+        F.sum("copies").alias("rows"),
+        F.min("node").alias("anchor"),
+    )
+    district = F.struct("size", "home", "core", "blocks").alias("district")
+    return join_lookup(nodes, materialize(districts, "districts"), ["home", "core"]).select(
+        *("node", "copies", "shingles", "signature", "buckets", "anchor"),
+        F.struct(district, _share_of_node("blocks").alias("block")).alias("cell"),
+        F.when(F.col("core"), F.col("rows") - F.col("copies")).alias("core_links"),
+    )
+
+
 def _share_of_node(shares: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(shares))
 
 
 class _Seat(NamedTuple):
-    """A node at a cell. Its `content` is first the rank of its row, and later its shingles."""
+    """A node at a cell. Its `shingle_set` joins it after the pruning."""
 
     venue: int
     wave: int
@@ -161,39 +224,66 @@ class _Seat(NamedTuple):
     copies: int
     shingles: int
     signature: bytes
-    content: dict | np.ndarray
+    shingle_set: np.ndarray | None = None
 
 
-def _seats(candidates: DataFrame) -> DataFrame:
-    """A seat for each node at its home, and at each fuller cell with which it shares a bucket.
+def _neighbours(housed: DataFrame) -> DataFrame:
+    """Each `cell` and fuller `host` with `common` buckets, and the host's `waves` of visitors.
 
-    Which cells are neighbours is settled among the cells, not their nodes. The visitors of a
-    crowded cell come in several waves, which different tasks take, and its residents attend all.
+    Districts are paired before their cells, so that the cells of one core never are.
     """
-    present = candidates.select(F.explode("buckets").alias("bucket"), "cell").distinct()
-    neighbours = (
-        present.join(present.toDF("bucket", "host"), "bucket")
+    present = housed.select(F.explode("buckets").alias("bucket"), "cell.district", "cell")
+    present = materialize(present.distinct(), "cell-buckets")
+    districts = present.select("bucket", "district").distinct()
+    own, other = F.col("district"), F.col("other")
+    pairs = (
+        districts.join(districts.toDF("bucket", "other"), "bucket")
+        .filter((own < other) | ((own == other) & ~own["core"]))
+        .join(present, ["bucket", "district"])
+        .join(present.toDF("bucket", "other", "host"), ["bucket", "other"])
         .filter(F.col("cell") < F.col("host"))
         .groupBy("cell", "host")
         .agg(F.collect_list("bucket").alias("common"))
     )
+
+    def population(cell: str) -> Column:
+        return F.col(f"{cell}.district.size") / F.col(f"{cell}.district.blocks")
+
+    demand = F.sum(population("cell")).over(Window.partitionBy("host")) / population("host")
+    return pairs.withColumn("waves", F.least(F.ceil(demand), "host.district.blocks"))
+
+
+def _seats(housed: DataFrame) -> DataFrame:
+    """A seat for each node at its home, and at each fuller cell with which it shares a bucket.
+
+    The visitors of a crowded cell come in several waves, which different tasks take, and its
+    residents attend all. They meet each other in wave 0, which the cells of a core leave out.
+    """
+    neighbours = materialize(_neighbours(housed), "neighbours")
+    first_wave = F.col("host.district.core").cast("long")
     visitors = (
-        candidates.join(neighbours, "cell")
+        housed.join(neighbours, "cell")
         .filter(F.arrays_overlap("buckets", "common"))
-        .withColumn("wave", _share_of_node("host.blocks"))
+        .withColumn("wave", first_wave + _share_of_node("waves"))
+    )
+    hosts = neighbours.select(F.col("host").alias("cell"), "waves").distinct()
+    last_wave = first_wave + F.coalesce("waves", F.lit(1)) - 1
+    residents = (
+        housed.join(hosts, "cell", "left")
+        .filter(F.isnotnull("waves") | ~F.col("cell.district.core"))
+        .withColumn("host", F.col("cell"))
+        .withColumn("wave", F.explode(F.sequence(first_wave, last_wave)))
     )
-    all_waves = F.explode(F.sequence(F.lit(0), F.col("cell.blocks") - 1))
-    residents = candidates.withColumn("host", F.col("cell")).withColumn("wave", all_waves)
     return residents.unionByName(visitors.drop("common")).withColumns(
-        {"venue": F.xxhash64("host"), "visitor": F.col("host") != F.col("cell"), "rank": _rank()}
+        {"venue": F.xxhash64("host"), "visitor": F.col("host") != F.col("cell")}
     )
 
 
-def _at_venues(seats: DataFrame, content: str) -> DataFrame:
+def _at_venues(seats: DataFrame, *more: str) -> DataFrame:
     """The columns of `_Seat`, with each wave of a cell in one task and its residents first."""
     # Left to itself, Spark would merge the partitions by their bytes, not their pairs.
     return (
-        seats.select(*_Seat._fields[:-1], content)
+        seats.select(*_Seat._fields[:-1], *more)
         .repartition(shuffle_partitions(seats), "venue", "wave")
         .sortWithinPartitions("venue", "wave", "visitor")
     )
@@ -202,31 +292,27 @@ def _at_venues(seats: DataFrame, content: str) -> DataFrame:
 def _prune(seats: DataFrame, similarity: Similarity, block: BlockSize) -> DataFrame:
     """The seats that belong to a pair which may reach the threshold, some of them repeatedly."""
 
-    def prune(rows: Iterator[tuple]) -> Iterator[_Seat]:
-        for meeting in _meetings(map(_Seat._make, rows), block):
-            yield from (meeting.seats[at] for at in np.union1d(*meeting.hopeful_pairs(similarity)))
+    def prune(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for meeting in _meetings((_Seat(*row) for row in rows), block):
+            for at in np.union1d(*meeting.hopeful_pairs(similarity)):
+                yield meeting.seats[at][:-1]
 
-    seated = _at_venues(seats, "rank")
+    seated = _at_venues(seats)
     return map_rows(seated, prune, seated.schema.toDDL())
 
 
 def _verify(
-    documents: DataFrame, seats: DataFrame, similarity: Similarity, block: BlockSize
+    texts: DataFrame, seats: DataFrame, similarity: Similarity, block: BlockSize
 ) -> DataFrame:
     """Rows of a `node`, some of its `links`, and an `anchor` node to which it is connected."""
-    # The id in the key keeps a huge group of copies from meeting in one task.
-    texts = documents.select("doc_id", _digest().alias("digest"), whole_text().alias("text"))
-    texts = texts.select(_rank().alias("rank"), "text")
     places = F.collect_set(F.struct("venue", "wave", "visitor")).alias("places")
-    wanted = seats.groupBy("rank", "node", "copies", "shingles", "signature").agg(places)
-    with_texts = texts.join(wanted, "rank").dropDuplicates(["rank"]).select("*", F.inline("places"))
+    wanted = seats.groupBy("node", "copies", "shingles", "signature").agg(places)
+    with_texts = texts.join(wanted, "node").select("*", F.inline("places"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Seat]:
         for batch in batches:
-            shingles = similarity.shingles(batch["text"])
-            for row, values in enumerate(tuples(batch.columns[:-1])):
-                in_order = np.sort(shingles.of(row))
-                yield _Seat(*values, in_order[np.append(True, in_order[1:] != in_order[:-1])])
+            sets = similarity.shingle_sets(batch["text"])
+            yield from (_Seat(*row, own) for row, own in zip(tuples(batch.columns[:-1]), sets))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         found = []
@@ -259,7 +345,7 @@ class _Meeting:
     def links(self, similarity: Similarity) -> np.ndarray:
         """Node, links and anchor of the seats that have a verified link."""
         left, right = self.hopeful_pairs(similarity)
-        shingles = [seat.content for seat in self.seats]
+        shingles = [seat.shingle_set for seat in self.seats]
         linked = exact_jaccard(shingles, left, right) >= similarity.threshold
         one, other = np.append(left[linked], right[linked]), np.append(right[linked], left[linked])
 

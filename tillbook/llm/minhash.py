@@ -5,7 +5,7 @@ Similarity Search" (2012). Signatures keep one byte of each minimum, as in Li an
 Minwise Hashing" (2010).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -58,6 +58,13 @@ class Similarity:
         starts = (words.offsets[:-1] + gap * np.arange(len(texts)))[text] + nth
         return Ragged(hash_windows(padded, range(gap))[starts], np.append(0, np.cumsum(counts)))
 
+    def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The `shingles` of one text after the other, sorted and without repeats."""
+        shingles = self.shingles(texts)
+        for text in range(len(texts)):
+            in_order = np.sort(shingles.of(text))
+            yield in_order[np.append(True, in_order[1:] != in_order[:-1])]
+
     def signatures(self, shingles: Ragged) -> np.ndarray:
         """One row of MinHash bytes for each text."""
         values = (shingles.values >> 32).astype(np.uint32)
