@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows, with_clashing_columns
@@ -77,6 +78,15 @@ def test_shared_passages_are_reused_and_all_ids_are_exact(spark_as_if_large, pat
     assert reused[100] == 0 and all(reused[n] > 0.7 * len(passage) for n in range(1, 40))
 
 
+def test_a_flood_of_one_row_without_an_id_is_spread_over_tasks(spark_as_if_large):
+    path, text = tokenizer_file(TOKENIZER), prose("flood", 300)
+    encoded = encode_documents(documents(spark_as_if_large, [(None, text)] * 400, 8), path)
+    result = rows_of(encoded.select("token_ids", "reused_chars", F.spark_partition_id()))
+    ids, _ = by_the_library(Tokenizer.from_file(path), text)
+    assert [row[:2] for row in result] == [(ids, len(text))] * 400
+    assert len({task for *_, task in result}) > 2
+
+
 def test_decoding_skips_what_is_no_token_and_an_empty_table_gives_nothing(spark, path):
     lists = [(0, None), (1, []), (2, [None, -1, 500, 10**6])]
     decoded = decode_documents(frame(spark, "n int, token_ids array<int>", lists), path)

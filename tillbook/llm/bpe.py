@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.chunk_encoder import ID_TYPE, ChunkEncoder, chunks
 from tillbook.llm.documents import join_lookup, whole_text
 from tillbook.llm.workers import batch_function, map_batches, map_rows, tuples
+from tillbook.operators.joins import HotKeys, lookup_join
 from tillbook.sources.scratch import materialize
 
 _MAX_FILTER_WORDS = 2**22
@@ -58,7 +59,11 @@ def encode_documents(
                 yield holder, digest
 
     def encode_owned(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, _, text, owned in rows:
+        done = set()
+        for holder, _, text, owned in rows:
+            if holder in done:
+                continue
+            done.add(holder)
             spans = {digest: slice(*span) for *span, digest in chunks(text, mean_chunk_chars)}
             for digest in owned:
                 yield digest, _encoder(definition.value).encode(text[spans[digest]])
@@ -92,13 +97,19 @@ def encode_documents(
     sharing = map_batches(texts, select_sharing, "holder long not null, doc_id long, text string")
     owned = shared.groupBy("holder").agg(F.collect_list("digest").alias("owned"))
     # Both joins take all columns of the sharing texts, so that these are shuffled only once.
-    encoded = map_rows(sharing.join(owned, "holder"), encode_owned, "digest binary, ids binary")
+    hot_holders = HotKeys(held)
+    owners = lookup_join(sharing, owned, "holder", hot_keys=hot_holders)
+    encoded = map_rows(owners, encode_owned, "digest binary, ids binary")
+    if hot_holders.possible and hot_holders.counts("holder"):
+        # The copies of a much repeated row reach several tasks, and each encodes its chunks.
+        encoded = encoded.distinct()
     known = F.map_from_entries(F.collect_set(F.struct("digest", "ids"))).alias("known")
     deliveries = join_lookup(uses, encoded, "digest").groupBy("holder").agg(known)
 
     schema = "doc_id long, token_ids array<int>, reused_chars long"
     schema += ", decoded_text string" if decode else ""
-    with_chunks = map_batches(sharing.join(deliveries, "holder", "left"), encode_sharing, schema)
+    supplied = lookup_join(sharing, deliveries, "holder", "left", hot_keys=hot_holders)
+    with_chunks = map_batches(supplied, encode_sharing, schema)
     return map_batches(texts, encode_others, schema).union(with_chunks)
 
 
