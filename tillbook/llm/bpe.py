@@ -95,12 +95,19 @@ def encode_documents(
         return (assemble(batch["doc_id"], batch["text"], batch["known"]) for batch in batches)
 
     sharing = map_batches(texts, select_sharing, "holder long not null, doc_id long, text string")
-    owned = shared.groupBy("holder").agg(F.collect_list("digest").alias("owned"))
-    # Both joins take all columns of the sharing texts, so that these are shuffled only once.
     hot_holders = HotKeys(held)
-    owners = lookup_join(sharing, owned, "holder", hot_keys=hot_holders)
-    encoded = map_rows(owners, encode_owned, "digest binary, ids binary")
-    if hot_holders.possible and hot_holders.counts("holder"):
+    flooded = hot_holders.possible and bool(hot_holders.counts("holder"))
+
+    def sharing_with(lookup: DataFrame, how: str) -> DataFrame:
+        # Both joins take all columns of the sharing texts, so that these are shuffled only once.
+        # A forced broadcast would select them again, with a second Python worker in every task.
+        if flooded:
+            return lookup_join(sharing, lookup, "holder", how, hot_keys=hot_holders)
+        return sharing.join(lookup, "holder", how)
+
+    owned = shared.groupBy("holder").agg(F.collect_list("digest").alias("owned"))
+    encoded = map_rows(sharing_with(owned, "inner"), encode_owned, "digest binary, ids binary")
+    if flooded:
         # The copies of a much repeated row reach several tasks, and each encodes its chunks.
         encoded = encoded.distinct()
     known = F.map_from_entries(F.collect_set(F.struct("digest", "ids"))).alias("known")
@@ -108,8 +115,7 @@ def encode_documents(
 
     schema = "doc_id long, token_ids array<int>, reused_chars long"
     schema += ", decoded_text string" if decode else ""
-    supplied = lookup_join(sharing, deliveries, "holder", "left", hot_keys=hot_holders)
-    with_chunks = map_batches(supplied, encode_sharing, schema)
+    with_chunks = map_batches(sharing_with(deliveries, "left"), encode_sharing, schema)
     return map_batches(texts, encode_others, schema).union(with_chunks)
 
 
