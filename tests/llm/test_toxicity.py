@@ -94,6 +94,31 @@ def test_a_few_labels_carry_the_method_to_another_language(spark_as_if_large):
     assert predictions(spark_as_if_large, model, "ba " * 500_000 + " ".join(UNKNOWN)) == [1]
 
 
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_other_abuse(spark):
+    # A made-up rant of over 10,000 different words, in 150 exact and 100 near copies.
+    rant = " ".join([*KNOWN, *(f"filler{n}" for n in range(10_500))])
+    copies = list(enumerate([rant] * 150 + [f"{rant} edit{n}" for n in range(100)], 1000))
+    rows = corpus(1000, UNKNOWN)
+    labels = [(n, int(n % 5 == 0)) for n in range(100)] + [(n, 1) for n, _ in copies]
+    labelled = frame(spark, "doc_id long, toxic int", labels)
+    model = train_toxicity_model(documents(spark, rows + copies), labelled)
+    scored = score_toxicity(documents(spark, rows + copies[:1]), model.classifier)
+    flagged = rows_of(scored.filter("predicted = 1").select("doc_id"))
+    assert flagged == [(n,) for n in range(0, 1001, 5)]
+
+
+def test_exact_copies_do_not_change_the_classifier(spark_as_if_large):
+    def fit(rows: list[tuple]) -> TermClassifier:
+        examples = frame(spark_as_if_large, "text string, target double", rows)
+        return TermClassifier.fit(examples, TrainingLimits(), {})
+
+    rows = [(text, float(n % 5 == 0)) for n, text in corpus(100, UNKNOWN)]
+    quotation = (" ".join(["quoted", *UNKNOWN]), 0.0)
+    once = fit([*rows, quotation])
+    assert once.weights.keys() >= set(UNKNOWN)
+    assert fit(rows + [quotation, rows[0]] * 200) == once
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_without_any_sign_of_toxicity_all_scores_are_low(spark, rows):
     model = train_toxicity_model(with_clashing_columns(documents(spark, rows), "target", "pattern"))

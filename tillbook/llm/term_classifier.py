@@ -1,9 +1,9 @@
 """A sparse logistic regression over the words and word stems of a text, for hard or soft labels.
 
-Spark counts terms by label and keeps those that lean towards the positive class. Their weights
-are then fitted to a bounded sample, under a penalty that gives a term no weight if others explain
-its documents. That matters in a corpus with near copies, where every rare word of one much-copied
-positive text looks telling.
+Spark counts the terms of all distinct texts by label and keeps every term that leans towards the
+positive class. Their weights are then fitted to a bounded sample, under a penalty that gives a term
+no weight if others explain its documents. That matters in a corpus with near copies, where every
+rare word of one much-copied positive text looks telling.
 """
 
 from __future__ import annotations
@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.documents import join_lookup
 from tillbook.llm.label_model import sigmoid
 from tillbook.llm.words import spaced_words
 from tillbook.llm.workers import batch_function, map_batches
+from tillbook.operators.joins import HotKeys, lookup_join
 from tillbook.sources import files
-from tillbook.sources.scratch import save_table
+from tillbook.sources.scratch import materialize, save_table
 
 STEM_MARK = "*"
 _STEM_CHARS = (6, 4)
@@ -39,13 +41,11 @@ class TrainingLimits:
 
     Attributes:
         max_rows: The distinct texts in the sample, chosen by their hash.
-        max_terms: The terms that may get a weight, chosen by their significance.
         sparsity, ridge: The penalties on a weight and on half its square.
         max_sweeps: The passes of coordinate descent, after which an unsettled fit warns.
     """
 
     max_rows: int = 100_000
-    max_terms: int = 10_000
     sparsity: float = 0.2
     ridge: float = 0.1
     max_sweeps: int = 300
@@ -91,7 +91,12 @@ class TermClassifier:
 
         The weights of the `expected` terms are drawn towards the given values instead of 0.
         """
-        leaning = _leaning_terms(examples, limits.max_terms)
+        drawn = examples.select(F.xxhash64("text").alias("draw"), "text", "target")
+        draws = drawn.select("draw").distinct().orderBy("draw").limit(limits.max_rows)
+        last_draw = draws.agg(F.max("draw")).first()[0]
+        drawn = drawn.withColumn("sampled", F.col("draw") <= F.lit(last_draw))
+
+        leaning = _leaning_terms(_distinct_texts(drawn))
         terms = list(dict.fromkeys([*sorted(expected), *leaning]))
         numbers = {term: number for number, term in enumerate(terms)}
 
@@ -100,43 +105,69 @@ class TermClassifier:
 
         features = batch_function(examples.sparkSession, numbers_held, "array<int>")("text")
         sample = (
-            examples.select(F.xxhash64("text").alias("draw"), features.alias("features"), "target")
+            drawn.filter("sampled")
+            .select("draw", features.alias("features"), "target")
             .groupBy("draw", "features")
             .agg(F.round(F.avg("target"), 6).alias("target"))
-            .orderBy("draw")
-            .limit(limits.max_rows)
             .toArrow()
+            .sort_by("draw")
         )
         held, targets = sample["features"].combine_chunks(), sample["target"].to_numpy()
         bias, weights = _descend(held, targets, [expected.get(term, 0.0) for term in terms], limits)
         return cls(bias, {term: weight for term, weight in zip(terms, weights) if weight})
 
 
-def _leaning_terms(examples: DataFrame, count: int) -> list[str]:
-    """The terms found mostly in positive texts, and in two at least, most significant first."""
+def _distinct_texts(drawn: DataFrame) -> DataFrame:
+    """Each text once, with the mean target of its copies. Only repeated texts are grouped."""
+    repeated = drawn.groupBy("draw").count().filter(F.col("count") > 1)
+    repeated = materialize(repeated.select("draw"), "repeated-texts")
+    copies = join_lookup(drawn, repeated, "draw", "left_semi")
+    merged = copies.groupBy("draw", "text", "sampled")
+    merged = merged.agg(F.round(F.avg("target"), 6).alias("target"))
+    return join_lookup(drawn, repeated, "draw", "left_anti").unionByName(merged)
+
+
+def _leaning_terms(texts: DataFrame) -> list[str]:
+    """The terms found mostly in positive texts, and in two at least, most significant first.
+
+    All texts are counted. A term that no sampled text holds cannot move from a weight of zero, so
+    it is not collected, and the list is never longer than the vocabulary of the sample.
+    """
+    holders, positives = F.col("holders"), F.col("positives")
+    suspects = _tally_terms(texts.filter(F.col("target") >= 0.5)).groupBy("term")
+    suspects = suspects.agg(F.sum(holders).alias("positives")).filter(positives >= 2)
+    suspects = materialize(suspects, "positive-terms")
+
+    # A tally names a term only once, so it need not be computed twice to look for hot keys.
+    tallies, hot_keys = _tally_terms(texts), HotKeys(suspects)
+    leaning = (
+        lookup_join(tallies, suspects, "term", hot_keys=hot_keys, prefer_broadcast=True)
+        .groupBy("term", "positives")
+        .agg(F.sum(holders).alias("holders"), F.bool_or("sampled").alias("sampled"))
+        .filter(F.col("sampled") & (2 * positives >= holders))
+        .select("term", ((2 * positives - holders) / F.sqrt(holders)).alias("lead"))
+        .toArrow()
+    )
+    return leaning.sort_by([("lead", "descending"), ("term", "ascending")])["term"].to_pylist()
+
+
+def _tally_terms(texts: DataFrame) -> DataFrame:
+    """Partial counts of the `holders` of each `term`, and whether any of them is `sampled`."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        holders, positives = Counter(), Counter()
+        holders, in_sample = Counter(), set()
         for batch in batches:
-            for terms, target in zip(term_sets(batch["text"]), batch["target"].to_pylist()):
+            for terms, sampled in zip(term_sets(batch["text"]), batch["sampled"].to_pylist()):
                 holders.update(terms)
-                if target >= 0.5:
-                    positives.update(terms)
+                if sampled:
+                    in_sample.update(terms)
             if len(holders) > _MAX_COUNTED_TERMS:
-                yield list(holders), list(holders.values()), list(map(positives.get, holders))
-                holders, positives = Counter(), Counter()
-        yield list(holders), list(holders.values()), list(map(positives.get, holders))
+                yield list(holders), list(holders.values()), [term in in_sample for term in holders]
+                holders, in_sample = Counter(), set()
+        yield list(holders), list(holders.values()), [term in in_sample for term in holders]
 
-    holders, positives = F.col("holders"), F.col("positives")
-    lead = (2 * positives - holders) / F.sqrt(holders)
-    schema = "term string, holders long, positives long"
-    leaning = (
-        map_batches(examples.select("text", "target"), tally, schema)
-        .groupBy("term")
-        .agg(F.sum(holders).alias("holders"), F.sum(positives).alias("positives"))
-        .filter((positives >= 2) & (lead >= 0))
-    )
-    return [row.term for row in leaning.orderBy(lead.desc(), "term").limit(count).collect()]
+    schema = "term string, holders long, sampled boolean"
+    return map_batches(texts.select("text", "sampled"), tally, schema)
 
 
 def _descend(
@@ -154,18 +185,23 @@ def _descend(
 
     bias, weights = _EXPECTED_BIAS, [0.0] * len(expected)
     log_odds = np.full(len(targets), bias)
+    pulls_at_zero = np.where(expected, -limits.ridge * np.array(expected), limits.sparsity)
     for sweep in range(limits.max_sweeps):
         change = step(slice(None), limits.ridge * (bias - _EXPECTED_BIAS))
         bias, largest = bias + change, abs(change)
         log_odds += change
-        # Weights at zero seldom leave it, so they are tried only now and then.
+        # Weights at zero seldom leave it, so their slopes are taken only now and then, all at once.
         tries_all = sweep % 5 == 0
-        for number, (weight, centre) in enumerate(zip(weights, expected)):
-            if weight or tries_all:
-                pull = limits.ridge * (weight - centre) + (0 if centre else limits.sparsity)
-                change = max(-weight, step(holders[number], pull))
-                weights[number], largest = weight + change, max(largest, abs(change))
-                log_odds[holders[number]] += change
+        movable = np.array(weights) > 0
+        if tries_all:
+            errors = sigmoid(log_odds) - targets
+            movable |= np.bincount(numbers, errors[rows], len(expected)) + pulls_at_zero < 0
+        for number in np.flatnonzero(movable).tolist():
+            weight, centre = weights[number], expected[number]
+            pull = limits.ridge * (weight - centre) + (0 if centre else limits.sparsity)
+            change = max(-weight, step(holders[number], pull))
+            weights[number], largest = weight + change, max(largest, abs(change))
+            log_odds[holders[number]] += change
         if tries_all and largest < 0.02:
             break
     else:
