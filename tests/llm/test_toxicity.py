@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -119,6 +120,18 @@ def test_exact_copies_do_not_change_the_classifier(spark_as_if_large):
     assert fit(rows + [quotation, rows[0]] * 200) == once
 
 
+def test_a_mined_word_keeps_its_weight_when_the_sample_lacks_it(spark):
+    rare = documents(spark, [(n, " ".join([*words(n, 40), "zork"])) for n in range(2000, 2040)])
+    # The sample takes the texts with the lowest hashes.
+    rare = rows_of(rare.filter(F.xxhash64("text") > 0))
+    labels = [(n, int(n % 5 == 0)) for n in range(100)] + [(n, 1) for n, _ in rare]
+    labelled = frame(spark, "doc_id long, toxic int", labels)
+    table = documents(spark, corpus(1500, KNOWN) + rare)
+    model = train_toxicity_model(table, labelled, limits=TrainingLimits(max_rows=300))
+    harmless = " ".join(words("harmless", 40))
+    assert predictions(spark, model, f"{harmless} zork", harmless) == [1, 0]
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_without_any_sign_of_toxicity_all_scores_are_low(spark, rows):
     model = train_toxicity_model(with_clashing_columns(documents(spark, rows), "target", "pattern"))

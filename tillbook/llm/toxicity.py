@@ -4,8 +4,8 @@
    carries the method to languages that the written ones do not cover.
 2. Every document is put to the vote, and a `LabelModel` learns from the counts of the patterns
    how accurate and how correlated the voters are.
-3. Its posteriors label a sample of the corpus, and a `TermClassifier` learns from those. It so
-   picks up terms that no voter knows, and scoring needs nothing else.
+3. Its posteriors label the corpus, and a `TermClassifier` learns from those, starting from the
+   voters' terms. It so picks up terms that no voter knows, and scoring needs nothing else.
 """
 
 from __future__ import annotations
@@ -64,8 +64,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Train on the texts of a corpus, and on the `labels` (`doc_id`, `toxic`) of any part of it.
 
-    Votes are counted over all documents, and mined terms over all labelled ones; `limits` bound
-    only the samples of the classifiers. Labels that are null, contradict each other or have no
+    Votes and the classifier's terms are counted over all documents, and mined terms over all
+    labelled ones. `limits` bound only the fits of the weights, and a voter's term that the sample
+    lacks keeps its listed or mined weight. Labels that are null, contradict each other or have no
     document are ignored. Without any sign of toxicity, the model gives every text a low score.
     """
     texts = documents.select("doc_id", whole_text().alias("text"))
@@ -77,15 +78,16 @@ def train_toxicity_model(
 
     expected = {term: _LISTED_WEIGHT for terms, _ in voters.lexicons.values() for term in terms}
     mined = TermClassifier.fit(join_lookup(texts, known, "doc_id"), limits, expected)
-    voters = replace(voters, lexicons={**voters.lexicons, **_lexicons_from(mined, expected)})
-    label_model, count = _fit_label_model(texts, known, voters)
+    lexicons = _lexicons_from(mined, expected)
+    expected |= {term: mined.weights[term] for terms, _ in lexicons.values() for term in terms}
+    voters = replace(voters, lexicons={**voters.lexicons, **lexicons})
+    label_model = _fit_label_model(texts, known, voters)
 
     def posterior(batch: pa.Array) -> np.ndarray:
         return label_model.posterior(voters.vote(batch))
 
-    sample = texts.filter((F.xxhash64("text") / 2.0**64 + 0.5) * count <= limits.max_rows)
     soft_label = batch_function(documents.sparkSession, posterior, "double")("text")
-    examples = join_lookup(sample, known, "doc_id", "left")
+    examples = join_lookup(texts, known, "doc_id", "left")
     examples = examples.withColumn("target", F.coalesce("target", soft_label))
     return ToxicityModel(TermClassifier.fit(examples, limits, expected), voters, label_model)
 
@@ -116,8 +118,8 @@ def _lexicons_from(mined: TermClassifier, listed: Container[str]) -> dict[str, t
     return {"mined_word": (strong - stems, 1), "mined_stem": (stems, 1), "mined_several": (fair, 3)}
 
 
-def _fit_label_model(texts: DataFrame, known: DataFrame, voters: Voters) -> tuple[LabelModel, int]:
-    """The model of the votes on all texts, and the number of those."""
+def _fit_label_model(texts: DataFrame, known: DataFrame, voters: Voters) -> LabelModel:
+    """The model of the votes on all texts."""
     if len(voters.names) > _MAX_VOTERS:
         raise ValueError(f"at most {_MAX_VOTERS} voters are supported, the mined ones included")
     bits = 1 << np.arange(len(voters.names))
@@ -130,4 +132,4 @@ def _fit_label_model(texts: DataFrame, known: DataFrame, voters: Voters) -> tupl
     votes = (patterns[:, None] & bits > 0).astype(np.int64)
     suspect = votes[:, [name not in voters.faint for name in voters.names]].any(axis=1)
     weights = counts * np.where(np.isnan(labels), 1, _LABEL_WEIGHT)
-    return LabelModel.fit(votes, weights, suspect, labels), int(counts.sum())
+    return LabelModel.fit(votes, weights, suspect, labels)
