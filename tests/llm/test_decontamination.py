@@ -99,6 +99,27 @@ def test_odd_rows_further_columns_and_empty_tables(spark):
     assert flag_contaminated(table.limit(0), items).isEmpty()
 
 
+def test_a_large_benchmark_is_never_collected_and_gives_the_same_overlaps(spark, monkeypatch):
+    leak = " ".join(ITEM)
+    items = [(1, leak), (1, leak), (None, leak), (2, None), (3, ""), (4, "la " * 50)]
+    items = benchmark(spark, items + [(n, prose(n)) for n in range(5, 20)])
+    rows = [(None, leak), (7, leak), (7, leak), (8, "la " * 300), (9, f"{prose(9)} {leak} {leak}")]
+    table = with_clashing_columns(documents(spark, rows + ODD_ROWS), "item", "seed")
+    expected = rows_of(flag_contaminated(table, items))
+
+    collected, to_arrow = [], type(table).toArrow
+
+    def recording(self):
+        collected.extend(self.columns)
+        return to_arrow(self)
+
+    monkeypatch.setattr(type(table), "toArrow", recording)
+    flagged = flag_contaminated(table, items, block_bytes=2000)
+    assert {"text", "seed"}.isdisjoint(collected)
+    assert rows_of(flagged) == expected
+    assert flagged.filter("contaminated").count() == len(rows)
+
+
 def test_the_sample_documents_that_hold_an_item_are_flagged_and_no_others(spark):
     def plain(text: str) -> str:
         return " ".join(re.findall(r"\w+", text.lower()))

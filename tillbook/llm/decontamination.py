@@ -1,28 +1,30 @@
 """Finding benchmark passages in training documents, even with words replaced, by spaced seeds.
 
 A seed is the hash of a window of words without the positions that a mask ignores; see Ma et al.,
-"PatternHunter" (2002). The seeds of the documents are joined to those of the benchmark inside
-the tasks, so they are never shuffled. Each hit aligns an item with a document, and the two are
-then compared word by word.
+"PatternHunter" (2002). The seeds of the documents are joined to those of a small benchmark inside
+the tasks, and to those of a large one by a shuffle. Each hit aligns an item with a document, and
+the two are then compared word by word.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import evaluated_once
-from tillbook.llm.documents import pack, row_key, unpack, whole_text, with_findings
+from tillbook.llm.documents import join_lookup, pack, row_key, unpack, whole_text, with_findings
 from tillbook.llm.words import Ragged, hash_windows, hash_words, repeat_each
-from tillbook.llm.workers import batch_function
+from tillbook.llm.workers import batch_function, map_batches, map_rows
 from tillbook.sources.scratch import materialize
 
 _SIEVE_BITS = 22
+_JOIN_SIEVE_BITS = 27
+_OVERLAP = "struct<item_id: long, first_word: long, n_words: long, n_matching: long>"
 
 
 @dataclass(frozen=True)
@@ -62,22 +64,17 @@ def flag_contaminated(
     `n_matching`. Null or empty texts overlap nothing, repeated items count once, and items or
     documents with null or repeated ids are searched like any other.
 
-    The benchmark is broadcast in blocks of about `block_bytes` of text, which take seven times
-    that in a worker. A single block is searched for as the documents pass, without any shuffle.
-    Of several, each costs one pass over the documents, and the findings are joined back.
+    A benchmark of up to `block_bytes` of text, which take seven times that in a worker, is
+    broadcast and searched for as the documents pass, without any shuffle. A larger one stays on
+    the executors: its seeds are joined to those of the documents, and the findings joined back.
     """
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     if size <= block_bytes:
         flagged = documents.withColumn("overlaps", evaluated_once(_overlaps_with(items, rule)))
     else:
-        blocks = ceil(size / block_bytes)
-        block = F.pmod(F.xxhash64("item_id", "text"), blocks)
-        searches = (_overlaps_with(items.filter(block == number), rule) for number in range(blocks))
-        passes = (documents.select(row_key(), F.explode(search)) for search in searches)
-        found = reduce(DataFrame.union, passes).toDF("key", "overlap").groupBy("key")
-        found = materialize(found.agg(F.collect_set("overlap").alias("overlaps")), "overlaps")
-        flagged = with_findings(documents, row_key(), found)
+        found = _joined_overlaps(documents, items, rule, ceil(size / block_bytes))
+        flagged = with_findings(documents, row_key(), materialize(found, "overlaps"))
     overlaps = F.sort_array(F.array_distinct(F.coalesce("overlaps", F.array())))
     return flagged.withColumns({"overlaps": overlaps, "contaminated": F.size(overlaps) > 0})
 
@@ -101,8 +98,82 @@ def _overlaps_with(items: DataFrame, rule: OverlapRule) -> Column:
     def search(texts: pa.Array) -> list[list[tuple]]:
         return index.value.overlaps(texts)
 
-    returns = "array<struct<item_id: long, first_word: long, n_words: long, n_matching: long>>"
-    return batch_function(items.sparkSession, search, returns)(whole_text())
+    return batch_function(items.sparkSession, search, f"array<{_OVERLAP}>")(whole_text())
+
+
+def _joined_overlaps(
+    documents: DataFrame, items: DataFrame, rule: OverlapRule, blocks: int
+) -> DataFrame:
+    """The `overlaps` of each row `key` that has any, for a benchmark of any size."""
+    texts = documents.select(row_key().alias("key"), whole_text().alias("text"))
+    items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "items")
+    aligned = materialize(_joined_alignments(texts, items, rule), "alignments")
+
+    # A text meets its items one block at a time, so that no row outgrows a text and a block.
+    candidates = (
+        join_lookup(aligned, items, "item")
+        .groupBy("key", F.pmod(F.xxhash64("item"), blocks))
+        .agg(F.collect_list(F.struct("item_id", "text", "shifts")).alias("items"))
+    )
+    suspects = join_lookup(texts, aligned.select("key").distinct(), "key", "left_semi").distinct()
+    pairs = suspects.join(candidates.hint("merge"), "key").select("key", "text", "items")
+
+    def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for key, text, met in rows:
+            both = pa.array([text, *(item["text"] for item in met)])
+            words = hash_words(both, keep_punctuation=False)
+            for number, item in enumerate(met, 1):
+                tried = (_verify(words.of(0), words.of(number), at, rule) for at in item["shifts"])
+                if best := max(filter(None, tried), key=lambda found: found[-1], default=None):
+                    yield key, (item["item_id"], *best)
+
+    found = map_rows(pairs, verify, f"key string, overlap {_OVERLAP}")
+    return found.groupBy("key").agg(F.collect_set("overlap").alias("overlaps"))
+
+
+def _joined_alignments(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """For each `key` and `item` with a seed in common, the `shifts` where the item would start."""
+    item_seeds = _seeds(items, "item", rule).withColumnRenamed("start", "item_start")
+    item_seeds = materialize(item_seeds, "item-seeds")
+    text_seeds = materialize(_seeds(texts, "key", rule, _sieve_of(item_seeds)), "text-seeds")
+    hits = join_lookup(text_seeds, item_seeds, "seed")
+    shifts = hits.select("key", "item", (F.col("start") - F.col("item_start")).alias("shift"))
+    by_pair = shifts.distinct().groupBy("key", "item")
+    return by_pair.agg(F.sort_array(F.collect_list("shift")).alias("shifts"))
+
+
+def _seeds(
+    texts: DataFrame, name: str, rule: OverlapRule, sieve: Broadcast | None = None
+) -> DataFrame:
+    """Each `seed` that passes the sieve, with its `start` in its text and that text's `name`."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            words = hash_words(batch["text"], keep_punctuation=False)
+            for number, read in enumerate(map(_read_by, rule.masks)):
+                # The number keeps apart masks that read the same words at different distances.
+                seeds = hash_windows(words.values, read) + np.uint64(number)
+                starts = np.arange(len(seeds))
+                if sieve is not None:
+                    slots = (seeds >> (64 - _JOIN_SIEVE_BITS)).view(np.int64)
+                    starts = np.flatnonzero((sieve.value[slots >> 6] >> (slots & 63)) & 1)
+                starts = _within_one_text(words, starts, read[-1])
+                text = words.text_at(starts)
+                names = batch[name].take(text)
+                yield names, seeds[starts].view(np.int64), starts - words.offsets[text]
+
+    schema = f"{name} {texts.schema[name].dataType.simpleString()}, seed long, start long"
+    return map_batches(texts.select(name, "text"), extract, schema)
+
+
+def _sieve_of(seeds: DataFrame) -> Broadcast:
+    """A bitmap of fixed size that all these seeds pass, and that spares others the shuffle."""
+    slots = seeds.select(F.shiftrightunsigned("seed", 64 - _JOIN_SIEVE_BITS).alias("slot"))
+    cells = slots.groupBy(F.shiftright("slot", 6).alias("cell"))
+    cells = cells.agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits")).toArrow()
+    sieve = np.zeros(2**_JOIN_SIEVE_BITS // 64, np.int64)
+    sieve[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return seeds.sparkSession.sparkContext.broadcast(sieve)
 
 
 class _SeedIndex:
@@ -115,8 +186,7 @@ class _SeedIndex:
         # Most seeds of a document fail this table of leading bits, and skip the binary search.
         self._sieve = np.zeros(2**_SIEVE_BITS, bool)
         self._tables = []
-        for mask in rule.masks:
-            read = [position for position, bit in enumerate(mask.strip("0")) if bit == "1"]
+        for read in map(_read_by, rule.masks):
             seeds = hash_windows(self._words.values, read)
             starts = _within_one_text(self._words, np.argsort(seeds), read[-1])
             self._sieve[seeds[starts] >> (64 - _SIEVE_BITS)] = True
@@ -150,6 +220,10 @@ class _SeedIndex:
                 yield from zip(text.tolist(), item.tolist(), shift.tolist())
 
 
+def _read_by(mask: str) -> list[int]:
+    return [position for position, bit in enumerate(mask.strip("0")) if bit == "1"]
+
+
 def _within_one_text(words: Ragged, starts: np.ndarray, reach: int) -> np.ndarray:
     return starts[starts + reach < words.offsets[words.text_at(starts) + 1]]
 
