@@ -21,7 +21,7 @@ from tillbook.llm.label_model import LabelModel
 from tillbook.llm.queries import toxicity_scores
 from tillbook.llm.term_classifier import TermClassifier, TrainingLimits
 from tillbook.llm.toxicity import score_toxicity, train_toxicity_model
-from tillbook.llm.toxicity_voters import ENGLISH_VOTERS
+from tillbook.llm.toxicity_voters import ENGLISH_VOTERS, Voters
 
 KNOWN = ["idiot", "scum", "pathetic", "loser"]
 UNKNOWN = ["grawlix", "snollygoster", "fopdoodle"]
@@ -120,6 +120,22 @@ def test_exact_copies_do_not_change_the_classifier(spark_as_if_large):
     assert fit(rows + [quotation, rows[0]] * 200) == once
 
 
+@pytest.mark.parametrize("counted_terms", [50, 3000])
+def test_batches_and_partial_counts_do_not_change_the_classifier(spark, monkeypatch, counted_terms):
+    def fit(session) -> TermClassifier:
+        rows = [(text, float(n % 5 == 0)) for n, text in corpus(200, UNKNOWN)]
+        rows += [("?" * n, 0.0) for n in range(20)]
+        examples = frame(session, "text string, target double", rows).coalesce(1)
+        return TermClassifier.fit(examples, TrainingLimits(max_rows=100), {})
+
+    at_once = fit(spark)
+    assert at_once.weights.keys() >= set(UNKNOWN)
+    in_small_batches = spark.newSession()
+    in_small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr("tillbook.llm.term_classifier._MAX_COUNTED_TERMS", counted_terms)
+    assert fit(in_small_batches) == at_once
+
+
 def test_a_mined_word_keeps_its_weight_when_the_sample_lacks_it(spark):
     rare = documents(spark, [(n, " ".join([*words(n, 40), "zork"])) for n in range(2000, 2040)])
     # The sample takes the texts with the lowest hashes.
@@ -132,6 +148,22 @@ def test_a_mined_word_keeps_its_weight_when_the_sample_lacks_it(spark):
     assert predictions(spark, model, f"{harmless} zork", harmless) == [1, 0]
 
 
+def test_only_unlabelled_texts_are_put_to_the_vote_again(spark):
+    voted = spark.sparkContext.accumulator(0)
+
+    class CountingVoters(Voters):
+        def vote(self, texts):
+            voted.add(sum(map(bool, texts.to_pylist())))
+            return super().vote(texts)
+
+    voters = CountingVoters(ENGLISH_VOTERS.lexicons, ENGLISH_VOTERS.patterns, ENGLISH_VOTERS.faint)
+    labels = frame(spark, "doc_id long, toxic int", [(n, int(n % 5 == 0)) for n in range(100)])
+    table = documents(spark, corpus(500, KNOWN))
+    train_toxicity_model(table, labels, voters, TrainingLimits(max_rows=50))
+    # All texts for the label model, the unlabelled ones for the term counts, and the sample.
+    assert 500 + 400 <= voted.value <= 500 + 400 + 50
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_without_any_sign_of_toxicity_all_scores_are_low(spark, rows):
     model = train_toxicity_model(with_clashing_columns(documents(spark, rows), "target", "pattern"))

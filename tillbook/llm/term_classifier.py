@@ -9,26 +9,23 @@ rare word of one much-copied positive text looks telling.
 from __future__ import annotations
 
 import warnings
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import as_column
 from tillbook.llm.documents import join_lookup
 from tillbook.llm.label_model import sigmoid
-from tillbook.llm.words import spaced_words
+from tillbook.llm.terms import TermList, all_terms
 from tillbook.llm.workers import batch_function, map_batches
 from tillbook.operators.joins import HotKeys, lookup_join
 from tillbook.sources import files
 from tillbook.sources.scratch import materialize, save_table
 
-STEM_MARK = "*"
-_STEM_CHARS = (6, 4)
 _MAX_COUNTED_TERMS = 300_000
 
 # The log odds of a text without telling terms, as long as no example says otherwise.
@@ -51,15 +48,6 @@ class TrainingLimits:
     max_sweeps: int = 300
 
 
-def term_sets(texts: pa.Array) -> Iterator[set[str]]:
-    """Each text's runs of letters and digits in lower case, and their stems such as `idio*`."""
-    data, offsets = spaced_words(texts, keep_punctuation=False)
-    for start, end in pairwise(offsets.tolist()):
-        words = set(data[start:end].tobytes().decode().split())
-        words.update([word[:n] + STEM_MARK for n in _STEM_CHARS for word in words if len(word) > n])
-        yield words
-
-
 @dataclass(frozen=True)
 class TermClassifier:
     """The log odds of a text are `bias` plus the `weights` of the terms that it holds."""
@@ -85,28 +73,31 @@ class TermClassifier:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, limits: TrainingLimits, expected: Mapping[str, float]
+        cls,
+        examples: DataFrame,
+        limits: TrainingLimits,
+        expected: Mapping[str, float],
+        target: Column | str = "target",
     ) -> TermClassifier:
         """Fit to rows of a non-null `text` and a `target` from 0 to 1.
 
         The weights of the `expected` terms are drawn towards the given values instead of 0.
+        A costly `target` is best given as an expression of those two columns. Spark would compute
+        it as a column for all rows, even before a join that keeps few of them.
         """
+        target = as_column(target)
         drawn = examples.select(F.xxhash64("text").alias("draw"), "text", "target")
         draws = drawn.select("draw").distinct().orderBy("draw").limit(limits.max_rows)
         last_draw = draws.agg(F.max("draw")).first()[0]
         drawn = drawn.withColumn("sampled", F.col("draw") <= F.lit(last_draw))
 
-        leaning = _leaning_terms(_distinct_texts(drawn))
+        leaning = _leaning_terms(_distinct_texts(drawn, target))
         terms = list(dict.fromkeys([*sorted(expected), *leaning]))
-        numbers = {term: number for number, term in enumerate(terms)}
-
-        def numbers_held(texts: pa.Array) -> list[list[int]]:
-            return [sorted(map(numbers.get, numbers.keys() & held)) for held in term_sets(texts)]
-
+        numbers_held = TermList(terms).numbers_in
         features = batch_function(examples.sparkSession, numbers_held, "array<int>")("text")
         sample = (
             drawn.filter("sampled")
-            .select("draw", features.alias("features"), "target")
+            .select("draw", features.alias("features"), target.alias("target"))
             .groupBy("draw", "features")
             .agg(F.round(F.avg("target"), 6).alias("target"))
             .toArrow()
@@ -117,14 +108,15 @@ class TermClassifier:
         return cls(bias, {term: weight for term, weight in zip(terms, weights) if weight})
 
 
-def _distinct_texts(drawn: DataFrame) -> DataFrame:
+def _distinct_texts(drawn: DataFrame, target: Column) -> DataFrame:
     """Each text once, with the mean target of its copies. Only repeated texts are grouped."""
     repeated = drawn.groupBy("draw").count().filter(F.col("count") > 1)
     repeated = materialize(repeated.select("draw"), "repeated-texts")
-    copies = join_lookup(drawn, repeated, "draw", "left_semi")
+    copies = join_lookup(drawn, repeated, "draw", "left_semi").withColumn("target", target)
+    singles = join_lookup(drawn, repeated, "draw", "left_anti").withColumn("target", target)
     merged = copies.groupBy("draw", "text", "sampled")
     merged = merged.agg(F.round(F.avg("target"), 6).alias("target"))
-    return join_lookup(drawn, repeated, "draw", "left_anti").unionByName(merged)
+    return singles.unionByName(merged)
 
 
 def _leaning_terms(texts: DataFrame) -> list[str]:
@@ -154,22 +146,39 @@ def _leaning_terms(texts: DataFrame) -> list[str]:
 def _tally_terms(texts: DataFrame) -> DataFrame:
     """Partial counts of the `holders` of each `term`, and whether any of them is `sampled`."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        holders, in_sample = Counter(), set()
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        counts = []
         for batch in batches:
-            for terms, sampled in zip(term_sets(batch["text"]), batch["sampled"].to_pylist()):
-                holders.update(terms)
-                if sampled:
-                    in_sample.update(terms)
-            if len(holders) > _MAX_COUNTED_TERMS:
-                yield list(holders), list(holders.values()), [term in in_sample for term in holders]
-                holders, in_sample = Counter(), set()
-        yield list(holders), list(holders.values()), [term in in_sample for term in holders]
+            terms, rows, numbers = all_terms(batch["text"])
+            sampled = batch["sampled"].to_numpy(zero_copy_only=False)[rows]
+            counts.append(_counts(terms, numbers, None, sampled))
+            if sum(map(len, counts[1:])) > _MAX_COUNTED_TERMS:
+                counts = [_merged(counts)]
+                if len(counts[0]) > _MAX_COUNTED_TERMS:
+                    yield counts.pop().columns
+        if counts:
+            yield _merged(counts).columns
 
     schema = "term string, holders long, sampled boolean"
     return map_batches(texts.select("text", "sampled"), tally, schema)
 
 
+def _counts(
+    terms: pa.Array, numbers: np.ndarray, holders: np.ndarray | None, sampled: np.ndarray
+) -> pa.RecordBatch:
+    """Add up mentions of the terms by their `numbers`. Without `holders`, each is of one text."""
+    holders = np.bincount(numbers, holders).astype(np.int64)
+    in_sample = np.bincount(numbers[sampled], minlength=len(terms)) > 0
+    return pa.record_batch({"term": terms, "holders": holders, "sampled": in_sample})
+
+
+def _merged(counts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    terms, holders, sampled = pa.Table.from_batches(counts).columns
+    terms = terms.combine_chunks().dictionary_encode()
+    numbers = terms.indices.to_numpy()
+    return _counts(terms.dictionary, numbers, holders.to_numpy(), sampled.to_numpy())
+
+
 def _descend(
     features: pa.ListArray, targets: np.ndarray, expected: list[float], limits: TrainingLimits
 ) -> tuple[float, list[float]]:

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.documents import join_lookup, whole_text, with_fields
 from tillbook.llm.label_model import LabelModel
-from tillbook.llm.term_classifier import STEM_MARK, TermClassifier, TrainingLimits, term_sets
+from tillbook.llm.term_classifier import TermClassifier, TrainingLimits
+from tillbook.llm.terms import STEM_MARK, TermList
 from tillbook.llm.toxicity_voters import ENGLISH_VOTERS, Voters
 from tillbook.llm.workers import batch_function
 from tillbook.sources.scratch import materialize
@@ -86,10 +87,12 @@ def train_toxicity_model(
     def posterior(batch: pa.Array) -> np.ndarray:
         return label_model.posterior(voters.vote(batch))
 
-    soft_label = batch_function(documents.sparkSession, posterior, "double")("text")
+    # Spark calls the function for every row, so a labelled text is kept from it.
+    unlabelled = F.when(F.col("target").isNull(), F.col("text")).otherwise("")
+    soft_label = batch_function(documents.sparkSession, posterior, "double")(unlabelled)
     examples = join_lookup(texts, known, "doc_id", "left")
-    examples = examples.withColumn("target", F.coalesce("target", soft_label))
-    return ToxicityModel(TermClassifier.fit(examples, limits, expected), voters, label_model)
+    classifier = TermClassifier.fit(examples, limits, expected, F.coalesce("target", soft_label))
+    return ToxicityModel(classifier, voters, label_model)
 
 
 def score_toxicity(
@@ -100,9 +103,10 @@ def score_toxicity(
     The score depends on the whole text and on nothing else, so equal texts score alike. A null
     or empty text gets the lowest score that the classifier gives.
     """
+    weighted = TermList(classifier.weights)
 
     def score(texts: pa.Array) -> list[tuple]:
-        scores = map(classifier.score, term_sets(texts))
+        scores = map(classifier.score, weighted.sets_in(texts))
         return [(score, int(score >= threshold)) for score in scores]
 
     scored = batch_function(documents.sparkSession, score, "struct<score: double, predicted: int>")

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillbook.llm.term_classifier import term_sets
+from tillbook.llm.terms import TermList
 
 # English words of abuse, by kind.
 LEXICONS = {
@@ -49,10 +50,14 @@ class Voters:
     def names(self) -> list[str]:
         return [*self.lexicons, *self.patterns]
 
+    @cached_property
+    def _listed(self) -> TermList:
+        return TermList({term for terms, _ in self.lexicons.values() for term in terms})
+
     def vote(self, texts: pa.Array) -> np.ndarray:
         """For each text and voter, 1 if it fires and 0 if it abstains."""
         votes = np.zeros((len(texts), len(self.names)), np.int64)
-        for row, held in enumerate(term_sets(texts)):
+        for row, held in enumerate(self._listed.sets_in(texts)):
             fires = [len(terms & held) >= needed for terms, needed in self.lexicons.values()]
             votes[row, : len(fires)] = fires
         for column, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
