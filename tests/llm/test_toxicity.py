@@ -58,6 +58,19 @@ def test_accuracies_and_echoes_are_recovered_without_any_label():
     assert ((model.posterior(votes) > 0.5) == truth).mean() > 0.96
 
 
+@pytest.mark.parametrize("size", [1500, 30_000])
+def test_two_sure_voters_do_not_cancel_each_other(size):
+    # Every fifth text holds three of six insults, four of which have a voter.
+    votes = np.zeros((size, 4), np.int64)
+    votes[::5] = np.random.default_rng(0).random((size // 5, 6)).argsort(axis=1)[:, :4] < 3
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+
+    model = LabelModel.fit(patterns, counts, patterns.any(axis=1), np.full(len(counts), np.nan))
+
+    assert np.flatnonzero(model.posterior(votes) > 0.5).tolist() == list(range(0, size, 5))
+    assert model.precisions == pytest.approx(1, abs=0.02)
+
+
 @pytest.mark.parametrize(
     ("text", "voters"),
     [
@@ -83,6 +96,11 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark, t
     assert TermClassifier.load(spark, str(tmp_path)) == model.classifier
 
 
+def test_without_labels_one_listed_word_is_enough(spark):
+    model = train_toxicity_model(documents(spark, corpus(1500, KNOWN + UNKNOWN[:2])))
+    assert predictions(spark, model, *KNOWN) == [1, 1, 1, 1]
+
+
 def test_a_few_labels_carry_the_method_to_another_language(spark_as_if_large):
     rows = corpus(1500, UNKNOWN)
     labels = [(n, int(n % 5 == 0)) for n in range(60)]

@@ -73,14 +73,15 @@ class LabelModel:
         best, model = run(first_guess, allowed)
         # A dependency found while the labels were still poor can stand in for the hidden class
         # from then on. Each is therefore left out once, and stays out unless it is missed.
+        # One that overrules both its voters stays out however well it fits.
         tried = set()
-        while untried := sorted(model._dependencies() - tried):
+        while untried := sorted((model._dependencies() - tried) | model._overruling()):
             one, other = untried[0]
             tried.add((one, other))
             fewer = allowed.copy()
             fewer[one, other] = fewer[other, one] = False
             score, rival = run(model.posterior(votes), fewer)
-            if score > best - price / 2:
+            if score > best - price / 2 or (one, other) in model._overruling():
                 best, model, allowed = score, rival, fewer
         return model
 
@@ -98,6 +99,17 @@ class LabelModel:
         pairs = enumerate(self.parents.tolist())
         return {tuple(sorted(pair)) for pair in pairs if pair[1] != _NO_PARENT}
 
+    def _overruling(self) -> set[tuple[int, int]]:
+        """The dependent voters that each make a text positive alone, but not together."""
+
+        def overrules(pair: tuple[int, int]) -> bool:
+            votes = np.zeros((3, len(self.parents)), np.int64)
+            votes[:, pair] = [[1, 0], [0, 1], [1, 1]]
+            one, other, both = self.posterior(votes)
+            return both < 0.5 <= min(one, other)
+
+        return set(filter(overrules, self._dependencies()))
+
     @classmethod
     def _most_likely(
         cls, votes: np.ndarray, weights: np.ndarray, allowed: np.ndarray

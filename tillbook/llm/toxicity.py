@@ -68,7 +68,8 @@ def train_toxicity_model(
     Votes and the classifier's terms are counted over all documents, and mined terms over all
     labelled ones. `limits` bound only the fits of the weights, and a voter's term that the sample
     lacks keeps its listed or mined weight. Labels that are null, contradict each other or have no
-    document are ignored. Without any sign of toxicity, the model gives every text a low score.
+    document are ignored. If none is left, the unlisted terms take one more fit over all documents.
+    Without any sign of toxicity, the model gives every text a low score.
     """
     texts = documents.select("doc_id", whole_text().alias("text"))
     if labels is None:
@@ -78,7 +79,8 @@ def train_toxicity_model(
     known = materialize(known.filter(F.col("target").isin(0, 1)), "labels")
 
     expected = {term: _LISTED_WEIGHT for terms, _ in voters.lexicons.values() for term in terms}
-    mined = TermClassifier.fit(join_lookup(texts, known, "doc_id"), limits, expected)
+    labelled = join_lookup(texts, known, "doc_id")
+    mined = TermClassifier.fit(labelled, limits, expected)
     lexicons = _lexicons_from(mined, expected)
     expected |= {term: mined.weights[term] for terms, _ in lexicons.values() for term in terms}
     voters = replace(voters, lexicons={**voters.lexicons, **lexicons})
@@ -91,7 +93,15 @@ def train_toxicity_model(
     unlabelled = F.when(F.col("target").isNull(), F.col("text")).otherwise("")
     soft_label = batch_function(documents.sparkSession, posterior, "double")(unlabelled)
     examples = join_lookup(texts, known, "doc_id", "left")
-    classifier = TermClassifier.fit(examples, limits, expected, F.coalesce("target", soft_label))
+    target = F.coalesce("target", soft_label)
+    classifier = TermClassifier.fit(examples, limits, expected, target)
+    if labelled.isEmpty():
+        # The listed terms made the soft labels, and with their head start explain them almost
+        # alone. Other terms therefore get the weights that they earn on an equal footing.
+        earned = TermClassifier.fit(examples, limits, {}, target).weights
+        weights = {term: weight for term, weight in classifier.weights.items() if term in expected}
+        weights |= {term: weight for term, weight in earned.items() if term not in expected}
+        classifier = replace(classifier, weights=weights)
     return ToxicityModel(classifier, voters, label_model)
 
 
